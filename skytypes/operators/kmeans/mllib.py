@@ -1,0 +1,51 @@
+"""Fitting with Spark MLlib's own k-means, to get the centers that it gives for a seed.
+
+MLlib draws its random numbers partition by partition in row order, so a seed fixes its result only
+together with the layout of the rows. Here the layout follows from the row numbers alone.
+"""
+
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytypes.frames import cached
+from skytypes.operators.kmeans.fit import KMeansSettings
+from skytypes.operators.numbering import ROW_NUMBER
+from skytypes.schema import VECTOR
+
+# About the size of an ordinary input split for vectors of a few values.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def fit_in_row_order(
+    df: DataFrame, settings: KMeansSettings, rows_per_partition: int = ROWS_PER_PARTITION
+) -> np.ndarray:
+    """MLlib's centers, in its order, for vectors that carry a row number.
+
+    The rows are cut into partitions of ``rows_per_partition`` in order. If they fit into one,
+    the result is that of a fit which read them in order over a single database connection.
+    """
+    if settings.clusters < 2 or settings.runs != 1:
+        raise ValueError("MLlib fits one run of at least two clusters")
+    rows = df.agg(F.max(ROW_NUMBER)).first()[0]
+    partition = F.expr(f"int(({ROW_NUMBER} - 1) DIV {rows_per_partition})")
+    ordered = (
+        df.select(ROW_NUMBER, array_to_vector(F.col(VECTOR)).alias(VECTOR))
+        .repartitionById(math.ceil(rows / rows_per_partition), partition)
+        .sortWithinPartitions(ROW_NUMBER)
+    )
+    estimator = KMeans(
+        featuresCol=VECTOR,
+        k=settings.clusters,
+        seed=settings.seed,
+        maxIter=settings.iterations,
+        initMode=settings.start_mode,
+        initSteps=settings.start_steps,
+        tol=settings.tolerance,
+    )
+    with cached(ordered):
+        return np.array(estimator.fit(ordered).clusterCenters())
