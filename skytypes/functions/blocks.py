@@ -1,6 +1,6 @@
 """Task bodies for ``mapInArrow`` that feed a partition's points to the kernels block by block.
 
-Like the kernels, this module travels inside the tasks that use it.
+Like the kernels, these functions travel inside the tasks that use them.
 """
 
 import sys
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import types as T
 
-from skytypes.functions import kernels
+from skytypes.functions.kernels import as_points, cluster_totals, update_sample
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,7 +39,7 @@ def from_vectors(batches: Batches, width: int) -> Blocks:
     groups, points, held = [], [], 0
     for batch in batches:
         groups.append(batch.column(0).to_numpy())
-        points.append(kernels.as_points(batch.column(1), width))
+        points.append(as_points(batch.column(1), width))
         if not np.isfinite(points[-1]).all():
             raise ValueError("cannot cluster vectors with null, NaN or infinite values")
         held += points[-1].size
@@ -59,13 +59,13 @@ def _by_group(groups: np.ndarray, points: np.ndarray) -> Blocks:
 
 
 def from_packed(batches: Batches, width: int) -> Blocks:
-    """The blocks that :func:`packer` wrote, without copying them."""
+    """The blocks that :func:`packing_task` wrote, without copying them."""
     for batch in batches:
         for group, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
             yield group, np.frombuffer(packed.as_buffer()).reshape(width, -1)
 
 
-def packer(read: Reader, width: int) -> Task:
+def packing_task(read: Reader, width: int) -> Task:
     """A task that turns each block into one row, which later passes read at memory speed."""
 
     def pack(batches: Batches) -> Batches:
@@ -75,7 +75,7 @@ def packer(read: Reader, width: int) -> Task:
     return pack
 
 
-def totaller(read: Reader, width: int, measures: list[tuple]) -> Task:
+def totals_task(read: Reader, width: int, measures: list[tuple]) -> Task:
     """A task that adds up each (centers, group, earlier centers): one row per center in use."""
 
     def add_up(batches: Batches) -> Batches:
@@ -84,25 +84,25 @@ def totaller(read: Reader, width: int, measures: list[tuple]) -> Task:
         for group, points in read(batches, width):
             for model in models[group]:
                 centers, _, earlier = measures[model]
-                totals[model] += kernels.cluster_totals(points, centers, earlier)
+                totals[model] += cluster_totals(points, centers, earlier)
         yield from _results(totals, lambda sizes: sizes > 0)
 
     return add_up
 
 
-def racer(read: Reader, width: int, races: list[tuple]) -> Task:
-    """A task that runs each (group, lanes, chosen, keys, far): one row per lane with a leader."""
+def sampling_task(read: Reader, width: int, draws: list[tuple]) -> Task:
+    """A task that samples for each (group, slots, chosen, keys, far): one row per filled slot."""
 
     def draw(batches: Batches) -> Batches:
-        models = _models_by_group(group for group, *_ in races)
-        leaders = {}
+        models = _models_by_group(group for group, *_ in draws)
+        samples = {}
         for group, points in read(batches, width):
             for model in models[group]:
-                _, lanes, chosen, keys, far = races[model]
-                if model not in leaders:
-                    leaders[model] = np.full((lanes, width + 1), np.inf)
-                kernels.race(points, leaders[model], chosen, keys, far)
-        yield from _results(leaders, np.isfinite)
+                _, slots, chosen, keys, far = draws[model]
+                if model not in samples:
+                    samples[model] = np.full((slots, width + 1), np.inf)
+                update_sample(samples[model], points, chosen, keys, far)
+        yield from _results(samples, np.isfinite)
 
     return draw
 
@@ -121,6 +121,7 @@ def _results(tables: Mapping[int, np.ndarray], is_used: Callable) -> Batches:
     rows = np.vstack(list(tables.values()))
     models = np.repeat(list(tables), [len(table) for table in tables.values()])
     slots = np.concatenate([np.arange(len(table)) for table in tables.values()])
-    numbers = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
-    batch = pa.record_batch([models, slots, numbers], ["model", "slot", "numbers"])
-    yield batch.filter(is_used(rows[:, 0]))
+    used = is_used(rows[:, 0])
+    offsets = np.arange(used.sum() + 1, dtype=np.int32) * rows.shape[1]
+    numbers = pa.ListArray.from_arrays(offsets, rows[used].ravel())
+    yield pa.record_batch([models[used], slots[used], numbers], ["model", "slot", "numbers"])

@@ -1,7 +1,7 @@
 """Arithmetic on one block of points, run by tasks.
 
 ``points`` is a matrix with one column per point, so that numpy sweeps long contiguous rows.
-``centers`` has one row per center. The module travels inside the tasks that use it, so
+``centers`` has one row per center. The functions travel inside the tasks that use them, so
 executors need numpy and Arrow but not this package.
 """
 
@@ -15,42 +15,68 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Point-to-center scores held at once; this many stay in a core's cache.
 _SCORES_PER_SWEEP = 1 << 17
-# Scores closer than this, relative to the squared lengths involved, may be in the wrong order.
-_SCORE_ERROR = 1e-11
+_SINGLE_EPSILON = float(np.finfo(np.float32).eps)
+# Beyond these, scores are in danger of underflow and overflow.
+_SINGLE_FLOOR, _SINGLE_CEILING = 1e-30, 1e30
 
 
 def as_points(vectors: pa.ListArray, width: int) -> np.ndarray:
     """An Arrow column of vectors as a block. Null elements become NaN."""
-    if vectors.null_count or (vectors.value_lengths().to_numpy() != width).any():
+    if vectors.null_count or (np.diff(vectors.offsets) != width).any():
         raise ValueError(f"every vector must have {width} values")
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    first = vectors.offsets[0].as_py()
+    values = vectors.values.slice(first, len(vectors) * width).to_numpy(zero_copy_only=False)
     return np.ascontiguousarray(values.reshape(-1, width).T, dtype=np.float64)
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Each point's nearest center, ties to the first. NaN coordinates don't count."""
+    """Each point's nearest center, ties to the first. NaN coordinates don't count.
+
+    A matrix product in single precision decides nearly all points. Where its rounding error could
+    matter, plain differences in double precision decide, so the result is always theirs.
+    """
     step = max(1, _SCORES_PER_SWEEP // len(centers))
-    labels = np.empty(points.shape[1], dtype=np.intp)
-    for first in range(0, len(labels), step):
-        labels[first : first + step] = _nearest_sweep(points[:, first : first + step], centers)
+    with np.errstate(over="ignore", invalid="ignore"):
+        labels, unsure = _nearest_by_product(points, centers, step)
+    for first in range(0, len(unsure), step):
+        some = unsure[first : first + step]
+        labels[some] = _nearest_by_differences(points[:, some], centers)
     return labels
 
 
-def _nearest_sweep(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Rank the centers by one matrix product, and settle close calls by plain differences."""
-    scores = (-2 * centers) @ points
-    scores += np.einsum("ij,ij->i", centers, centers)[:, None]
-    best = scores.min(axis=0)
-    close = scores <= best + _SCORE_ERROR * (np.abs(best) + np.einsum("ij,ij->j", points, points))
-    numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))
-    labels = (close * numbers[:, None]).max(axis=0)
-    unsure = np.flatnonzero(close.sum(axis=0, dtype=numbers.dtype) != 1)
-    if len(unsure):
-        exact = np.zeros((len(centers), len(unsure)))
-        for values, coordinates in zip(points[:, unsure], centers.T):
-            exact += np.fmax((values - coordinates[:, None]) ** 2, 0)
-        labels[unsure] = exact.argmin(axis=0)
-    return labels
+def _nearest_by_product(
+    points: np.ndarray, centers: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Labels by the lowest score ``|c|^2 - 2 c.x``, and the points that have no clear lowest."""
+    width, count = points.shape
+    # Measured from one of the points, a large common offset costs no digits.
+    origin = points[:, 0] if count else centers[0]
+    shifted = centers - origin
+    weights = np.column_stack([-2 * shifted, (shifted**2).sum(axis=1)]).astype(np.float32)
+    if not weights.max() < _SINGLE_CEILING:
+        return np.empty(count, dtype=np.intp), np.arange(count)
+    padded = np.ones((width + 1, count), dtype=np.float32)
+    np.subtract(points, origin[:, None], out=padded[:-1])
+    lengths = np.einsum("ij,ij->j", padded[:-1], padded[:-1]) + _SINGLE_FLOOR
+    error = 8 * (width + 3) * _SINGLE_EPSILON
+
+    numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))[:, None]
+    labels, contenders = np.empty(count, dtype=np.intp), np.empty(count, dtype=numbers.dtype)
+    for first in range(0, count, step):
+        sweep = slice(first, first + step)
+        scores = weights @ padded[:, sweep]
+        best = scores.min(axis=0)
+        close = (scores <= best + error * (np.abs(best) + lengths[sweep])).view(np.uint8)
+        contenders[sweep] = close.sum(axis=0, dtype=numbers.dtype)
+        labels[sweep] = (close * numbers).max(axis=0)
+    return labels, np.flatnonzero(contenders != 1)
+
+
+def _nearest_by_differences(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    distances = np.zeros((len(centers), points.shape[1]))
+    for values, coordinates in zip(points, centers.T):
+        distances += np.fmax((values - coordinates[:, None]) ** 2, 0)
+    return distances.argmin(axis=0)
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -77,34 +103,35 @@ def cluster_totals(
     )
 
 
-def race(
-    points: np.ndarray, leaders: np.ndarray, chosen: np.ndarray, keys: np.ndarray, far: bool
+def update_sample(
+    sample: np.ndarray, points: np.ndarray, chosen: np.ndarray, keys: np.ndarray, far: bool
 ) -> None:
-    """Let points compete for the lanes of ``leaders``, whose rows are a time and a point.
+    """Offer points to a sample, each of whose slots is a row of a priority and a point.
 
-    A point's lane and its exponential time come from a hash of its coordinates under ``keys``, so
-    the outcome doesn't depend on how points are spread over blocks. Points in ``chosen`` don't
-    run. With ``far``, times are divided by the squared distance to the nearest chosen point, which
-    makes the chance to win a lane proportional to it (Efraimidis and Spirakis).
+    A slot keeps the point with the lowest priority. A point's slot and its exponential priority
+    come from a hash of its coordinates under ``keys``, so the outcome doesn't depend on how points
+    are spread over blocks. Points in ``chosen`` are never taken. With ``far``, priorities are
+    divided by the squared distance to the nearest chosen point, which makes the chance to be taken
+    proportional to it (weighted sampling after Efraimidis and Spirakis).
     """
     hashes = _fingerprints(points, keys)
-    lanes = (hashes % np.uint64(len(leaders))).astype(np.intp)
-    times = -np.log1p((hashes >> np.uint64(11)) * -(2.0**-53))
-    if far and len(chosen):
-        reach = squared_distances(points, chosen, np.zeros_like(lanes))
-    else:
-        reach = 1.0
+    slots = (hashes.astype(np.uint32) % np.uint32(len(sample))).astype(np.intp)
+    priorities = -np.log1p((hashes >> np.uint64(11)) * -(2.0**-53))
     # The distance to any one chosen point bounds the weight, which rules out nearly every point.
+    most_weight = 1.0
+    if far and len(chosen):
+        gaps = points - chosen[0][:, None]
+        most_weight = np.einsum("ij,ij->j", gaps, gaps)
     with np.errstate(divide="ignore", invalid="ignore"):
-        runners = np.flatnonzero(times / reach < leaders[lanes, 0])
-        points, lanes, times = points[:, runners], lanes[runners], times[runners]
-        if len(chosen):
+        hopeful = np.flatnonzero(priorities / most_weight < sample[:, 0].take(slots))
+        points, slots, priorities = points[:, hopeful], slots[hopeful], priorities[hopeful]
+        if len(chosen) and len(hopeful):
             weights = squared_distances(points, chosen, nearest(points, chosen))
-            times = times / (weights if far else weights > 0)
-    best = leaders[:, 0].copy()
-    np.fmin.at(best, lanes, times)
-    won = (times == best[lanes]) & (times < leaders[lanes, 0])
-    leaders[lanes[won]] = np.column_stack([times[won], points[:, won].T])
+            priorities = priorities / (weights if far else weights > 0)
+    lowest = sample[:, 0].copy()
+    np.fmin.at(lowest, slots, priorities)
+    taken = (priorities == lowest[slots]) & (priorities < sample[slots, 0])
+    sample[slots[taken]] = np.column_stack([priorities[taken], points[:, taken].T])
 
 
 def _fingerprints(points: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -118,5 +145,5 @@ def _fingerprints(points: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def hash_keys(seed: list[int], width: int) -> np.ndarray:
-    """The random odd multipliers with which :func:`race` hashes points of the given width."""
+    """The random odd multipliers with which :func:`update_sample` hashes points of that width."""
     return np.random.SeedSequence(seed).generate_state(width + 3, np.uint64) | np.uint64(1)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytypes.functions import kernels
+from skytypes.functions.kernels import as_points, nearest, squared_distances
 from skytypes.functions.sqltext import computed_once, number, quoted
 from skytypes.schema import VECTOR
 
@@ -24,25 +24,21 @@ def with_nearest(df: DataFrame, centers: np.ndarray, skip_missing: bool = False)
     """
     if not len(centers):
         return df.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS dist_sq")
-    if centers.size <= MAX_INLINE_VALUES:
-        return _nearest_inline(df, centers, skip_missing)
+    if centers.size <= MAX_INLINE_VALUES and not skip_missing:
+        return _nearest_inline(df, centers)
     return _nearest_by_matrix(df, centers, skip_missing)
 
 
-def with_distances(
-    df: DataFrame, centers: np.ndarray, skip_missing: bool = False
-) -> tuple[DataFrame, Sequence[str]]:
+def with_distances(df: DataFrame, centers: np.ndarray) -> tuple[DataFrame, Sequence[str]]:
     """Add one column per center with the squared distance to it, and give the columns' names."""
     own = list(map(quoted, df.columns))
     # Coordinates that can't be null spare the generated code a null test for every operation.
     values = [f"coalesce({VECTOR}[{i}], double('nan')) AS _x{i}" for i in range(centers.shape[1])]
-    term = "nanvl({0} * {0}, 0D)" if skip_missing else "{0} * {0}"
     names = [f"_distance{j}" for j in range(len(centers))]
-    sums = [
-        " + ".join(term.format(f"(_x{i} - {number(value)})") for i, value in enumerate(center))
-        for center in centers
-    ]
-    distances = [f"{total} AS {name}" for total, name in zip(sums, names)]
+    distances = []
+    for name, center in zip(names, centers):
+        gaps = [f"(_x{i} - {number(value)})" for i, value in enumerate(center)]
+        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS {name}")
     return df.selectExpr(*own, *values).selectExpr(*own, *distances), names
 
 
@@ -55,8 +51,8 @@ def per_cluster(values: np.ndarray) -> Column:
     return F.expr(f"{literal(values)}[cluster_no]")
 
 
-def _nearest_inline(df: DataFrame, centers: np.ndarray, skip_missing: bool) -> DataFrame:
-    distances, names = with_distances(df, centers, skip_missing)
+def _nearest_inline(df: DataFrame, centers: np.ndarray) -> DataFrame:
+    distances, names = with_distances(df, centers)
     least = f"nanvl(least({', '.join(names)}, NULL), NULL) AS _least"
     cases = " ".join(f"WHEN {name} THEN {j}" for j, name in enumerate(names))
     label = computed_once(f"CASE _least {cases} END AS cluster_no", "_least AS dist_sq")
@@ -66,11 +62,11 @@ def _nearest_inline(df: DataFrame, centers: np.ndarray, skip_missing: bool) -> D
 def _nearest_by_matrix(df: DataFrame, centers: np.ndarray, skip_missing: bool) -> DataFrame:
     @F.arrow_udf("cluster_no int, dist_sq double")
     def nearest_center(vectors: pa.Array) -> pa.Array:
-        points = kernels.as_points(vectors, centers.shape[1])
-        labels = kernels.nearest(points, centers)
+        points = as_points(vectors, centers.shape[1])
+        labels = nearest(points, centers)
         if skip_missing:
             points = np.where(np.isnan(points), centers[labels].T, points)
-        distances = kernels.squared_distances(points, centers, labels)
+        distances = squared_distances(points, centers, labels)
         unusable = np.isnan(distances)
         fields = [pa.array(labels, pa.int32(), unusable), pa.array(distances, mask=unusable)]
         return pa.StructArray.from_arrays(fields, ["cluster_no", "dist_sq"])

@@ -7,7 +7,7 @@ of them, so fitting many models takes no more passes than fitting the slowest.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytypes.frames import cached
+from skytypes.frames import cached, session_setting
 from skytypes.functions import blocks, kernels
 from skytypes.functions.sqltext import quoted
 from skytypes.schema import VECTOR
@@ -27,8 +27,10 @@ MAX_RESULT_VALUES = 1 << 24
 # Beyond it, a shuffle merges them first.
 MAX_UNMERGED_VALUES = 1 << 20
 
-_MIN_POINTS_PER_TASK = 20_000
+_MIN_POINTS_PER_TASK = 50_000
 _MAX_POINTS_PER_TASK = 4_000_000
+# In small batches, Python computes on one block while the JVM is sending the next.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "512k")
 
 
 class ModelsTooLarge(ValueError):
@@ -53,7 +55,7 @@ class Totals(NamedTuple):
 
 
 class Draw(NamedTuple):
-    """A wish for up to ``count`` distinct points of a group that are not among ``chosen``.
+    """A request for up to ``count`` distinct points of a group that are not among ``chosen``.
 
     All have the same chance, or with ``far`` a chance that grows with their squared distance from
     the chosen ones. Copies of a point count as one.
@@ -72,14 +74,15 @@ class PointSet:
 
     frame: DataFrame
     width: int
-    read: Callable = blocks.from_vectors
+    is_grouped: bool = False
+    read: blocks.Reader = blocks.from_vectors
     tasks: int | None = None
 
     @classmethod
     def of(cls, df: DataFrame, width: int, group: str | None = None) -> "PointSet":
         """The vectors of ``df``. Without a non-null integer ``group`` column all are in group 0."""
         number = quoted(group) if group else "0"
-        return cls(df.selectExpr(f"bigint({number}) AS grp", VECTOR), width)
+        return cls(df.selectExpr(f"bigint({number}) AS grp", VECTOR), width, bool(group))
 
     def spread(self, count: int) -> "PointSet":
         """Deal ``count`` points out evenly, for a selection that thins its source unevenly."""
@@ -94,15 +97,16 @@ class PointSet:
 
         The lineage stays, so the share of a lost executor is rebuilt from the source.
         """
-        packed = self.frame.mapInArrow(blocks.packer(self.read, self.width), blocks.PACKED_SCHEMA)
-        with cached(packed):
-            yield PointSet(packed, self.width, blocks.from_packed, packed.rdd.getNumPartitions())
+        pack = blocks.packing_task(self.read, self.width)
+        with cached(self.frame.mapInArrow(pack, blocks.PACKED_SCHEMA)) as packed:
+            tasks = packed.rdd.getNumPartitions()
+            yield replace(self, frame=packed, read=blocks.from_packed, tasks=tasks)
 
     def totals(self, measures: Sequence[Measure]) -> list[Totals]:
         """Assign the points to the centers of every measure, in one pass."""
         columns = self.width + 3
         tables = [np.zeros((len(measure.centers), columns)) for measure in measures]
-        task = blocks.totaller(self.read, self.width, [tuple(measure) for measure in measures])
+        task = blocks.totals_task(self.read, self.width, [tuple(measure) for measure in measures])
         sums = ", ".join(f"sum(numbers[{i}])" for i in range(columns))
         size = sum(table.size for table in tables)
         for model, cluster, numbers in self._run(task, measures, f"array({sums})", size):
@@ -111,28 +115,32 @@ class PointSet:
 
     def draw(self, draws: Sequence[Draw]) -> list[np.ndarray]:
         """The points of every draw in random order, in one pass; none only if none are left."""
-        races = [
+        hashed = [
             (d.group, d.count, d.chosen, kernels.hash_keys(d.seed, self.width), d.far)
             for d in draws
         ]
-        task = blocks.racer(self.read, self.width, races)
+        task = blocks.sampling_task(self.read, self.width, hashed)
         size = sum(draw.count for draw in draws) * (self.width + 1)
-        lanes: list[dict[int, list]] = [defaultdict(list) for _ in draws]
-        for model, lane, numbers in self._run(task, draws, "min(numbers)", size):
-            lanes[model][lane].append(numbers)
-        winners = [sorted(map(min, entries.values())) for entries in lanes]
-        return [np.reshape(rows, (-1, self.width + 1))[:, 1:] for rows in winners]
+        offers: list[dict[int, list]] = [defaultdict(list) for _ in draws]
+        for model, slot, numbers in self._run(task, draws, "min(numbers)", size):
+            offers[model][slot].append(numbers)
+        samples = [sorted(map(min, slots.values())) for slots in offers]
+        return [np.reshape(rows, (-1, self.width + 1))[:, 1:] for rows in samples]
 
     def _run(
-        self, task: Callable, models: Sequence[Measure | Draw], merge: str, size: int
+        self, task: blocks.Task, models: Sequence[Measure | Draw], merge: str, size: int
     ) -> Sequence[tuple]:
         """Collect a pass whose result, and so each task's share of it, has ``size`` numbers."""
         if size > MAX_RESULT_VALUES:
             raise ModelsTooLarge(f"the models hold {size} numbers; at most {MAX_RESULT_VALUES} fit")
         if not size:
             return []
-        groups = ", ".join(sorted({f"{model.group}L" for model in models}))
-        partials = self.frame.filter(f"grp IN ({groups})").mapInArrow(task, blocks.RESULT_SCHEMA)
+        rows = self.frame
+        if self.is_grouped:
+            groups = ", ".join(sorted({f"{model.group}L" for model in models}))
+            rows = rows.filter(f"grp IN ({groups})")
+        partials = rows.mapInArrow(task, blocks.RESULT_SCHEMA)
         if self.tasks is None or self.tasks * size > MAX_UNMERGED_VALUES:
             partials = partials.groupBy("model", "slot").agg(F.expr(merge))
-        return partials.collect()
+        with session_setting(rows.sparkSession, *_SMALL_BATCHES):
+            return partials.collect()

@@ -38,13 +38,25 @@ def test_the_matrix_kernel_breaks_ties_like_plain_differences(points, centers, o
     assert (kernels.nearest(points.T, centers) == assign(points, centers)[0]).all()
 
 
+@pytest.mark.parametrize("width", [1, 7, 300])
+@pytest.mark.parametrize("scale", [1e-30, 1e-21, 1e-15, 1, 1e18, 1e19, 1e30, 1e100])
+def test_single_precision_never_decides_a_close_call(width, scale):
+    """The points lie almost halfway between two centers, at sizes where singles under- or overflow."""
+    random = np.random.default_rng(0)
+    centers = random.normal(size=(6, width))
+    halfway = (centers[random.integers(6, size=4000)] + centers[random.integers(6, size=4000)]) / 2
+    nudges = random.normal(size=halfway.shape) * 10 ** random.uniform(-9, -3, size=(4000, 1))
+    points, centers = (halfway + nudges) * scale, centers * scale
+    assert (kernels.nearest(points.T, centers) == assign(points, centers)[0]).all()
+
+
 @pytest.mark.parametrize("far, expected", [(False, [1 / 3] * 3), (True, [1 / 14, 4 / 14, 9 / 14])])
-def test_a_race_gives_the_promised_chances(far, expected):
+def test_sampling_gives_the_promised_chances(far, expected):
     points, winners = np.array([[0.0, -0.0, 1.0, 2.0, 3.0, 3.0]]), []
     for seed in range(3000):
-        leaders = np.full((1, 2), np.inf)
-        kernels.race(points, leaders, np.zeros((1, 1)), kernels.hash_keys([seed], 1), far)
-        winners.append(int(leaders[0, 1]))
+        sample = np.full((1, 2), np.inf)
+        kernels.update_sample(sample, points, np.zeros((1, 1)), kernels.hash_keys([seed], 1), far)
+        winners.append(int(sample[0, 1]))
     assert np.bincount(winners) / 3000 == pytest.approx([0, *expected], abs=0.03)
 
 
