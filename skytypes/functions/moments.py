@@ -22,6 +22,10 @@ class Summary(NamedTuple):
         """The sample standard deviation; 0 for a single value."""
         return f"IF({self.n} > 1, sqrt({self.scatter} / ({self.n} - 1)), 0D)"
 
+    def or_zeros(self) -> "Summary":
+        """Zeros in place of the nulls that a summary of no values has."""
+        return Summary(*(f"coalesce(double({value}), 0D)" for value in self))
+
 
 def mean_sql(column: str) -> str:
     """Aggregate: the mean of a column."""
@@ -48,24 +52,22 @@ def z_score_sql(value: str, mean: str, std: str) -> str:
 def running(n: str, value: str, window: str) -> Summary:
     """The summary of the ``n`` non-null values in a window frame."""
     variance = f"var_pop({value}) OVER ({window})"
-    mean = f"IF({variance} = 0, max({value}) OVER ({window}), avg({value}) OVER ({window}))"
+    mean = f"IF({variance} = 0, max({value}) OVER ({window}), sum({value}) OVER ({window}) / {n})"
     return Summary(n, mean, f"({variance} * {n})")
 
 
 def merged(a: Summary, b: Summary) -> Summary:
-    """Two summaries as one, by the update of Chan, Golub and LeVeque. Either may be empty."""
+    """Two summaries as one, by the update of Chan, Golub and LeVeque. Either may be empty.
+
+    Free of nulls and branches, the formula stays short enough in generated code for the JIT
+    compiler, even when it is repeated for every feature.
+    """
+    a, b = a.or_zeros(), b.or_zeros()
     n = f"({a.n} + {b.n})"
     gap = f"({b.mean} - {a.mean})"
-
-    def unless_empty(of_a: str, of_b: str, of_both: str) -> str:
-        return f"CASE WHEN {b.n} = 0 THEN {of_a} WHEN {a.n} = 0 THEN {of_b} ELSE {of_both} END"
-
-    between = f"{gap} * {gap} * {a.n} * {b.n} / {n}"
-    return Summary(
-        n,
-        unless_empty(a.mean, b.mean, f"{a.mean} + {gap} * {b.n} / {n}"),
-        unless_empty(a.scatter, b.scatter, f"{a.scatter} + {b.scatter} + {between}"),
-    )
+    move = f"({gap} * coalesce(try_divide({b.n}, {n}), 0D))"
+    scatter = f"({a.scatter} + {b.scatter} + {move} * {a.n} * {gap})"
+    return Summary(n, f"({a.mean} + {move})", scatter)
 
 
 def pooled(part: Summary, pivot: str, window: str) -> Summary:

@@ -1,7 +1,8 @@
-"""Fitting with Spark MLlib's own k-means, to get the centers that it gives for a seed.
+"""The starting centers that Spark MLlib's own k-means draws for a seed.
 
-MLlib draws its random numbers partition by partition in row order, so a seed fixes its result only
-together with the layout of the rows. Here the layout follows from the row numbers alone.
+MLlib draws its random numbers partition by partition in row order, so a seed fixes its start only
+together with the layout of the rows. Here the layout follows from the row numbers alone. The
+iterations that follow a start give the same centers in any layout.
 """
 
 import math
@@ -21,13 +22,13 @@ from skytypes.schema import VECTOR
 ROWS_PER_PARTITION = 2_000_000
 
 
-def fit_in_row_order(
+def mllib_start(
     df: DataFrame, settings: KMeansSettings, rows_per_partition: int = ROWS_PER_PARTITION
 ) -> np.ndarray:
-    """MLlib's centers, in its order, for vectors that carry a row number.
+    """MLlib's start, in its order, for vectors that carry a row number.
 
     The rows are cut into partitions of ``rows_per_partition`` in order. If they fit into one,
-    the result is that of a fit which read them in order over a single database connection.
+    the start is that of a fit which read them in order over a single database connection.
     """
     if settings.clusters < 2 or settings.runs != 1:
         raise ValueError("MLlib fits one run of at least two clusters")
@@ -42,10 +43,9 @@ def fit_in_row_order(
         featuresCol=VECTOR,
         k=settings.clusters,
         seed=settings.seed,
-        maxIter=settings.iterations,
+        maxIter=0,
         initMode=settings.start_mode,
         initSteps=settings.start_steps,
-        tol=settings.tolerance,
     )
     with cached(ordered):
         return np.array(estimator.fit(ordered).clusterCenters())

@@ -16,8 +16,12 @@ from skytypes.functions import moments
 from skytypes.functions.sqltext import number, quoted
 from skytypes.operators.lookup import join_lookup
 from skytypes.operators.statistics import summarize
+from skytypes.operators.vectors import vector_of
 from skytypes.schema import VECTOR
 
+# With more columns than this, their aggregates side by side are too wide for generated code.
+MAX_COLUMNS_SIDE_BY_SIDE = 12
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -31,7 +35,7 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], allow_empty: bool = False) -> "Scaler":
         """Measure the columns in one aggregation. No rows is an error unless allowed."""
-        rows, means, stds = summarize(df, columns).first()
+        rows, means, stds = _measure(df, columns)
         if not rows:
             if not allow_empty:
                 raise ValueError("the input has no usable rows")
@@ -71,3 +75,13 @@ def standardize_by_group(
     ]
     joined = join_lookup(df, lookup, key)
     return joined.withColumn(VECTOR, F.expr(f"array({', '.join(z_scores)})")).drop("_mean", "_std")
+
+
+def _measure(df: DataFrame, columns: Sequence[str]) -> tuple[int, list[float], list[float]]:
+    """The row count, means and deviations. A wide table is aggregated by column number."""
+    if len(columns) <= MAX_COLUMNS_SIDE_BY_SIDE:
+        return summarize(df, columns).first()
+    values = df.select(F.posexplode(vector_of(columns)).alias("position", "value"))
+    measured = sorted(summarize(values, ["value"], by=["position"]).collect())
+    rows = measured[0].n if measured else 0
+    return rows, [row.mean[0] for row in measured], [row.std[0] for row in measured]

@@ -29,6 +29,10 @@ class Series:
     version: str
     max_gap: timedelta
 
+    def within_slice(self) -> WindowSpec:
+        """In the order that picking one row per time has already sorted the rows into."""
+        return Window.partitionBy(self.key, SHARD).orderBy(self.time)
+
     def neighbor_label(self, window: WindowSpec, start: str, end: str) -> Column:
         """The previous row's label, or null if it ended too long before this row starts."""
         is_close = F.col(start) - F.lag(end).over(window) <= F.lit(self.max_gap)
@@ -82,7 +86,7 @@ def episodes(df: DataFrame, series: Series, peak: str, like: DataFrame | None =
     steps = _steps(df, series, [peak], like)
     time = F.col(series.time)
     points = steps.rows.withColumns({"started_at": time, "ended_at": time, "n": F.lit(1)})
-    pieces = chain(points, [key, SHARD], steps.window())
+    pieces = chain(points, [key, SHARD], series.within_slice())
     if steps.has_cuts:
         pieces = snapshot(pieces)
         in_order = Window.partitionBy(key).orderBy("started_at")
@@ -127,7 +131,7 @@ def _steps(df: DataFrame, series: Series, extra: Sequence[str], like: DataFrame
     if not sliced.has_crowds:
         # With nothing to thin out first, the aggregate and the window can share one shuffle.
         rows = rows.repartition(key, SHARD)
-    window = sliced.window()
+    window = series.within_slice()
     opens, closes = F.lag(time).over(window).isNull(), F.lead(time).over(window).isNull()
     rows = last_per_key(rows, [key, SHARD, time], [series.version]).withColumns(
         {

@@ -1,6 +1,5 @@
 """Statistics of columns that hold finite doubles. Each is one aggregation, combined map-side."""
 
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -83,16 +82,5 @@ def percentiles(
     )
 
 
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per two columns with Pearson's ``correlation``; null if either is constant."""
-    pairs = [
-        f"struct({text(a)} AS feature_a, {text(b)} AS feature_b, count(*) AS n, "
-        f"try_divide(covar_samp({quoted(a)}, {quoted(b)}), "
-        f"{moments.std_sql(a)} * {moments.std_sql(b)}) AS correlation)"
-        for a, b in itertools.combinations(columns, 2)
-    ]
-    return df.selectExpr(f"array({', '.join(pairs)}) AS pairs").select(F.inline("pairs"))
-
-
 def _each_feature_sql(columns: Sequence[str]) -> str:
     return f"posexplode(array({', '.join(map(text, columns))})) AS (feature_no, feature)"

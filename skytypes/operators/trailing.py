@@ -58,7 +58,7 @@ def standardize_trailing_day(
     ]
     return rows.selectExpr(
         *map(quoted, keep),
-        f"{history[0].n} AS history_rows",
+        f"bigint({history[0].n}) AS history_rows",
         f"IF({history[0].n} > 1, array({', '.join(z_scores)}), NULL) AS {VECTOR}",
     )
 
@@ -113,7 +113,7 @@ def _history_in_other_slices(sliced: Sliced, columns: Sequence[str]) -> DataFram
 
 def _summaries(prefix: str, width: int) -> list[Summary]:
     """The summaries that :func:`_named` stored under a prefix."""
-    n = f"coalesce({prefix}_n, 0)"
+    n = f"{prefix}_n"
     return [Summary(n, f"{prefix}_mean{i}", f"{prefix}_scatter{i}") for i in range(width)]
 
 

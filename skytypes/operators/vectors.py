@@ -1,5 +1,6 @@
 """From columns to vectors of doubles, and back."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,13 +54,13 @@ def unpack(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
 def vector_problem(vector: str, width: int) -> Column:
     """Why a ready-made vector is unusable, or null if it has ``width`` finite values."""
     values = F.col(quoted(vector))
-    infinity = float("inf")
-    has_nan = F.array_contains(values, float("nan"))
+    # NaN ranks above infinity, and a search that finds nothing answers null if it meets a null.
+    is_finite = (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
     return (
         F.when(values.isNull(), "no vector")
         .when(F.size(values) != width, "wrong length")
-        .when(has_nan, "NaN element")
-        # A search that finds nothing answers null if the array holds a null.
-        .when(has_nan.isNull(), "null element")
-        .when(F.greatest(F.array_max(values), -F.array_min(values)) == infinity, "infinite element")
+        .when(is_finite, None)
+        .when(F.array_contains(values, math.nan), "NaN element")
+        .when(is_finite.isNull(), "null element")
+        .otherwise("infinite element")
     )

@@ -1,7 +1,8 @@
 """Batch jobs on the weather tables.
 
-A job takes a session and the folder that holds the tables, and returns a DataFrame. Keyword
-arguments hold its settings; these are common:
+A job takes a session and the ``source`` of its tables, and returns a DataFrame. The source is a
+folder of Parquet tables or any :class:`skytypes.sources.tables.Source`, such as the catalog or a
+database. Keyword arguments hold a job's settings; these are common:
 
 ``output``
     The folder for its tables and models; by default a new one in ``spark.checkpoint.dir``. Giving

@@ -12,7 +12,7 @@ from skytypes.operators.statistics import summarize
 from skytypes.operators.vectors import unpack, usable_rows
 from skytypes.plans.common import cluster_table, standardized_points
 from skytypes.schema import HAS_STATION_AND_TIME, VECTOR
-from skytypes.sources.tables import read_table
+from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.workspace import snapshot
 
 CLIMATE = ("air_pressure", "air_temp", "avg_wind_speed", "max_wind_speed", "relative_humidity")
@@ -21,7 +21,7 @@ HOURLY = ("air_temp", "relative_humidity", "wind_from_east", "wind_from_north")
 
 def hourly_wind_vector_clusters(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     settings: KMeansSettings = KMeansSettings(clusters=8, seed=42),
 ) -> DataFrame:
@@ -30,7 +30,7 @@ def hourly_wind_vector_clusters(
     By the hour, fast loggers don't dominate; as components, 359 degrees lies beside 0.
     """
     measured = ["air_temp", "relative_humidity", "avg_wind_speed", "avg_wind_direction"]
-    readings = usable_rows(read_table(spark, data_dir, "readings"), measured)
+    readings = usable_rows(read_table(spark, source, "readings"), measured)
     speed, angle = F.col("avg_wind_speed"), F.radians("avg_wind_direction")
     winds = readings.filter(HAS_STATION_AND_TIME).withColumns(
         {
@@ -46,12 +46,12 @@ def hourly_wind_vector_clusters(
 
 def station_climate_groups(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     settings: KMeansSettings = KMeansSettings(clusters=5, seed=42, runs=4),
 ) -> DataFrame:
     """Group stations by their long-run means, each counting once, to see which can share a model."""
-    readings = usable_rows(read_table(spark, data_dir, "readings"), CLIMATE)
+    readings = usable_rows(read_table(spark, source, "readings"), CLIMATE)
     stations = _averages(readings.filter("station_id IS NOT NULL"), CLIMATE, ["station_id"])
     with standardized_points(stations, CLIMATE) as (scaler, points):
         groups = without_empty_clusters(points, fit(points, settings), settings.seed)

@@ -15,34 +15,34 @@ from skytypes.operators.scaling import Scaler
 from skytypes.operators.vectors import usable_rows
 from skytypes.reporting import report
 from skytypes.schema import FEATURES
-from skytypes.sources.tables import Centers, read_centers, read_table
+from skytypes.sources.tables import Centers, Tables, read_centers, read_table
 from skytypes.storage.journal import Journal
 
 CLUSTER_COLUMNS = "cluster_no int, center array<double>, size bigint, cost double"
 
 
-def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_rows(read_table(spark, data_dir, "readings"), FEATURES)
+def usable_readings(spark: SparkSession, source: Tables) -> DataFrame:
+    return usable_rows(read_table(spark, source, "readings"), FEATURES)
 
 
-def standardized_readings(spark: SparkSession, data_dir: str) -> tuple[Scaler, DataFrame]:
+def standardized_readings(spark: SparkSession, source: Tables) -> tuple[Scaler, DataFrame]:
     """The scaler of all usable readings, and those readings with their vectors."""
-    readings = usable_readings(spark, data_dir)
+    readings = usable_readings(spark, source)
     scaler = Scaler.fit(readings, FEATURES, allow_empty=True)
     return scaler, scaler.transform(readings)
 
 
-def pinned_model(journal: Journal, data_dir: str, centers: Centers) -> ClusterModel:
+def pinned_model(journal: Journal, source: Tables, centers: Centers) -> ClusterModel:
     """Given centers with the scaler of all usable readings, as they were when the job first ran.
 
     The model is saved in the job's folder, so a resumed job keeps its units although the archive
     has grown. Resuming with other centers is refused.
     """
     spark = journal.spark
-    start = read_centers(spark, data_dir, centers)
+    start = read_centers(spark, source, centers)
     store = Journal(spark, (journal.root / "model").path)
     if not store.latest():
-        scaler = Scaler.fit(usable_readings(spark, data_dir), FEATURES, allow_empty=True)
+        scaler = Scaler.fit(usable_readings(spark, source), FEATURES, allow_empty=True)
         store.begin().commit(model=ClusterModel(scaler, start).to_dict())
     model = ClusterModel.from_dict(store.latest().facts["model"])
     if not np.array_equal(model.centers, start):
@@ -51,11 +51,11 @@ def pinned_model(journal: Journal, data_dir: str, centers: Centers) -> ClusterMo
 
 
 def labelled_readings(
-    spark: SparkSession, data_dir: str, centers: Centers
+    spark: SparkSession, source: Tables, centers: Centers
 ) -> tuple[ClusterModel, DataFrame]:
     """Given centers with the scaler of all usable readings, and those readings labelled by them."""
-    scaler, vectors = standardized_readings(spark, data_dir)
-    model = ClusterModel(scaler, read_centers(spark, data_dir, centers))
+    scaler, vectors = standardized_readings(spark, source)
+    model = ClusterModel(scaler, read_centers(spark, source, centers))
     return model, with_nearest(vectors, model.centers)
 
 

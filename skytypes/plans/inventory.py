@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from skytypes.functions.missing import all_present, missing_names
 from skytypes.operators.cleaning import fields_of
+from skytypes.operators.correlation import correlations, principal_components
 from skytypes.operators.numbering import ROW_NUMBER, with_row_number
-from skytypes.operators.statistics import correlations, percentiles
+from skytypes.operators.statistics import percentiles
 from skytypes.plans.common import usable_readings
 from skytypes.schema import FEATURES, READING_KEYS, TIME_ORDER
-from skytypes.sources.tables import read_table
+from skytypes.sources.tables import Tables, read_table
 
 
-def archive_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_row_numbers(spark: SparkSession, source: Tables) -> DataFrame:
     """Give every reading one gapless number in time order, null times last."""
-    readings = read_table(spark, data_dir, "readings").select(*READING_KEYS)
+    readings = read_table(spark, source, "readings").select(*READING_KEYS)
     return with_row_number(readings, TIME_ORDER)
 
 
-def every_tenth_reading(spark: SparkSession, data_dir: str, *, step: int = 10) -> DataFrame:
+def every_tenth_reading(spark: SparkSession, source: Tables, *, step: int = 10) -> DataFrame:
     """Thin each station's series evenly: number its rows in time order and keep every tenth."""
-    readings = read_table(spark, data_dir, "readings").filter("station_id IS NOT NULL")
+    readings = read_table(spark, source, "readings").filter("station_id IS NOT NULL")
     numbered = with_row_number(
         readings.select(*READING_KEYS, *FEATURES), TIME_ORDER, group_by=["station_id"]
     )
@@ -30,16 +31,16 @@ def every_tenth_reading(spark: SparkSession, data_dir: str, *, step: int = 10) -
     return thinned.select("station_id", ROW_NUMBER, "reading_id", "observed_at", *FEATURES)
 
 
-def station_counts_and_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_counts_and_first_rows(spark: SparkSession, source: Tables) -> DataFrame:
     """For each registered station: its rows, those with all features, and its first reading."""
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, source, "readings")
     first = F.min(F.struct(F.isnull("observed_at"), *TIME_ORDER))
     per_station = readings.groupBy("station_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(all_present(fields_of(readings, FEATURES))).alias("kept_count"),
         first.alias("first"),
     )
-    stations = read_table(spark, data_dir, "stations")
+    stations = read_table(spark, source, "stations")
     return stations.join(per_station, "station_id", "left").selectExpr(
         "station_id",
         "coalesce(row_count, 0) AS row_count",
@@ -49,9 +50,9 @@ def station_counts_and_first_rows(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_patterns(spark: SparkSession, source: Tables) -> DataFrame:
     """Per station, how often each combination of features is missing, to explain lost rows."""
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, source, "readings")
     pattern = missing_names(fields_of(readings, FEATURES)).alias("pattern")
     counts = readings.groupBy("station_id", pattern).agg(F.count("*").alias("n"))
     station_rows = F.sum("n").over(Window.partitionBy("station_id"))
@@ -60,16 +61,21 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     percents: Sequence[int] = (1, 25, 50, 75, 99),
     rank_error: float = 0.002,
 ) -> DataFrame:
     """Each station's feature percentiles, to see skew and spikes before trusting a mean."""
-    readings = usable_readings(spark, data_dir).filter("station_id IS NOT NULL")
+    readings = usable_readings(spark, source).filter("station_id IS NOT NULL")
     return percentiles(readings, FEATURES, "station_id", percents, rank_error)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, source: Tables) -> DataFrame:
     """Pearson's correlation of each pair of features. Strongly related ones weigh double."""
-    return correlations(usable_readings(spark, data_dir), FEATURES)
+    return correlations(usable_readings(spark, source), FEATURES)
+
+
+def feature_principal_components(spark: SparkSession, source: Tables) -> DataFrame:
+    """How many independent things the features measure, and the axes to plot weather types on."""
+    return principal_components(usable_readings(spark, source), FEATURES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytypes.frames import cached, collect_at_most
+from skytypes.frames import collect_at_most
 from skytypes.functions.clock import MAX_PERIODS, period_start
 from skytypes.functions.missing import all_present
 from skytypes.operators.cleaning import fields_of
@@ -12,7 +12,7 @@ from skytypes.operators.selection import last_per_key
 from skytypes.reporting import report
 from skytypes.schema import EXPORT_RECORD, FEATURES
 from skytypes.sources.exports import parse_lines
-from skytypes.sources.tables import read_table
+from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
 
 _LINE_KEY = ["file_name", "line_no"]
@@ -21,12 +21,12 @@ _VERSION_ORDER = ["received_at", "reading_id"]
 
 
 def load_export_files(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None
 ) -> DataFrame:
     """Load the lines of CSV exports into typed rows, and quarantine the broken ones."""
     journal = Journal.for_job(spark, output, "exports")
-    load_lines(journal, read_table(spark, data_dir, "export_lines"))
-    return journal.read_appended("loaded").drop(*_LINE_KEY)
+    load_lines(journal, read_table(spark, source, "export_lines"))
+    return journal.read("loaded").drop(*_LINE_KEY)
 
 
 def load_lines(journal: Journal, lines: DataFrame) -> None:
@@ -41,7 +41,7 @@ def load_lines(journal: Journal, lines: DataFrame) -> None:
     }
     if journal.latest():
         for name in tables:
-            lines = lines.join(journal.read_appended(name), _LINE_KEY, "left_anti")
+            lines = lines.join(journal.read(name), _LINE_KEY, "left_anti")
     parsed = parse_lines(lines, "line_text", EXPORT_RECORD)
     is_good = F.isnull("reason")
 
@@ -50,6 +50,7 @@ def load_lines(journal: Journal, lines: DataFrame) -> None:
         parsed.withColumn("line_text", F.when(~is_good, F.col("line_text"))),
         F.when(is_good, "loaded").when(F.col("line_no") == 1, "headers").otherwise("rejected"),
         tables,
+        append=True,
     )
     counts = {f"{name}_lines": step.read(name).count() for name in ("loaded", "rejected")}
     step.commit(**counts)
@@ -57,7 +58,7 @@ def load_lines(journal: Journal, lines: DataFrame) -> None:
 
 
 def upsert_prepared_readings(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, period: str = "quarter"
+    spark: SparkSession, source: Tables, *, output: str | None = None, period: str = "quarter"
 ) -> DataFrame:
     """Keep one cleaned, converted row per station and time, merging a period of arrivals at a time.
 
@@ -65,13 +66,18 @@ def upsert_prepared_readings(
     first unfinished one.
     """
     journal = Journal.for_job(spark, output, "current-readings")
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, source, "readings")
     arrival = period_start("received_at", period)
-    periods = collect_at_most(readings.select(arrival).distinct(), MAX_PERIODS, "periods")
-    merged = {commit.facts["batch"] for commit in journal.commits()}
-    for (start,) in sorted(periods) or [(None,)]:
+    id_ranges = readings.groupBy(arrival).agg(F.min("reading_id"), F.max("reading_id"))
+    periods = sorted(collect_at_most(id_ranges, MAX_PERIODS, "periods"))
+    merged = {commit.facts["batch"] for commit in journal.history()}
+    for start, lowest, highest in periods:
         if (batch := f"{period} {start}") not in merged:
-            merge_readings(journal, readings.filter(arrival == start), batch)
+            # Ids rise roughly with arrival, so their range lets the scan skip the other periods.
+            in_range = readings.filter(F.col("reading_id").between(lowest, highest))
+            merge_readings(journal, in_range.filter(arrival == start), batch)
+    if not journal.latest():
+        merge_readings(journal, readings.limit(0), "empty")
     return current_readings(journal)
 
 
@@ -84,15 +90,15 @@ def merge_readings(journal: Journal, readings: DataFrame, batch: str) -> None:
     """
     has_key = all_present(fields_of(readings, _REPORT_KEY))
     is_removed = ~all_present(fields_of(readings, FEATURES))
+    arrivals = readings.select(*_REPORT_KEY, *_VERSION_ORDER, *FEATURES)
     step = journal.begin()
-    with cached(readings.select(*_REPORT_KEY, *_VERSION_ORDER, *FEATURES)) as arrivals:
-        step.write("quarantine", arrivals.filter(~has_key))
-        step.merge(
-            "readings",
-            Conversion().apply(arrivals.filter(has_key)).withColumn("is_removed", is_removed),
-            part=period_start("observed_at", "month"),
-            combine=lambda rows: last_per_key(rows, _REPORT_KEY, _VERSION_ORDER),
-        )
+    step.write("quarantine", arrivals.filter(~has_key), append=True)
+    step.merge(
+        "readings",
+        Conversion().apply(arrivals.filter(has_key)).withColumn("is_removed", is_removed),
+        part=period_start("observed_at", "month"),
+        combine=lambda rows: last_per_key(rows, _REPORT_KEY, _VERSION_ORDER),
+    )
     step.commit(batch=batch)
 
 

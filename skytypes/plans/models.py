@@ -11,14 +11,14 @@ from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.vectors import usable_rows
 from skytypes.plans.common import cluster_table, standardized_points
 from skytypes.schema import FEATURES
-from skytypes.sources.tables import Centers, read_centers, read_table
+from skytypes.sources.tables import Centers, Tables, read_centers, read_table
 from skytypes.storage.journal import Journal
 from skytypes.storage.workspace import output_folder
 
 
 def network_weather_clusters(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     conversion: Conversion = Conversion(),
@@ -28,7 +28,7 @@ def network_weather_clusters(
 
     The model and the table ``labels`` are published in one step, so they always match.
     """
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, source, "readings")
     with standardized_points(conversion.apply(usable_rows(readings, FEATURES))) as (scaler, points):
         clustering = fit(points, settings)
     model = ClusterModel(scaler, clustering.centers, conversion)
@@ -40,7 +40,7 @@ def network_weather_clusters(
 
 def score_with_saved_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     centers: Centers = "base",
@@ -48,9 +48,9 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Train on past readings into ``<output>/model``, then label later ones from that folder."""
     folder = output_folder(spark, output, "scoring")
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, source, "readings")
     is_past = is_before("observed_at", trained_before)
-    train_model(readings.filter(is_past), read_centers(spark, data_dir, centers), f"{folder}/model")
+    train_model(readings.filter(is_past), read_centers(spark, source, centers), f"{folder}/model")
     return score_readings(readings.filter(~is_past), f"{folder}/model", f"{folder}/scores")
 
 

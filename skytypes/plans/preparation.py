@@ -1,6 +1,6 @@
 """Cleaning and converting whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.functions import units
@@ -12,15 +12,15 @@ from skytypes.operators.selection import first_row
 from skytypes.operators.vectors import as_doubles, assemble, vector_of
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, READING_KEYS, TIME_ORDER, VECTOR, WIND_SPEEDS
-from skytypes.sources.tables import read_table
+from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
 
 
 def drop_incomplete_rows(
-    spark: SparkSession, data_dir: str, *, table: str = "field_readings", details: bool = False
+    spark: SparkSession, source: Tables, *, table: str = "field_readings", details: bool = False
 ) -> DataFrame:
     """The rows of any table that have no null or NaN in any column. The detail is their count."""
-    kept = drop_incomplete(read_table(spark, data_dir, table))
+    kept = drop_incomplete(read_table(spark, source, table))
     if details:
         report(kept_rows=kept.count())
     return kept
@@ -28,37 +28,37 @@ def drop_incomplete_rows(
 
 def convert_wind_to_mph(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     conversion: Conversion = Conversion(),
     details: bool = False,
 ) -> DataFrame:
     """All readings with their wind speeds converted in place. The detail is the first row."""
-    converted = conversion.apply(read_table(spark, data_dir, "readings"))
+    converted = conversion.apply(read_table(spark, source, "readings"))
     if details:
         report(first_converted=first_row(converted, TIME_ORDER))
     return converted
 
 
 def convert_field_wind_to_mps(
-    spark: SparkSession, data_dir: str, *, to_unit: str = units.METERS_PER_SECOND
+    spark: SparkSession, source: Tables, *, to_unit: str = units.METERS_PER_SECOND
 ) -> DataFrame:
     """Field wind speeds converted by each form's own unit. An unknown unit has factor 1."""
-    forms = as_doubles(read_table(spark, data_dir, "field_readings"), WIND_SPEEDS)
+    forms = as_doubles(read_table(spark, source, "field_readings"), WIND_SPEEDS)
     factor = units.factor_column(F.col("wind_unit"), F.lit(to_unit))
     speeds = forms.select("field_id", "wind_unit", factor.alias("factor"), *WIND_SPEEDS)
     return multiply_columns(speeds, WIND_SPEEDS, F.col("factor"))
 
 
-def field_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_feature_vectors(spark: SparkSession, source: Tables) -> DataFrame:
     """Field forms as vectors of doubles. Reports how many forms give no vector."""
-    forms = as_doubles(read_table(spark, data_dir, "field_readings"), FEATURES)
+    forms = as_doubles(read_table(spark, source, "field_readings"), FEATURES)
     report(rows_without_vector=forms.filter(~all_finite(FEATURES)).count())
     return assemble(forms, FEATURES).select("field_id", VECTOR)
 
 
 def combine_field_and_station_readings(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None
 ) -> DataFrame:
     """Write station and field readings as one table of vectors in miles per hour.
 
@@ -66,11 +66,10 @@ def combine_field_and_station_readings(
     unconverted values, and unusable rows in a known unit are dropped.
     """
 
-    def stackable(table: str, source: str, id_column: str) -> DataFrame:
-        rows = as_doubles(read_table(spark, data_dir, table), FEATURES)
-        unit = F.col("wind_unit") if source == "field" else F.lit(units.METERS_PER_SECOND)
+    def stackable(table: str, origin: str, id_column: str, unit: Column) -> DataFrame:
+        rows = as_doubles(read_table(spark, source, table), FEATURES)
         return rows.select(
-            F.lit(source).alias("source"),
+            F.lit(origin).alias("source"),
             F.col(id_column).alias("source_id"),
             "station_id",
             "observed_at",
@@ -80,10 +79,9 @@ def combine_field_and_station_readings(
             *FEATURES,
         )
 
-    stacked = stackable("readings", "station", "reading_id").unionByName(
-        stackable("field_readings", "field", "field_id")
-    )
-    wanted = stacked.filter(~F.col("is_known") | all_finite(FEATURES))
+    logged = stackable("readings", "station", "reading_id", F.lit(units.METERS_PER_SECOND))
+    typed_in = stackable("field_readings", "field", "field_id", F.col("wind_unit"))
+    wanted = logged.unionByName(typed_in).filter(~F.col("is_known") | all_finite(FEATURES))
     vectors = multiply_columns(wanted, WIND_SPEEDS, F.col("factor"))
     columns = ["source", "source_id", "station_id", "observed_at", VECTOR]
 
@@ -100,7 +98,7 @@ def combine_field_and_station_readings(
 
 def prepare_archive(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     conversion: Conversion = Conversion(),
@@ -111,7 +109,7 @@ def prepare_archive(
     ``quarantine`` unconverted, with their ``missing_columns``. Both come from one pass without a
     shuffle, and a rerun supersedes both together.
     """
-    readings = read_table(spark, data_dir, "readings").select(*READING_KEYS, *FEATURES)
+    readings = read_table(spark, source, "readings").select(*READING_KEYS, *FEATURES)
     is_kept = F.col("is_kept")
     checked = readings.withColumn("is_kept", all_present(readings.schema)).withColumns(
         {

@@ -9,7 +9,7 @@ from skytypes.operators.vectors import unpack, vector_problem
 from skytypes.plans.common import cluster_table
 from skytypes.reporting import report
 from skytypes.schema import VECTOR
-from skytypes.sources.tables import read_table
+from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
 
 HEIGHTS = 32
@@ -17,7 +17,7 @@ HEIGHTS = 32
 
 def standardize_wind_profiles(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     heights: int = HEIGHTS,
@@ -28,7 +28,7 @@ def standardize_wind_profiles(
     Profiles of another length or with a gap are never cut or padded; they go to ``quarantine``
     with the reason. The details are the means and deviations.
     """
-    profiles = _checked_profiles(spark, data_dir, heights)
+    profiles = _checked_profiles(spark, source, heights)
     step = Journal.for_job(spark, output, "profiles").begin()
     step.write("quarantine", profiles.filter("reason IS NOT NULL"))
     step.commit()
@@ -43,13 +43,13 @@ def standardize_wind_profiles(
 
 def wind_profile_clusters(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     heights: int = HEIGHTS,
     settings: KMeansSettings = KMeansSettings(clusters=50, seed=42),
 ) -> DataFrame:
     """Cluster the usable profiles as they are, unscaled. Reports how many were unusable."""
-    profiles = _checked_profiles(spark, data_dir, heights)
+    profiles = _checked_profiles(spark, source, heights)
     usable = profiles.filter("reason IS NULL").withColumnRenamed("speeds", VECTOR)
     with PointSet.of(usable, heights).cached() as points:
         clustering = fit(points, settings)
@@ -57,6 +57,6 @@ def wind_profile_clusters(
     return cluster_table(spark, clustering)
 
 
-def _checked_profiles(spark: SparkSession, data_dir: str, heights: int) -> DataFrame:
-    profiles = read_table(spark, data_dir, "wind_profiles")
+def _checked_profiles(spark: SparkSession, source: Tables, heights: int) -> DataFrame:
+    profiles = read_table(spark, source, "wind_profiles")
     return profiles.withColumn("reason", vector_problem("speeds", heights))

@@ -22,7 +22,7 @@ from skytypes.plans.common import (
     usable_readings,
 )
 from skytypes.schema import FEATURES
-from skytypes.sources.tables import Centers, read_center_sets, read_centers, read_table
+from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers, read_table
 from skytypes.storage.journal import Journal
 
 STATIONS_PER_STEP = 10_000
@@ -30,7 +30,7 @@ STATIONS_PER_STEP = 10_000
 
 def kmeans_to_convergence(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     centers: Centers = "fine",
@@ -38,7 +38,7 @@ def kmeans_to_convergence(
 ) -> DataFrame:
     """A long fit that stores its centers after every iteration and resumes from the last ones."""
     journal = Journal.for_job(spark, output, "long-fit")
-    model = pinned_model(journal, data_dir, centers)
+    model = pinned_model(journal, source, centers)
     run = Run(model.centers, max_iterations=iterations)
     if last := journal.latest():
         reached = ClusterModel.from_dict(last.facts["model"]).centers
@@ -50,7 +50,7 @@ def kmeans_to_convergence(
             progress={"iterations": run.iterations, "shift": run.shift},
         )
 
-    vectors = model.standardize(read_table(spark, data_dir, "readings"))
+    vectors = model.standardize(read_table(spark, source, "readings"))
     with PointSet.of(vectors, len(FEATURES)).cached() as points:
         (clustering,) = refine(points, [run], after_iteration=store)
     rows = [(*row, clustering.iterations) for row in clustering.rows()]
@@ -59,14 +59,14 @@ def kmeans_to_convergence(
 
 def kmeans_cost_by_round(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     centers: Centers = "base",
     iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
     """Cost, movement and reassigned points after each iteration, to see whether they suffice."""
-    start = read_centers(spark, data_dir, centers)
-    with standardized_points(usable_readings(spark, data_dir)) as (_, points):
+    start = read_centers(spark, source, centers)
+    with standardized_points(usable_readings(spark, source)) as (_, points):
         steps = trace(points, start, iterations)
     schema = "round_no int, cost double, max_shift double, reassigned bigint"
     return local_frame(spark, steps, schema)
@@ -74,7 +74,7 @@ def kmeans_cost_by_round(
 
 def kmeans_holdout_cost(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     center_sets: Sequence[str] = ("coarse", "base", "fine"),
     last_training_day: int = 24,
@@ -83,8 +83,8 @@ def kmeans_holdout_cost(
 
     The scaler sees the training days only. Without usable training rows the job is refused.
     """
-    starts = read_center_sets(spark, data_dir, center_sets)
-    readings = usable_readings(spark, data_dir)
+    starts = read_center_sets(spark, source, center_sets)
+    readings = usable_readings(spark, source)
     trains = F.dayofmonth("observed_at") <= last_training_day
     with standardized_points(readings.filter(trains), allow_empty=False) as (scaler, points):
         fits = refine(points, [Run(start) for start in starts.values()])
@@ -102,16 +102,16 @@ def kmeans_holdout_cost(
 
 
 def quarterly_warm_start(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, centers: Centers = "base"
+    spark: SparkSession, source: Tables, *, output: str | None = None, centers: Centers = "base"
 ) -> DataFrame:
     """Refit each quarter from the one before, so that cluster numbers carry over and drift shows.
 
     Each quarter's model is saved when it is done, and a rerun goes on with the next quarter.
     """
     journal = Journal.for_job(spark, output, "quarters")
-    model = pinned_model(journal, data_dir, centers)
+    model = pinned_model(journal, source, centers)
     vectors = (
-        model.standardize(read_table(spark, data_dir, "readings"))
+        model.standardize(read_table(spark, source, "readings"))
         .filter("observed_at IS NOT NULL")
         .withColumn("quarter", period_start("observed_at", "quarter"))
         .withColumn("quarter_no", F.unix_date("quarter"))
@@ -144,7 +144,7 @@ def quarterly_warm_start(
 
 def per_station_kmeans(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     centers: Centers = "coarse",
@@ -156,14 +156,14 @@ def per_station_kmeans(
     ``stations_per_step`` stations share each pass. Saves the tables ``scalers`` and ``clusters``;
     a rerun goes on after the last station that was saved.
     """
-    start = read_centers(spark, data_dir, centers)
-    readings = usable_readings(spark, data_dir).filter("station_id IS NOT NULL")
+    start = read_centers(spark, source, centers)
+    readings = usable_readings(spark, source).filter("station_id IS NOT NULL")
     journal = Journal.for_job(spark, output, "station-models")
     if not journal.latest():
         step = journal.begin()
         step.write("scalers", summarize(readings, FEATURES, by=["station_id"]))
         step.commit(features=FEATURES)
-    scalers = journal.read_appended("scalers")
+    scalers = journal.read("scalers")
     if (done := journal.latest().facts.get("last_station")) is not None:
         scalers = scalers.filter(F.col("station_id") > done)
 
@@ -178,6 +178,6 @@ def per_station_kmeans(
             fits = refine(points, [Run(start, group=station) for station in stations])
         rows = [(station, *row) for station, fit in zip(stations, fits) for row in fit.rows()]
         step = journal.begin()
-        step.write("clusters", local_frame(spark, rows, schema))
+        step.write("clusters", local_frame(spark, rows, schema), append=True)
         step.commit(last_station=stations[-1])
-    return journal.read_appended("clusters", schema)
+    return journal.read("clusters", schema)

@@ -20,7 +20,7 @@ from skytypes.operators.kmeans.points import ModelsTooLarge, PointSet
 from skytypes.operators.scaling import standardize_by_group
 from skytypes.operators.statistics import describe, pool, summarize
 from skytypes.reporting import report
-from skytypes.sources.tables import read_table
+from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
 
 REQUESTS_PER_STEP = 256
@@ -32,7 +32,7 @@ _RESULT = (
 
 
 def requested_scalers(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None
 ) -> DataFrame:
     """Each request's means and deviations, after its own null removal and unit conversion.
 
@@ -40,9 +40,9 @@ def requested_scalers(
     and combination of finite columns, and a request pools the summaries that have all its columns.
     Skipped requests are written to ``skipped`` and reported with their reason.
     """
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, source, "readings")
     measurable = _measurable(readings)
-    requests = parse_requests(read_table(spark, data_dir, "run_requests"), measurable)
+    requests = parse_requests(read_table(spark, source, "run_requests"), measurable)
     requests = requests.withColumn("reason", list_problem(measurable))
     step = Journal.for_job(spark, output, "requested-scalers").begin()
     step.write("skipped", requests.filter("reason IS NOT NULL").select("request_id", "reason"))
@@ -73,7 +73,7 @@ def requested_scalers(
 
 def requested_cluster_runs(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     requests_per_step: int = REQUESTS_PER_STEP,
@@ -84,27 +84,29 @@ def requested_cluster_runs(
     appended to ``results`` together. A rerun takes only the requests that have no result yet.
     Units play no part, since standardizing cancels any factor.
     """
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, source, "readings")
     measurable = _measurable(readings)
-    requests = parse_requests(read_table(spark, data_dir, "run_requests"), measurable)
+    requests = parse_requests(read_table(spark, source, "run_requests"), measurable)
     reason = F.coalesce(list_problem(measurable), settings_problem())
     journal = Journal.for_job(spark, output, "requested-runs")
-    finished = journal.read_appended("results", _RESULT)
+    finished = journal.read("results", _RESULT)
     pending = requests.withColumn("reason", reason).join(finished, "request_id", "left_anti")
 
     invalid = pending.filter("reason IS NOT NULL").selectExpr(
         "request_id", "'invalid' AS status", "reason"
     )
+    refusals = finished.limit(0).unionByName(invalid, allowMissingColumns=True)
     step = journal.begin()
-    step.write("results", finished.limit(0).unionByName(invalid, allowMissingColumns=True))
+    step.write("results", refusals, append=True)
     step.commit()
     _report_refused(step.read("results"))
 
     for page in pages(pending.filter("reason IS NULL"), "request_id", requests_per_step):
+        results = local_frame(spark, _run(readings, measurable, page), _RESULT)
         step = journal.begin()
-        step.write("results", local_frame(spark, _run(readings, measurable, page), _RESULT))
+        step.write("results", results, append=True)
         step.commit()
-    return journal.read_appended("results").drop("reason")
+    return journal.read("results").drop("reason")
 
 
 def parse_requests(requests: DataFrame, measurable: Sequence[str]) -> DataFrame:

@@ -15,38 +15,38 @@ from skytypes.operators.vectors import unpack, usable_rows
 from skytypes.plans.common import standardized_readings, usable_readings
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, VECTOR
-from skytypes.sources.tables import read_table
+from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
 
 
 def feature_mean_std(
-    spark: SparkSession, data_dir: str, *, conversion: Conversion = Conversion()
+    spark: SparkSession, source: Tables, *, conversion: Conversion = Conversion()
 ) -> DataFrame:
     """The mean and sample deviation of each feature over all usable readings, speeds in mph."""
-    return describe(conversion.apply(usable_readings(spark, data_dir)), FEATURES)
+    return describe(conversion.apply(usable_readings(spark, source)), FEATURES)
 
 
-def standardize_archive(spark: SparkSession, data_dir: str, *, details: bool = False) -> DataFrame:
+def standardize_archive(spark: SparkSession, source: Tables, *, details: bool = False) -> DataFrame:
     """Every usable reading's vector under one scaler. The details are its means and deviations."""
-    scaler, vectors = standardized_readings(spark, data_dir)
+    scaler, vectors = standardized_readings(spark, source)
     if details:
         report(means=scaler.means, stds=scaler.stds)
     return vectors.select("reading_id", VECTOR)
 
 
-def standardize_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_per_station(spark: SparkSession, source: Tables) -> DataFrame:
     """Standardize each station by its own scaler, so that altitude and exposure drop out."""
-    readings = usable_readings(spark, data_dir).filter("station_id IS NOT NULL")
+    readings = usable_readings(spark, source).filter("station_id IS NOT NULL")
     vectors = standardize_by_group(readings, FEATURES, "station_id")
     return vectors.select("station_id", "reading_id", VECTOR)
 
 
-def standardize_trailing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_trailing_day(spark: SparkSession, source: Tables) -> DataFrame:
     """Standardize each reading against its station's previous 24 hours, repeats counted once.
 
     The vectors show change instead of season, and use no future data.
     """
-    readings = usable_readings(spark, data_dir).select(*READING_KEYS, *FEATURES)
+    readings = usable_readings(spark, source).select(*READING_KEYS, *FEATURES)
     placed = readings.filter(HAS_STATION_AND_TIME)
     return trailing.standardize_trailing_day(
         placed.dropDuplicates(["reading_id"]),
@@ -59,10 +59,10 @@ def standardize_trailing_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_feature_drift(
-    spark: SparkSession, data_dir: str, *, frozen_at: str = "2024-04-01"
+    spark: SparkSession, source: Tables, *, frozen_at: str = "2024-04-01"
 ) -> DataFrame:
     """How far each feature drifts, month by month, from a scaler frozen on earlier readings."""
-    readings = usable_readings(spark, data_dir)
+    readings = usable_readings(spark, source)
     is_early = is_before("observed_at", frozen_at)
     scaler = Scaler.fit(readings.filter(is_early), FEATURES, allow_empty=True)
     later = scaler.transform(readings.filter(~is_early & F.lit(scaler.rows > 0)))
@@ -73,11 +73,11 @@ def monthly_feature_drift(
 
 
 def incremental_scaler_updates(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None
 ) -> DataFrame:
     """Every monthly version of the archive's scaler, each covering all rows received until then."""
     journal = Journal.for_job(spark, output, "scaler-versions")
-    add_months(journal, read_table(spark, data_dir, "readings"))
+    add_months(journal, read_table(spark, source, "readings"))
     return journal.read("versions")
 
 

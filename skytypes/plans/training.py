@@ -26,7 +26,7 @@ from skytypes.plans.common import (
 )
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, VECTOR
-from skytypes.sources.tables import read_center_sets
+from skytypes.sources.tables import Tables, read_center_sets
 from skytypes.storage.journal import Journal
 
 MIN_DISTINCT_IN_SAMPLE = 100
@@ -34,12 +34,12 @@ MIN_DISTINCT_IN_SAMPLE = 100
 
 def kmeans_random_start(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     settings: KMeansSettings = KMeansSettings(clusters=8, seed=42, start_mode=RANDOM),
 ) -> DataFrame:
     """Fit from distinct readings drawn at random, and show each start beside where it ended."""
-    with standardized_points(usable_readings(spark, data_dir)) as (_, points):
+    with standardized_points(usable_readings(spark, source)) as (_, points):
         (start,) = choose_starts(points, [settings.search()])
         (clustering,) = refine(points, [settings.run_from(start)])
     return local_frame(
@@ -52,7 +52,7 @@ def kmeans_random_start(
 
 def kmeans_parallel_start(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     clusters: int = 64,
@@ -61,7 +61,7 @@ def kmeans_parallel_start(
 ) -> DataFrame:
     """Choose well-spread starting centers by k-means||, and save them as a model for later fits."""
     settings = KMeansSettings(clusters, seed, iterations=0, start_steps=steps)
-    with standardized_points(usable_readings(spark, data_dir)) as (scaler, points):
+    with standardized_points(usable_readings(spark, source)) as (scaler, points):
         start = fit(points, settings)
     model = ClusterModel(scaler, start.centers)
     Journal.for_job(spark, output, "start").begin().commit(model=model.to_dict())
@@ -70,12 +70,12 @@ def kmeans_parallel_start(
 
 def kmeans_best_of_runs(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     settings: KMeansSettings = KMeansSettings(clusters=8, seed=42, start_mode=RANDOM, runs=5),
 ) -> DataFrame:
     """Fit several times from different starts, in shared passes, and mark the cheapest run."""
-    with standardized_points(usable_readings(spark, data_dir)) as (_, points):
+    with standardized_points(usable_readings(spark, source)) as (_, points):
         (runs,) = fit_runs(points, [(0, settings)])
     best = best_of(runs)
     return local_frame(
@@ -87,12 +87,12 @@ def kmeans_best_of_runs(
 
 def kmeans_elbow_curve(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     settings: KMeansSettings = KMeansSettings(clusters=12, seed=42),
 ) -> DataFrame:
     """The cost of every cluster count up to that of the settings, to choose one by its bend."""
-    with standardized_points(usable_readings(spark, data_dir)) as (_, points):
+    with standardized_points(usable_readings(spark, source)) as (_, points):
         fits = fit_each_count(points, settings)
     return local_frame(
         spark,
@@ -106,7 +106,7 @@ def kmeans_elbow_curve(
 
 def kmeans_on_sample(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     rate: float = 0.1,
     settings: KMeansSettings = KMeansSettings(clusters=8, seed=42),
@@ -115,7 +115,7 @@ def kmeans_on_sample(
 
     A sample with too few distinct points is replaced by all readings. Reports the sample's size.
     """
-    _, vectors = standardized_readings(spark, data_dir)
+    _, vectors = standardized_readings(spark, source)
     everything = PointSet.of(vectors, len(FEATURES))
     sample = vectors.select(VECTOR).sample(fraction=float(rate), seed=settings.seed)
     with PointSet.of(sample, len(FEATURES)).cached() as points:
@@ -132,7 +132,7 @@ def kmeans_on_sample(
 
 def kmeans_weighted_summary(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     size: int = 2000,
@@ -143,10 +143,10 @@ def kmeans_weighted_summary(
     Saves them as ``summary`` with the scaler, and reports by what share each set of
     ``start_centers`` costs more or less on them than on all readings.
     """
-    scaler, vectors = standardized_readings(spark, data_dir)
+    scaler, vectors = standardized_readings(spark, source)
     summary = weighted_summary(vectors, len(FEATURES), size, seed)
 
-    center_sets = read_center_sets(spark, data_dir)
+    center_sets = read_center_sets(spark, source)
     exact = evaluate(PointSet.of(vectors, len(FEATURES)), list(center_sets.values()))
     errors = {
         name: summary.cost(truth.centers) / truth.cost - 1 if truth.cost else 0.0

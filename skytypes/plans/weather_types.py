@@ -22,31 +22,31 @@ from skytypes.operators.sequences import Series, episodes, transitions
 from skytypes.operators.statistics import describe, percentiles
 from skytypes.plans.common import labelled_readings, standardized_readings
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, VECTOR
-from skytypes.sources.tables import Centers, read_center_sets, read_centers, read_table
+from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers, read_table
 
 
 def assign_nearest_center(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "dense"
+    spark: SparkSession, source: Tables, *, centers: Centers = "dense"
 ) -> DataFrame:
     """Label every usable reading with its nearest center and the squared distance to it."""
-    _, labelled = labelled_readings(spark, data_dir, centers)
+    _, labelled = labelled_readings(spark, source, centers)
     return labelled.select("reading_id", "cluster_no", "dist_sq")
 
 
 def label_incomplete_readings(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "base"
+    spark: SparkSession, source: Tables, *, centers: Centers = "base"
 ) -> DataFrame:
     """Label the readings with gaps by the features they have, and fill the gaps from the center."""
-    scaler, _ = standardized_readings(spark, data_dir)
-    readings = read_table(spark, data_dir, "readings").filter(F.lit(scaler.rows > 0))
-    filled = fill_gaps(readings, scaler, read_centers(spark, data_dir, centers))
+    scaler, _ = standardized_readings(spark, source)
+    readings = read_table(spark, source, "readings").filter(F.lit(scaler.rows > 0))
+    filled = fill_gaps(readings, scaler, read_centers(spark, source, centers))
     return filled.select("reading_id", "missing_count", "cluster_no", "filled")
 
 
-def center_set_sizes_and_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def center_set_sizes_and_costs(spark: SparkSession, source: Tables) -> DataFrame:
     """Sizes and costs of every set in ``start_centers``, in one pass, empty clusters included."""
-    center_sets = read_center_sets(spark, data_dir)
-    _, vectors = standardized_readings(spark, data_dir)
+    center_sets = read_center_sets(spark, source)
+    _, vectors = standardized_readings(spark, source)
     results = evaluate(PointSet.of(vectors, len(FEATURES)), list(center_sets.values()))
     rows = [
         (name, number, size, cost, result.cost)
@@ -58,73 +58,73 @@ def center_set_sizes_and_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def center_set_overlap(
-    spark: SparkSession, data_dir: str, *, base: Centers = "base", fine: Centers = "fine"
+    spark: SparkSession, source: Tables, *, base: Centers = "base", fine: Centers = "fine"
 ) -> DataFrame:
     """How two models' clusters map onto each other: points in both, and their share of either."""
-    _, labelled = labelled_readings(spark, data_dir, base)
+    _, labelled = labelled_readings(spark, source, base)
     first = labelled.select(VECTOR, F.col("cluster_no").alias("base_cluster"))
-    both = with_nearest(first, read_centers(spark, data_dir, fine))
+    both = with_nearest(first, read_centers(spark, source, fine))
     pairs = both.groupBy("base_cluster", F.col("cluster_no").alias("fine_cluster"))
     in_either = _total_n("base_cluster") + _total_n("fine_cluster") - F.col("n")
     return pairs.agg(F.count("*").alias("n")).withColumn("overlap", F.col("n") / in_either)
 
 
-def cluster_profiles(spark: SparkSession, data_dir: str, *, centers: Centers = "base") -> DataFrame:
+def cluster_profiles(spark: SparkSession, source: Tables, *, centers: Centers = "base") -> DataFrame:
     """Each weather type's mean, deviation and range in physical units, so that it can be named."""
-    _, labelled = labelled_readings(spark, data_dir, centers)
+    _, labelled = labelled_readings(spark, source, centers)
     statistics = ["mean", "std", "min_value", "max_value"]
     profiles = describe(Conversion().apply(labelled), FEATURES, ["cluster_no"], statistics)
     return profiles.drop("feature_no")
 
 
 def cluster_exemplars(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "fine", count: int = 5
+    spark: SparkSession, source: Tables, *, centers: Centers = "fine", count: int = 5
 ) -> DataFrame:
     """The real readings that are most typical of each cluster, a repeated one counted once."""
-    _, labelled = labelled_readings(spark, data_dir, centers)
+    _, labelled = labelled_readings(spark, source, centers)
     narrow = labelled.select(*READING_KEYS, "cluster_no", "dist_sq")
     typical = quality.exemplars(narrow, "reading_id", count)
     return typical.select("cluster_no", "place", *READING_KEYS, "dist_sq")
 
 
 def cluster_outliers(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "base", deviations: float = 3.0
+    spark: SparkSession, source: Tables, *, centers: Centers = "base", deviations: float = 3.0
 ) -> DataFrame:
     """Readings unusually far from their center, each once, with the feature most to blame."""
-    model, labelled = labelled_readings(spark, data_dir, centers)
+    model, labelled = labelled_readings(spark, source, centers)
     far = quality.outliers(labelled, model.centers, FEATURES, deviations)
     columns = ["reading_id", "station_id", "cluster_no", "distance", "threshold", "main_feature"]
     return far.select(*columns).distinct()
 
 
 def cluster_silhouette(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "base"
+    spark: SparkSession, source: Tables, *, centers: Centers = "base"
 ) -> DataFrame:
     """How well the clusters are separated: the exact mean silhouette over all points."""
-    model, labelled = labelled_readings(spark, data_dir, centers)
+    model, labelled = labelled_readings(spark, source, centers)
     return quality.silhouette(labelled, model.centers)
 
 
 def approx_cluster_radii(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     centers: Centers = "base",
     percents: Sequence[int] = (50, 95, 99),
     rank_error: float = 0.0005,
 ) -> DataFrame:
     """The distances within which most of each cluster lies, as thresholds for new readings."""
-    _, labelled = labelled_readings(spark, data_dir, centers)
+    _, labelled = labelled_readings(spark, source, centers)
     distances = labelled.withColumn("distance", F.sqrt("dist_sq"))
     radii = percentiles(distances, ["distance"], "cluster_no", percents, rank_error)
     return radii.drop("feature").withColumnRenamed("estimate", "radius")
 
 
 def cluster_shares_by_district_month(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "base"
+    spark: SparkSession, source: Tables, *, centers: Centers = "base"
 ) -> DataFrame:
     """Where and when each weather type occurs. Unknown stations fall into the null district."""
-    _, labelled = labelled_readings(spark, data_dir, centers)
+    _, labelled = labelled_readings(spark, source, centers)
     month = period_start("observed_at", "month").alias("observed_month")
     # Counting per station first leaves nothing large or skewed to join.
     per_station = labelled.filter("observed_at IS NOT NULL").groupBy(
@@ -132,7 +132,7 @@ def cluster_shares_by_district_month(
     )
     return (
         per_station.count()
-        .join(read_table(spark, data_dir, "stations"), "station_id", "left")
+        .join(read_table(spark, source, "stations"), "station_id", "left")
         .groupBy("district", "observed_month", "cluster_no")
         .agg(F.sum("count").alias("n"), F.count("station_id").alias("station_count"))
         .withColumn("share", F.col("n") / _total_n("district", "observed_month"))
@@ -140,37 +140,37 @@ def cluster_shares_by_district_month(
 
 
 def cluster_episodes(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "base", max_gap_minutes: int = 60
+    spark: SparkSession, source: Tables, *, centers: Centers = "base", max_gap_minutes: int = 60
 ) -> DataFrame:
     """The unbroken stretches in which a station stays in one weather type, with their peak gust.
 
     Of several readings at one station and time, that with the highest id counts.
     """
-    placed, series, like = _station_series(spark, data_dir, centers, max_gap_minutes)
+    placed, series, like = _station_series(spark, source, centers, max_gap_minutes)
     gusts = placed.withColumn("peak_gust_mph", F.col("max_wind_speed") * Conversion().factor)
     return episodes(gusts, series, "peak_gust_mph", like)
 
 
 def cluster_transitions(
-    spark: SparkSession, data_dir: str, *, centers: Centers = "base", max_gap_minutes: int = 60
+    spark: SparkSession, source: Tables, *, centers: Centers = "base", max_gap_minutes: int = 60
 ) -> DataFrame:
     """Which weather type follows which from one reading of a station to its next.
 
     Of several readings at one station and time, that with the highest id counts.
     """
-    counts = transitions(*_station_series(spark, data_dir, centers, max_gap_minutes))
+    counts = transitions(*_station_series(spark, source, centers, max_gap_minutes))
     counts = counts.toDF("from_cluster", "to_cluster", "n")
     return counts.withColumn("share", F.col("n") / _total_n("from_cluster"))
 
 
 def _station_series(
-    spark: SparkSession, data_dir: str, centers: Centers, max_gap_minutes: int
+    spark: SparkSession, source: Tables, centers: Centers, max_gap_minutes: int
 ) -> tuple[DataFrame, Series, DataFrame]:
     """The labelled readings with station and time, their series, and the raw ones to sample."""
-    _, labelled = labelled_readings(spark, data_dir, centers)
+    _, labelled = labelled_readings(spark, source, centers)
     gap = timedelta(minutes=max_gap_minutes)
     series = Series("station_id", "observed_at", "cluster_no", "reading_id", gap)
-    raw = read_table(spark, data_dir, "readings")
+    raw = read_table(spark, source, "readings")
     return labelled.filter(HAS_STATION_AND_TIME), series, raw.filter(HAS_STATION_AND_TIME)
 
 

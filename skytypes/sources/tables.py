@@ -1,9 +1,10 @@
 """Tables in files or in Spark's catalog."""
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from skytypes.frames import collect_at_most
 from skytypes.functions.sqltext import quoted
 from skytypes.schema import FEATURES
+from skytypes.storage.workspace import snapshot
 
 MAX_START_CENTERS = 100_000
 
@@ -19,24 +21,32 @@ MAX_START_CENTERS = 100_000
 Centers = str | np.ndarray | Sequence[Sequence[float]]
 
 
-class Source(Protocol):
+class Source(ABC):
     """A place that holds named tables."""
 
     # Whether a DataFrame from it gives the same rows at every pass, at no cost to anyone else.
-    repeatable: ClassVar[bool]
+    repeatable: ClassVar[bool] = True
+
+    @abstractmethod
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """All rows of a table."""
 
     def rows_where(self, spark: SparkSession, table: str, column: str, value: int) -> DataFrame:
         """The rows of a table in which a column has a value."""
+        return self.read(spark, table).filter(F.col(quoted(column)) == value)
+
+
+# A source, or just the path of a folder of Parquet tables.
+Tables = str | Source
 
 
 @dataclass(frozen=True)
-class Files:
+class Files(Source):
     """A folder in which each table is a file or folder named ``<table>.<format>``."""
 
     folder: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    repeatable: ClassVar[bool] = True
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.{self.format}"
@@ -44,30 +54,33 @@ class Files:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.load(self.path(table), self.format, **self.options)
 
-    def rows_where(self, spark: SparkSession, table: str, column: str, value: int) -> DataFrame:
-        return self.read(spark, table).filter(F.col(quoted(column)) == value)
-
 
 @dataclass(frozen=True)
-class Catalog:
-    """The tables and views that the session knows by name."""
+class Catalog(Source):
+    """The tables and views that the session knows by name, optionally within a namespace."""
 
-    repeatable: ClassVar[bool] = True
+    namespace: str | None = None
 
-    def rows_where(self, spark: SparkSession, table: str, column: str, value: int) -> DataFrame:
-        return spark.table(table).filter(F.col(quoted(column)) == value)
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.table(f"{self.namespace}.{table}" if self.namespace else table)
+
+
+def as_source(source: Tables) -> Source:
+    return source if isinstance(source, Source) else Files(str(source))
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet table ``<folder>/<table>.parquet``."""
-    return Files(folder).read(spark, table)
+def read_table(spark: SparkSession, source: Tables, table: str) -> DataFrame:
+    """A table that can be passed over many times. One that might change meanwhile is copied."""
+    source = as_source(source)
+    rows = source.read(spark, table)
+    return rows if source.repeatable else snapshot(rows)
 
 
 def read_center_sets(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+    spark: SparkSession, source: Tables, names: Sequence[str] | None = None
 ) -> dict[str, np.ndarray]:
     """The named sets of ``start_centers``, or all of them, with row i holding cluster i."""
-    table = read_table(spark, folder, "start_centers").select("set_name", "cluster_no", *FEATURES)
+    table = read_table(spark, source, "start_centers").select("set_name", "cluster_no", *FEATURES)
     if names is not None:
         table = table.filter(F.col("set_name").isin(*names))
     sets = defaultdict(list)
@@ -80,7 +93,7 @@ def read_center_sets(
     return {name: np.array(sets[name], dtype=float) for name in names or sets}
 
 
-def read_centers(spark: SparkSession, folder: str, centers: Centers) -> np.ndarray:
+def read_centers(spark: SparkSession, source: Tables, centers: Centers) -> np.ndarray:
     if isinstance(centers, str):
-        return read_center_sets(spark, folder, [centers])[centers]
+        return read_center_sets(spark, source, [centers])[centers]
     return np.array(centers, dtype=float)

@@ -13,7 +13,7 @@ a time.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -32,10 +32,14 @@ _PART = "part"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, and the folder of each of its parts relative to the journal."""
+    """What one step wrote under a name: the schema, and each part's folder in the journal.
+
+    Unless it is ``appended`` to the rows of earlier steps, it replaces them.
+    """
 
     schema: dict
     folders: dict[str, str]
+    appended: bool = False
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Location(spark, folder)
+        self._known_steps = 0
 
     @classmethod
     def for_job(cls, spark: SparkSession, output: str | None, label: str) -> "Journal":
@@ -61,46 +66,73 @@ class Journal:
         report(output=folder)
         return cls(spark, folder)
 
+    def history(self) -> Iterator[Commit]:
+        """The finished steps, newest first, each loaded only when it is asked for."""
+        while self.commit_file(self._known_steps).exists():
+            self._known_steps += 1
+        return map(self._load, reversed(range(self._known_steps)))
+
     def commits(self) -> list[Commit]:
-        return [self._load(name) for name in (self.root / "commits").names()]
+        """The finished steps, oldest first."""
+        return list(self.history())[::-1]
 
     def latest(self) -> Commit | None:
-        names = (self.root / "commits").names()
-        return self._load(names[-1]) if names else None
+        return next(self.history(), None)
 
     def begin(self) -> "Step":
         return Step(self, self.latest())
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table as the last finished step left it.
+    def read(
+        self, name: str, schema: str | None = None, history: Iterable[Commit] | None = None
+    ) -> DataFrame:
+        """A table as the finished steps left it, or as those in a part of the ``history`` did.
 
         Given a ``schema``, a table that isn't there yet is empty. Otherwise that is an error.
         """
-        latest = self.latest()
-        return self._read_from([latest] if latest else [], name, schema)
-
-    def read_appended(self, name: str, schema: str | None = None) -> DataFrame:
-        """The rows that all finished steps together wrote under a name; see :meth:`read`."""
-        return self._read_from(self.commits(), name, schema)
+        writes = list(_current_writes(name, self.history() if history is None else history))
+        if not writes and schema:
+            return local_frame(self.spark, [], schema)
+        if not writes:
+            raise FileNotFoundError(f"no finished step in {self.root.path} wrote {name!r}")
+        folders = [folder for table in writes for folder in table.folders.values()]
+        return self.read_folders(writes[0].schema, folders)
 
     def read_folders(self, schema: dict, folders: Sequence[str]) -> DataFrame:
         fields = StructType.fromJson(schema)
         paths = [(self.root / folder).path for folder in folders]
         return self.spark.read.schema(fields).parquet(*paths).selectExpr(*map(quoted, fields.names))
 
-    def _read_from(self, commits: Sequence[Commit], name: str, schema: str | None) -> DataFrame:
-        tables = [commit.tables[name] for commit in commits if name in commit.tables]
-        if not tables and schema:
-            return local_frame(self.spark, [], schema)
-        if not tables:
-            raise FileNotFoundError(f"no finished step in {self.root.path} wrote {name!r}")
-        folders = [folder for table in tables for folder in table.folders.values()]
-        return self.read_folders(tables[-1].schema, folders)
+    def current_folders(self) -> dict[str, list[str]]:
+        """The Parquet folders that make up each table, for other tools and for housekeeping.
 
-    def _load(self, name: str) -> Commit:
-        stored = json.loads((self.root / "commits" / name).read_text())
+        Any other folder of a step holds a superseded version or the remains of a stop.
+        """
+        history = list(self.history())
+        return {
+            name: [
+                (self.root / folder).path
+                for table in _current_writes(name, history)
+                for folder in table.folders.values()
+            ]
+            for name in sorted({name for commit in history for name in commit.tables})
+        }
+
+    def commit_file(self, number: int) -> Location:
+        return self.root / f"commits/{number:08d}.json"
+
+    def _load(self, number: int) -> Commit:
+        stored = json.loads(self.commit_file(number).read_text())
         tables = {table: StoredTable(**fields) for table, fields in stored["tables"].items()}
-        return Commit(stored["number"], tables, stored["facts"])
+        return Commit(number, tables, stored["facts"])
+
+
+def _current_writes(name: str, history: Iterable[Commit]) -> Iterator[StoredTable]:
+    """A table's writes, newest first, back to the last one that replaced it."""
+    for commit in history:
+        if table := commit.tables.get(name):
+            yield table
+            if not table.appended:
+                return
 
 
 class Step:
@@ -118,9 +150,10 @@ class Step:
         """A fact that the previous step published, or the default in the first step."""
         return self.previous.facts[fact] if self.previous else default
 
-    def write(self, name: str, df: DataFrame) -> None:
+    def write(self, name: str, df: DataFrame, append: bool = False) -> None:
+        """Replace a table by these rows, or append them to it."""
         folder = self._save(name, df, partition_by=())
-        self._tables[name] = StoredTable(df.schema.jsonValue(), {"": folder})
+        self._tables[name] = StoredTable(df.schema.jsonValue(), {"": folder}, append)
 
     def write_routed(
         self,
@@ -128,6 +161,7 @@ class Step:
         route: Column,
         tables: Mapping[str, Sequence[str]],
         partition_by: Sequence[str] = (),
+        append: bool = False,
     ) -> None:
         """Write several tables in one pass over the rows.
 
@@ -140,7 +174,7 @@ class Step:
             folder = f"{parent}/table={name}"
             (self.journal.root / folder).make_folder()
             schema = StructType([df.schema[column] for column in columns])
-            self._tables[name] = StoredTable(schema.jsonValue(), {"": folder})
+            self._tables[name] = StoredTable(schema.jsonValue(), {"": folder}, append)
 
     def merge(
         self,
@@ -169,7 +203,7 @@ class Step:
         self._tables[name] = StoredTable(rows.schema.jsonValue(), folders)
 
     def read(self, name: str) -> DataFrame:
-        """A table that this step has written."""
+        """The rows that this step has written under a name."""
         table = self._tables[name]
         return self.journal.read_folders(table.schema, list(table.folders.values()))
 
@@ -178,9 +212,8 @@ class Step:
         commit = Commit(self._number, self._tables, self.facts | facts)
         draft = self.journal.root / self._folder / "commit.json"
         draft.write_text(json.dumps(asdict(commit)))
-        commits = self.journal.root / "commits"
-        commits.make_folder()
-        draft.move_to(commits / f"{self._number:08d}.json")
+        (self.journal.root / "commits").make_folder()
+        draft.move_to(self.journal.commit_file(self._number))
 
     def _save(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{self._folder}/{name}"

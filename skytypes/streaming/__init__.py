@@ -1,6 +1,6 @@
 """Jobs that follow the readings as they arrive, on Structured Streaming.
 
-They take the same arguments as the batch jobs in :mod:`skytypes.plans`, and a ``feed`` that says
-where readings arrive. By default they work through the ``readings`` table and return the table
-that they keep. Started again with the same ``output``, they go on where they stopped.
+They take a folder of Parquet tables, the common settings of :mod:`skytypes.plans`, and a ``feed``
+that says where readings arrive. By default they work through the ``readings`` table and return the
+table that they keep. Started again with the same ``output``, they go on where they stopped.
 """

@@ -1,5 +1,7 @@
 """Alerts for changes of a station's weather type."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from skytypes.schema import HAS_STATION_AND_TIME, READING_KEYS
 from skytypes.sources.tables import Centers
 from skytypes.storage.journal import Journal, Step
 from skytypes.streaming.batches import store_batches
-from skytypes.streaming.feeds import Feed, ReplayFeed
+from skytypes.streaming.feeds import Feed, FolderFeed
 
 _ALERTS = (
     "reading_id bigint, station_id bigint, observed_at timestamp_ntz, from_cluster int, "
@@ -39,15 +41,16 @@ def stream_cluster_change_alerts(
     """Append to ``alerts`` whenever a station's newest reading has another type than its last.
 
     Readings count in the order they were received. One that is observed no later than its
-    station's last accepted reading is late or replayed, and is ignored. The feed must deliver its
-    batches in that order; by default the archive is played back quarter by quarter.
+    station's last accepted reading is late or replayed, and is ignored. Each batch is put into
+    that order, but the feed must not deliver a batch ahead of an earlier one. The archive's files
+    promise no order, so by default those that are there at the start come as one batch.
     """
     journal = Journal.for_job(spark, output, "alerts")
-    feed = feed or ReplayFeed.of_archive(journal, data_dir, "quarter")
+    feed = feed or replace(FolderFeed.of_archive(data_dir), bytes_per_batch=None)
     labelled = pinned_model(journal, data_dir, centers).label(feed.open(spark))
     points = labelled.filter(HAS_STATION_AND_TIME).select(*READING_KEYS, "received_at", "cluster_no")
     store_batches(points, feed, journal, _alert_on_changes)
-    return journal.read_appended("alerts", _ALERTS)
+    return journal.read("alerts", _ALERTS)
 
 
 def _alert_on_changes(step: Step, batch: DataFrame) -> None:
@@ -65,6 +68,6 @@ def _alert_on_changes(step: Step, batch: DataFrame) -> None:
         alerts = changes.selectExpr(
             *READING_KEYS, "last.cluster_no AS from_cluster", "cluster_no AS to_cluster"
         )
-        step.write("alerts", alerts.distinct())
+        step.write("alerts", alerts.distinct(), append=True)
         last = F.max_by(F.struct(*batch.columns), "claim").alias("last")
         step.write("last_accepted", claims.groupBy("station_id").agg(last).select("last.*"))

@@ -30,13 +30,13 @@ class FolderFeed(Feed):
 
     Without an ``interval`` such as ``"1 minute"``, the feed ends once it has delivered the files
     that were there at its start. A backlog comes in batches of ``files_per_batch`` files, or else
-    of ``bytes_per_batch`` bytes.
+    of ``bytes_per_batch`` bytes, or with neither all at once.
     """
 
     path: str
     interval: str | None = None
     files_per_batch: int | None = None
-    bytes_per_batch: int = 1 << 40
+    bytes_per_batch: int | None = 1 << 40
 
     @classmethod
     def of_archive(cls, data_dir: str) -> "FolderFeed":
@@ -46,8 +46,10 @@ class FolderFeed(Feed):
     def open(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(READINGS)
         if self.files_per_batch:
-            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
-        return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.path)
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        return reader.parquet(self.path)
 
     def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,5 +1,7 @@
 """Cleaning, counting and measuring readings as they arrive."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from skytypes.operators.cleaning import drop_incomplete, fields_of, keep_finite
 from skytypes.operators.conversion import Conversion
 from skytypes.operators.statistics import describe
 from skytypes.schema import FEATURES, READING_KEYS
-from skytypes.storage.journal import Journal, Step
+from skytypes.storage.journal import Commit, Journal, Step
 from skytypes.streaming.batches import publish_totals, store_batches
 from skytypes.streaming.feeds import Feed, FolderFeed
 
@@ -27,7 +29,7 @@ def stream_prepare_readings(
     journal = Journal.for_job(spark, output, "streamed-readings")
     complete = drop_incomplete(feed.open(spark).select(*READING_KEYS, *FEATURES))
     store_batches(Conversion().apply(complete), feed, journal, _append_unseen)
-    return journal.read_appended("readings", complete.schema.simpleString())
+    return journal.read("readings", complete.schema.simpleString())
 
 
 def _append_unseen(step: Step, batch: DataFrame) -> None:
@@ -38,15 +40,25 @@ def _append_unseen(step: Step, batch: DataFrame) -> None:
         suspects = batch.select("reading_id").filter(F.col("reading_id") <= highest)
         count, lowest = suspects.selectExpr("count(*)", "min(reading_id)").first()
         if count:
-            stored = step.journal.read_appended("readings").filter(F.col("reading_id") >= lowest)
+            stored = _stored_from(step.journal, lowest)
             if count <= MAX_BROADCAST_IDS:
                 stored = stored.join(F.broadcast(suspects), "reading_id", "left_semi")
             unseen = unseen.join(stored, "reading_id", "left_anti")
-    step.write("readings", unseen)
+    step.write("readings", unseen, append=True)
     newest = F.greatest(F.max("reading_id"), F.lit(highest))
     step.facts["highest_id"] = step.read("readings").agg(newest).first()[0]
 
 
+def _stored_from(journal: Journal, lowest: int) -> DataFrame:
+    """The stored readings from an id on. Batches that ended below it aren't even opened."""
+
+    def reaches(commit: Commit) -> bool:
+        return commit.facts["highest_id"] is not None and commit.facts["highest_id"] >= lowest
+
+    recent = itertools.takewhile(reaches, journal.history())
+    return journal.read("readings", history=recent).filter(F.col("reading_id") >= lowest)
+
+
 def stream_kept_counts(
     spark: SparkSession, data_dir: str, *, output: str | None = None, feed: Feed | None = None
 ) -> DataFrame:

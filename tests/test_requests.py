@@ -31,13 +31,13 @@ def test_statuses_reasons_and_resuming(spark, awkward_dir, tmp_path, caplog, rep
     with stop_at_commit(3):
         requests.requested_cluster_runs(spark, awkward_dir, **settings)
     journal = Journal(spark, str(tmp_path))
-    assert journal.read_appended("results").filter("status = 'done'").count() == 5
+    assert journal.read("results").filter("status = 'done'").count() == 5
     rows = requests.requested_cluster_runs(spark, awkward_dir, **settings).collect()
 
     ids = [request[0] for request in awkward.run_requests()]
     statuses = [(i, "done" if i < 20 else "empty" if i < 30 else "invalid") for i in ids]
     assert sorted(row[:2] for row in rows) == statuses
-    reasons = dict(journal.read_appended("results").select("request_id", "reason").collect())
+    reasons = dict(journal.read("results").select("request_id", "reason").collect())
     assert all(bool(reasons[i]) == (i >= 30) for i in ids)
     assert "station_id" in reasons[33] and "random_state" in reasons[38]
     assert caplog.text.count("refused_request") == 11

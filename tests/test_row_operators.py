@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from skytypes.frames import collect_at_most, local_frame, pages
 from skytypes.operators.cleaning import drop_incomplete
 from skytypes.operators.conversion import Conversion
+from skytypes.operators.correlation import correlations
 from skytypes.operators.lookup import join_lookup
 from skytypes.operators.scaling import Scaler
 from skytypes.operators.selection import first_row, select_list
-from skytypes.operators.statistics import correlations
 from skytypes.operators.vectors import assemble, usable_rows, vector_problem
 from tests.brute_force import close
 from tests.comparing import plan_of
@@ -92,7 +92,9 @@ def test_vector_problems(spark):
         ([1.0, 2.0, 3.0], "wrong length"),
         ([1.0, None], "null element"),
         ([math.nan, 1.0], "NaN element"),
+        ([None, None], "null element"),
         ([1.0, -math.inf], "infinite element"),
+        ([math.inf, 1.0], "infinite element"),
     ]
     df = local_frame(spark, cases, "v array<double>, expected string")
     assert [row[0] for row in df.select(vector_problem("v", 2)).collect()] == [c[1] for c in cases]
@@ -110,6 +112,13 @@ def test_scaler_equals_the_mllib_scaler(spark):
     close(scaler.restore(vectors), df.collect())
 
 
+def test_a_wide_table_is_scaled_like_its_columns_one_by_one(spark):
+    df = spark.range(500).selectExpr(*(f"sin(id * {i}) + 0.1 AS x{i}" for i in range(40)))
+    wide, narrow = Scaler.fit(df, df.columns), Scaler.fit(df, df.columns[::13])
+    assert (wide.rows, wide.means[0], wide.stds[0]) == (500, 0.1, 0.0)
+    close([wide.means[::13], wide.stds[::13]], [narrow.means, narrow.stds])
+
+
 @pytest.mark.parametrize("rows", [1, 1001])
 def test_a_stuck_sensor_gives_exactly_zero(spark, rows):
     df = spark.range(rows, numPartitions=7).selectExpr("0.1D AS x", "double(id) AS y")

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from skytypes.functions.missing import finite_sql
-from skytypes.plans import station, station_sql
+from skytypes.plans import scaling, scaling_sql, station, station_sql
 from skytypes.plans.station import Selection
 from skytypes.schema import FEATURES, READING_KEYS
 from skytypes.sources.database import Database
@@ -79,6 +79,14 @@ def test_catalog_views_and_other_file_formats(spark, awkward_dir, tmp_path):
         assert_matches_sql(rows, awkward_dir, station_sql.NUMBERED_STATION_ROWS)
 
 
+def test_archive_jobs_read_from_any_source(spark, database, awkward_dir):
+    read_table(spark, awkward_dir, "readings").createOrReplaceGlobalTempView("readings")
+    for source in (Catalog("global_temp"), database):
+        vectors = scaling.standardize_archive(spark, source)
+        expected = scaling_sql.ARCHIVE_VECTORS
+        assert_matches_sql(vectors.fillna({"reading_id": 3}), awkward_dir, expected)
+
+
 def test_details_are_reported_only_on_request(spark, sample_dir, reported):
     rows = station.station_scan(spark, sample_dir).sort("row_number").collect()
     assert not reported()

@@ -30,6 +30,16 @@ def test_a_step_is_invisible_until_committed(spark, journal):
     assert (journal.read("numbers").count(), journal.latest().facts) == (3, {"note": "é"})
 
 
+def test_a_table_holds_the_appends_since_it_was_last_replaced(spark, journal):
+    for first, append in ((0, True), (10, False), (20, True), (30, True)):
+        step = journal.begin()
+        step.write("numbers", spark.range(first, first + 1), append)
+        step.commit()
+    journal.begin().commit(note="a step without the table")
+    assert sorted(row.id for row in journal.read("numbers").collect()) == [10, 20, 30]
+    assert spark.read.parquet(*journal.current_folders()["numbers"]).count() == 3
+
+
 def test_the_slower_of_two_writers_fails(journal):
     first, second = journal.begin(), journal.begin()
     first.commit(writer=1)
@@ -85,8 +95,8 @@ def test_loading_lines_again_adds_nothing(spark, awkward_dir, journal, reported)
     assert_matches_sql(loaded, awkward_dir, loading_sql.GOOD_EXPORT_LINES)
     assert reported()["loaded_lines"] == reported()["rejected_lines"] == 0
 
-    rejected = journal.read_appended("rejected").collect()
-    assert journal.read_appended("headers").count() == 2
+    rejected = journal.read("rejected").collect()
+    assert journal.read("headers").count() == 2
     assert loaded.count() + 2 + len(rejected) == len(awkward.export_lines())
     reasons = {(row.file_name, row.line_no): row.reason for row in rejected}
     assert [reasons["a.csv", line] for line in (4, 8, 9, 13)] == [
@@ -106,7 +116,7 @@ def test_an_upsert_goes_on_with_the_first_unfinished_batch(spark, awkward_dir, j
     batches = [commit.facts["batch"] for commit in journal.commits()]
     assert batches == sorted(set(batches))
     homeless = [row for row in awkward.readings() if None in row[1:3]]
-    assert journal.read_appended("quarantine").count() == len(homeless)
+    assert journal.read("quarantine").count() == len(homeless)
 
 
 def test_batch_boundaries_and_order_do_not_matter_to_an_upsert(spark, awkward_dir, journal):

@@ -5,9 +5,10 @@ from datetime import timedelta
 import pytest
 
 from skytypes.plans.common_sql import USABLE
+from skytypes.sources.tables import read_table
 from skytypes.storage.journal import Journal
 from skytypes.streaming import alerts, clusters, readings
-from skytypes.streaming.feeds import FolderFeed
+from skytypes.streaming.feeds import FolderFeed, ReplayFeed
 from tests import awkward
 from tests.comparing import assert_matches_sql, sql
 from tests.stopping import stop_at_commit
@@ -39,12 +40,13 @@ def test_stops_lose_and_double_nothing(spark, awkward_dir, tmp_path, job):
 
 
 def test_alerts_are_neither_lost_nor_repeated_nor_withdrawn(spark, awkward_dir, tmp_path):
-    job = alerts.stream_cluster_change_alerts
-    for number, published in ((3, False), (2, True)):
+    job, output = alerts.stream_cluster_change_alerts, str(tmp_path / "output")
+    feed = ReplayFeed(read_table(spark, awkward_dir, "readings"), "quarter", str(tmp_path / "feed"))
+    for number, published in ((2, False), (2, True)):
         with stop_at_commit(number, published):
-            job(spark, awkward_dir, output=str(tmp_path))
-    early = Journal(spark, str(tmp_path)).read_appended("alerts").collect()
-    final = job(spark, awkward_dir, output=str(tmp_path))
+            job(spark, awkward_dir, output=output, feed=feed)
+    early = Journal(spark, output).read("alerts").collect()
+    final = job(spark, awkward_dir, output=output, feed=feed)
     assert_matches_sql(final, awkward_dir, PLAIN_SQL[job])
     assert early and set(early) < set(final.collect())
 
