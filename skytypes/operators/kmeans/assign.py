@@ -29,6 +29,19 @@ def with_nearest(df: DataFrame, centers: np.ndarray, skip_missing: bool = False)
     return _nearest_by_matrix(df, centers, skip_missing)
 
 
+def nearest_in_each(center_sets: Sequence[np.ndarray]) -> Column:
+    """An array with the nearest center of each set, for rows whose vectors are finite."""
+
+    @F.arrow_udf("array<int>")
+    def nearest_centers(vectors: pa.Array) -> pa.Array:
+        points = as_points(vectors, center_sets[0].shape[1])
+        labels = np.column_stack([nearest(points, centers) for centers in center_sets])
+        offsets = np.arange(len(labels) + 1, dtype=np.int32) * len(center_sets)
+        return pa.ListArray.from_arrays(offsets, labels.astype(np.int32).ravel())
+
+    return nearest_centers(VECTOR)
+
+
 def with_distances(df: DataFrame, centers: np.ndarray) -> tuple[DataFrame, Sequence[str]]:
     """Add one column per center with the squared distance to it, and give the columns' names."""
     own = list(map(quoted, df.columns))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from skytypes.operators.kmeans.lloyd import (
     DEFAULT_ITERATIONS,
@@ -52,6 +53,12 @@ class KMeansSettings:
         return Run(start, group, self.iterations, self.tolerance)
 
 
+def cluster_vectors(df: DataFrame, width: int, settings: KMeansSettings) -> Clustering:
+    """Fit k-means to a table's vectors, which must all have ``width`` finite values."""
+    with PointSet.of(df, width).cached() as points:
+        return fit(points, settings)
+
+
 def fit(points: PointSet, settings: KMeansSettings) -> Clustering:
     """The best run. It has fewer centers than asked for only if distinct points are fewer."""
     (runs,) = fit_runs(points, [(0, settings)])
@@ -59,18 +66,18 @@ def fit(points: PointSet, settings: KMeansSettings) -> Clustering:
 
 
 def fit_runs(
-    points: PointSet, wishes: Sequence[tuple[int, KMeansSettings]]
+    points: PointSet, requests: Sequence[tuple[int, KMeansSettings]]
 ) -> list[list[Clustering]]:
     """All runs for each pair of a group and its settings, fitted in shared passes."""
     planned = [
         (settings, settings.search(run_no, group))
-        for group, settings in wishes
+        for group, settings in requests
         for run_no in range(settings.runs)
     ]
     starts = choose_starts(points, [search for _, search in planned])
     runs = [s.run_from(start, search.group) for (s, search), start in zip(planned, starts)]
     results = iter(refine(points, runs))
-    return [[next(results) for _ in range(settings.runs)] for _, settings in wishes]
+    return [[next(results) for _ in range(settings.runs)] for _, settings in requests]
 
 
 def best_of(runs: Sequence[Clustering]) -> Clustering:

@@ -1,4 +1,4 @@
-"""Judging a clustering. The input rows carry a vector, ``cluster_no`` and ``dist_sq``."""
+"""Judging a clustering. *Labelled* rows carry a vector, ``cluster_no`` and ``dist_sq``."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytypes.frames import collect_at_most, local_frame
 from skytypes.functions.sqltext import number
-from skytypes.operators.kmeans.assign import per_cluster, with_distances
+from skytypes.operators.kmeans.assign import nearest_in_each, per_cluster, with_distances
 from skytypes.operators.statistics import summarize
 from skytypes.operators.vectors import unpack
 from skytypes.schema import VECTOR
@@ -50,6 +50,23 @@ def silhouette(labelled: DataFrame, centers: np.ndarray) -> DataFrame:
     return local_frame(labelled.sparkSession, rows, schema)
 
 
+def overlaps(vectors: DataFrame, centers: np.ndarray, others: Sequence[np.ndarray]) -> DataFrame:
+    """How the clusters of ``centers`` map onto those of each of the other models.
+
+    One row per ``cluster_no``, ``other_no`` and ``other_cluster`` that share a point: ``n``, the
+    points in both, and ``overlap``, their share of the points in either (the Jaccard index).
+    """
+    labels = vectors.select(nearest_in_each([centers, *others]).alias("labels"))
+    pairs = labels.select(
+        F.col("labels")[0].alias("cluster_no"),
+        F.posexplode(F.slice("labels", 2, len(others))).alias("other_no", "other_cluster"),
+    )
+    counts = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n"))
+    own_size = F.sum("n").over(Window.partitionBy("other_no", "cluster_no"))
+    other_size = F.sum("n").over(Window.partitionBy("other_no", "other_cluster"))
+    return counts.withColumn("overlap", F.col("n") / (own_size + other_size - F.col("n")))
+
+
 def exemplars(labelled: DataFrame, id_column: str, count: int) -> DataFrame:
     """The ``count`` rows nearest to each center with their ``place``, ties to the lowest id.
 

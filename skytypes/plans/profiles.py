@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytypes.operators.kmeans.fit import KMeansSettings, fit
-from skytypes.operators.kmeans.points import PointSet
+from skytypes.operators.kmeans.fit import KMeansSettings, cluster_vectors
 from skytypes.operators.scaling import Scaler
 from skytypes.operators.vectors import unpack, vector_problem
 from skytypes.plans.common import cluster_table
@@ -51,8 +50,7 @@ def wind_profile_clusters(
     """Cluster the usable profiles as they are, unscaled. Reports how many were unusable."""
     profiles = _checked_profiles(spark, source, heights)
     usable = profiles.filter("reason IS NULL").withColumnRenamed("speeds", VECTOR)
-    with PointSet.of(usable, heights).cached() as points:
-        clustering = fit(points, settings)
+    clustering = cluster_vectors(usable, heights, settings)
     report(unusable_vectors=profiles.count() - clustering.points)
     return cluster_table(spark, clustering)
 

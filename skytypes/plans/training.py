@@ -3,6 +3,7 @@
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytypes.frames import local_frame
 from skytypes.operators.kmeans.fit import (
@@ -16,6 +17,7 @@ from skytypes.operators.kmeans.fit import (
 from skytypes.operators.kmeans.lloyd import evaluate, refine
 from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.kmeans.points import PointSet
+from skytypes.operators.kmeans.quality import overlaps
 from skytypes.operators.kmeans.starts import Search, choose_starts, find_points
 from skytypes.operators.kmeans.summary import weighted_summary
 from skytypes.plans.common import (
@@ -85,6 +87,31 @@ def kmeans_best_of_runs(
     )
 
 
+def kmeans_cluster_stability(
+    spark: SparkSession,
+    source: Tables,
+    *,
+    settings: KMeansSettings = KMeansSettings(clusters=8, seed=42, start_mode=RANDOM, runs=5),
+) -> DataFrame:
+    """Which weather types come back whatever the seed, and which are accidents of the start.
+
+    Each non-empty cluster of the cheapest run is matched, in every other run, with the cluster that
+    overlaps it most. An overlap near 1 means that the same points were grouped again.
+    """
+    if settings.runs < 2:
+        raise ValueError("stability needs at least two runs")
+    _, vectors = standardized_readings(spark, source)
+    with PointSet.of(vectors, len(FEATURES)).cached() as points:
+        (runs,) = fit_runs(points, [(0, settings)])
+    best = best_of(runs)
+    pairs = overlaps(vectors, best.centers, [run.centers for run in runs if run is not best])
+    matches = pairs.groupBy("cluster_no", "other_no").agg(F.max("overlap").alias("overlap"))
+    stability = matches.groupBy("cluster_no").agg(
+        F.avg("overlap").alias("mean_overlap"), F.min("overlap").alias("min_overlap")
+    )
+    return cluster_table(spark, best).drop("cost", "points").join(stability, "cluster_no")
+
+
 def kmeans_elbow_curve(
     spark: SparkSession,
     source: Tables,

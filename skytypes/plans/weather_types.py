@@ -14,14 +14,13 @@ from skytypes.frames import local_frame
 from skytypes.functions.clock import period_start
 from skytypes.operators.conversion import Conversion
 from skytypes.operators.kmeans import quality
-from skytypes.operators.kmeans.assign import with_nearest
 from skytypes.operators.kmeans.gaps import fill_gaps
 from skytypes.operators.kmeans.lloyd import evaluate
 from skytypes.operators.kmeans.points import PointSet
 from skytypes.operators.sequences import Series, episodes, transitions
 from skytypes.operators.statistics import describe, percentiles
 from skytypes.plans.common import labelled_readings, standardized_readings
-from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, VECTOR
+from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
 from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers, read_table
 
 
@@ -61,12 +60,11 @@ def center_set_overlap(
     spark: SparkSession, source: Tables, *, base: Centers = "base", fine: Centers = "fine"
 ) -> DataFrame:
     """How two models' clusters map onto each other: points in both, and their share of either."""
-    _, labelled = labelled_readings(spark, source, base)
-    first = labelled.select(VECTOR, F.col("cluster_no").alias("base_cluster"))
-    both = with_nearest(first, read_centers(spark, source, fine))
-    pairs = both.groupBy("base_cluster", F.col("cluster_no").alias("fine_cluster"))
-    in_either = _total_n("base_cluster") + _total_n("fine_cluster") - F.col("n")
-    return pairs.agg(F.count("*").alias("n")).withColumn("overlap", F.col("n") / in_either)
+    first, second = (read_centers(spark, source, centers) for centers in (base, fine))
+    _, vectors = standardized_readings(spark, source)
+    return quality.overlaps(vectors, first, [second]).selectExpr(
+        "cluster_no AS base_cluster", "other_cluster AS fine_cluster", "n", "overlap"
+    )
 
 
 def cluster_profiles(spark: SparkSession, source: Tables, *, centers: Centers = "base") -> DataFrame:

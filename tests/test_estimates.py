@@ -1,4 +1,4 @@
-"""Percentile sketches against exact ranks, and the silhouette against all pairs."""
+"""Percentile sketches, principal components and the silhouette against their definitions."""
 
 import numpy as np
 import pytest
@@ -42,6 +42,20 @@ def test_cluster_radii(spark, data_dir):
         assert_rank(np.sqrt(gaps[labels == row.cluster_no]), row.radius, row.percent, 0.0005)
 
 
+def test_principal_components_are_uncorrelated_and_keep_all_variance(spark, data_dir):
+    rows = inventory.feature_principal_components(spark, data_dir).collect()
+    axes, variances = np.array([row.loadings for row in rows]), [row.variance for row in rows]
+    close(axes @ axes.T, np.eye(len(FEATURES)))
+    close(np.cov(axes @ standardized(values(data_dir)).T), np.diag(variances))
+    close([row.cumulative_share for row in rows], np.cumsum(variances) / len(FEATURES))
+    assert variances == sorted(variances, reverse=True)
+    assert (axes.max(axis=1) == np.abs(axes).max(axis=1)).all()
+
+
+def test_no_readings_have_no_components(spark, empty_dir):
+    assert inventory.feature_principal_components(spark, empty_dir).count() == 0
+
+
 def test_silhouette_equals_the_pairwise_definition(spark, data_dir):
     rows = weather_types.cluster_silhouette(spark, data_dir).collect()
     points = standardized(values(data_dir))

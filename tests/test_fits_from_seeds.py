@@ -5,10 +5,10 @@ import pytest
 from pyspark.mllib.clustering import KMeans
 from pyspark.mllib.feature import StandardScaler
 
+from skytypes.operators.conversion import Conversion
 from skytypes.operators.kmeans.fit import KMeansSettings
 from skytypes.plans import aggregated, models, profiles, refitting, station, training
 from skytypes.plans.station import Selection
-from skytypes.operators.conversion import Conversion
 from skytypes.storage.journal import Journal
 from tests.brute_force import (
     assert_good_centers,
@@ -123,6 +123,22 @@ def test_best_of_runs(spark, data_dir):
         assert_good_centers(row.centers, points, 8, slack=1.15 if row.is_best else 1.4)
 
 
+def test_stability_is_the_best_overlap_with_each_other_run(spark, data_dir):
+    rows = sorted(training.kmeans_cluster_stability(spark, data_dir).collect())
+    runs = sorted(training.kmeans_best_of_runs(spark, data_dir).collect(), key=lambda r: r.cost)
+    points = standardized(values(data_dir))
+    best, *others = (assign(points, run.centers)[0] for run in runs)
+    assert [row.cluster_no for row in rows] == sorted(set(best))
+    for row in rows:
+        own = best == row.cluster_no
+        overlaps = [
+            max((own & (labels == j)).sum() / (own | (labels == j)).sum() for j in set(labels))
+            for labels in others
+        ]
+        close(row.center, runs[0].centers[row.cluster_no])
+        close(row[2:], [own.sum(), np.mean(overlaps), min(overlaps)])
+
+
 def test_elbow_curve(spark, data_dir):
     rows = training.kmeans_elbow_curve(spark, data_dir).collect()
     points = standardized(values(data_dir))
@@ -203,6 +219,7 @@ def test_station_climate_groups(spark, data_dir):
         (training.kmeans_random_start, 0),
         (training.kmeans_parallel_start, 0),
         (training.kmeans_best_of_runs, 5),
+        (training.kmeans_cluster_stability, 0),
         (training.kmeans_elbow_curve, 12),
         (training.kmeans_on_sample, 0),
         (training.kmeans_weighted_summary, 0),

@@ -15,10 +15,14 @@ from skytypes.plans import (
     requests_sql,
     scaling,
     scaling_sql,
+    sensor_checks,
+    sensor_checks_sql,
     station,
     station_sql,
     weather_types,
     weather_types_sql,
+    winds,
+    winds_sql,
 )
 from skytypes.streaming import alerts, alerts_sql, clusters, clusters_sql, readings, readings_sql
 from tests.comparing import assert_matches_sql
@@ -58,6 +62,10 @@ PLAIN_SQL = {
     weather_types.cluster_shares_by_district_month: weather_types_sql.DISTRICT_MONTH_SHARES,
     weather_types.cluster_episodes: weather_types_sql.CLUSTER_EPISODES,
     weather_types.cluster_transitions: weather_types_sql.CLUSTER_TRANSITIONS,
+    winds.cluster_wind_roses: winds_sql.WIND_ROSES,
+    winds.fire_weather_by_cluster: winds_sql.FIRE_WEATHER_SHARES,
+    sensor_checks.implausible_readings: sensor_checks_sql.IMPLAUSIBLE_VALUES,
+    sensor_checks.stuck_sensor_days: sensor_checks_sql.STUCK_SENSOR_DAYS,
     readings.stream_prepare_readings: readings_sql.DISTINCT_PREPARED_READINGS,
     readings.stream_kept_counts: readings_sql.KEPT_COUNTS,
     readings.stream_running_scaler: readings_sql.STATION_SCALERS,
