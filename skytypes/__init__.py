@@ -1,3 +1,41 @@
-"""Select, clean, convert, standardize and cluster weather-station readings on Spark."""
+"""Select, clean, convert, standardize and cluster weather-station readings on Spark.
+
+The names here are the steps of the workflow, for use on any DataFrame. Ready-made jobs are in
+:mod:`skytypes.plans` and :mod:`skytypes.streaming`.
+"""
+
+from skytypes.operators.cleaning import drop_incomplete
+from skytypes.operators.conversion import Conversion
+from skytypes.operators.kmeans.assign import with_nearest
+from skytypes.operators.kmeans.fit import KMeansSettings, cluster_vectors
+from skytypes.operators.kmeans.lloyd import Clustering
+from skytypes.operators.kmeans.model import ClusterModel
+from skytypes.operators.numbering import with_row_number
+from skytypes.operators.scaling import Scaler
+from skytypes.operators.vectors import assemble, usable_rows
+from skytypes.plans.station import Selection, station_scan
+from skytypes.sources.database import Database
+from skytypes.sources.tables import Catalog, Files
+from skytypes.storage.journal import Journal
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "Catalog",
+    "ClusterModel",
+    "Clustering",
+    "Conversion",
+    "Database",
+    "Files",
+    "Journal",
+    "KMeansSettings",
+    "Scaler",
+    "Selection",
+    "assemble",
+    "cluster_vectors",
+    "drop_incomplete",
+    "station_scan",
+    "usable_rows",
+    "with_nearest",
+    "with_row_number",
+]

@@ -9,7 +9,7 @@ from skytypes.frames import cached
 from skytypes.operators.sequences import with_earlier_max
 from skytypes.plans.common import pinned_model
 from skytypes.schema import HAS_STATION_AND_TIME, READING_KEYS
-from skytypes.sources.tables import Centers
+from skytypes.sources.tables import Centers, Tables
 from skytypes.storage.journal import Journal, Step
 from skytypes.streaming.batches import store_batches
 from skytypes.streaming.feeds import Feed, FolderFeed
@@ -32,7 +32,7 @@ _CLAIM = """struct(
 
 def stream_cluster_change_alerts(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     feed: Feed | None = None,
@@ -46,8 +46,8 @@ def stream_cluster_change_alerts(
     promise no order, so by default those that are there at the start come as one batch.
     """
     journal = Journal.for_job(spark, output, "alerts")
-    feed = feed or replace(FolderFeed.of_archive(data_dir), bytes_per_batch=None)
-    labelled = pinned_model(journal, data_dir, centers).label(feed.open(spark))
+    feed = feed or replace(FolderFeed.of_archive(source), bytes_per_batch=None)
+    labelled = pinned_model(journal, source, centers).label(feed.open(spark))
     points = labelled.filter(HAS_STATION_AND_TIME).select(*READING_KEYS, "received_at", "cluster_no")
     store_batches(points, feed, journal, _alert_on_changes)
     return journal.read("alerts", _ALERTS)

@@ -20,7 +20,7 @@ from skytypes.operators.selection import last_per_key
 from skytypes.plans.common import pinned_model
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, TIME_ORDER, VECTOR
-from skytypes.sources.tables import Centers, read_table
+from skytypes.sources.tables import Centers, Tables, read_table
 from skytypes.storage.journal import Commit, Journal, Step
 from skytypes.streaming.batches import publish_totals, store_batches
 from skytypes.streaming.feeds import Feed, FolderFeed, ReplayFeed
@@ -28,16 +28,16 @@ from skytypes.streaming.feeds import Feed, FolderFeed, ReplayFeed
 
 def stream_assign_clusters(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     feed: FolderFeed | None = None,
     centers: Centers = "base",
 ) -> DataFrame:
     """Label arriving readings and append them to the Parquet table ``<output>/labels``."""
-    feed = feed or FolderFeed.of_archive(data_dir)
+    feed = feed or FolderFeed.of_archive(source)
     journal = Journal.for_job(spark, output, "streamed-labels")
-    labelled = pinned_model(journal, data_dir, centers).label(feed.open(spark))
+    labelled = pinned_model(journal, source, centers).label(feed.open(spark))
     labels = labelled.select(*READING_KEYS, "cluster_no", "dist_sq")
     table, checkpoint = (journal.root / "labels").path, (journal.root / "checkpoint").path
     feed.run(labels.writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint))
@@ -46,16 +46,16 @@ def stream_assign_clusters(
 
 def stream_cluster_totals(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     feed: Feed | None = None,
     centers: Centers = "base",
 ) -> DataFrame:
     """The running size and cost of every cluster of a fixed model, empty ones too."""
-    feed = feed or FolderFeed.of_archive(data_dir)
+    feed = feed or FolderFeed.of_archive(source)
     journal = Journal.for_job(spark, output, "cluster-totals")
-    model = pinned_model(journal, data_dir, centers)
+    model = pinned_model(journal, source, centers)
     totals = (
         model.label(feed.open(spark))
         .groupBy("cluster_no")
@@ -70,7 +70,7 @@ def stream_cluster_totals(
 
 def stream_hourly_cluster_counts(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     feed: Feed | None = None,
@@ -83,9 +83,9 @@ def stream_hourly_cluster_counts(
     on the batches, so each batch is added to the stored months instead. Reports the running count
     of points that came too late.
     """
-    feed = feed or FolderFeed.of_archive(data_dir)
+    feed = feed or FolderFeed.of_archive(source)
     journal = Journal.for_job(spark, output, "hourly-counts")
-    labelled = pinned_model(journal, data_dir, centers).label(feed.open(spark))
+    labelled = pinned_model(journal, source, centers).label(feed.open(spark))
     in_time = F.col("received_at") - F.col("observed_at") <= timedelta(hours=max_delay_hours)
     points = labelled.filter("observed_at IS NOT NULL").select(
         "station_id",
@@ -97,7 +97,7 @@ def stream_hourly_cluster_counts(
     key = ["district", "hour_start", "cluster_no"]
 
     def add_batch(step: Step, batch: DataFrame) -> None:
-        districts = read_table(spark, data_dir, "stations").select("station_id", "district")
+        districts = read_table(spark, source, "stations").select("station_id", "district")
         placed = join_lookup(batch, districts, "station_id", "left").drop("station_id")
         with cached(_add_up(placed, key)) as counts:
             late = counts.filter("hour_start IS NULL").agg(F.sum("n")).first()[0] or 0
@@ -117,16 +117,16 @@ def stream_hourly_cluster_counts(
 
 def stream_latest_station_cluster(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     feed: Feed | None = None,
     centers: Centers = "base",
 ) -> DataFrame:
     """Keep the table ``stations``: each one's latest observation, which late ones can't undo."""
-    feed = feed or FolderFeed.of_archive(data_dir)
+    feed = feed or FolderFeed.of_archive(source)
     journal = Journal.for_job(spark, output, "latest-clusters")
-    labelled = pinned_model(journal, data_dir, centers).label(feed.open(spark))
+    labelled = pinned_model(journal, source, centers).label(feed.open(spark))
     points = labelled.filter(HAS_STATION_AND_TIME).select(
         "station_id", *TIME_ORDER, "cluster_no", "dist_sq"
     )
@@ -141,7 +141,7 @@ def stream_latest_station_cluster(
 
 def stream_kmeans_updates(
     spark: SparkSession,
-    data_dir: str,
+    source: Tables,
     *,
     output: str | None = None,
     feed: Feed | None = None,
@@ -153,8 +153,8 @@ def stream_kmeans_updates(
     is saved after each batch. By default the archive is played back month by month.
     """
     journal = Journal.for_job(spark, output, "moving-centers")
-    feed = feed or ReplayFeed.of_archive(journal, data_dir, "month")
-    start = pinned_model(journal, data_dir, centers)
+    feed = feed or ReplayFeed.of_archive(journal, source, "month")
+    start = pinned_model(journal, source, centers)
 
     def state(commit: Commit | None) -> tuple[np.ndarray, np.ndarray]:
         if not commit:

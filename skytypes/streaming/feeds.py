@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skytypes.functions.clock import period_start
 from skytypes.schema import READINGS
-from skytypes.sources.tables import Files, read_table
+from skytypes.sources.tables import Files, Tables, as_source, read_table
 from skytypes.storage.journal import Journal
 
 
@@ -39,9 +39,13 @@ class FolderFeed(Feed):
     bytes_per_batch: int | None = 1 << 40
 
     @classmethod
-    def of_archive(cls, data_dir: str) -> "FolderFeed":
+    def of_archive(cls, source: Tables) -> "FolderFeed":
+        """The files of the ``readings`` table."""
+        files = as_source(source)
+        if not isinstance(files, Files) or files.format != "parquet":
+            raise ValueError("only a Parquet archive can be its own feed; name a feed")
         # As a pattern, the path may also be a single file, which a file stream otherwise refuses.
-        return cls(Files(data_dir).path("{readings}"))
+        return cls(files.path("{readings}"))
 
     def open(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(READINGS)
@@ -80,9 +84,9 @@ class ReplayFeed(Feed):
         self._inbox = journal.root / "inbox"
 
     @classmethod
-    def of_archive(cls, journal: Journal, data_dir: str, period: str) -> "ReplayFeed":
+    def of_archive(cls, journal: Journal, source: Tables, period: str) -> "ReplayFeed":
         """The archive's measurements, staged within a job's output folder."""
-        readings = read_table(journal.spark, data_dir, "readings").drop("status_note")
+        readings = read_table(journal.spark, source, "readings").drop("status_note")
         return cls(readings, period, (journal.root / "replay").path)
 
     def open(self, spark: SparkSession) -> DataFrame:

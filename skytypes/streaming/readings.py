@@ -10,6 +10,7 @@ from skytypes.operators.cleaning import drop_incomplete, fields_of, keep_finite
 from skytypes.operators.conversion import Conversion
 from skytypes.operators.statistics import describe
 from skytypes.schema import FEATURES, READING_KEYS
+from skytypes.sources.tables import Tables
 from skytypes.storage.journal import Commit, Journal, Step
 from skytypes.streaming.batches import publish_totals, store_batches
 from skytypes.streaming.feeds import Feed, FolderFeed
@@ -18,14 +19,14 @@ MAX_BROADCAST_IDS = 2_000_000
 
 
 def stream_prepare_readings(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, feed: Feed | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Clean and convert arriving readings, and append each id to ``readings`` exactly once.
 
     A copy may come any time later, so no watermark could ever release an id from a state store.
     The table itself is the memory instead.
     """
-    feed = feed or FolderFeed.of_archive(data_dir)
+    feed = feed or FolderFeed.of_archive(source)
     journal = Journal.for_job(spark, output, "streamed-readings")
     complete = drop_incomplete(feed.open(spark).select(*READING_KEYS, *FEATURES))
     store_batches(Conversion().apply(complete), feed, journal, _append_unseen)
@@ -60,10 +61,10 @@ def _stored_from(journal: Journal, lowest: int) -> DataFrame:
 
 
 def stream_kept_counts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, feed: Feed | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Running counts per station of all rows and of complete ones, to spot failing sensors."""
-    feed = feed or FolderFeed.of_archive(data_dir)
+    feed = feed or FolderFeed.of_archive(source)
     readings = feed.open(spark)
     counts = readings.groupBy("station_id").agg(
         F.count("*").alias("row_count"),
@@ -74,10 +75,10 @@ def stream_kept_counts(
 
 
 def stream_running_scaler(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, feed: Feed | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Each station's running means and deviations of usable readings, speeds in miles per hour."""
-    feed = feed or FolderFeed.of_archive(data_dir)
+    feed = feed or FolderFeed.of_archive(source)
     readings = keep_finite(feed.open(spark), FEATURES).filter("station_id IS NOT NULL")
     scalers = describe(Conversion().apply(readings), FEATURES, ["station_id"]).drop("feature_no")
     return publish_totals(scalers, feed, Journal.for_job(spark, output, "running-scalers"))
