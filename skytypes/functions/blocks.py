@@ -30,6 +30,7 @@ RESULT_SCHEMA = (
 )
 
 _VALUES_PER_BLOCK = 1 << 16
+_MIN_POINTS_PER_BLOCK = 1 << 11
 # A task sorts this many values (32 MB) by group at a time, so small groups still fill blocks.
 _VALUES_PER_SORT = 1 << 22
 
@@ -52,7 +53,7 @@ def from_vectors(batches: Batches, width: int) -> Blocks:
 
 def _by_group(groups: np.ndarray, points: np.ndarray) -> Blocks:
     order = np.argsort(groups, kind="stable")
-    step = max(1, _VALUES_PER_BLOCK // len(points))
+    step = max(_MIN_POINTS_PER_BLOCK, _VALUES_PER_BLOCK // len(points))
     for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
         for first in range(0, len(members), step):
             yield int(groups[members[0]]), points.take(members[first : first + step], axis=1)

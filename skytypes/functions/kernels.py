@@ -80,10 +80,14 @@ def _nearest_by_differences(points: np.ndarray, centers: np.ndarray) -> np.ndarr
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each point's squared distance to the center that ``labels`` names for it."""
-    gaps = np.take(centers.T, labels, axis=1)
-    gaps -= points
-    return np.einsum("ij,ij->j", gaps, gaps)
+    """Each point's squared distance to the center that ``labels`` names for it.
+
+    Coordinates are added in order, so equal points get equal distances in whatever block they lie.
+    """
+    distances = np.zeros(len(labels))
+    for values, coordinates in zip(points, centers.T):
+        distances += (values - coordinates.take(labels)) ** 2
+    return distances
 
 
 def cluster_totals(

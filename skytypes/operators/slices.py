@@ -4,8 +4,12 @@ Cut points are quantiles of a small sample of the keys, so they follow the data:
 one busy day and one busy instant are all cut as finely as they need. Operators run their window
 within each slice and then repair the borders from a table with one or two rows per slice. The
 sample only decides the balance; results don't depend on it.
+
+``repartitionByRange`` can't serve here: it draws other cut points in every job, so two passes
+wouldn't agree on the borders, and a window over its partitions would shuffle the rows again.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,8 +30,9 @@ CROWDED = "_crowded"
 MAX_CUTS = 1 << 15
 # A cut ends one slice and, at most, begins the last slice of its group.
 MAX_SLICES = 2 * MAX_CUTS
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
+# Slices are hashed to partitions, so it takes many for each to even out.
+_SLICES_PER_PARTITION = 15
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -122,10 +127,13 @@ def _key_sql(group_by: Sequence[str], order_by: Sequence[str]) -> str:
 
 
 def _cuts(keys: DataFrame) -> DataFrame:
-    """One row with evenly spaced keys, from a sample whose size doesn't grow with the table."""
+    """One row with evenly spaced keys, from a sample that MAX_CUTS keeps small."""
+    rows = keys.count()
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    samples = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS) * _SAMPLES_PER_SLICE
-    sample = keys.sample(fraction=samples / max(keys.count(), samples), seed=0)
+    # With more slices than rows in each, the borders would be more work than a slice.
+    slices = min(partitions * _SLICES_PER_PARTITION, math.isqrt(rows) + 1, MAX_CUTS)
+    samples = slices * _SAMPLES_PER_SLICE
+    sample = keys.sample(fraction=samples / max(rows, samples), seed=0)
     spaced = f"filter(sort_array(collect_list(key)), (k, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
     # A group that is hit only once is about one slice long anyway, and stays whole.
     hit_again = "k.grp = get(spaced, i - 1).grp OR k.grp = get(spaced, i + 1).grp"

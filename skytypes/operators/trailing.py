@@ -43,15 +43,16 @@ def standardize_trailing_day(
     like = None if like is None else _with_echoes(like, key, time)
     sliced = slice_groups(entries, _DAY, ["_place"], like)
 
+    width, own = len(columns), list(map(quoted, (*keep, *columns)))
     rows = _add_running_half(sliced.rows, "_echoes", columns).filter("NOT _echo")
-    rows = _add_running_half(rows, "_today", columns)
-    own = [SLICE, *map(quoted, (*keep, *columns))]
-    rows = rows.selectExpr(*own, *_merge("_echoes", "_today", "_history", len(columns)))
     if sliced.has_cuts:
         rows = sliced.join_per_slice(rows, _history_in_other_slices(sliced, columns))
-        rows = rows.selectExpr(*own, *_merge("_history", "_other", "_history", len(columns)))
+        so_far = _merge("_echoes", "_other", "_echoes", width)
+        rows = rows.selectExpr(*_DAY, SHARD, "_place", *own, *so_far)
+    rows = _add_running_half(rows.withColumn("_echo", F.lit(False)), "_today", columns)
+    rows = rows.selectExpr(*own, *_merge("_echoes", "_today", "_history", width))
 
-    history = _summaries("_history", len(columns))
+    history = _summaries("_history", width)
     z_scores = [
         moments.z_score_sql(quoted(column), summary.mean, summary.std())
         for column, summary in zip(columns, history)

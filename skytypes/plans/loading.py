@@ -40,8 +40,8 @@ def load_lines(journal: Journal, lines: DataFrame) -> None:
         "rejected": ["line_id", *_LINE_KEY, "line_text", "reason"],
     }
     if journal.latest():
-        for name in tables:
-            lines = lines.join(journal.read(name), _LINE_KEY, "left_anti")
+        loaded, headers, rejected = (journal.read(name).select(_LINE_KEY) for name in tables)
+        lines = lines.join(loaded.union(headers).union(rejected), _LINE_KEY, "left_anti")
     parsed = parse_lines(lines, "line_text", EXPORT_RECORD)
     is_good = F.isnull("reason")
 
