@@ -62,17 +62,16 @@ def upsert_prepared_readings(
 ) -> DataFrame:
     """Keep one cleaned, converted row per station and time, merging a period of arrivals at a time.
 
-    Periods that the table has already taken in are skipped, so a stopped run goes on with the
-    first unfinished one.
+    A period is skipped if it has not grown since it was merged. So a stopped run goes on with the
+    first unfinished period, and a later run takes in what has arrived since.
     """
     journal = Journal.for_job(spark, output, "current-readings")
     readings = read_table(spark, source, "readings")
     arrival = period_start("received_at", period)
-    id_ranges = readings.groupBy(arrival).agg(F.min("reading_id"), F.max("reading_id"))
-    periods = sorted(collect_at_most(id_ranges, MAX_PERIODS, "periods"))
+    periods = readings.groupBy(arrival).agg(F.count("*"), F.min("reading_id"), F.max("reading_id"))
     merged = {commit.facts["batch"] for commit in journal.history()}
-    for start, lowest, highest in periods:
-        if (batch := f"{period} {start}") not in merged:
+    for start, rows, lowest, highest in sorted(collect_at_most(periods, MAX_PERIODS, "periods")):
+        if (batch := f"{period} {start}, {rows} rows") not in merged:
             # Ids rise roughly with arrival, so their range lets the scan skip the other periods.
             in_range = readings.filter(F.col("reading_id").between(lowest, highest))
             merge_readings(journal, in_range.filter(arrival == start), batch)
@@ -86,13 +85,15 @@ def merge_readings(journal: Journal, readings: DataFrame, batch: str) -> None:
 
     Only the months that the batch touches are rewritten. If the winner lacks a feature, its row is
     kept marked as removed, so that no replay of an older report can bring the pair back. Rows
-    without a station or time go to ``quarantine``.
+    without a station or time go to ``quarantine``, unless an earlier batch put them there.
     """
     has_key = all_present(fields_of(readings, _REPORT_KEY))
     is_removed = ~all_present(fields_of(readings, FEATURES))
     arrivals = readings.select(*_REPORT_KEY, *_VERSION_ORDER, *FEATURES)
     step = journal.begin()
-    step.write("quarantine", arrivals.filter(~has_key), append=True)
+    set_aside = journal.read("quarantine", arrivals.schema)
+    keyless = arrivals.filter(~has_key).join(set_aside, "reading_id", "left_anti")
+    step.write("quarantine", keyless, append=True)
     step.merge(
         "readings",
         Conversion().apply(arrivals.filter(has_key)).withColumn("is_removed", is_removed),

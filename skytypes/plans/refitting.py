@@ -106,7 +106,8 @@ def quarterly_warm_start(
 ) -> DataFrame:
     """Refit each quarter from the one before, so that cluster numbers carry over and drift shows.
 
-    Each quarter's model is saved when it is done, and a rerun goes on with the next quarter.
+    Each quarter's model is saved when it is done and is final from then on, whatever arrives
+    later. A rerun goes on with the next quarter.
     """
     journal = Journal.for_job(spark, output, "quarters")
     model = pinned_model(journal, source, centers)

@@ -1,22 +1,29 @@
 """Running the workflow for a table of requests, each with its own station, columns and settings.
 
-Names in a request's lists ignore case and surrounding spaces. A bad request gets a reason and
-doesn't disturb the others.
+A bad request gets a reason and doesn't disturb the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.frames import collect_at_most, local_frame, pages
 from skytypes.functions import units
-from skytypes.functions.missing import finite_sql
-from skytypes.functions.sqltext import quoted, text
-from skytypes.functions.text import name_list
-from skytypes.operators.kmeans.fit import DEFAULT_START_STEPS, START_MODES, KMeansSettings, fit_runs
-from skytypes.operators.kmeans.lloyd import DEFAULT_ITERATIONS, Clustering
+from skytypes.functions.sqltext import quoted
+from skytypes.operators.kmeans.fit import KMeansSettings, fit_runs
+from skytypes.operators.kmeans.lloyd import Clustering
 from skytypes.operators.kmeans.points import ModelsTooLarge, PointSet
+from skytypes.operators.request_rules import (
+    HAS_LISTED_COLUMNS,
+    list_problem,
+    measurable_columns,
+    parse_requests,
+    settings_problem,
+    with_finite_bits,
+)
 from skytypes.operators.scaling import standardize_by_group
 from skytypes.operators.statistics import describe, pool, summarize
 from skytypes.reporting import report
@@ -25,12 +32,23 @@ from skytypes.storage.journal import Journal
 
 REQUESTS_PER_STEP = 256
 _MAX_STATIONS_IN_FILTER = 10_000
-_RESULT = (
+_REFUSALS_PER_PAGE = 10_000
+_RESULT_SCHEMA = (
     "request_id bigint, status string, points bigint, centers array<array<double>>, "
     "sizes array<bigint>, cost double, reason string"
 )
 
 
+class _Result(NamedTuple):
+    request_id: int
+    status: str
+    points: int | None = None
+    centers: list[list[float]] | None = None
+    sizes: list[int] | None = None
+    cost: float | None = None
+    reason: str | None = None
+
+
 def requested_scalers(
     spark: SparkSession, source: Tables, *, output: str | None = None
 ) -> DataFrame:
@@ -41,7 +59,7 @@ def requested_scalers(
     Skipped requests are written to ``skipped`` and reported with their reason.
     """
     readings = read_table(spark, source, "readings")
-    measurable = _measurable(readings)
+    measurable = measurable_columns(readings)
     requests = parse_requests(read_table(spark, source, "run_requests"), measurable)
     requests = requests.withColumn("reason", list_problem(measurable))
     step = Journal.for_job(spark, output, "requested-scalers").begin()
@@ -51,7 +69,7 @@ def requested_scalers(
 
     valid = requests.filter("reason IS NULL")
     summaries = describe(
-        _of_stations(_with_finite_bits(readings, measurable), valid),
+        _of_stations(with_finite_bits(readings, measurable), valid),
         measurable,
         by=["station_id", "finite_bits"],
         statistics=["mean", "scatter"],
@@ -61,7 +79,7 @@ def requested_scalers(
     parts = (
         valid.withColumn("feature", F.explode("listed"))
         .join(summaries, ["station_id", "feature"])
-        .filter("finite_bits & listed_bits = listed_bits")
+        .filter(HAS_LISTED_COLUMNS)
         .withColumn("scale", F.pow(factor, mentions))
         .select("request_id", "feature", "scale", "n", "mean", "scatter")
     )
@@ -85,11 +103,11 @@ def requested_cluster_runs(
     Units play no part, since standardizing cancels any factor.
     """
     readings = read_table(spark, source, "readings")
-    measurable = _measurable(readings)
+    measurable = measurable_columns(readings)
     requests = parse_requests(read_table(spark, source, "run_requests"), measurable)
     reason = F.coalesce(list_problem(measurable), settings_problem())
     journal = Journal.for_job(spark, output, "requested-runs")
-    finished = journal.read("results", _RESULT)
+    finished = journal.read("results", _RESULT_SCHEMA)
     pending = requests.withColumn("reason", reason).join(finished, "request_id", "left_anti")
 
     invalid = pending.filter("reason IS NOT NULL").selectExpr(
@@ -102,97 +120,46 @@ def requested_cluster_runs(
     _report_refused(step.read("results"))
 
     for page in pages(pending.filter("reason IS NULL"), "request_id", requests_per_step):
-        results = local_frame(spark, _run(readings, measurable, page), _RESULT)
+        results = _run_together(readings, measurable, page)
         step = journal.begin()
-        step.write("results", results, append=True)
+        step.write("results", local_frame(spark, results, _RESULT_SCHEMA), append=True)
         step.commit()
     return journal.read("results").drop("reason")
 
 
-def parse_requests(requests: DataFrame, measurable: Sequence[str]) -> DataFrame:
-    """Fill in the defaults, and add the lists as arrays ``listed`` and ``converted``.
-
-    ``listed_bits`` has bit i set if the i-th measurable column is listed.
-    """
-    defaults = {"iterations": DEFAULT_ITERATIONS, "init_steps": DEFAULT_START_STEPS}
-    lists = {"listed": "column_list", "converted": "convert_columns"}
-    is_listed = [f"array_contains(listed, {text(name)})" for name in measurable]
-    return (
-        requests.fillna(defaults)
-        .withColumns({name: name_list(F.col(source)) for name, source in lists.items()})
-        .withColumn("listed_bits", _bits(is_listed))
-    )
-
-
-def list_problem(measurable: Sequence[str]) -> Column:
-    """What is wrong with a parsed request's lists of columns; null if nothing."""
-    unknown = F.array_except("listed", F.lit(list(measurable)))
-    unlisted = F.array_except("converted", "listed")
-
-    def naming(problem: str, names: Column) -> Column:
-        return F.format_string(f"{problem} '%s'", F.array_join(names, "', '"))
-
-    return (
-        F.when(F.size("listed") == 0, "column_list is empty")
-        .when(F.size(unknown) > 0, naming("column_list names no measurement in", unknown))
-        .when(F.size(F.array_distinct("listed")) < F.size("listed"), "column_list repeats a name")
-        .when(F.size(unlisted) > 0, naming("convert_columns names the unlisted", unlisted))
-    )
-
-
-def settings_problem() -> Column:
-    """What is wrong with a parsed request's clustering settings; null if nothing."""
-    rules = {
-        "num_clusters must be positive": F.col("num_clusters") > 0,
-        "iterations must be positive": F.col("iterations") > 0,
-        "init_steps must be positive": F.col("init_steps") > 0,
-        "random_state is missing": F.isnotnull("random_state"),
-        f"init_mode must be one of {START_MODES}": F.col("init_mode").isin(*START_MODES),
-    }
-    return F.coalesce(*(F.when(~rule.eqNullSafe(True), problem) for problem, rule in rules.items()))
-
-
-def _run(readings: DataFrame, measurable: Sequence[str], requests: Sequence[Row]) -> list[tuple]:
-    """The result rows of some valid requests."""
-    spark = readings.sparkSession
-    # Requests for the same station and columns share one group of points.
+def _run_together(
+    readings: DataFrame, measurable: Sequence[str], requests: Sequence[Row]
+) -> list[_Result]:
+    """Fit valid requests. Those for the same station and columns share one group of points."""
     selections = dict.fromkeys((request.station_id, request.listed_bits) for request in requests)
     groups = {selection: number for number, selection in enumerate(selections)}
     rows = _rows_of_groups(readings, measurable, groups)
-    scalers = summarize(rows, measurable, by=["grp"])
-    fitted_scalers = collect_at_most(scalers, len(groups), "selections")
-    counts = {scaler.grp: scaler.n for scaler in fitted_scalers}
-    known = local_frame(spark, fitted_scalers, scalers.schema.simpleString())
-    vectors = standardize_by_group(rows, measurable, "grp", known)
+    measured = summarize(rows, measurable, by=["grp"])
+    scalers = {row.grp: row for row in collect_at_most(measured, len(groups), "selections")}
+    finite = {group: row for group, row in scalers.items() if np.isfinite(row.mean + row.std).all()}
 
-    wishes = {}
+    results, runnable, fits = [], [], []
     for request in requests:
-        if (group := groups[request.station_id, request.listed_bits]) in counts:
-            wishes[request.request_id] = group, KMeansSettings(
-                clusters=min(request.num_clusters, counts[group]),
-                seed=request.random_state,
-                iterations=request.iterations,
-                start_mode=request.init_mode,
-                start_steps=request.init_steps,
-            )
-    everything = PointSet.of(vectors, len(measurable), group="grp")
-    with everything.spread(sum(counts.values())).cached() as points:
-        fits = dict(zip(wishes, _fit_all(points, list(wishes.values()))))
-
-    def result(request: Row) -> tuple:
-        if request.request_id not in fits:
-            return "empty", None, None, None, None, None
-        if (fit := fits[request.request_id]) is None:
-            report(refused_request=request.request_id, reason="the model is too large")
-            return "invalid", None, None, None, None, "the model is too large"
-        centers = fit.centers[:, [measurable.index(name) for name in request.listed]]
-        return "done", fit.points, centers.tolist(), fit.sizes.tolist(), fit.cost, None
-
-    return [(request.request_id, *result(request)) for request in requests]
+        group = groups[request.station_id, request.listed_bits]
+        if group in finite:
+            runnable.append(request)
+            fits.append((group, _settings(request, finite[group].n)))
+        elif group in scalers:
+            results.append(_refused(request, "the values are too large to standardize"))
+        else:
+            results.append(_Result(request.request_id, "empty"))
+
+    lookup = local_frame(readings.sparkSession, finite.values(), measured.schema)
+    vectors = standardize_by_group(rows, measurable, "grp", lookup)
+    count = sum(scaler.n for scaler in finite.values())
+    with PointSet.of(vectors, len(measurable), group="grp").spread(count).cached() as points:
+        for request, fit in zip(runnable, _fit_all(points, fits)):
+            results.append(_finished(request, fit, measurable))
+    return results
 
 
 def _rows_of_groups(
-    readings: DataFrame, measurable: Sequence[str], groups: dict[tuple[int | None, int], int]
+    readings: DataFrame, measurable: Sequence[str], groups: Mapping[tuple[int | None, int], int]
 ) -> DataFrame:
     """The usable rows of each numbered pair of a station and listed columns.
 
@@ -209,39 +176,51 @@ def _rows_of_groups(
         for i, name in enumerate(measurable)
     ]
     return (
-        _with_finite_bits(readings, measurable)
+        with_finite_bits(readings, measurable)
         .filter(F.col("station_id").isin([station for station, _ in groups]))
         .join(F.broadcast(wanted), "station_id")
-        .filter("finite_bits & listed_bits = listed_bits")
+        .filter(HAS_LISTED_COLUMNS)
         .selectExpr("grp", *values)
     )
 
 
+def _settings(request: Row, points: int) -> KMeansSettings:
+    return KMeansSettings(
+        clusters=min(request.num_clusters, points),
+        seed=request.random_state,
+        iterations=request.iterations,
+        start_mode=request.init_mode,
+        start_steps=request.init_steps,
+    )
+
+
 def _fit_all(
-    points: PointSet, wishes: Sequence[tuple[int, KMeansSettings]]
+    points: PointSet, fits: Sequence[tuple[int, KMeansSettings]]
 ) -> list[Clustering | None]:
     """Fit together what fits into one pass. None stands for a model too large even by itself."""
     try:
-        return [run for (run,) in fit_runs(points, wishes)]
+        return [run for (run,) in fit_runs(points, fits)]
     except ModelsTooLarge:
-        half = len(wishes) // 2
-        return _fit_all(points, wishes[:half]) + _fit_all(points, wishes[half:]) if half else [None]
+        half = len(fits) // 2
+        return _fit_all(points, fits[:half]) + _fit_all(points, fits[half:]) if half else [None]
 
 
-def _measurable(readings: DataFrame) -> list[str]:
-    """The columns that a request may list."""
-    names = [name.lower() for name, data_type in readings.dtypes if data_type == "double"]
-    if len(names) > 63:
-        raise ValueError("requests can choose among at most 63 double columns")
-    return names
+def _finished(request: Row, fit: Clustering | None, measurable: Sequence[str]) -> _Result:
+    if fit is None:
+        return _refused(request, "the model is too large")
+    centers = fit.centers[:, [measurable.index(name) for name in request.listed]].tolist()
+    return _Result(request.request_id, "done", fit.points, centers, fit.sizes.tolist(), fit.cost)
 
 
-def _bits(tests: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"IF({test}, {1 << i}L, 0L)" for i, test in enumerate(tests)))
+def _refused(request: Row, reason: str) -> _Result:
+    report(refused_request=request.request_id, reason=reason)
+    return _Result(request.request_id, "invalid", reason=reason)
 
 
-def _with_finite_bits(readings: DataFrame, measurable: Sequence[str]) -> DataFrame:
-    return readings.withColumn("finite_bits", _bits([finite_sql(name) for name in measurable]))
+def _report_refused(refused: DataFrame) -> None:
+    for page in pages(refused.select("request_id", "reason"), "request_id", _REFUSALS_PER_PAGE):
+        for request_id, reason in page:
+            report(refused_request=request_id, reason=reason)
 
 
 def _of_stations(readings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -250,9 +229,3 @@ def _of_stations(readings: DataFrame, requests: DataFrame) -> DataFrame:
     if len(stations) > _MAX_STATIONS_IN_FILTER:
         return readings
     return readings.filter(F.col("station_id").isin([row.station_id for row in stations]))
-
-
-def _report_refused(refused: DataFrame) -> None:
-    for page in pages(refused.select("request_id", "reason"), "request_id", 10_000):
-        for request_id, reason in page:
-            report(refused_request=request_id, reason=reason)

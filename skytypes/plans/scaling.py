@@ -10,6 +10,7 @@ from skytypes.functions.clock import MAX_PERIODS, is_before, period_start
 from skytypes.operators import trailing
 from skytypes.operators.conversion import Conversion
 from skytypes.operators.scaling import Scaler, standardize_by_group
+from skytypes.operators.selection import last_per_key
 from skytypes.operators.statistics import describe, pool
 from skytypes.operators.vectors import unpack, usable_rows
 from skytypes.plans.common import standardized_readings, usable_readings
@@ -18,6 +19,8 @@ from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, VECTOR
 from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
 
+_MONTH_AND_FEATURE = ["received_month", "feature"]
+
 
 def feature_mean_std(
     spark: SparkSession, source: Tables, *, conversion: Conversion = Conversion()
@@ -82,21 +85,26 @@ def incremental_scaler_updates(
 
 
 def add_months(journal: Journal, readings: DataFrame) -> None:
-    """Take in whole months of arrivals, in any order. Months that are already stored are ignored.
+    """Take in whole months of arrivals, in any order.
 
     ``months`` keeps each month's own summary, and ``versions`` is pooled from those, so no earlier
-    reading is needed again.
+    reading is needed again. A stored month is ignored, except that the newest, which may still have
+    been open, is replaced if it has grown.
     """
     step = journal.begin()
-    known = step.recall("months", [])
+    known = step.recall("rows_by_month", {})
+    closed = [date.fromisoformat(day) for day in sorted(known)[:-1]]
     rows = Conversion().apply(usable_rows(readings, FEATURES))
     rows = rows.withColumn("received_month", period_start("received_at", "month"))
-    fresh = rows.filter(~F.col("received_month").isin([date.fromisoformat(day) for day in known]))
-    summaries = describe(fresh, FEATURES, ["received_month"], ["mean", "scatter"])
-    step.write("months", summaries.union(journal.read("months")) if known else summaries)
-
-    stored = step.read("months").drop("feature_no")
-    months = collect_at_most(stored.select("received_month").distinct(), MAX_PERIODS, "months")
-    if not step.previous or len(months) > len(known):
+    fresh = rows.filter(~F.col("received_month").isin(closed))
+    months = describe(fresh, FEATURES, ["received_month"], ["mean", "scatter"]).drop("feature_no")
+    if known:
+        months = last_per_key(months.union(journal.read("months")), _MONTH_AND_FEATURE, ["n"])
+    step.write("months", months)
+
+    stored = step.read("months")
+    sizes = collect_at_most(stored.select("received_month", "n").distinct(), MAX_PERIODS, "months")
+    rows_by_month = {month.isoformat(): n for month, n in sorted(sizes)}
+    if not step.previous or rows_by_month != known:
         step.write("versions", pool(stored, ["feature"], up_to="received_month"))
-        step.commit(months=sorted(month.isoformat() for (month,) in months))
+        step.commit(rows_by_month=rows_by_month)

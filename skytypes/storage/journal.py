@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skytypes.frames import collect_at_most, local_frame
+from skytypes.frames import Schema, collect_at_most, local_frame
 from skytypes.functions.clock import MAX_PERIODS
 from skytypes.functions.sqltext import quoted
 from skytypes.reporting import report
@@ -83,7 +83,7 @@ class Journal:
         return Step(self, self.latest())
 
     def read(
-        self, name: str, schema: str | None = None, history: Iterable[Commit] | None = None
+        self, name: str, schema: Schema | None = None, history: Iterable[Commit] | None = None
     ) -> DataFrame:
         """A table as the finished steps left it, or as those in a part of the ``history`` did.
 

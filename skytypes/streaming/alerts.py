@@ -59,7 +59,7 @@ def _alert_on_changes(step: Step, batch: DataFrame) -> None:
     A per-key state function would pass a station's whole batch through one task. As a running
     maximum, the same rule can be worked out in slices.
     """
-    stored = step.journal.read("last_accepted", batch.schema.simpleString())
+    stored = step.journal.read("last_accepted", batch.schema)
     points = batch.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
     with cached(points):
         claims = points.selectExpr("*", _CLAIM)

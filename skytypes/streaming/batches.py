@@ -53,4 +53,4 @@ def publish_totals(
     store_batches(totals, feed, journal, publish, output_mode="complete")
     if journal.latest():
         return journal.read("totals")
-    return finish(local_frame(journal.spark, [], totals.schema.simpleString()))
+    return finish(local_frame(journal.spark, [], totals.schema))

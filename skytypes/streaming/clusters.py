@@ -62,7 +62,7 @@ def stream_cluster_totals(
         .agg(F.count("*").alias("size"), F.sum("dist_sq").alias("cost"))
     )
     nothing = [(number, 0, 0.0) for number in range(len(model.centers))]
-    zeros = local_frame(spark, nothing, totals.schema.simpleString())
+    zeros = local_frame(spark, nothing, totals.schema)
     return publish_totals(
         totals, feed, journal, finish=lambda rows: _add_up(rows.union(zeros), ["cluster_no"])
     )
@@ -132,11 +132,11 @@ def stream_latest_station_cluster(
     )
 
     def upsert(step: Step, batch: DataFrame) -> None:
-        stored = journal.read("stations", points.schema.simpleString())
+        stored = journal.read("stations", points.schema)
         step.write("stations", last_per_key(batch.union(stored), ["station_id"], TIME_ORDER))
 
     store_batches(points, feed, journal, upsert)
-    return journal.read("stations", points.schema.simpleString())
+    return journal.read("stations", points.schema)
 
 
 def stream_kmeans_updates(

@@ -30,7 +30,7 @@ def stream_prepare_readings(
     journal = Journal.for_job(spark, output, "streamed-readings")
     complete = drop_incomplete(feed.open(spark).select(*READING_KEYS, *FEATURES))
     store_batches(Conversion().apply(complete), feed, journal, _append_unseen)
-    return journal.read("readings", complete.schema.simpleString())
+    return journal.read("readings", complete.schema)
 
 
 def _append_unseen(step: Step, batch: DataFrame) -> None:

@@ -53,6 +53,16 @@ def test_an_oversized_request_does_not_stop_the_others(spark, tmp_path, monkeypa
     close(rows[0].centers, rows[2].centers)
 
 
+def test_values_too_large_to_standardize_do_not_stop_the_others(spark, tmp_path):
+    huge = [awkward.reading(9000 + sign, 50, None, [sign * 1e308] * 7) for sign in (-1, 1)]
+    tables = dict(
+        readings=awkward.readings() + huge * 2,
+        run_requests=[awkward.request(1), awkward.request(2, station_id=50)],
+    )
+    rows = requests.requested_cluster_runs(spark, awkward.write_tables(tmp_path, **tables)).collect()
+    assert [row.status for row in sorted(rows)] == ["done", "invalid"]
+
+
 def test_skipped_scaler_requests_are_stored_with_reasons(spark, awkward_dir, tmp_path):
     requests.requested_scalers(spark, awkward_dir, output=str(tmp_path))
     skipped = dict(Journal(spark, str(tmp_path)).read("skipped").collect())

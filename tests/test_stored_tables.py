@@ -124,6 +124,7 @@ def test_batch_boundaries_and_order_do_not_matter_to_an_upsert(spark, awkward_di
     for number in (2, 0, 1, 2):
         loading.merge_readings(journal, readings.filter(f"pmod(reading_id, 3) = {number}"), "any")
     assert_matches_sql(loading.current_readings(journal), awkward_dir, loading_sql.CURRENT_READINGS)
+    assert journal.read("quarantine").count() == sum(None in row[1:3] for row in awkward.readings())
 
 
 def test_months_can_be_added_singly_late_and_twice(spark, awkward_dir, journal):
@@ -134,3 +135,22 @@ def test_months_can_be_added_singly_late_and_twice(spark, awkward_dir, journal):
         scaling.add_months(journal, readings.filter(chosen))
     assert len(journal.commits()) == 3
     assert_matches_sql(journal.read("versions"), awkward_dir, SCALER_VERSIONS)
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (loading.upsert_prepared_readings, loading_sql.CURRENT_READINGS),
+        (scaling.incremental_scaler_updates, SCALER_VERSIONS),
+    ],
+    ids=["upsert", "scaler"],
+)
+def test_a_period_that_was_still_open_is_taken_in_again(spark, awkward_dir, tmp_path, job, expected):
+    so_far = [row for row in awkward.readings() if row[-2] < awkward.SKIPPED_HOUR]
+    output = str(tmp_path / "output")
+    job(spark, awkward.write_tables(tmp_path / "early", readings=so_far), output=output)
+    assert_matches_sql(job(spark, awkward_dir, output=output), awkward_dir, expected)
+
+    steps = len(Journal(spark, output).commits())
+    job(spark, awkward_dir, output=output)
+    assert len(Journal(spark, output).commits()) == steps
