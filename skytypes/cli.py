@@ -44,9 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="change one setting"
     )
-    run.add_argument(
-        "--result", metavar="FOLDER", help="new folder to write the result to, instead of showing it"
-    )
+    run.add_argument("--result", metavar="FOLDER", help="write the result to this new folder")
     run.set_defaults(command=_run)
 
     status = commands.add_parser("status", help="show what a job's output folder holds, as JSON")
@@ -88,5 +86,6 @@ def _status(options: argparse.Namespace) -> None:
     journal = Journal(SparkSession.builder.appName("skytypes status").getOrCreate(), options.output)
     if not (latest := journal.latest()):
         raise FileNotFoundError(f"no step has finished in {options.output}")
-    status = {"steps": latest.number + 1, "tables": journal.current_folders(), "facts": latest.facts}
+    tables = journal.current_folders()
+    status = {"steps": latest.number + 1, "tables": tables, "facts": latest.facts}
     print(json.dumps(status, indent=2))

@@ -37,6 +37,10 @@ def pages(df: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
         remaining = df.filter(F.col(key) > page[-1][key])
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block."""

@@ -5,6 +5,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytypes.frames import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 100_000
 # A key with this share of the rows is spread over all shuffle partitions.
 _FREQUENT_SHARE = 0.001
@@ -29,8 +31,8 @@ def join_lookup(
         return rows.join(F.broadcast(spark.createDataFrame(head, lookup.schema)), key, how)
 
     frequent = rows.stat.freqItems([key], _FREQUENT_SHARE).first()[0]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(frequent), partitions).otherwise(1)
+    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [key, _SALT], how).drop(_SALT)

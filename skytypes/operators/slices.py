@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skytypes.frames import local_frame
+from skytypes.frames import local_frame, shuffle_partitions
 from skytypes.functions.sqltext import computed_once, quoted
 from skytypes.operators.selection import ascending
 
@@ -33,6 +33,7 @@ MAX_SLICES = 2 * MAX_CUTS
 # Slices are hashed to partitions, so it takes many for each to even out.
 _SLICES_PER_PARTITION = 15
 _SAMPLES_PER_SLICE = 16
+_MIN_RANGE_CUTS = 4
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,22 @@ class Sliced:
     rows: DataFrame
     group_by: Sequence[str]
     order_by: Sequence[str]
-    has_cuts: bool
+    cuts: int
     has_crowds: bool
 
+    @property
+    def has_cuts(self) -> bool:
+        return self.cuts > 0
+
     def window(self) -> WindowSpec:
         """The rows of one shard, or of one whole group, in order."""
         return Window.partitionBy(*self.group_by, SHARD).orderBy(*ascending(self.order_by))
 
+    def ranges(self) -> tuple[int, Column]:
+        """For ungrouped rows, a number of even, consecutive ranges of shards, and each row's."""
+        count = min(shuffle_partitions(self.rows.sparkSession), self.cuts // _MIN_RANGE_CUTS + 1)
+        return count, F.expr(f"int(coalesce({SHARD}, 0) * {count} DIV {2 * self.cuts + 1})")
+
     def cut_rows(self) -> DataFrame:
         """The rows of the groups that were cut. They form at most MAX_SLICES slices or shards."""
         return self.rows.filter(F.col(SLICE).isNotNull())
@@ -75,78 +85,84 @@ def slice_groups(
     ``like`` is a table with about the same keys that is cheaper to sample than ``df``.
     """
     key = _key_sql(group_by, order_by)
-    found = _cuts((df if like is None else like).selectExpr(f"{key} AS key"))
-    table = found.toArrow()
-    gaps = _gaps_between_equals(table["equals_next"][0].as_py())
-    if not gaps:
+    keys = (df if like is None else like).selectExpr(f"{key} AS key")
+    cuts, repeats = _choose_cuts(keys, len(group_by))
+    if not repeats:
         rows = df.selectExpr(
             "*", f"int(NULL) AS {SLICE}", f"int(NULL) AS {SHARD}", f"false AS {CROWDED}"
         )
-        return Sliced(rows, group_by, order_by, has_cuts=False, has_crowds=False)
-
-    cuts = df.sparkSession.createDataFrame(table.select(["cuts"]), found.schema[:1]).scalar()
-    rows = _locate(df.selectExpr("*", f"{key} AS _key"), cuts, len(gaps))
+        return Sliced(rows, group_by, order_by, cuts=0, has_crowds=False)
 
+    rows = _locate(df.selectExpr("*", f"{key} AS _key"), cuts, len(repeats))
     # Odd slices end at a cut and even ones end with their group.
-    number = "CASE _key.grp WHEN _upper.grp THEN 2 * _below + 1 WHEN _lower.grp THEN 2 * _below END"
+    number = (
+        f"CASE WHEN {_same_group_sql('_key', '_upper', len(group_by))} THEN 2 * _below + 1 "
+        f"WHEN {_same_group_sql('_key', '_lower', len(group_by))} THEN 2 * _below END"
+    )
     shard, crowded = number, "false"
-    if any(gaps):
+    if any(repeats):
         # The slices between equal cuts would be empty; they become the shards of that key.
-        gaps_at = local_frame(df.sparkSession, [(gaps,)], "gaps array<int>").scalar()
+        shards = local_frame(df.sparkSession, [(repeats,)], "repeats array<int>").scalar()
         rows = rows.withColumns(
-            {"_shards": F.get(gaps_at, "_below"), "_partition": F.spark_partition_id()}
+            {"_shards": F.get(shards, "_below"), "_partition": F.spark_partition_id()}
         )
         crowded = "(_key <=> _upper AND _shards > 0)"
         number = f"{number} + IF({crowded}, 2, 0)"
         shard = f"{number} + IF({crowded}, 2 * (_partition % _shards), 0)"
     added = computed_once(f"{number} AS {SLICE}", f"{shard} AS {SHARD}", f"{crowded} AS {CROWDED}")
     rows = rows.selectExpr(*map(quoted, df.columns), added)
-    return Sliced(rows, group_by, order_by, has_cuts=True, has_crowds=any(gaps))
-
-
-def _locate(rows: DataFrame, cuts: Column, count: int) -> DataFrame:
-    """By binary search, add how many cuts lie ``_below`` each ``_key``, and the two around it."""
-    rows = rows.selectExpr("*", "0 AS _below")
-    for power in reversed(range(count.bit_length())):
-        passed = F.get(cuts, F.expr(f"_below + {2**power - 1}")) < F.expr("_key")
-        further = F.when(passed, F.expr(f"_below + {2**power}"))
-        rows = rows.withColumn("_below", F.coalesce(further, F.expr("_below")))
-    return rows.withColumns(
-        {"_lower": F.get(cuts, F.expr("_below - 1")), "_upper": F.get(cuts, F.expr("_below"))}
-    )
-
-
-def _key_sql(group_by: Sequence[str], order_by: Sequence[str]) -> str:
-    """One struct that sorts by group, then ascending with nulls last."""
-    group = ", ".join(f"{quoted(name)} AS g{i}" for i, name in enumerate(group_by)) or "0 AS g0"
-    order = ", ".join(
-        f"{quoted(name)} IS NULL AS null{i}, {quoted(name)} AS value{i}"
-        for i, name in enumerate(order_by)
-    )
-    return f"struct(struct({group}) AS grp, {order})"
+    return Sliced(rows, group_by, order_by, cuts=len(repeats), has_crowds=any(repeats))
 
 
-def _cuts(keys: DataFrame) -> DataFrame:
-    """One row with evenly spaced keys, from a sample that MAX_CUTS keeps small."""
-    rows = keys.count()
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _choose_cuts(keys: DataFrame, group_fields: int) -> tuple[Column, list[int]]:
+    """An array of evenly spaced keys, and for each how many of the following ones equal it."""
+    spark, rows = keys.sparkSession, keys.count()
     # With more slices than rows in each, the borders would be more work than a slice.
-    slices = min(partitions * _SLICES_PER_PARTITION, math.isqrt(rows) + 1, MAX_CUTS)
+    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, math.isqrt(rows) + 1, MAX_CUTS)
     samples = slices * _SAMPLES_PER_SLICE
     sample = keys.sample(fraction=samples / max(rows, samples), seed=0)
+
     spaced = f"filter(sort_array(collect_list(key)), (k, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0)"
     # A group that is hit only once is about one slice long anyway, and stays whole.
-    hit_again = "k.grp = get(spaced, i - 1).grp OR k.grp = get(spaced, i + 1).grp"
-    return (
+    hit_again = " OR ".join(
+        _same_group_sql("k", f"get(spaced, i {side} 1)", group_fields) for side in "-+"
+    )
+    found = (
         sample.selectExpr(f"slice({spaced}, 1, {MAX_CUTS}) AS spaced")
         .selectExpr(f"filter(spaced, (k, i) -> {hit_again}) AS cuts")
         .selectExpr("cuts", "transform(cuts, (k, i) -> k <=> get(cuts, i + 1)) AS equals_next")
     )
+    table = found.toArrow()
+    repeats = [0]
+    for equals_next in reversed(table["equals_next"][0].as_py()):
+        repeats.append(repeats[-1] + 1 if equals_next else 0)
+    return spark.createDataFrame(table.select(["cuts"]), found.schema[:1]).scalar(), repeats[:0:-1]
+
+
+def _locate(rows: DataFrame, cuts: Column, count: int) -> DataFrame:
+    """Add how many cuts lie ``_below`` each ``_key``, and the two around it.
+
+    The binary search is unrolled, so that it runs in generated code. The cuts stay a subquery,
+    because as a column they might be copied into every row.
+    """
+    below, key = F.col("_below"), F.col("_key")
+    rows = rows.selectExpr("*", "0 AS _below")
+    for power in reversed(range(count.bit_length())):
+        is_passed = F.get(cuts, F.expr(f"_below + {2**power - 1}")) < key
+        further = F.when(is_passed, F.expr(f"_below + {2**power}"))
+        rows = rows.withColumn("_below", F.coalesce(further, below))
+    return rows.withColumns({"_lower": F.get(cuts, below - 1), "_upper": F.get(cuts, below)})
+
+
+def _key_sql(group_by: Sequence[str], order_by: Sequence[str]) -> str:
+    """One struct that sorts by group, then ascending with nulls last."""
+    fields = [f"{quoted(name)} AS group{i}" for i, name in enumerate(group_by)]
+    for i, name in enumerate(order_by):
+        fields += [f"{quoted(name)} IS NULL AS null{i}", f"{quoted(name)} AS value{i}"]
+    return f"struct({', '.join(fields)})"
 
 
-def _gaps_between_equals(equals_next: Sequence[bool]) -> list[int]:
-    """For each cut, how many further cuts equal it."""
-    gaps = [0]
-    for is_equal in reversed(equals_next):
-        gaps.append(gaps[-1] + 1 if is_equal else 0)
-    return gaps[:0:-1]
+def _same_group_sql(key: str, cut: str, group_fields: int) -> str:
+    """Whether the cut exists and belongs to the key's group."""
+    equal = [f"{key}.group{i} <=> {cut}.group{i}" for i in range(group_fields)]
+    return f"({' AND '.join([f'{cut} IS NOT NULL', *equal])})"

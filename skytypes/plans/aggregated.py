@@ -50,7 +50,7 @@ def station_climate_groups(
     *,
     settings: KMeansSettings = KMeansSettings(clusters=5, seed=42, runs=4),
 ) -> DataFrame:
-    """Group stations by their long-run means, each counting once, to see which can share a model."""
+    """Group stations by their long-run means, to see which can share a model."""
     readings = usable_rows(read_table(spark, source, "readings"), CLIMATE)
     stations = _averages(readings.filter("station_id IS NOT NULL"), CLIMATE, ["station_id"])
     with standardized_points(stations, CLIMATE) as (scaler, points):

@@ -36,7 +36,8 @@ def z_vector(over: str = "OVER ()", fitted_on: str = "true") -> str:
 
 def long_form(rows: str) -> str:
     """One row per feature of each row, with its name, place and value."""
-    return each(f"SELECT *, '{{f}}' AS feature, {{i}} AS feature_no, {{f}} AS value FROM {rows}", UNION)
+    columns = "*, '{f}' AS feature, {i} AS feature_no, {f} AS value"
+    return each(f"SELECT {columns} FROM {rows}", UNION)
 
 
 def nearest(name: str) -> str:
@@ -47,7 +48,8 @@ def nearest(name: str) -> str:
 
 
 def center_set(name: str) -> str:
-    return f"(SELECT cluster_no, [{COLUMNS}] AS center FROM start_centers WHERE set_name = '{name}')"
+    centers = f"SELECT cluster_no, [{COLUMNS}] AS center FROM start_centers"
+    return f"({centers} WHERE set_name = '{name}')"
 
 
 def labelled(name: str = "base", rows: str | None = None) -> str:

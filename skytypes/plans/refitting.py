@@ -139,8 +139,8 @@ def quarterly_warm_start(
         saved = commit.facts
         clusters = enumerate(zip(saved["model"]["centers"], saved["sizes"], saved["shifts"]))
         rows += [(date.fromisoformat(saved["quarter"]), i, *values) for i, values in clusters]
-    schema = "observed_quarter date, cluster_no int, center array<double>, size bigint, shift double"
-    return local_frame(spark, rows, schema)
+    columns = "cluster_no int, center array<double>, size bigint, shift double"
+    return local_frame(spark, rows, f"observed_quarter date, {columns}")
 
 
 def per_station_kmeans(

@@ -82,7 +82,10 @@ def kmeans_best_of_runs(
     best = best_of(runs)
     return local_frame(
         spark,
-        [(i, run.centers.tolist(), run.cost, run.points, run is best) for i, run in enumerate(runs)],
+        [
+            (run_no, run.centers.tolist(), run.cost, run.points, run is best)
+            for run_no, run in enumerate(runs)
+        ],
         "run_no int, centers array<array<double>>, cost double, points bigint, is_best boolean",
     )
 

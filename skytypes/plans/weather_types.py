@@ -67,7 +67,9 @@ def center_set_overlap(
     )
 
 
-def cluster_profiles(spark: SparkSession, source: Tables, *, centers: Centers = "base") -> DataFrame:
+def cluster_profiles(
+    spark: SparkSession, source: Tables, *, centers: Centers = "base"
+) -> DataFrame:
     """Each weather type's mean, deviation and range in physical units, so that it can be named."""
     _, labelled = labelled_readings(spark, source, centers)
     statistics = ["mean", "std", "min_value", "max_value"]

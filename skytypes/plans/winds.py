@@ -57,7 +57,6 @@ def fire_weather_by_cluster(
     clusters = Conversion().apply(labelled).groupBy("cluster_no")
     counts = clusters.agg(F.count("*").alias("n"), F.count_if(is_risky).alias("risky"))
     rows = collect_at_most(counts, len(model.centers), "clusters")
-    all_risky = sum(row.risky for row in rows)
-    return local_frame(spark, rows, "cluster_no int, n bigint, risky bigint").withColumns(
-        {"precision": F.col("risky") / F.col("n"), "recall": F.try_divide("risky", F.lit(all_risky))}
-    )
+    recall = F.try_divide("risky", F.lit(sum(row.risky for row in rows)))
+    scores = {"precision": F.col("risky") / F.col("n"), "recall": recall}
+    return local_frame(spark, rows, counts.schema).withColumns(scores)

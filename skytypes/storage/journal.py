@@ -47,6 +47,7 @@ class Commit:
     """A finished step: its tables, and small facts such as a model or a batch number."""
 
     number: int
+    job: str | None
     tables: dict[str, StoredTable]
     facts: dict[str, Any]
 
@@ -54,17 +55,23 @@ class Commit:
 class Journal:
     """The finished steps in one output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, job: str | None = None):
         self.spark = spark
+        self.job = job
         self.root = Location(spark, folder)
         self._known_steps = 0
 
     @classmethod
-    def for_job(cls, spark: SparkSession, output: str | None, label: str) -> "Journal":
-        """The journal in ``output``, or in a new shared folder if the caller names none."""
-        folder = output_folder(spark, output, label)
-        report(output=folder)
-        return cls(spark, folder)
+    def for_job(cls, spark: SparkSession, output: str | None, job: str) -> "Journal":
+        """The journal in ``output``, or in a new shared folder if the caller names none.
+
+        A folder that another job has written to is refused.
+        """
+        journal = cls(spark, output_folder(spark, output, job), job)
+        if (latest := journal.latest()) and latest.job not in (None, job):
+            raise ValueError(f"{output} holds {latest.job}, not {job}")
+        report(output=journal.root.path)
+        return journal
 
     def history(self) -> Iterator[Commit]:
         """The finished steps, newest first, each loaded only when it is asked for."""
@@ -123,7 +130,7 @@ class Journal:
     def _load(self, number: int) -> Commit:
         stored = json.loads(self.commit_file(number).read_text())
         tables = {table: StoredTable(**fields) for table, fields in stored["tables"].items()}
-        return Commit(number, tables, stored["facts"])
+        return Commit(number, stored["job"], tables, stored["facts"])
 
 
 def _current_writes(name: str, history: Iterable[Commit]) -> Iterator[StoredTable]:
@@ -209,7 +216,7 @@ class Step:
 
     def commit(self, **facts: Any) -> None:
         """Publish the step. It fails if another writer has finished a step since it began."""
-        commit = Commit(self._number, self._tables, self.facts | facts)
+        commit = Commit(self._number, self.journal.job, self._tables, self.facts | facts)
         draft = self.journal.root / self._folder / "commit.json"
         draft.write_text(json.dumps(asdict(commit)))
         (self.journal.root / "commits").make_folder()

@@ -48,8 +48,8 @@ def stream_cluster_change_alerts(
     journal = Journal.for_job(spark, output, "alerts")
     feed = feed or replace(FolderFeed.of_archive(source), bytes_per_batch=None)
     labelled = pinned_model(journal, source, centers).label(feed.open(spark))
-    points = labelled.filter(HAS_STATION_AND_TIME).select(*READING_KEYS, "received_at", "cluster_no")
-    store_batches(points, feed, journal, _alert_on_changes)
+    points = labelled.select(*READING_KEYS, "received_at", "cluster_no")
+    store_batches(points.filter(HAS_STATION_AND_TIME), feed, journal, _alert_on_changes)
     return journal.read("alerts", _ALERTS)
 
 
@@ -64,8 +64,8 @@ def _alert_on_changes(step: Step, batch: DataFrame) -> None:
     with cached(points):
         claims = points.selectExpr("*", _CLAIM)
         compared = with_earlier_max(claims, "claim", "last", ["station_id"], _ARRIVAL_ORDER)
-        changes = compared.filter("observed_at > last.observed_at AND cluster_no != last.cluster_no")
-        alerts = changes.selectExpr(
+        accepted = compared.filter("observed_at > last.observed_at")
+        alerts = accepted.filter("cluster_no != last.cluster_no").selectExpr(
             *READING_KEYS, "last.cluster_no AS from_cluster", "cluster_no AS to_cluster"
         )
         step.write("alerts", alerts.distinct(), append=True)

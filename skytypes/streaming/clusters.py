@@ -40,7 +40,8 @@ def stream_assign_clusters(
     labelled = pinned_model(journal, source, centers).label(feed.open(spark))
     labels = labelled.select(*READING_KEYS, "cluster_no", "dist_sq")
     table, checkpoint = (journal.root / "labels").path, (journal.root / "checkpoint").path
-    feed.run(labels.writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint))
+    writer = labels.writeStream.format("parquet")
+    feed.run(writer.options(path=table, checkpointLocation=checkpoint))
     return spark.read.schema(labels.schema).parquet(table)
 
 

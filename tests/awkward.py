@@ -195,7 +195,8 @@ def write_file(path: Path, table: str, rows: list[tuple]) -> None:
 def write_tables(folder: Path, **replaced: list[tuple]) -> str:
     """Write every table as three files, with the rows above unless others are given."""
     makers = readings, field_readings, export_lines, wind_profiles, stations, start_centers
-    for table, rows in ({make.__name__: make() for make in (*makers, run_requests)} | replaced).items():
+    tables = {make.__name__: make() for make in (*makers, run_requests)} | replaced
+    for table, rows in tables.items():
         for part in range(3):
             write_file(folder / f"{table}.parquet" / f"part-{part}.parquet", table, rows[part::3])
     return str(folder)

@@ -47,8 +47,9 @@ def lloyd(points, centers, iterations=10, tolerance=1e-4) -> list[np.ndarray]:
     path = [np.array(centers)]
     for _ in range(iterations):
         labels, _ = assign(points, path[-1])
-        moved = [points[labels == j].mean(axis=0) if j in labels else c for j, c in enumerate(path[-1])]
-        path.append(np.array(moved))
+        path.append(path[-1].astype(float))
+        for j in set(labels):
+            path[-1][j] = points[labels == j].mean(axis=0)
         if np.linalg.norm(path[-1] - path[-2], axis=1).max() <= tolerance:
             break
     return path
@@ -79,7 +80,7 @@ def assert_measured(rows, points) -> None:
 
 
 def assert_good_centers(centers, points, clusters, slack) -> None:
-    """The centers are as many as possible, distinct, and cost at most ``slack`` times a good fit."""
+    """As many distinct centers as possible, costing at most ``slack`` times a good fit."""
     assert len(np.unique(centers, axis=0)) == len(centers)
     assert len(centers) == min(clusters, len(np.unique(points, axis=0)))
     assert assign(points, centers)[1].sum() <= slack * low_cost(points, clusters) + 1e-9

@@ -39,7 +39,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def _order(row) -> list[str]:
     """Exact values first, so that the last digits of a double rarely decide."""
-    return [_text(value) for value in sorted(row, key=lambda value: isinstance(value, float | list))]
+    return list(map(_text, sorted(row, key=lambda value: isinstance(value, float | list))))
 
 
 def _text(value) -> str:

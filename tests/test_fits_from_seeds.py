@@ -178,7 +178,8 @@ def test_weighted_summary_costs_about_the_same(spark, data_dir, reported, tmp_pa
 
 def test_wind_profile_clusters(spark, data_dir, reported):
     rows = profiles.wind_profile_clusters(spark, data_dir).collect()
-    lists = [speeds or [] for (speeds,) in sql(data_dir, "SELECT speeds FROM wind_profiles").fetchall()]
+    stored = sql(data_dir, "SELECT speeds FROM wind_profiles").fetchall()
+    lists = [speeds or [] for (speeds,) in stored]
     points = np.array([speeds for speeds in lists if len(speeds) == 32], dtype=float)
     points = points[np.isfinite(points).all(axis=1)]
     assert_good_table(rows, points, 50, slack=1.2)
@@ -209,7 +210,8 @@ def test_station_climate_groups(spark, data_dir):
     labels = np.array([row.cluster_no for row in rows])
     assert set(labels) == set(range(5))
     groups = [climates[labels == label] for label in range(5)]
-    assert sum(group.var(axis=0).sum() * len(group) for group in groups) < 1.2 * low_cost(climates, 5)
+    cost = sum(group.var(axis=0).sum() * len(group) for group in groups)
+    assert cost < 1.2 * low_cost(climates, 5)
 
 
 @pytest.mark.parametrize(

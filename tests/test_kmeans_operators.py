@@ -41,7 +41,7 @@ def test_the_matrix_kernel_breaks_ties_like_plain_differences(points, centers, o
 @pytest.mark.parametrize("width", [1, 7, 300])
 @pytest.mark.parametrize("scale", [1e-30, 1e-21, 1e-15, 1, 1e18, 1e19, 1e30, 1e100])
 def test_single_precision_never_decides_a_close_call(width, scale):
-    """The points lie almost halfway between two centers, at sizes where singles under- or overflow."""
+    """Points almost halfway between two centers, also where singles underflow or overflow."""
     random = np.random.default_rng(0)
     centers = random.normal(size=(6, width))
     halfway = (centers[random.integers(6, size=4000)] + centers[random.integers(6, size=4000)]) / 2

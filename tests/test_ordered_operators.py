@@ -55,8 +55,21 @@ def test_row_numbers_equal_a_plain_window(spark, skew, group_by):
     assert_same_rows(numbered.collect(), df.withColumn("row_number", plain).collect())
 
 
+@pytest.mark.parametrize("count", [0, 1, 40, 9000])
+def test_row_numbers_keep_their_rows_through_later_steps(spark, shuffle_partitions, count):
+    df = spark.range(count, numPartitions=5).selectExpr(f"id * 31 % {max(count, 1)} + 1 AS t")
+    numbered = with_row_number(df, ["t"])
+    odd = spark.range(1, count + 1, 2).toDF("t")
+    expected = [(t, t) for t in range(1, count + 1, 2)]
+    assert sorted(numbered.filter("t % 2 = 1").collect()) == expected
+    assert numbered.join(odd, "t").repartition(3).sort("row_number").collect() == expected
+    assert numbered.sort(F.desc("t")).limit(1).collect() == [(count, count)][:count]
+
+
 def test_earlier_max_equals_a_plain_window(spark, shuffle_partitions):
-    df = spark.range(9000).selectExpr("IF(id % 2 = 0, 0, id % 90) AS g", "id AS t", "id + hash(id) % 999 AS v")
+    df = spark.range(9000).selectExpr(
+        "IF(id % 2 = 0, 0, id % 90) AS g", "id AS t", "id + hash(id) % 999 AS v"
+    )
     earlier = Window.partitionBy("g").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("m", F.max("v").over(earlier))
     assert_same_rows(with_earlier_max(df, "v", "m", ["g"], ["t"]).collect(), expected.collect())
@@ -81,7 +94,9 @@ def test_episodes_and_transitions_reach_across_slices(spark, shuffle_partitions)
             chains.append([])
         chains[-1].append(row)
 
-    expected = [(c[0].g, c[0].t, c[-1].t, c[0].label, len(c), max(r.gust for r in c)) for c in chains]
+    expected = [
+        (c[0].g, c[0].t, c[-1].t, c[0].label, len(c), max(row.gust for row in c)) for c in chains
+    ]
     assert_same_rows(episodes(df, series, "gust").collect(), expected)
     counts = [(*pair, pairs.count(pair)) for pair in set(pairs)]
     assert_same_rows(transitions(df, series).collect(), counts)
@@ -108,4 +123,5 @@ def test_trailing_day_equals_a_scan_of_each_history(spark, shuffle_partitions):
         if len(history) < 2:
             assert row.features is None
         else:
-            assert row.features == pytest.approx(standardized(np.array([own]), history)[0], abs=1e-6)
+            (expected,) = standardized(np.array([own]), history)
+            assert row.features == pytest.approx(expected, abs=1e-6)

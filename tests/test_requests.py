@@ -10,7 +10,8 @@ from tests.stopping import stop_at_commit
 
 
 def test_valid_requests_are_fitted_on_their_own_points(spark, data_dir):
-    results = {row.request_id: row for row in requests.requested_cluster_runs(spark, data_dir).collect()}
+    rows = requests.requested_cluster_runs(spark, data_dir).collect()
+    results = {row.request_id: row for row in rows}
     asked = "SELECT request_id, station_id, column_list, num_clusters FROM run_requests"
     asked = sql(data_dir, asked).fetchall()
     assert len(results) == len(asked)
@@ -59,8 +60,8 @@ def test_values_too_large_to_standardize_do_not_stop_the_others(spark, tmp_path)
         readings=awkward.readings() + huge * 2,
         run_requests=[awkward.request(1), awkward.request(2, station_id=50)],
     )
-    rows = requests.requested_cluster_runs(spark, awkward.write_tables(tmp_path, **tables)).collect()
-    assert [row.status for row in sorted(rows)] == ["done", "invalid"]
+    results = requests.requested_cluster_runs(spark, awkward.write_tables(tmp_path, **tables))
+    assert [row.status for row in sorted(results.collect())] == ["done", "invalid"]
 
 
 def test_skipped_scaler_requests_are_stored_with_reasons(spark, awkward_dir, tmp_path):

@@ -78,7 +78,8 @@ def test_converting_an_unknown_column_is_refused(spark):
 
 
 def test_only_numbers_and_text_make_vectors(spark):
-    df = local_frame(spark, [(0, " 007.5 ", True), (1, "calm", True)], "n long, s string, b boolean")
+    rows = [(0, " 007.5 ", True), (1, "calm", True)]
+    df = local_frame(spark, rows, "n long, s string, b boolean")
     assert [row.features for row in assemble(df, ["s", "n"]).collect()] == [[7.5, 0.0]]
     with pytest.raises(ValueError, match="neither"):
         assemble(df, ["b"])

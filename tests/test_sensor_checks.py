@@ -34,13 +34,12 @@ def test_only_values_beyond_a_bound_are_implausible(spark, tmp_path):
 
 def test_a_sensor_is_stuck_only_after_enough_readings_and_hours(spark, tmp_path):
     def day(station, count, minutes_apart, **held):
-        return [
-            reading(100 * station + i, station, i * minutes_apart, **dict.fromkeys(FEATURES, i) | held)
-            for i in range(count)
-        ]
+        for i in range(count):
+            values = dict.fromkeys(FEATURES, i) | held
+            yield reading(100 * station + i, station, i * minutes_apart, **values)
 
-    rows = day(1, 6, 24, air_temp=7.0) + [reading(7, 1, 500, air_temp=math.nan)]
-    rows += day(2, 6, 23, air_temp=7.0) + day(3, 5, 60, air_temp=7.0)
+    rows = [*day(1, 6, 24, air_temp=7.0), reading(7, 1, 500, air_temp=math.nan)]
+    rows += [*day(2, 6, 23, air_temp=7.0), *day(3, 5, 60, air_temp=7.0)]
     rows += day(4, 9, 60, avg_wind_speed=0.0, relative_humidity=100.0, air_pressure=None)
     found = sensor_checks.stuck_sensor_days(spark, awkward.write_tables(tmp_path, readings=rows))
     assert found.collect() == [(1, MORNING.date(), "air_temp", 7.0, 6)]

@@ -64,7 +64,8 @@ def test_a_table_name_cannot_carry_sql(spark, database):
 
 def test_the_workflow_gives_the_same_from_a_database_as_from_files(spark, database, awkward_dir):
     from_database = station.station_weather_clusters(spark, database)
-    assert_same_rows(from_database.collect(), station.station_weather_clusters(spark, awkward_dir).collect())
+    from_files = station.station_weather_clusters(spark, awkward_dir)
+    assert_same_rows(from_database.collect(), from_files.collect())
     vectors = station.station_standardized_vectors(spark, database)
     assert_matches_sql(vectors, awkward_dir, station_sql.STATION_VECTORS)
 

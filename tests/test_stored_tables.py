@@ -40,6 +40,12 @@ def test_a_table_holds_the_appends_since_it_was_last_replaced(spark, journal):
     assert spark.read.parquet(*journal.current_folders()["numbers"]).count() == 3
 
 
+def test_the_folder_of_another_job_is_refused(spark, awkward_dir, tmp_path):
+    profiles.standardize_wind_profiles(spark, awkward_dir, output=str(tmp_path))
+    with pytest.raises(ValueError, match="holds profiles"):
+        preparation.prepare_archive(spark, awkward_dir, output=str(tmp_path))
+
+
 def test_the_slower_of_two_writers_fails(journal):
     first, second = journal.begin(), journal.begin()
     first.commit(writer=1)
@@ -89,7 +95,8 @@ def test_unusable_profiles_are_quarantined(spark, awkward_dir, journal):
 
 
 def test_loading_lines_again_adds_nothing(spark, awkward_dir, journal, reported):
-    loading.load_lines(journal, read_table(spark, awkward_dir, "export_lines").filter("line_no < 9"))
+    lines = read_table(spark, awkward_dir, "export_lines")
+    loading.load_lines(journal, lines.filter("line_no < 9"))
     for _ in range(2):
         loaded = loading.load_export_files(spark, awkward_dir, output=journal.root.path)
     assert_matches_sql(loaded, awkward_dir, loading_sql.GOOD_EXPORT_LINES)
@@ -145,7 +152,7 @@ def test_months_can_be_added_singly_late_and_twice(spark, awkward_dir, journal):
     ],
     ids=["upsert", "scaler"],
 )
-def test_a_period_that_was_still_open_is_taken_in_again(spark, awkward_dir, tmp_path, job, expected):
+def test_an_open_period_is_taken_in_again(spark, awkward_dir, tmp_path, job, expected):
     so_far = [row for row in awkward.readings() if row[-2] < awkward.SKIPPED_HOUR]
     output = str(tmp_path / "output")
     job(spark, awkward.write_tables(tmp_path / "early", readings=so_far), output=output)
