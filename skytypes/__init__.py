@@ -14,6 +14,7 @@ from skytypes.operators.numbering import with_row_number
 from skytypes.operators.scaling import Scaler
 from skytypes.operators.vectors import assemble, usable_rows
 from skytypes.plans.station import Selection, station_scan
+from skytypes.reporting import collect_figures
 from skytypes.sources.database import Database
 from skytypes.sources.tables import Catalog, Files
 from skytypes.storage.journal import Journal
@@ -33,6 +34,7 @@ __all__ = [
     "Selection",
     "assemble",
     "cluster_vectors",
+    "collect_figures",
     "drop_incomplete",
     "station_scan",
     "usable_rows",

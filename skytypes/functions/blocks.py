@@ -77,15 +77,15 @@ def packing_task(read: Reader, width: int) -> Task:
 
 
 def totals_task(read: Reader, width: int, measures: list[tuple]) -> Task:
-    """A task that adds up each (centers, group, earlier centers): one row per center in use."""
+    """A task that adds up each (centers, group, earlier, with_costs): a row per center in use."""
 
     def add_up(batches: Batches) -> Batches:
-        models = _models_by_group(group for _, group, _ in measures)
+        models = _models_by_group(group for _, group, *_ in measures)
         totals = defaultdict(int)
         for group, points in read(batches, width):
             for model in models[group]:
-                centers, _, earlier = measures[model]
-                totals[model] += cluster_totals(points, centers, earlier)
+                centers, _, earlier, with_costs = measures[model]
+                totals[model] += cluster_totals(points, centers, earlier, with_costs)
         yield from _results(totals, lambda sizes: sizes > 0)
 
     return add_up

@@ -91,16 +91,19 @@ def squared_distances(points: np.ndarray, centers: np.ndarray, labels: np.ndarra
 
 
 def cluster_totals(
-    points: np.ndarray, centers: np.ndarray, earlier: np.ndarray | None
+    points: np.ndarray, centers: np.ndarray, earlier: np.ndarray | None, with_costs: bool
 ) -> np.ndarray:
     """Per center: points, cost, points that ``earlier`` centers put elsewhere, coordinate sums."""
     labels = nearest(points, centers)
     moved = labels[:0] if earlier is None else labels[labels != nearest(points, earlier)]
     k = len(centers)
+    costs = np.full(k, np.nan)
+    if with_costs:
+        costs = np.bincount(labels, squared_distances(points, centers, labels), k)
     return np.column_stack(
         [
             np.bincount(labels, minlength=k),
-            np.bincount(labels, squared_distances(points, centers, labels), k),
+            costs,
             np.bincount(moved, minlength=k),
             *(np.bincount(labels, values, k) for values in points),
         ]

@@ -80,16 +80,15 @@ def refine(
     going = dict(enumerate(runs))
     results = {}
     while going:
-        measured = points.totals([Measure(run.centers, run.group) for run in going.values()])
-        for (index, run), totals in zip(list(going.items()), measured):
-            if not run.is_over:
-                run = going[index] = run.moved(totals)
+        measures = [Measure(r.centers, r.group, with_costs=r.is_over) for r in going.values()]
+        for (index, run), totals in zip(list(going.items()), points.totals(measures)):
+            if run.is_over:
+                results[index] = Clustering(run.centers, totals.sizes, totals.costs, run.iterations)
+                del going[index]
+            else:
+                going[index] = run.moved(totals)
                 if after_iteration:
-                    after_iteration(run)
-                if run.shift or not run.is_over:
-                    continue
-            results[index] = Clustering(run.centers, totals.sizes, totals.costs, run.iterations)
-            del going[index]
+                    after_iteration(going[index])
     return [results[index] for index in range(len(runs))]
 
 

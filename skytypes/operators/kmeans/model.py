@@ -21,6 +21,10 @@ class ClusterModel:
     centers: np.ndarray
     conversion: Conversion = NO_CONVERSION
 
+    def __post_init__(self) -> None:
+        if self.centers.shape[1:] != (len(self.scaler.columns),):
+            raise ValueError(f"every center must have one value for each of {self.scaler.columns}")
+
     def standardize(self, df: DataFrame) -> DataFrame:
         """The usable rows with their vectors. A table that lacks a feature is refused."""
         return self.scaler.transform(self.conversion.apply(usable_rows(df, self.scaler.columns)))

@@ -38,11 +38,15 @@ class ModelsTooLarge(ValueError):
 
 
 class Measure(NamedTuple):
-    """Centers to hold against a group's points, and optionally earlier ones to compare with."""
+    """Centers to hold against a group's points, and optionally earlier ones to compare with.
+
+    Without ``with_costs`` the pass is cheaper, and gives NaN for them.
+    """
 
     centers: np.ndarray
     group: int = 0
     earlier: np.ndarray | None = None
+    with_costs: bool = True
 
 
 class Totals(NamedTuple):
@@ -68,6 +72,13 @@ class Draw(NamedTuple):
     far: bool
 
 
+def spread(df: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` rows out evenly before a fit, for a selection that thins its source."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, math.ceil(count / _MIN_POINTS_PER_TASK))
+    return df.repartition(max(1, wanted, math.ceil(count / _MAX_POINTS_PER_TASK)))
+
+
 @dataclass(frozen=True)
 class PointSet:
     """Finite vectors of one width, each in a numbered group."""
@@ -84,13 +95,6 @@ class PointSet:
         number = quoted(group) if group else "0"
         return cls(df.selectExpr(f"bigint({number}) AS grp", VECTOR), width, bool(group))
 
-    def spread(self, count: int) -> "PointSet":
-        """Deal ``count`` points out evenly, for a selection that thins its source unevenly."""
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        wanted = min(cores, math.ceil(count / _MIN_POINTS_PER_TASK))
-        tasks = max(1, wanted, math.ceil(count / _MAX_POINTS_PER_TASK))
-        return replace(self, frame=self.frame.repartition(tasks))
-
     @contextmanager
     def cached(self) -> Iterator["PointSet"]:
         """Keep the points as packed matrices while several passes run over them.
@@ -104,6 +108,8 @@ class PointSet:
 
     def totals(self, measures: Sequence[Measure]) -> list[Totals]:
         """Assign the points to the centers of every measure, in one pass."""
+        if any(measure.centers.shape[1] != self.width for measure in measures):
+            raise ValueError(f"every center must have {self.width} values, like the points")
         columns = self.width + 3
         tables = [np.zeros((len(measure.centers), columns)) for measure in measures]
         task = blocks.totals_task(self.read, self.width, [tuple(measure) for measure in measures])

@@ -79,6 +79,9 @@ def standardize_by_group(
 
 def _measure(df: DataFrame, columns: Sequence[str]) -> tuple[int, list[float], list[float]]:
     """The row count, means and deviations. A wide table is aggregated by column number."""
+    # As NaN, a null spoils its column's mean instead of being skipped in silence.
+    names = list(map(quoted, columns))
+    df = df.selectExpr(*(f"coalesce(double({name}), double('nan')) AS {name}" for name in names))
     if len(columns) <= MAX_COLUMNS_SIDE_BY_SIDE:
         return summarize(df, columns).first()
     values = df.select(F.posexplode(vector_of(columns)).alias("position", "value"))

@@ -54,9 +54,9 @@ def labelled_readings(
     spark: SparkSession, source: Tables, centers: Centers
 ) -> tuple[ClusterModel, DataFrame]:
     """Given centers with the scaler of all usable readings, and those readings labelled by them."""
+    given = read_centers(spark, source, centers)
     scaler, vectors = standardized_readings(spark, source)
-    model = ClusterModel(scaler, read_centers(spark, source, centers))
-    return model, with_nearest(vectors, model.centers)
+    return ClusterModel(scaler, given), with_nearest(vectors, given)
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from skytypes.functions import units
 from skytypes.functions.sqltext import quoted
 from skytypes.operators.kmeans.fit import KMeansSettings, fit_runs
 from skytypes.operators.kmeans.lloyd import Clustering
-from skytypes.operators.kmeans.points import ModelsTooLarge, PointSet
+from skytypes.operators.kmeans.points import ModelsTooLarge, PointSet, spread
 from skytypes.operators.request_rules import (
     HAS_LISTED_COLUMNS,
     list_problem,
@@ -150,9 +150,9 @@ def _run_together(
             results.append(_Result(request.request_id, "empty"))
 
     lookup = local_frame(readings.sparkSession, finite.values(), measured.schema)
+    rows = spread(rows, sum(scaler.n for scaler in scalers.values()))
     vectors = standardize_by_group(rows, measurable, "grp", lookup)
-    count = sum(scaler.n for scaler in finite.values())
-    with PointSet.of(vectors, len(measurable), group="grp").spread(count).cached() as points:
+    with PointSet.of(vectors, len(measurable), group="grp").cached() as points:
         for request, fit in zip(runnable, _fit_all(points, fits)):
             results.append(_finished(request, fit, measurable))
     return results

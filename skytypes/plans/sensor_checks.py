@@ -4,14 +4,15 @@ A spike draws a center of its own, and a stuck sensor looks like a very steady w
 jobs only list such values; what to exclude is the user's decision.
 """
 
+import operator
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.functions.missing import all_finite
-from skytypes.functions.sqltext import number, text
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
 from skytypes.sources.tables import Tables, read_table
 
@@ -37,20 +38,15 @@ def implausible_readings(
     ranges: Mapping[str, tuple[float, float]] = PLAUSIBLE_RANGES,
 ) -> DataFrame:
     """Values outside their believable range, each with the bound it crosses, repeats given once."""
-    checks = {
-        f"nanvl(double({quantity}), NULL) NOT BETWEEN {number(low)} AND {number(high)}": (
-            f"struct({text(quantity)} AS quantity, double({quantity}) AS value, "
-            f"IF({quantity} < {number(low)}, {number(low)}, {number(high)}) AS bound)"
-        )
-        for quantity, (low, high) in ranges.items()
-    }
-    findings = ", ".join(f"IF({fails}, {finding}, NULL)" for fails, finding in checks.items())
-    return (
-        read_table(spark, source, "readings")
-        .filter(" OR ".join(checks))
-        .selectExpr(*READING_KEYS, f"inline(array_compact(array({findings})))")
-        .distinct()
-    )
+    failures, findings = [], []
+    for quantity, (low, high) in ranges.items():
+        value = F.expr(quantity).cast("double")
+        bound = F.when(value < low, float(low)).otherwise(float(high))
+        failures.append(~F.isnan(value) & ~value.between(low, high))
+        findings.append(F.when(failures[-1], F.struct(F.lit(quantity), value, bound)))
+    suspects = read_table(spark, source, "readings").filter(reduce(operator.or_, failures))
+    each_finding = F.inline(F.array_compact(F.array(*findings))).alias("quantity", "value", "bound")
+    return suspects.select(*READING_KEYS, each_finding).distinct()
 
 
 def stuck_sensor_days(

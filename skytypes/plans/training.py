@@ -63,10 +63,10 @@ def kmeans_parallel_start(
 ) -> DataFrame:
     """Choose well-spread starting centers by k-means||, and save them as a model for later fits."""
     settings = KMeansSettings(clusters, seed, iterations=0, start_steps=steps)
+    step = Journal.for_job(spark, output, "start").begin()
     with standardized_points(usable_readings(spark, source)) as (scaler, points):
         start = fit(points, settings)
-    model = ClusterModel(scaler, start.centers)
-    Journal.for_job(spark, output, "start").begin().commit(model=model.to_dict())
+    step.commit(model=ClusterModel(scaler, start.centers).to_dict())
     return cluster_table(spark, start)
 
 
@@ -173,10 +173,11 @@ def kmeans_weighted_summary(
     Saves them as ``summary`` with the scaler, and reports by what share each set of
     ``start_centers`` costs more or less on them than on all readings.
     """
+    step = Journal.for_job(spark, output, "summary").begin()
+    center_sets = read_center_sets(spark, source)
     scaler, vectors = standardized_readings(spark, source)
     summary = weighted_summary(vectors, len(FEATURES), size, seed)
 
-    center_sets = read_center_sets(spark, source)
     exact = evaluate(PointSet.of(vectors, len(FEATURES)), list(center_sets.values()))
     errors = {
         name: summary.cost(truth.centers) / truth.cost - 1 if truth.cost else 0.0
@@ -186,7 +187,6 @@ def kmeans_weighted_summary(
 
     rows = zip(range(size), summary.vectors.tolist(), summary.weights.tolist())
     table = local_frame(spark, rows, "vector_no int, vector array<double>, weight double")
-    step = Journal.for_job(spark, output, "summary").begin()
     step.write("summary", table)
     step.commit(scaler=asdict(scaler), cost_errors=errors)
     return table

@@ -17,8 +17,10 @@ from skytypes.operators.kmeans import quality
 from skytypes.operators.kmeans.gaps import fill_gaps
 from skytypes.operators.kmeans.lloyd import evaluate
 from skytypes.operators.kmeans.points import PointSet
+from skytypes.operators.scaling import Scaler
 from skytypes.operators.sequences import Series, episodes, transitions
 from skytypes.operators.statistics import describe, percentiles
+from skytypes.operators.vectors import usable_rows
 from skytypes.plans.common import labelled_readings, standardized_readings
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
 from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers, read_table
@@ -36,9 +38,9 @@ def label_incomplete_readings(
     spark: SparkSession, source: Tables, *, centers: Centers = "base"
 ) -> DataFrame:
     """Label the readings with gaps by the features they have, and fill the gaps from the center."""
-    scaler, _ = standardized_readings(spark, source)
-    readings = read_table(spark, source, "readings").filter(F.lit(scaler.rows > 0))
-    filled = fill_gaps(readings, scaler, read_centers(spark, source, centers))
+    given, readings = read_centers(spark, source, centers), read_table(spark, source, "readings")
+    scaler = Scaler.fit(usable_rows(readings, FEATURES), FEATURES, allow_empty=True)
+    filled = fill_gaps(readings.filter(F.lit(scaler.rows > 0)), scaler, given)
     return filled.select("reading_id", "missing_count", "cluster_no", "filled")
 
 

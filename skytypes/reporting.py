@@ -1,11 +1,29 @@
 """Figures that a job gives beside its result, such as counts, costs and first rows."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 logger = logging.getLogger("skytypes")
 
+_collections: dict[int, dict[str, Any]] = {}
+
 
 def report(**figures: object) -> None:
     """Log named figures at INFO level. Handlers find the raw values in ``record.figures``."""
     text = ", ".join(f"{name}={value}" for name, value in figures.items())
     logger.info("%s", text, extra={"figures": figures})
+    for collection in list(_collections.values()):
+        collection.update(figures)
+
+
+@contextmanager
+def collect_figures() -> Iterator[dict[str, Any]]:
+    """A dict that receives the last value of each figure reported during the ``with`` block."""
+    figures: dict[str, Any] = {}
+    _collections[id(figures)] = figures
+    try:
+        yield figures
+    finally:
+        del _collections[id(figures)]

@@ -94,6 +94,10 @@ def read_center_sets(
 
 
 def read_centers(spark: SparkSession, source: Tables, centers: Centers) -> np.ndarray:
+    """The named set of ``start_centers``, or the given centers, one in each row of a matrix."""
     if isinstance(centers, str):
         return read_center_sets(spark, source, [centers])[centers]
-    return np.array(centers, dtype=float)
+    matrix = np.array(centers, dtype=float)
+    if matrix.ndim != 2 or not matrix.size or not np.isfinite(matrix).all():
+        raise ValueError("centers must be one or more vectors of finite numbers")
+    return matrix

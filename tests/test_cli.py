@@ -1,6 +1,7 @@
 """The command line, its settings files, and the workflow put together from the public names."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -14,8 +15,9 @@ from tests.brute_force import assert_measured, close, standardized, values
 def test_every_job_is_listed_and_described(capsys):
     main(["list"])
     listing = capsys.readouterr().out
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
     for name in JOBS:
-        assert f"  {name} " in listing
+        assert f"  {name} " in listing and f"**`{name}`**" in catalogue
         main(["describe", name])
         assert capsys.readouterr().out.strip()
 
@@ -76,11 +78,14 @@ def test_the_password_comes_from_the_environment(monkeypatch):
 def test_the_steps_one_by_one_equal_the_workflow(spark, sample_dir):
     rows = skytypes.station_scan(spark, sample_dir, numbered=False)
     rows = skytypes.Conversion().apply(skytypes.usable_rows(rows, rows.columns))
-    vectors = skytypes.Scaler.fit(rows, rows.columns).transform(rows)
+    scaler = skytypes.Scaler.fit(rows, rows.columns)
+    vectors = scaler.transform(rows)
     settings = skytypes.KMeansSettings(clusters=8, seed=42)
     clustering = skytypes.cluster_vectors(vectors, len(rows.columns), settings)
 
-    workflow = JOBS["station_weather_clusters"](spark, sample_dir).collect()
+    with skytypes.collect_figures() as figures:
+        workflow = JOBS["station_weather_clusters"](spark, sample_dir, details=True).collect()
+    close([figures["cost"], *figures["means"]], [clustering.cost, *scaler.means])
     close(clustering.centers, [row.center for row in workflow])
     sizes = skytypes.with_nearest(vectors, clustering.centers).groupBy("cluster_no").count()
     assert dict(sizes.collect()) == {row.cluster_no: row.size for row in workflow}

@@ -73,7 +73,7 @@ def test_a_fit_survives_the_loss_of_its_cached_points(spark, sample_dir):
 
 
 def test_tasks_run_where_the_package_is_not_installed(tmp_path):
-    task = blocks.totals_task(blocks.from_vectors, 1, [(np.zeros((1, 1)), 0, None)])
+    task = blocks.totals_task(blocks.from_vectors, 1, [(np.zeros((1, 1)), 0, None, True)])
     script = (
         "import pickle, sys, pyarrow as pa;"
         "task = pickle.load(sys.stdin.buffer);"

@@ -129,7 +129,9 @@ def test_a_stuck_sensor_gives_exactly_zero(spark, rows):
     assert correlations(df, ["x", "y"]).first().correlation is None
 
 
-@pytest.mark.parametrize("rows", [[], [(math.nan,), (1.0,)], [(1e308,), (-1e308,)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(math.nan,), (1.0,)], [(None,), (1.0,)], [(1e308,), (-1e308,)]]
+)
 def test_a_scaler_refuses_what_it_cannot_measure(spark, rows):
     with pytest.raises(ValueError):
         Scaler.fit(local_frame(spark, rows, "x double"), ["x"])
