@@ -16,6 +16,8 @@ from skytypes.operators.kmeans.points import Draw, Measure, PointSet
 # Candidates drawn per step, for each center wanted.
 OVERSAMPLING = 2
 _SKETCH_RESTARTS = 6
+# With more centers than this, luck evens out within one attempt and more would only take long.
+_MAX_CENTERS_TO_RESTART = 128
 _SKETCH_ITERATIONS = 30
 
 
@@ -55,7 +57,8 @@ class Sketch:
         if len(self.vectors) <= count:
             return self.vectors
         random = np.random.default_rng(seed % 2**64)
-        attempts = [self._settle(self._plus_plus(count, random)) for _ in range(_SKETCH_RESTARTS)]
+        restarts = _SKETCH_RESTARTS if count <= _MAX_CENTERS_TO_RESTART else 1
+        attempts = [self._settle(self._plus_plus(count, random)) for _ in range(restarts)]
         return min(attempts, key=self.cost)
 
     def _plus_plus(self, count: int, random: np.random.Generator) -> np.ndarray:

@@ -32,6 +32,8 @@ from skytypes.sources.tables import Tables, read_center_sets
 from skytypes.storage.journal import Journal
 
 MIN_DISTINCT_IN_SAMPLE = 100
+# Starts drawn with equal chances would all miss the same rare spikes; two steps find them.
+FIVE_RUNS = KMeansSettings(clusters=8, seed=42, start_steps=2, runs=5)
 
 
 def kmeans_random_start(
@@ -74,9 +76,9 @@ def kmeans_best_of_runs(
     spark: SparkSession,
     source: Tables,
     *,
-    settings: KMeansSettings = KMeansSettings(clusters=8, seed=42, start_mode=RANDOM, runs=5),
+    settings: KMeansSettings = FIVE_RUNS,
 ) -> DataFrame:
-    """Fit several times from different starts, in shared passes, and mark the cheapest run."""
+    """Fit several times from random starts, in shared passes, and mark the cheapest run."""
     with standardized_points(usable_readings(spark, source)) as (_, points):
         (runs,) = fit_runs(points, [(0, settings)])
     best = best_of(runs)
@@ -94,7 +96,7 @@ def kmeans_cluster_stability(
     spark: SparkSession,
     source: Tables,
     *,
-    settings: KMeansSettings = KMeansSettings(clusters=8, seed=42, start_mode=RANDOM, runs=5),
+    settings: KMeansSettings = FIVE_RUNS,
 ) -> DataFrame:
     """Which weather types come back whatever the seed, and which are accidents of the start.
 
@@ -140,22 +142,28 @@ def kmeans_on_sample(
     *,
     rate: float = 0.1,
     settings: KMeansSettings = KMeansSettings(clusters=8, seed=42),
+    max_cost_ratio: float = 1.4,
 ) -> DataFrame:
     """Fit cheaply on a random share of the readings, then measure sizes and cost on all of them.
 
-    A sample with too few distinct points is replaced by all readings. Reports the sample's size.
+    The fit is repeated on all readings if the sample has too few distinct points, or if it missed
+    spikes so far out that the mean cost on all is above ``max_cost_ratio`` times its own. Reports
+    the sample's size and whether its fit was kept.
     """
     _, vectors = standardized_readings(spark, source)
     everything = PointSet.of(vectors, len(FEATURES))
     sample = vectors.select(VECTOR).sample(fraction=float(rate), seed=settings.seed)
     with PointSet.of(sample, len(FEATURES)).cached() as points:
         (distinct,) = find_points(points, [Search(MIN_DISTINCT_IN_SAMPLE, settings.seed)])
-        clustering = fit(points, settings)
-    is_enough = len(distinct) >= MIN_DISTINCT_IN_SAMPLE
-    report(sample_points=clustering.points, fitted_on_sample=is_enough)
-    if is_enough:
-        (measured,) = evaluate(everything, [clustering.centers])
-        return cluster_table(spark, replace(measured, iterations=clustering.iterations))
+        on_sample = fit(points, settings)
+
+    is_kept = len(distinct) >= MIN_DISTINCT_IN_SAMPLE
+    if is_kept:
+        (on_all,) = evaluate(everything, [on_sample.centers])
+        is_kept = on_all.mean_cost <= max_cost_ratio * on_sample.mean_cost
+    report(sample_points=on_sample.points, fitted_on_sample=is_kept)
+    if is_kept:
+        return cluster_table(spark, replace(on_all, iterations=on_sample.iterations))
     with everything.cached() as points:
         return cluster_table(spark, fit(points, settings))
 

@@ -10,6 +10,7 @@ from skytypes.operators.kmeans.fit import KMeansSettings
 from skytypes.plans import aggregated, models, profiles, refitting, station, training
 from skytypes.plans.station import Selection
 from skytypes.storage.journal import Journal
+from tests import awkward
 from tests.brute_force import (
     assert_good_centers,
     assert_measured,
@@ -160,6 +161,19 @@ def test_sampled_fit_is_measured_on_everything(spark, sample_dir, reported, rate
     assert reported()["sample_points"] == pytest.approx(rate * len(points), abs=70)
 
 
+def test_rare_spikes_get_centers_of_their_own(spark, tmp_path, reported):
+    spikes = [
+        awkward.reading(9000 + i, 92, None, np.where(np.arange(7) == i, -99999, awkward.TYPICAL))
+        for i in range(3)
+    ]
+    data_dir = awkward.write_tables(tmp_path, readings=awkward.readings() * 20 + spikes)
+    lowest = low_cost(standardized(values(data_dir)), 8)
+    runs = training.kmeans_best_of_runs(spark, data_dir).collect()
+    assert max(run.cost for run in runs) < 1.2 * lowest
+    sampled = training.kmeans_on_sample(spark, data_dir).collect()
+    assert sum(row.cost for row in sampled) < 1.2 * lowest and not reported()["fitted_on_sample"]
+
+
 def test_weighted_summary_costs_about_the_same(spark, data_dir, reported, tmp_path):
     rows = training.kmeans_weighted_summary(spark, data_dir, output=str(tmp_path)).collect()
     points = standardized(values(data_dir))
