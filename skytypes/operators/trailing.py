@@ -66,15 +66,12 @@ def standardize_trailing_day(
 
 def _with_echoes(df: DataFrame, key: str, time: str) -> DataFrame:
     """Each row and its echo. At the same time of day an echo's ``_place`` is the later one."""
-    entries = df.withColumn("_echo", F.explode(F.lit([False, True])))
-    echo = F.col("_echo").cast("int")
-    return entries.withColumns(
-        {
-            "_series": F.col(key),
-            "_day": F.date_add(F.col(time).cast("date"), echo),
-            "_place": 2 * micros_of_day(time) + echo,
-        }
+    placed = df.withColumns(
+        {"_series": F.col(key), "_day": F.col(time).cast("date"), "_place": 2 * micros_of_day(time)}
     )
+    entries = placed.withColumn("_echo", F.explode(F.lit([False, True])))
+    echo = F.col("_echo").cast("int")
+    return entries.withColumns({"_day": F.date_add("_day", echo), "_place": F.col("_place") + echo})
 
 
 def _add_running_half(rows: DataFrame, half: str, columns: Sequence[str]) -> DataFrame:

@@ -91,7 +91,7 @@ def merge_readings(journal: Journal, readings: DataFrame, batch: str) -> None:
     is_removed = ~all_present(fields_of(readings, FEATURES))
     arrivals = readings.select(*_REPORT_KEY, *_VERSION_ORDER, *FEATURES)
     step = journal.begin()
-    set_aside = journal.read("quarantine", arrivals.schema)
+    set_aside = journal.read("quarantine", arrivals.schema).select("reading_id").distinct()
     keyless = arrivals.filter(~has_key).join(set_aside, "reading_id", "left_anti")
     step.write("quarantine", keyless, append=True)
     step.merge(

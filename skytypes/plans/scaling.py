@@ -49,10 +49,10 @@ def standardize_trailing_day(spark: SparkSession, source: Tables) -> DataFrame:
 
     The vectors show change instead of season, and use no future data.
     """
-    readings = usable_readings(spark, source).select(*READING_KEYS, *FEATURES)
-    placed = readings.filter(HAS_STATION_AND_TIME)
+    placed = read_table(spark, source, "readings").filter(HAS_STATION_AND_TIME)
+    usable = usable_rows(placed, FEATURES).select(*READING_KEYS, *FEATURES)
     return trailing.standardize_trailing_day(
-        placed.dropDuplicates(["reading_id"]),
+        usable.dropDuplicates(["reading_id"]),
         FEATURES,
         key="station_id",
         time="observed_at",
