@@ -39,13 +39,13 @@ class Series:
         return F.when(is_close, F.lag(self.label).over(window))
 
 
-def transitions(df: DataFrame, series: Series, like: DataFrame | None = None) -> DataFrame:
+def transitions(df: DataFrame, series: Series, proxy: DataFrame | None = None) -> DataFrame:
     """Count neighbors by their labels: ``from_label``, ``to_label`` and ``n``.
 
-    ``like`` is a cheaper table with about the same keys and times, to choose slices from.
+    ``proxy`` is a cheaper table with about the same keys and times, to choose slices from.
     """
     key, time, label = series.key, series.time, series.label
-    steps = _steps(df, series, [], like)
+    steps = _steps(df, series, [], proxy)
     border = F.when(F.col("_border"), F.struct(key, time, "_opens"))
     counts = steps.rows.groupBy("_neighbor", label, border.alias("border")).count()
     if steps.has_cuts:
@@ -61,11 +61,11 @@ def transitions(df: DataFrame, series: Series, like: DataFrame | None = None) ->
     )
 
 
-def episodes(df: DataFrame, series: Series, peak: str, like: DataFrame | None = None) -> DataFrame:
+def episodes(df: DataFrame, series: Series, peak: str, proxy: DataFrame | None = None) -> DataFrame:
     """The longest chains of neighbors with one label.
 
     Each gives its key, ``started_at``, ``ended_at``, its label, its row count ``n`` and the
-    highest value of the ``peak`` column. ``like`` is as for :func:`transitions`.
+    highest value of the ``peak`` column. ``proxy`` is as for :func:`transitions`.
     """
     key, label = series.key, series.label
 
@@ -83,7 +83,7 @@ def episodes(df: DataFrame, series: Series, peak: str, like: DataFrame | None =
             .drop("_chain", SHARD)
         )
 
-    steps = _steps(df, series, [peak], like)
+    steps = _steps(df, series, [peak], proxy)
     time = F.col(series.time)
     points = steps.rows.withColumns({"started_at": time, "ended_at": time, "n": F.lit(1)})
     pieces = chain(points, [key, SHARD], series.within_slice())
@@ -117,7 +117,7 @@ def with_earlier_max(
     return rows.select(*df.columns, name)
 
 
-def _steps(df: DataFrame, series: Series, extra: Sequence[str], like: DataFrame | None) -> Sliced:
+def _steps(df: DataFrame, series: Series, extra: Sequence[str], proxy: DataFrame | None) -> Sliced:
     """One row per key and time, with what it sees within its slice.
 
     ``_neighbor`` is the label of the neighbor before it, ``_opens`` marks a slice's first row, and
@@ -125,7 +125,7 @@ def _steps(df: DataFrame, series: Series, extra: Sequence[str], like: DataFrame
     """
     key, time = series.key, series.time
     narrow = df.select(key, time, series.version, series.label, *extra)
-    sliced = slice_groups(narrow, [key], [time], like)
+    sliced = slice_groups(narrow, [key], [time], proxy)
     # A crowded time shrinks to one row, so its slice needs no shards.
     rows = sliced.rows.select(*narrow.columns, F.col(SLICE).alias(SHARD))
     if not sliced.has_crowds:

@@ -5,6 +5,15 @@ one busy day and one busy instant are all cut as finely as they need. Operators
 within each slice and then repair the borders from a table with one or two rows per slice. The
 sample only decides the balance; results don't depend on it.
 
+If station 92 is cut at 08:00, 12:00, 12:00, 12:00 and 17:00, its rows get these numbers::
+
+    time                  slice   shard
+    up to 08:00             1       1
+    then before 12:00       3       3
+    exactly 12:00           5     5 or 7     a *crowded* key
+    then up to 17:00        9       9
+    later                  10      10
+
 ``repartitionByRange`` can't serve here: it draws other cut points in every job, so two passes
 wouldn't agree on the borders, and a window over its partitions would shuffle the rows again.
 """
@@ -33,6 +42,7 @@ MAX_SLICES = 2 * MAX_CUTS
 # Slices are hashed to partitions, so it takes many for each to even out.
 _SLICES_PER_PARTITION = 15
 _SAMPLES_PER_SLICE = 16
+# A range takes in several slices, so that their sampling errors cancel.
 _MIN_RANGE_CUTS = 4
 
 
@@ -78,14 +88,14 @@ def slice_groups(
     df: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[str],
-    like: DataFrame | None = None,
+    proxy: DataFrame | None = None,
 ) -> Sliced:
     """Cut the groups that are large for ``spark.sql.shuffle.partitions``. No row moves yet.
 
-    ``like`` is a table with about the same keys that is cheaper to sample than ``df``.
+    ``proxy`` is a table with about the same keys that is cheaper to sample than ``df``.
     """
     key = _key_sql(group_by, order_by)
-    keys = (df if like is None else like).selectExpr(f"{key} AS key")
+    keys = (df if proxy is None else proxy).selectExpr(f"{key} AS key")
     cuts, repeats = _choose_cuts(keys, len(group_by))
     if not repeats:
         rows = df.selectExpr(
@@ -133,10 +143,12 @@ def _choose_cuts(keys: DataFrame, group_fields: int) -> tuple[Column, list[int]]
         .selectExpr("cuts", "transform(cuts, (k, i) -> k <=> get(cuts, i + 1)) AS equals_next")
     )
     table = found.toArrow()
-    repeats = [0]
-    for equals_next in reversed(table["equals_next"][0].as_py()):
-        repeats.append(repeats[-1] + 1 if equals_next else 0)
-    return spark.createDataFrame(table.select(["cuts"]), found.schema[:1]).scalar(), repeats[:0:-1]
+    equals_next = table["equals_next"][0].as_py()
+    repeats = [0] * len(equals_next)
+    for i in reversed(range(len(repeats))):
+        if equals_next[i]:
+            repeats[i] = repeats[i + 1] + 1
+    return spark.createDataFrame(table.select(["cuts"]), found.schema[:1]).scalar(), repeats
 
 
 def _locate(rows: DataFrame, cuts: Column, count: int) -> DataFrame:

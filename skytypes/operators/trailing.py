@@ -30,18 +30,18 @@ def standardize_trailing_day(
     key: str,
     time: str,
     keep: Sequence[str],
-    like: DataFrame | None = None,
+    proxy: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row's ``keep`` columns, ``history_rows`` and its vector.
 
     A row's history is its key's rows from exactly 24 hours before it up to, but not including,
     its own time. The vector is null if they are fewer than two. Times have no zone and are not
-    null, and the columns are finite doubles. ``like`` is a cheaper table with about the same keys
+    null, and the columns are finite doubles. ``proxy`` is a cheaper table with about the same keys
     and times, to choose slices from.
     """
     entries = _with_echoes(df, key, time).select(*_DAY, "_place", "_echo", *keep, *columns)
-    like = None if like is None else _with_echoes(like, key, time)
-    sliced = slice_groups(entries, _DAY, ["_place"], like)
+    proxy = None if proxy is None else _with_echoes(proxy, key, time)
+    sliced = slice_groups(entries, _DAY, ["_place"], proxy)
 
     width, own = len(columns), list(map(quoted, (*keep, *columns)))
     rows = _add_running_half(sliced.rows, "_echoes", columns).filter("NOT _echo")

@@ -57,7 +57,7 @@ def standardize_trailing_day(spark: SparkSession, source: Tables) -> DataFrame:
         key="station_id",
         time="observed_at",
         keep=["reading_id"],
-        like=placed,
+        proxy=placed,
     )
 
 

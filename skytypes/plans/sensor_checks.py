@@ -54,7 +54,7 @@ def stuck_sensor_days(
 ) -> DataFrame:
     """The days on which a station's sensor gave one and the same value for hours and no other.
 
-    Each sensor is judged by its own finite values, whatever else their rows lack.
+    Each sensor is checked by its own finite values, whatever else their rows lack.
     """
     readings = read_table(spark, source, "readings").filter(HAS_STATION_AND_TIME)
     dated = readings.withColumn("observed_day", F.col("observed_at").cast("date"))

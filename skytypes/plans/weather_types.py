@@ -148,9 +148,9 @@ def cluster_episodes(
 
     Of several readings at one station and time, that with the highest id counts.
     """
-    placed, series, like = _station_series(spark, source, centers, max_gap_minutes)
+    placed, series, proxy = _station_series(spark, source, centers, max_gap_minutes)
     gusts = placed.withColumn("peak_gust_mph", F.col("max_wind_speed") * Conversion().factor)
-    return episodes(gusts, series, "peak_gust_mph", like)
+    return episodes(gusts, series, "peak_gust_mph", proxy)
 
 
 def cluster_transitions(

@@ -21,13 +21,13 @@ _ALERTS = (
 _ARRIVAL_ORDER = ["is_new", "received_at", "reading_id"]
 # Among some points, the last accepted is the one observed latest, and of those the first to
 # arrive. That is the greatest of these structs, whose middle fields reverse the arrival order.
-_CLAIM = """struct(
+_RECENCY = """struct(
     observed_at,
     NOT is_new AS is_stored,
     TIMESTAMP_NTZ'1970-01-01 00:00:00' - received_at AS earliness,
     ~reading_id AS lowness,
     cluster_no
-) AS claim"""
+) AS recency"""
 
 
 def stream_cluster_change_alerts(
@@ -62,12 +62,12 @@ def _alert_on_changes(step: Step, batch: DataFrame) -> None:
     stored = step.journal.read("last_accepted", batch.schema)
     points = batch.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
     with cached(points):
-        claims = points.selectExpr("*", _CLAIM)
-        compared = with_earlier_max(claims, "claim", "last", ["station_id"], _ARRIVAL_ORDER)
+        ranked = points.selectExpr("*", _RECENCY)
+        compared = with_earlier_max(ranked, "recency", "last", ["station_id"], _ARRIVAL_ORDER)
         accepted = compared.filter("observed_at > last.observed_at")
         alerts = accepted.filter("cluster_no != last.cluster_no").selectExpr(
             *READING_KEYS, "last.cluster_no AS from_cluster", "cluster_no AS to_cluster"
         )
         step.write("alerts", alerts.distinct(), append=True)
-        last = F.max_by(F.struct(*batch.columns), "claim").alias("last")
-        step.write("last_accepted", claims.groupBy("station_id").agg(last).select("last.*"))
+        last = F.max_by(F.struct(*batch.columns), "recency").alias("last")
+        step.write("last_accepted", ranked.groupBy("station_id").agg(last).select("last.*"))
