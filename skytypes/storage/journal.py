@@ -194,8 +194,9 @@ class Step:
 
         ``part`` maps a row's key to a month or a bucket number, never null. ``combine`` gets the
         stored rows of the touched parts together with the changes, and returns the new rows.
+        ``changes`` is read twice and must give the same rows both times.
         """
-        stored = self.previous.tables.get(name) if self.previous else None
+        stored = next(_current_writes(name, self.journal.history()), None)
         folders = dict(stored.folders) if stored else {}
         if folders:
             parts = changes.select(part.alias(_PART)).distinct().selectExpr(f"string({_PART})")
@@ -204,10 +205,14 @@ class Step:
                 changes = self.journal.read_folders(stored.schema, outdated).unionByName(changes)
         rows = combine(changes)
         parent = self._save(name, rows.withColumn(_PART, part), [_PART])
-        for child in (self.journal.root / parent).names():
-            if child.startswith(f"{_PART}="):
-                folders[child.removeprefix(f"{_PART}=")] = f"{parent}/{child}"
-        self._tables[name] = StoredTable(rows.schema.jsonValue(), folders)
+        written = {
+            child.removeprefix(f"{_PART}="): f"{parent}/{child}"
+            for child in (self.journal.root / parent).names()
+            if child.startswith(f"{_PART}=")
+        }
+        if unread := sorted(written.keys() & folders.keys()):
+            raise RuntimeError(f"the parts {unread} of {name!r} would lose their stored rows")
+        self._tables[name] = StoredTable(rows.schema.jsonValue(), folders | written)
 
     def read(self, name: str) -> DataFrame:
         """The rows that this step has written under a name."""

@@ -64,6 +64,17 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, journal):
     assert sorted(row.id for row in journal.read("numbers").collect()) == list(range(32))
 
 
+def test_a_merge_never_replaces_a_part_that_it_has_not_read(spark, journal):
+    step = journal.begin()
+    step.merge("numbers", spark.range(20), F.expr("id DIV 10"), lambda rows: rows)
+    step.commit()
+    journal.begin().commit(note="a step without the table")
+    with pytest.raises(RuntimeError, match="would lose"):
+        journal.begin().merge(
+            "numbers", spark.range(1), F.expr("id DIV 10"), lambda _: spark.range(11)
+        )
+
+
 def test_prepared_archive_survives_a_stop_and_a_rerun(spark, awkward_dir, journal, reported):
     with stop_at_commit(1):
         preparation.prepare_archive(spark, awkward_dir, output=journal.root.path)
