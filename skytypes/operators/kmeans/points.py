@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytypes.frames import cached, session_setting
+from skytypes.frames import cached, collect_at_most, session_setting
 from skytypes.functions import blocks, kernels
 from skytypes.functions.sqltext import quoted
 from skytypes.schema import VECTOR
@@ -106,6 +106,11 @@ class PointSet:
             tasks = packed.rdd.getNumPartitions()
             yield replace(self, frame=packed, read=blocks.from_packed, tasks=tasks)
 
+    def groups(self, at_most: int) -> list[int]:
+        """The numbers of the groups that have points, in order."""
+        rows = collect_at_most(self.frame.select("grp").distinct(), at_most, "groups")
+        return sorted(row.grp for row in rows)
+
     def totals(self, measures: Sequence[Measure]) -> list[Totals]:
         """Assign the points to the centers of every measure, in one pass."""
         if any(measure.centers.shape[1] != self.width for measure in measures):

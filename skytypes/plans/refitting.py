@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytypes.frames import collect_at_most, local_frame, pages
+from skytypes.frames import local_frame, pages
 from skytypes.functions.clock import MAX_PERIODS, period_start
 from skytypes.operators.kmeans.lloyd import DEFAULT_ITERATIONS, Run, evaluate, refine, trace
 from skytypes.operators.kmeans.model import ClusterModel
@@ -111,24 +111,20 @@ def quarterly_warm_start(
     """
     journal = Journal.for_job(spark, output, "quarters")
     model = pinned_model(journal, source, centers)
-    vectors = (
-        model.standardize(read_table(spark, source, "readings"))
-        .filter("observed_at IS NOT NULL")
-        .withColumn("quarter", period_start("observed_at", "quarter"))
-        .withColumn("quarter_no", F.unix_date("quarter"))
-    )
+    readings = read_table(spark, source, "readings").filter("observed_at IS NOT NULL")
+    quarter = period_start("observed_at", "quarter")
     if last := journal.latest():
         model = ClusterModel.from_dict(last.facts["model"])
-        vectors = vectors.filter(F.col("quarter") > date.fromisoformat(last.facts["quarter"]))
+        readings = readings.filter(quarter > date.fromisoformat(last.facts["quarter"]))
 
-    quarters = vectors.select("quarter", "quarter_no").distinct()
-    with PointSet.of(vectors, len(FEATURES), group="quarter_no").cached() as points:
-        for quarter, number in sorted(collect_at_most(quarters, MAX_PERIODS, "quarters")):
-            (fitted,) = refine(points, [Run(model.centers, group=number)])
+    vectors = model.standardize(readings).withColumn("first_day", F.unix_date(quarter))
+    with PointSet.of(vectors, len(FEATURES), group="first_day").cached() as points:
+        for first_day in points.groups(at_most=MAX_PERIODS):
+            (fitted,) = refine(points, [Run(model.centers, group=first_day)])
             shifts = np.linalg.norm(fitted.centers - model.centers, axis=1)
             model = replace(model, centers=fitted.centers)
             journal.begin().commit(
-                quarter=quarter.isoformat(),
+                quarter=(date(1970, 1, 1) + timedelta(days=first_day)).isoformat(),
                 model=model.to_dict(),
                 sizes=fitted.sizes.tolist(),
                 shifts=shifts.tolist(),

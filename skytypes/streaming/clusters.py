@@ -155,7 +155,9 @@ def stream_kmeans_updates(
     """
     journal = Journal.for_job(spark, output, "moving-centers")
     start = pinned_model(journal, source, centers)
-    feed = feed or ReplayFeed.of_archive(journal, source, "month")
+    if feed is None:
+        archive = read_table(spark, source, "readings")
+        feed = ReplayFeed(archive, "month", (journal.root / "replay").path, FEATURES)
 
     def state(commit: Commit | None) -> tuple[np.ndarray, np.ndarray]:
         if not commit:

@@ -1,6 +1,7 @@
 """Where a stream of readings comes from, and for how long it runs."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skytypes.functions.clock import period_start
 from skytypes.schema import READINGS
-from skytypes.sources.tables import Files, Tables, as_source, read_table
+from skytypes.sources.tables import Files, Tables, as_source
 from skytypes.storage.journal import Journal
 
 
@@ -67,15 +68,18 @@ class FolderFeed(Feed):
 class ReplayFeed(Feed):
     """A stored table played back as it arrived: one batch per period of ``received_at``.
 
-    The table is written once into a folder per period, with as many files as it takes. Each
-    finished batch moves the next folder into the stream's inbox.
+    Its ``columns`` are written once into a folder per period, with as many files as it takes; the
+    others arrive as null. Each finished batch moves the next folder into the stream's inbox.
     """
 
-    def __init__(self, readings: DataFrame, period: str, folder: str):
+    def __init__(
+        self, readings: DataFrame, period: str, folder: str, columns: Sequence[str] = ("*",)
+    ):
         journal = Journal(readings.sparkSession, folder)
         if not journal.latest():
             waiting = f"waiting-{uuid.uuid4().hex[:8]}"
-            by_period = readings.withColumn("period", period_start("received_at", period))
+            arrival = period_start("received_at", period).alias("period")
+            by_period = readings.select(*columns, arrival)
             by_period.write.parquet((journal.root / waiting).path, partitionBy="period")
             names = [n for n in (journal.root / waiting).names() if n.startswith("period=")]
             journal.begin().commit(waiting=waiting, periods=names)
@@ -83,12 +87,6 @@ class ReplayFeed(Feed):
         self._deliveries = [journal.root / staged["waiting"] / name for name in staged["periods"]]
         self._inbox = journal.root / "inbox"
 
-    @classmethod
-    def of_archive(cls, journal: Journal, source: Tables, period: str) -> "ReplayFeed":
-        """The archive's measurements, staged within a job's output folder."""
-        readings = read_table(journal.spark, source, "readings").drop("status_note")
-        return cls(readings, period, (journal.root / "replay").path)
-
     def open(self, spark: SparkSession) -> DataFrame:
         self._inbox.make_folder()
         self._deliver(0)
