@@ -142,8 +142,8 @@ def update_sample(
 
 
 def _fingerprints(points: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the points in single precision, where the scaler's last bits don't show."""
-    bits = (points.astype(np.float32) + np.float32(0)).view(np.uint32)
+    """64-bit hashes of the coordinates' first 16 bits, where a scaler's rounding rarely shows."""
+    bits = (points.astype(np.float32) + np.float32(0)).view(np.uint32) >> np.uint32(8)
     hashes = (bits * keys[3:, None]).sum(axis=0) + keys[0]
     for key in keys[1:3]:
         hashes ^= hashes >> np.uint64(32)

@@ -60,6 +60,15 @@ def test_sampling_gives_the_promised_chances(far, expected):
     assert np.bincount(winners) / 3000 == pytest.approx([0, *expected], abs=0.03)
 
 
+def test_rounding_in_the_scaler_does_not_change_a_sample():
+    samples = []
+    for error in (0, 1e-9):
+        samples.append(np.full((200, 4), np.inf))
+        keys = kernels.hash_keys([1], 3)
+        kernels.update_sample(samples[-1], CLOUD.T + error, np.empty((0, 3)), keys, far=False)
+    assert np.allclose(*samples)
+
+
 @pytest.mark.parametrize("inline_limit", [0, 100], ids=["matrix", "inline"])
 def test_both_ways_of_labelling_treat_ties_and_gaps_alike(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(assigning, "MAX_INLINE_VALUES", inline_limit)
