@@ -118,7 +118,8 @@ def slice_groups(
         )
         crowded = "(_key <=> _upper AND _shards > 0)"
         number = f"{number} + IF({crowded}, 2, 0)"
-        shard = f"{number} + IF({crowded}, 2 * (_partition % _shards), 0)"
+        # Steps of the golden ratio space any number of input partitions evenly over the shards.
+        shard = f"{number} + IF({crowded}, 2 * int(_partition * 0.618034D % 1 * _shards), 0)"
     added = computed_once(f"{number} AS {SLICE}", f"{shard} AS {SHARD}", f"{crowded} AS {CROWDED}")
     rows = rows.selectExpr(*map(quoted, df.columns), added)
     return Sliced(rows, group_by, order_by, cuts=len(repeats), has_crowds=any(repeats))

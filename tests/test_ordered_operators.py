@@ -45,6 +45,11 @@ def test_no_window_gets_much_more_than_its_share(spark, skew):
     assert shards.agg(F.max("count")).first()[0] < 9000 / 8
 
 
+def test_copies_from_few_partitions_still_reach_many_tasks(spark):
+    numbered = with_row_number(spark.range(9000, numPartitions=6).selectExpr("0 AS t"), ["t"])
+    assert numbered.select(F.spark_partition_id()).distinct().count() >= 5
+
+
 @pytest.mark.parametrize("group_by", [[], ["g"]], ids=["whole table", "per group"])
 @pytest.mark.parametrize("skew", SKEWS)
 def test_row_numbers_equal_a_plain_window(spark, skew, group_by):
