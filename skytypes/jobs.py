@@ -31,7 +31,6 @@ TOPICS: dict[str, list[Job]] = {
         station.station_standardized_vectors,
         station.station_weather_clusters,
         station.station_clusters_from_start,
-        station.kmeans_replay_by_seed,
         requests.requested_scalers,
         requests.requested_cluster_runs,
     ],

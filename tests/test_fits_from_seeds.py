@@ -2,8 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.mllib.clustering import KMeans
-from pyspark.mllib.feature import StandardScaler
 
 from skytypes.operators.conversion import Conversion
 from skytypes.operators.kmeans.fit import KMeansSettings
@@ -57,29 +55,6 @@ def test_station_workflow_with_other_settings(spark, awkward_dir):
     assert_good_table(rows, points, 3, slack=1.2)
 
 
-@pytest.mark.parametrize("mode", ["k-means||", "random"])
-def test_replay_equals_an_mllib_fit_over_one_connection(spark, sample_dir, mode):
-    in_order = values(sample_dir, "station_id = 92 ORDER BY observed_at NULLS LAST, reading_id")
-    in_order[:, [3, 5]] *= 2.23694
-    vectors = spark.sparkContext.parallelize(list(in_order), 1)
-    scaled = StandardScaler(withMean=True, withStd=True).fit(vectors).transform(vectors)
-    earlier = KMeans.train(scaled, 6, 10, initializationMode=mode, initializationSteps=5, seed=11)
-
-    settings = KMeansSettings(clusters=6, seed=11, start_mode=mode)
-    rows = station.kmeans_replay_by_seed(spark, sample_dir, settings=settings).collect()
-    close([row.center for row in rows], earlier.clusterCenters)
-    close(sum(row.cost for row in rows), earlier.computeCost(scaled))
-
-
-def test_replay_over_several_partitions_repeats_itself(spark, awkward_dir):
-    first, second = (
-        station.kmeans_replay_by_seed(spark, awkward_dir, rows_per_partition=300).collect()
-        for _ in range(2)
-    )
-    close([row.center for row in first], [row.center for row in second])
-    assert_measured(first, standardized(values(awkward_dir, "station_id = 92")))
-
-
 def test_network_model_and_labels_match_after_a_stop(spark, data_dir, tmp_path):
     with stop_at_commit(1):
         models.network_weather_clusters(spark, data_dir, output=str(tmp_path))
