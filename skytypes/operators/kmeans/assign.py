@@ -20,7 +20,8 @@ def with_nearest(df: DataFrame, centers: np.ndarray, skip_missing: bool = False)
     """Add ``cluster_no`` and ``dist_sq``: the nearest center and the squared distance to it.
 
     Distances are Euclidean, and ties go to the first center. A vector with a null or NaN element
-    gets nulls, unless ``skip_missing`` says to compare its other elements only.
+    gets nulls, unless ``skip_missing`` says to compare its other elements only. A null vector, or
+    one of another length than the centers, is an error.
     """
     if not len(centers):
         return df.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS dist_sq")
@@ -66,7 +67,11 @@ def per_cluster(values: np.ndarray) -> Column:
 
 def _nearest_inline(df: DataFrame, centers: np.ndarray) -> DataFrame:
     distances, names = with_distances(df, centers)
-    least = f"nanvl(least({', '.join(names)}, NULL), NULL) AS _least"
+    width = centers.shape[1]
+    least = (
+        f"IF(size({VECTOR}) = {width}, nanvl(least({', '.join(names)}, NULL), NULL), "
+        f"raise_error('every vector must have {width} values')) AS _least"
+    )
     cases = " ".join(f"WHEN {name} THEN {j}" for j, name in enumerate(names))
     label = computed_once(f"CASE _least {cases} END AS cluster_no", "_least AS dist_sq")
     return distances.selectExpr("*", least).selectExpr(*map(quoted, df.columns), label)

@@ -16,8 +16,6 @@ from skytypes.operators.kmeans.points import Draw, Measure, PointSet
 # Candidates drawn per step, for each center wanted.
 OVERSAMPLING = 2
 _SKETCH_RESTARTS = 6
-# With more centers than this, luck evens out within one attempt and more would only take long.
-_MAX_CENTERS_TO_RESTART = 128
 _SKETCH_ITERATIONS = 30
 
 
@@ -57,16 +55,16 @@ class Sketch:
         if len(self.vectors) <= count:
             return self.vectors
         random = np.random.default_rng(seed % 2**64)
-        restarts = _SKETCH_RESTARTS if count <= _MAX_CENTERS_TO_RESTART else 1
-        attempts = [self._settle(self._plus_plus(count, random)) for _ in range(restarts)]
+        attempts = [self._settle(self._plus_plus(count, random)) for _ in range(_SKETCH_RESTARTS)]
         return min(attempts, key=self.cost)
 
     def _plus_plus(self, count: int, random: np.random.Generator) -> np.ndarray:
         """Greedy k-means++: each center is the best of a few drawn by squared distance."""
         chosen, chances, gaps = [], self.weights, np.inf
+        axes = np.ascontiguousarray(self.vectors.T)
         while len(chosen) < count and chances.any():
             tried = random.choice(len(chances), 2 + int(np.log(count)), p=chances / chances.sum())
-            distances = ((self.vectors - self.vectors[tried, None]) ** 2).sum(axis=2)
+            distances = sum((axis - axis[tried, None]) ** 2 for axis in axes)
             outcomes = np.minimum(gaps, distances)
             best = (outcomes @ self.weights).argmin()
             chosen.append(tried[best])

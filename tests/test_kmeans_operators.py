@@ -82,6 +82,14 @@ def test_both_ways_of_labelling_treat_ties_and_gaps_alike(spark, monkeypatch, in
     assert labels(skip_missing=True) == [(0, 2.0), (1, 1.0), (1, 9.0), (0, 0.25)]
 
 
+@pytest.mark.parametrize("inline_limit", [0, 100], ids=["matrix", "inline"])
+@pytest.mark.parametrize("vector", [None, [1.0], [1.0, 2.0, 3.0]], ids=["null", "short", "long"])
+def test_both_ways_of_labelling_refuse_other_widths(spark, monkeypatch, inline_limit, vector):
+    monkeypatch.setattr(assigning, "MAX_INLINE_VALUES", inline_limit)
+    with pytest.raises(Exception, match="every vector must have 2 values"):
+        assigning.with_nearest(frame(spark, [vector]), np.zeros((1, 2))).collect()
+
+
 @pytest.mark.parametrize("unmerged_limit", [0, 10**6], ids=["merged by shuffle", "collected"])
 def test_lloyd_equals_mllib_from_the_same_start(spark, monkeypatch, unmerged_limit):
     monkeypatch.setattr(point_sets, "MAX_UNMERGED_VALUES", unmerged_limit)
