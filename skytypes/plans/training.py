@@ -18,6 +18,7 @@ from skytypes.operators.kmeans.lloyd import evaluate, refine
 from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.kmeans.points import PointSet
 from skytypes.operators.kmeans.quality import overlaps
+from skytypes.operators.kmeans.sampling import WeightedSample
 from skytypes.operators.kmeans.starts import Search, choose_starts, find_points
 from skytypes.operators.kmeans.summary import weighted_summary
 from skytypes.plans.common import (
@@ -142,30 +143,27 @@ def kmeans_on_sample(
     *,
     rate: float = 0.1,
     settings: KMeansSettings = KMeansSettings(clusters=8, seed=42),
-    max_cost_ratio: float = 1.4,
 ) -> DataFrame:
     """Fit cheaply on a random share of the readings, then measure sizes and cost on all of them.
 
-    The fit is repeated on all readings if the sample has too few distinct points, or if it missed
-    spikes so far out that the mean cost on all is above ``max_cost_ratio`` times its own. Reports
-    the sample's size and whether its fit was kept.
+    Far readings are all sampled, with less weight each, so no spike is missed. The fit uses all
+    readings only if the sample has under 100 distinct points. Reports the sample's size, whether it
+    was used, and if so the ratio of the true cost to the sample's estimate.
     """
     _, vectors = standardized_readings(spark, source)
     everything = PointSet.of(vectors, len(FEATURES))
-    sample = vectors.select(VECTOR).sample(fraction=float(rate), seed=settings.seed)
-    with PointSet.of(sample, len(FEATURES)).cached() as points:
+    sample = WeightedSample.of_standardized(vectors, len(FEATURES), rate, settings.seed)
+    with sample.cached() as points:
         (distinct,) = find_points(points, [Search(MIN_DISTINCT_IN_SAMPLE, settings.seed)])
-        on_sample = fit(points, settings)
-
-    is_kept = len(distinct) >= MIN_DISTINCT_IN_SAMPLE
-    if is_kept:
-        (on_all,) = evaluate(everything, [on_sample.centers])
-        is_kept = on_all.mean_cost <= max_cost_ratio * on_sample.mean_cost
-    report(sample_points=on_sample.points, fitted_on_sample=is_kept)
-    if is_kept:
-        return cluster_table(spark, replace(on_all, iterations=on_sample.iterations))
-    with everything.cached() as points:
-        return cluster_table(spark, fit(points, settings))
+        is_varied = len(distinct) >= MIN_DISTINCT_IN_SAMPLE
+        report(sample_points=points.size(), fitted_on_sample=is_varied)
+        on_sample = fit(points, settings) if is_varied else None
+    if not on_sample:
+        with everything.cached() as points:
+            return cluster_table(spark, fit(points, settings))
+    (on_all,) = evaluate(everything, [on_sample.centers])
+    report(cost_ratio=on_all.cost / on_sample.cost if on_sample.cost else None)
+    return cluster_table(spark, replace(on_all, iterations=on_sample.iterations))
 
 
 def kmeans_weighted_summary(

@@ -146,7 +146,8 @@ def test_rare_spikes_get_centers_of_their_own(spark, tmp_path, reported):
     runs = training.kmeans_best_of_runs(spark, data_dir).collect()
     assert max(run.cost for run in runs) < 1.2 * lowest
     sampled = training.kmeans_on_sample(spark, data_dir).collect()
-    assert sum(row.cost for row in sampled) < 1.2 * lowest and not reported()["fitted_on_sample"]
+    assert sum(row.cost for row in sampled) < 1.2 * lowest and reported()["fitted_on_sample"]
+    assert reported()["cost_ratio"] == pytest.approx(1, abs=0.15)
 
 
 def test_weighted_summary_costs_about_the_same(spark, data_dir, reported, tmp_path):
