@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -60,3 +63,17 @@ def reported(caplog):
         for record in caplog.records
         for name, value in getattr(record, "figures", {}).items()
     }
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """A list that receives the plan of every frame that is checkpointed during the test."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return plans

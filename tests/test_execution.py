@@ -19,8 +19,12 @@ def cached_rdds(spark):
     return dict(spark.sparkContext._jsc.getPersistentRDDs())
 
 
-def test_a_station_scan_reads_only_its_rows_and_columns(spark, sample_dir):
-    plan = plan_of(JOBS["station_scan"](spark, sample_dir))
+@pytest.mark.parametrize("job", ["station_scan", "station_standardized_vectors"])
+def test_a_station_is_read_once_with_only_its_rows_and_columns(
+    spark, sample_dir, checkpointed_plans, job
+):
+    assert "Scan parquet" not in plan_of(JOBS[job](spark, sample_dir))
+    (plan,) = checkpointed_plans
     assert "EqualTo(station_id,92)" in plan
     assert "status_note" not in plan and "received_at" not in plan
 
