@@ -86,6 +86,10 @@ def _status(options: argparse.Namespace) -> None:
     journal = Journal(SparkSession.builder.appName("skytypes status").getOrCreate(), options.output)
     if not (latest := journal.latest()):
         raise FileNotFoundError(f"no step has finished in {options.output}")
-    tables = journal.current_folders()
-    status = {"steps": latest.number + 1, "tables": tables, "facts": latest.facts}
+    status = {
+        "steps": latest.number + 1,
+        "tables": journal.current_folders(),
+        "superseded": journal.superseded_folders(),
+        "facts": latest.facts,
+    }
     print(json.dumps(status, indent=2))

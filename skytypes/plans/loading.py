@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytypes.frames import collect_at_most
-from skytypes.functions.clock import MAX_PERIODS, period_start
 from skytypes.functions.missing import all_present
 from skytypes.operators.cleaning import fields_of
 from skytypes.operators.conversion import Conversion
+from skytypes.operators.periods import periods_of
 from skytypes.operators.selection import last_per_key
 from skytypes.reporting import report
 from skytypes.schema import EXPORT_RECORD, FEATURES
 from skytypes.sources.exports import parse_lines
 from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
+from skytypes.storage.keyed import KeyedTable
 
 _LINE_KEY = ["file_name", "line_no"]
 _REPORT_KEY = ["station_id", "observed_at"]
 _VERSION_ORDER = ["received_at", "reading_id"]
+_REPORTS = KeyedTable(
+    "readings",
+    _REPORT_KEY,
+    "observed_at",
+    combine=lambda rows: last_per_key(rows, _REPORT_KEY, _VERSION_ORDER),
+)
 
 
 def load_export_files(
@@ -58,34 +64,39 @@ def load_lines(journal: Journal, lines: DataFrame) -> None:
 
 
 def upsert_prepared_readings(
-    spark: SparkSession, source: Tables, *, output: str | None = None, period: str = "quarter"
+    spark: SparkSession,
+    source: Tables,
+    *,
+    output: str | None = None,
+    period: str = "quarter",
+    compact: bool = False,
 ) -> DataFrame:
     """Keep one cleaned, converted row per station and time, merging a period of arrivals at a time.
 
-    A period is skipped if it has not grown since it was merged. So a stopped run goes on with the
-    first unfinished period, and a later run takes in what has arrived since.
+    A period is skipped only if exactly its rows were merged before. So a stopped run goes on with
+    the first unfinished period, and a later run takes in any other delivery. With ``compact``, the
+    changes that wait beside the stored months are then folded into them.
     """
     journal = Journal.for_job(spark, output, "current-readings")
     readings = read_table(spark, source, "readings")
-    arrival = period_start("received_at", period)
-    periods = readings.groupBy(arrival).agg(F.count("*"), F.min("reading_id"), F.max("reading_id"))
-    merged = {commit.facts["batch"] for commit in journal.history()}
-    for start, rows, lowest, highest in sorted(collect_at_most(periods, MAX_PERIODS, "periods")):
-        if (batch := f"{period} {start}, {rows} rows") not in merged:
-            # Ids rise roughly with arrival, so their range lets the scan skip the other periods.
-            in_range = readings.filter(F.col("reading_id").between(lowest, highest))
-            merge_readings(journal, in_range.filter(arrival == start), batch)
+    merged = {commit.facts.get("batch") for commit in journal.history()}
+    for arrivals in periods_of(readings, "received_at", period):
+        if arrivals.name not in merged:
+            merge_readings(journal, arrivals.rows, arrivals.name)
     if not journal.latest():
         merge_readings(journal, readings.limit(0), "empty")
+    if compact:
+        _REPORTS.compact(step := journal.begin())
+        step.commit()
     return current_readings(journal)
 
 
 def merge_readings(journal: Journal, readings: DataFrame, batch: str) -> None:
     """Insert, replace and remove rows by one named batch. The last report received wins.
 
-    Only the months that the batch touches are rewritten. If the winner lacks a feature, its row is
-    kept marked as removed, so that no replay of an older report can bring the pair back. Rows
-    without a station or time go to ``quarantine``, unless an earlier batch put them there.
+    Only the batch's own rows are written. If the winner lacks a feature, its row is kept marked as
+    removed, so that no replay of an older report can bring the pair back. Rows without a station or
+    time go to ``quarantine``, unless an earlier batch put them there.
     """
     has_key = all_present(fields_of(readings, _REPORT_KEY))
     is_removed = ~all_present(fields_of(readings, FEATURES))
@@ -94,16 +105,12 @@ def merge_readings(journal: Journal, readings: DataFrame, batch: str) -> None:
     set_aside = journal.read("quarantine", arrivals.schema).select("reading_id").distinct()
     keyless = arrivals.filter(~has_key).join(set_aside, "reading_id", "left_anti")
     step.write("quarantine", keyless, append=True)
-    step.merge(
-        "readings",
-        Conversion().apply(arrivals.filter(has_key)).withColumn("is_removed", is_removed),
-        part=period_start("observed_at", "month"),
-        combine=lambda rows: last_per_key(rows, _REPORT_KEY, _VERSION_ORDER),
-    )
+    reports = Conversion().apply(arrivals.filter(has_key)).withColumn("is_removed", is_removed)
+    _REPORTS.add(step, _REPORTS.combine(reports))
     step.commit(batch=batch)
 
 
 def current_readings(journal: Journal) -> DataFrame:
     """The table that :func:`merge_readings` keeps, as of its last finished batch."""
-    rows = journal.read("readings").filter("NOT is_removed")
+    rows = _REPORTS.read(journal).filter("NOT is_removed")
     return rows.select(*_REPORT_KEY, "reading_id", *FEATURES)

@@ -51,6 +51,10 @@ class Location:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Remove this folder and all that it holds."""
+        self._system.delete(self._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -7,8 +7,8 @@ names them::
     output/commits/00000000.json
 
 Readers follow the JSON files, so whatever a stopped step left behind is never seen, and the last
-file tells a rerun where to go on. Nothing is overwritten or removed. A folder has one writer at
-a time.
+file tells a rerun where to go on. Nothing is overwritten, and a run removes nothing but, on request,
+superseded folders of its own. A folder has one writer at a time.
 """
 
 import json
@@ -59,6 +59,7 @@ class Journal:
         self.spark = spark
         self.job = job
         self.root = Location(spark, folder)
+        self.own_folders: set[str] = set()
         self._known_steps = 0
 
     @classmethod
@@ -110,10 +111,7 @@ class Journal:
         return self.spark.read.schema(fields).parquet(*paths).selectExpr(*map(quoted, fields.names))
 
     def current_folders(self) -> dict[str, list[str]]:
-        """The Parquet folders that make up each table, for other tools and for housekeeping.
-
-        Any other folder of a step holds a superseded version or the remains of a stop.
-        """
+        """The Parquet folders that make up each table, for other tools."""
         history = list(self.history())
         return {
             name: [
@@ -124,6 +122,28 @@ class Journal:
             for name in sorted({name for commit in history for name in commit.tables})
         }
 
+    def superseded_folders(self) -> list[str]:
+        """The Parquet folders that finished steps wrote and that no table uses any longer."""
+        written = {
+            (self.root / folder).path
+            for commit in self.history()
+            for table in commit.tables.values()
+            for folder in table.folders.values()
+        }
+        return sorted(written.difference(*self.current_folders().values()))
+
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded folders that were written through this object.
+
+        A reader that began before they were superseded may fail.
+        """
+        for path in self.own_folders.intersection(self.superseded_folders()):
+            Location(self.spark, path).remove()
+            self.own_folders.remove(path)
+
+    def last_write(self, name: str) -> StoredTable | None:
+        return next(_current_writes(name, self.history()), None)
+
     def commit_file(self, number: int) -> Location:
         return self.root / f"commits/{number:08d}.json"
 
@@ -196,7 +216,7 @@ class Step:
         stored rows of the touched parts together with the changes, and returns the new rows.
         ``changes`` is read twice and must give the same rows both times.
         """
-        stored = next(_current_writes(name, self.journal.history()), None)
+        stored = self.journal.last_write(name)
         folders = dict(stored.folders) if stored else {}
         if folders:
             parts = changes.select(part.alias(_PART)).distinct().selectExpr(f"string({_PART})")
@@ -204,16 +224,27 @@ class Step:
             if outdated := [folders.pop(value) for value in touched if value in folders]:
                 changes = self.journal.read_folders(stored.schema, outdated).unionByName(changes)
         rows = combine(changes)
-        parent = self._save(name, rows.withColumn(_PART, part), [_PART])
-        written = {
-            child.removeprefix(f"{_PART}="): f"{parent}/{child}"
-            for child in (self.journal.root / parent).names()
-            if child.startswith(f"{_PART}=")
-        }
+        written = self._save_parts(name, rows, part)
         if unread := sorted(written.keys() & folders.keys()):
             raise RuntimeError(f"the parts {unread} of {name!r} would lose their stored rows")
         self._tables[name] = StoredTable(rows.schema.jsonValue(), folders | written)
 
+    def add_parts(self, name: str, df: DataFrame, part: Column, overflow: str) -> None:
+        """Give a table the parts that it lacks, and append the other rows to ``overflow``."""
+        stored = self.journal.last_write(name)
+        folders, schema = stored.folders if stored else {}, df.schema.jsonValue()
+        written = self._save_parts(name, df, part)
+        self._tables[name] = StoredTable(schema, written | folders)
+        beside = {value: folder for value, folder in written.items() if value in folders}
+        self._tables[overflow] = StoredTable(schema, beside, appended=True)
+
+    def write_parts(self, name: str, df: DataFrame, part: Column, keep: Iterable[str]) -> None:
+        """Replace a table by its stored parts named in ``keep`` and the parts of these rows."""
+        stored = self.journal.last_write(name)
+        folders = {value: stored.folders[value] for value in keep}
+        folders |= self._save_parts(name, df, part)
+        self._tables[name] = StoredTable(df.schema.jsonValue(), folders)
+
     def read(self, name: str) -> DataFrame:
         """The rows that this step has written under a name."""
         table = self._tables[name]
@@ -226,6 +257,20 @@ class Step:
         draft.write_text(json.dumps(asdict(commit)))
         (self.journal.root / "commits").make_folder()
         draft.move_to(self.journal.commit_file(self._number))
+        self.journal.own_folders.update(
+            (self.journal.root / folder).path
+            for table in self._tables.values()
+            for folder in table.folders.values()
+            if folder.startswith(self._folder)
+        )
+
+    def _save_parts(self, name: str, df: DataFrame, part: Column) -> dict[str, str]:
+        parent = self._save(name, df.withColumn(_PART, part), [_PART])
+        return {
+            child.removeprefix(f"{_PART}="): f"{parent}/{child}"
+            for child in (self.journal.root / parent).names()
+            if child.startswith(f"{_PART}=")
+        }
 
     def _save(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{self._folder}/{name}"

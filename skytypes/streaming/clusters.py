@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.frames import cached, local_frame
-from skytypes.functions.clock import hour_start, period_start
+from skytypes.functions.clock import hour_start
 from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.kmeans.points import Measure, PointSet
 from skytypes.operators.lookup import join_lookup
@@ -22,6 +22,7 @@ from skytypes.reporting import report
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, TIME_ORDER, VECTOR
 from skytypes.sources.tables import Centers, Tables, read_table
 from skytypes.storage.journal import Commit, Journal, Step
+from skytypes.storage.keyed import KeyedTable
 from skytypes.streaming.batches import publish_totals, store_batches
 from skytypes.streaming.feeds import Feed, FolderFeed, ReplayFeed
 
@@ -77,12 +78,15 @@ def stream_hourly_cluster_counts(
     feed: Feed | None = None,
     centers: Centers = "base",
     max_delay_hours: float = 24,
+    compact_every: int = 200,
+    clean_up: bool = False,
 ) -> DataFrame:
     """Keep the table ``hours``: points and cost per district, hour of observation and cluster.
 
     Whether a reading is too late depends on its own two times. A watermark would make that depend
-    on the batches, so each batch is added to the stored months instead. Reports the running count
-    of points that came too late.
+    on the batches, so each batch stores its own counts instead, and every ``compact_every``-th adds
+    them into the stored months. ``clean_up`` then removes this run's superseded files. Reports the
+    running count of points that came too late.
     """
     feed = feed or FolderFeed.of_archive(source)
     journal = Journal.for_job(spark, output, "hourly-counts")
@@ -96,24 +100,25 @@ def stream_hourly_cluster_counts(
         F.col("dist_sq").alias("cost"),
     )
     key = ["district", "hour_start", "cluster_no"]
+    hours = KeyedTable("hours", key, "hour_start", combine=lambda rows: _add_up(rows, key))
 
     def add_batch(step: Step, batch: DataFrame) -> None:
+        earlier_batches = step.recall("batch_id", -1) + 1
+        if clean_up and earlier_batches % compact_every == 0:
+            journal.remove_own_superseded()
         districts = read_table(spark, source, "stations").select("station_id", "district")
-        placed = join_lookup(batch, districts, "station_id", "left").drop("station_id")
-        with cached(_add_up(placed, key)) as counts:
+        per_station = _add_up(batch, ["station_id", "hour_start", "cluster_no"])
+        placed = join_lookup(per_station, districts, "station_id", "left").drop("station_id")
+        with cached(hours.combine(placed)) as counts:
             late = counts.filter("hour_start IS NULL").agg(F.sum("n")).first()[0] or 0
-            step.merge(
-                "hours",
-                counts.filter("hour_start IS NOT NULL"),
-                part=period_start("hour_start", "month"),
-                combine=lambda rows: _add_up(rows, key),
-            )
+            store = hours.add if (earlier_batches + 1) % compact_every else hours.compact
+            store(step, counts.filter("hour_start IS NOT NULL"))
         step.facts["late_points"] = late + step.recall("late_points", 0)
         report(**step.facts)
 
     store_batches(points, feed, journal, add_batch)
     schema = "district string, hour_start timestamp_ntz, cluster_no int, n bigint, cost double"
-    return journal.read("hours", schema)
+    return hours.read(journal, schema)
 
 
 def stream_latest_station_cluster(

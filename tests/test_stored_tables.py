@@ -1,7 +1,9 @@
 """What jobs write beside their result, and what a stop or a rerun does to it."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +174,47 @@ def test_an_open_period_is_taken_in_again(spark, awkward_dir, tmp_path, job, exp
     steps = len(Journal(spark, output).commits())
     job(spark, awkward_dir, output=output)
     assert len(Journal(spark, output).commits()) == steps
+
+
+def delivery(folder, first_id, count=100):
+    """Tables whose readings are distinct reports of one day, with ids from ``first_id`` on."""
+    rows = [
+        awkward.reading(i, 92, awkward.SKIPPED_HOUR + timedelta(seconds=i), [float(i)] * 7)
+        for i in range(first_id, first_id + count)
+    ]
+    return awkward.write_tables(folder / f"delivery-{first_id}-{count}", readings=rows)
+
+
+def test_two_deliveries_of_equal_size_both_reach_the_table(spark, tmp_path):
+    output = str(tmp_path / "output")
+    for first_id in (0, 100, 0):
+        table = loading.upsert_prepared_readings(spark, delivery(tmp_path, first_id), output=output)
+    assert table.count() == 200 and len(Journal(spark, output).commits()) == 2
+
+
+def test_a_late_correction_waits_beside_its_month_until_compacted(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "output"))
+    upsert = partial(loading.upsert_prepared_readings, spark, output=journal.root.path)
+    upsert(delivery(tmp_path, 0))
+    month = journal.current_folders()["readings"]
+    correction = awkward.reading(500, 92, awkward.SKIPPED_HOUR, received=datetime(2024, 9, 1))
+    late_dir = awkward.write_tables(tmp_path / "late", readings=[correction])
+    rows = upsert(late_dir).collect()
+    assert sorted(row.reading_id for row in rows) == [*range(1, 100), 500]
+    assert journal.current_folders()["readings"] == month
+    assert journal.read("readings_changes").count() == 1
+
+    assert sorted(upsert(late_dir, compact=True).collect()) == sorted(rows)
+    assert journal.read("readings_changes").count() == 0
+    assert set(month) < set(journal.superseded_folders())
+
+
+def test_a_run_removes_only_superseded_folders_of_its_own(spark, tmp_path):
+    earlier_run, this_run = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    for journal in (earlier_run, this_run, this_run):
+        step = journal.begin()
+        step.write("numbers", spark.range(3))
+        step.commit()
+    this_run.remove_own_superseded()
+    assert [Path(path).exists() for path in this_run.superseded_folders()] == [True, False]
+    assert this_run.read("numbers").count() == 3

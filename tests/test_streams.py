@@ -1,6 +1,7 @@
 """Streams cut into several batches and stopped on either side of a commit end up the same."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -69,3 +70,12 @@ def test_points_that_came_too_late_are_reported(spark, awkward_dir, reported):
     delays = sql(awkward_dir, f"SELECT received_at - observed_at FROM {USABLE}").fetchall()
     late = [delay for (delay,) in delays if delay and delay > timedelta(hours=24)]
     assert reported()["late_points"] == len(late) > 0
+
+
+@pytest.mark.parametrize("compact_every", [1, 2])
+def test_compacting_and_cleaning_up_change_no_count(spark, awkward_dir, tmp_path, compact_every):
+    job = clusters.stream_hourly_cluster_counts
+    settings = dict(feed=file_by_file(awkward_dir), compact_every=compact_every, clean_up=True)
+    hours = job(spark, awkward_dir, output=str(tmp_path), **settings)
+    assert_matches_sql(hours, awkward_dir, PLAIN_SQL[job])
+    assert not Path(Journal(spark, str(tmp_path)).superseded_folders()[0]).exists()
