@@ -1,16 +1,18 @@
 """Fitting and applying scalers over the whole archive."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from skytypes.frames import collect_at_most
+from skytypes.frames import collect_at_most, local_frame
 from skytypes.functions.clock import MAX_PERIODS, is_before, period_start
+from skytypes.functions.moments import mean_sql, scatter_sql
 from skytypes.operators import trailing
 from skytypes.operators.conversion import Conversion
+from skytypes.operators.periods import content_digest
 from skytypes.operators.scaling import Scaler, standardize_by_group
-from skytypes.operators.selection import last_per_key
 from skytypes.operators.statistics import describe, pool
 from skytypes.operators.vectors import unpack, usable_rows
 from skytypes.plans.common import standardized_readings, usable_readings
@@ -19,8 +21,6 @@ from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, VECTOR
 from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
 
-_MONTH_AND_FEATURE = ["received_month", "feature"]
-
 
 def feature_mean_std(
     spark: SparkSession, source: Tables, *, conversion: Conversion = Conversion()
@@ -76,35 +76,57 @@ def monthly_feature_drift(
 
 
 def incremental_scaler_updates(
-    spark: SparkSession, source: Tables, *, output: str | None = None
+    spark: SparkSession, source: Tables, *, output: str | None = None, replace: Sequence[str] = ()
 ) -> DataFrame:
-    """Every monthly version of the archive's scaler, each covering all rows received until then."""
+    """Every monthly version of the archive's scaler, each covering all rows received until then.
+
+    ``replace`` names the months, like ``2024-03-01``, whose stored rows may give way to others.
+    """
     journal = Journal.for_job(spark, output, "scaler-versions")
-    add_months(journal, read_table(spark, source, "readings"))
+    add_months(journal, read_table(spark, source, "readings"), replace)
     return journal.read("versions")
 
 
-def add_months(journal: Journal, readings: DataFrame) -> None:
+def add_months(journal: Journal, readings: DataFrame, replace: Sequence[str] = ()) -> None:
     """Take in whole months of arrivals, in any order.
 
-    ``months`` keeps each month's own summary, and ``versions`` is pooled from those, so no earlier
-    reading is needed again. A stored month is ignored, except that the newest, which may still have
-    been open, is replaced if it has grown.
+    Each month's own summary is kept, and ``versions`` is pooled from those, so no earlier reading
+    is needed again. A stored month may come again with the same rows, or with later arrivals added
+    to them. With any other rows it is refused, unless it is one of those to ``replace``.
     """
     step = journal.begin()
-    known = step.recall("rows_by_month", {})
-    closed = [date.fromisoformat(day) for day in sorted(known)[:-1]]
+    stored = step.recall("months", {})
+    months = dict(stored)
+    for month, up_to_stored, summary in _month_summaries(readings, stored):
+        if month in stored and up_to_stored != stored[month]["digest"] and month not in replace:
+            raise ValueError(f"the month {month} is stored with other rows; name it in `replace`")
+        if summary.digest != stored.get(month, {}).get("digest"):
+            months[month] = summary.asDict()
+    if step.previous and months == stored:
+        return
+    parts = [
+        (date.fromisoformat(month), feature, summary["n"], mean, scatter)
+        for month, summary in months.items()
+        for feature, mean, scatter in zip(FEATURES, summary["means"], summary["scatters"])
+    ]
+    schema = "received_month date, feature string, n bigint, mean double, scatter double"
+    table = local_frame(journal.spark, parts, schema)
+    step.write("versions", pool(table, ["feature"], up_to="received_month"))
+    step.commit(months=months)
+
+
+def _month_summaries(readings: DataFrame, stored: Mapping[str, dict]) -> list[Row]:
+    """Each month's name, the digest of its rows up to its last stored arrival, and its summary."""
+    month = period_start("received_at", "month").cast("string")
+    ends = F.lit(",".join(f"{name}={summary['last_arrival']}" for name, summary in stored.items()))
+    stored_end = F.str_to_map(ends, F.lit(","), F.lit("=")).cast("map<string, timestamp_ntz>")
+    summary = F.struct(
+        content_digest().alias("digest"),
+        F.max("received_at").cast("string").alias("last_arrival"),
+        F.count("*").alias("n"),
+        F.expr(f"array({', '.join(map(mean_sql, FEATURES))}) AS means"),
+        F.expr(f"array({', '.join(map(scatter_sql, FEATURES))}) AS scatters"),
+    )
     rows = Conversion().apply(usable_rows(readings, FEATURES))
-    rows = rows.withColumn("received_month", period_start("received_at", "month"))
-    fresh = rows.filter(~F.col("received_month").isin(closed))
-    months = describe(fresh, FEATURES, ["received_month"], ["mean", "scatter"]).drop("feature_no")
-    if known:
-        months = last_per_key(months.union(journal.read("months")), _MONTH_AND_FEATURE, ["n"])
-    step.write("months", months)
-
-    stored = step.read("months")
-    sizes = collect_at_most(stored.select("received_month", "n").distinct(), MAX_PERIODS, "months")
-    rows_by_month = {month.isoformat(): n for month, n in sorted(sizes)}
-    if not step.previous or rows_by_month != known:
-        step.write("versions", pool(stored, ["feature"], up_to="received_month"))
-        step.commit(rows_by_month=rows_by_month)
+    up_to_stored = content_digest(F.col("received_at") <= stored_end[month])
+    return collect_at_most(rows.groupBy(month).agg(up_to_stored, summary), MAX_PERIODS, "months")

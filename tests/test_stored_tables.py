@@ -218,3 +218,16 @@ def test_a_run_removes_only_superseded_folders_of_its_own(spark, tmp_path):
     this_run.remove_own_superseded()
     assert [Path(path).exists() for path in this_run.superseded_folders()] == [True, False]
     assert this_run.read("numbers").count() == 3
+
+
+@pytest.mark.parametrize("count", [100, 150])
+def test_a_changed_month_is_refused_or_replaced_on_request(spark, tmp_path, count):
+    journal = Journal(spark, str(tmp_path / "output"))
+    update = partial(scaling.incremental_scaler_updates, spark, output=journal.root.path)
+    update(delivery(tmp_path, 0))
+    other = delivery(tmp_path, 100, count)
+    with pytest.raises(ValueError, match="2024-03-01 is stored with other rows"):
+        update(other)
+    update(other, replace=["2024-03-01"])
+    version = update(other).filter("feature = 'air_temp'").first()
+    assert (version.n, version.mean, len(journal.commits())) == (count, 99.5 + count / 2, 2)
