@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.frames import local_frame, pages
-from skytypes.functions.clock import MAX_PERIODS, period_start
 from skytypes.operators.kmeans.lloyd import DEFAULT_ITERATIONS, Run, evaluate, refine, trace
 from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.kmeans.points import PointSet
+from skytypes.operators.periods import periods_of, still_valid
 from skytypes.operators.scaling import standardize_by_group
 from skytypes.operators.statistics import summarize
 from skytypes.plans.common import (
@@ -21,6 +20,7 @@ from skytypes.plans.common import (
     standardized_points,
     usable_readings,
 )
+from skytypes.reporting import report
 from skytypes.schema import FEATURES
 from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers, read_table
 from skytypes.storage.journal import Journal
@@ -106,35 +106,34 @@ def quarterly_warm_start(
 ) -> DataFrame:
     """Refit each quarter from the one before, so that cluster numbers carry over and drift shows.
 
-    Each quarter's model is saved when it is done and is final from then on, whatever arrives
-    later. A rerun goes on with the next quarter.
+    Each quarter's model is saved when it is done. A rerun goes on from the first quarter that is
+    unfinished or whose rows have changed. It keeps the first run's scaler, so that all centers stay
+    in the same units.
     """
     journal = Journal.for_job(spark, output, "quarters")
-    model = pinned_model(journal, source, centers)
-    readings = read_table(spark, source, "readings").filter("observed_at IS NOT NULL")
-    quarter = period_start("observed_at", "quarter")
-    if last := journal.latest():
-        model = ClusterModel.from_dict(last.facts["model"])
-        readings = readings.filter(quarter > date.fromisoformat(last.facts["quarter"]))
-
-    vectors = model.standardize(readings).withColumn("first_day", F.unix_date(quarter))
-    with PointSet.of(vectors, len(FEATURES), group="first_day").cached() as points:
-        for first_day in points.groups(at_most=MAX_PERIODS):
-            (fitted,) = refine(points, [Run(model.centers, group=first_day)])
-            shifts = np.linalg.norm(fitted.centers - model.centers, axis=1)
-            model = replace(model, centers=fitted.centers)
-            journal.begin().commit(
-                quarter=(date(1970, 1, 1) + timedelta(days=first_day)).isoformat(),
-                model=model.to_dict(),
-                sizes=fitted.sizes.tolist(),
-                shifts=shifts.tolist(),
-            )
-
-    rows = []
-    for commit in journal.commits():
-        saved = commit.facts
-        clusters = enumerate(zip(saved["model"]["centers"], saved["sizes"], saved["shifts"]))
-        rows += [(date.fromisoformat(saved["quarter"]), i, *values) for i, values in clusters]
+    readings = usable_readings(spark, source)
+    start = pinned_model(journal, source, centers)
+    quarters = periods_of(readings.filter("observed_at IS NOT NULL"), "observed_at", "quarter")
+    fits = still_valid(journal.begin().recall("quarters", []), quarters)
+    for quarter in quarters[len(fits) :]:
+        model = ClusterModel.from_dict(fits[-1]["model"]) if fits else start
+        with PointSet.of(model.scaler.transform(quarter.rows), len(FEATURES)).cached() as points:
+            (fitted,) = refine(points, [Run(model.centers)])
+        fits.append(
+            {
+                "period": quarter.name,
+                "model": replace(model, centers=fitted.centers).to_dict(),
+                "sizes": fitted.sizes.tolist(),
+                "shifts": np.linalg.norm(fitted.centers - model.centers, axis=1).tolist(),
+            }
+        )
+        journal.begin().commit(quarters=fits, model=fits[-1]["model"])
+
+    rows = [
+        (quarter.start, number, *values)
+        for quarter, fit in zip(quarters, fits)
+        for number, values in enumerate(zip(fit["model"]["centers"], fit["sizes"], fit["shifts"]))
+    ]
     columns = "cluster_no int, center array<double>, size bigint, shift double"
     return local_frame(spark, rows, f"observed_quarter date, {columns}")
 
@@ -151,7 +150,8 @@ def per_station_kmeans(
 
     A station's points stay spread over the tasks that read them, however many they are, and
     ``stations_per_step`` stations share each pass. Saves the tables ``scalers`` and ``clusters``;
-    a rerun goes on after the last station that was saved.
+    a rerun goes on after the last station that was saved, and reports it. Saved models are not
+    refitted, whatever has arrived since; a new fit needs a new folder.
     """
     start = read_centers(spark, source, centers)
     readings = usable_readings(spark, source).filter("station_id IS NOT NULL")
@@ -162,6 +162,7 @@ def per_station_kmeans(
         step.commit(features=FEATURES)
     scalers = journal.read("scalers")
     if (done := journal.latest().facts.get("last_station")) is not None:
+        report(saved_models_kept_up_to_station=done)
         scalers = scalers.filter(F.col("station_id") > done)
 
     schema = f"station_id bigint, {CLUSTER_COLUMNS}"
