@@ -3,7 +3,7 @@
 A bad request gets a reason and doesn't disturb the others.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +27,13 @@ from skytypes.operators.request_rules import (
 from skytypes.operators.scaling import standardize_by_group
 from skytypes.operators.statistics import describe, pool, summarize
 from skytypes.reporting import report
-from skytypes.sources.tables import Tables, read_table
+from skytypes.sources.tables import Tables, as_source, read_table
 from skytypes.storage.journal import Journal
+from skytypes.storage.workspace import snapshot
 
 REQUESTS_PER_STEP = 256
+# The work that the requests of one step may add up to, in centers times passes.
+WORK_PER_STEP = 20_000
 _MAX_STATIONS_IN_FILTER = 10_000
 _REFUSALS_PER_PAGE = 10_000
 _RESULT_SCHEMA = (
@@ -39,6 +42,10 @@ _RESULT_SCHEMA = (
 )
 
 
+class UnfinishedRequests(ValueError):
+    """Some valid requests could not be fitted. The results of all others are stored."""
+
+
 class _Result(NamedTuple):
     request_id: int
     status: str
@@ -58,7 +65,7 @@ def requested_scalers(
     and combination of finite columns, and a request pools the summaries that have all its columns.
     Skipped requests are written to ``skipped`` and reported with their reason.
     """
-    readings = read_table(spark, source, "readings")
+    readings = as_source(source).read(spark, "readings")
     measurable = measurable_columns(readings)
     requests = parse_requests(read_table(spark, source, "run_requests"), measurable)
     requests = requests.withColumn("reason", list_problem(measurable))
@@ -98,11 +105,14 @@ def requested_cluster_runs(
 ) -> DataFrame:
     """Check every request and fit the valid ones. The status is invalid, empty or done.
 
-    ``requests_per_step`` requests share their passes over the readings, and their results are
-    appended to ``results`` together. A rerun takes only the requests that have no result yet.
-    Units play no part, since standardizing cancels any factor.
+    The cheapest go first. Up to ``requests_per_step`` of them share their passes, and their results
+    are appended to ``results`` together; an expensive one has a step to itself. A rerun takes only
+    the requests that have no result yet. Units play no part, as standardizing cancels any factor.
+
+    A valid request whose values overflow, or whose model is too large to hold, gets no result. It
+    is reported, and :class:`UnfinishedRequests` is raised once all others are stored.
     """
-    readings = read_table(spark, source, "readings")
+    readings = as_source(source).read(spark, "readings")
     measurable = measurable_columns(readings)
     requests = parse_requests(read_table(spark, source, "run_requests"), measurable)
     reason = F.coalesce(list_problem(measurable), settings_problem())
@@ -119,14 +129,34 @@ def requested_cluster_runs(
     step.commit()
     _report_refused(step.read("results"))
 
-    for page in pages(pending.filter("reason IS NULL"), "request_id", requests_per_step):
-        results = _run_together(readings, measurable, page)
+    valid = pending.filter("reason IS NULL")
+    selected = snapshot(_of_stations(readings.select("station_id", *map(quoted, measurable)), valid))
+    unfinished = 0
+    for batch in _cheapest_first(valid, requests_per_step):
+        results = _run_together(selected, measurable, batch)
+        unfinished += len(batch) - len(results)
         step = journal.begin()
         step.write("results", local_frame(spark, results, _RESULT_SCHEMA), append=True)
         step.commit()
+    if unfinished:
+        raise UnfinishedRequests(f"{unfinished} valid requests have no result in {journal.root.path}")
     return journal.read("results").drop("reason")
 
 
+def _cheapest_first(requests: DataFrame, most: int) -> Iterator[list[Row]]:
+    """The requests in batches of rising work. Only a single request may exceed a step's work."""
+    work = F.expr("bigint(num_clusters) * (bigint(iterations) + init_steps)")
+    turn = F.format_string("%019d %019d", work, "request_id")
+    for page in pages(requests.withColumns({"work": work, "turn": turn}), "turn", most):
+        batch = []
+        for request in page:
+            if batch and request.work + sum(other.work for other in batch) > WORK_PER_STEP:
+                yield batch
+                batch = []
+            batch.append(request)
+        yield batch
+
+
 def _run_together(
     readings: DataFrame, measurable: Sequence[str], requests: Sequence[Row]
 ) -> list[_Result]:
@@ -145,7 +175,7 @@ def _run_together(
             runnable.append(request)
             fits.append((group, _settings(request, finite[group].n)))
         elif group in scalers:
-            results.append(_refused(request, "the values are too large to standardize"))
+            report(unfinished_request=request.request_id, reason="its values overflow")
         else:
             results.append(_Result(request.request_id, "empty"))
 
@@ -154,7 +184,10 @@ def _run_together(
     vectors = standardize_by_group(rows, measurable, "grp", lookup)
     with PointSet.of(vectors, len(measurable), group="grp").cached() as points:
         for request, fit in zip(runnable, _fit_all(points, fits)):
-            results.append(_finished(request, fit, measurable))
+            if fit:
+                results.append(_finished(request, fit, measurable))
+            else:
+                report(unfinished_request=request.request_id, reason="its model is too large")
     return results
 
 
@@ -205,18 +238,11 @@ def _fit_all(
         return _fit_all(points, fits[:half]) + _fit_all(points, fits[half:]) if half else [None]
 
 
-def _finished(request: Row, fit: Clustering | None, measurable: Sequence[str]) -> _Result:
-    if fit is None:
-        return _refused(request, "the model is too large")
+def _finished(request: Row, fit: Clustering, measurable: Sequence[str]) -> _Result:
     centers = fit.centers[:, [measurable.index(name) for name in request.listed]].tolist()
     return _Result(request.request_id, "done", fit.points, centers, fit.sizes.tolist(), fit.cost)
 
 
-def _refused(request: Row, reason: str) -> _Result:
-    report(refused_request=request.request_id, reason=reason)
-    return _Result(request.request_id, "invalid", reason=reason)
-
-
 def _report_refused(refused: DataFrame) -> None:
     for page in pages(refused.select("request_id", "reason"), "request_id", _REFUSALS_PER_PAGE):
         for request_id, reason in page:

@@ -45,12 +45,20 @@ def test_statuses_reasons_and_resuming(spark, awkward_dir, tmp_path, caplog, rep
     assert_same_rows(rows, requests.requested_cluster_runs(spark, awkward_dir).collect())
 
 
-def test_an_oversized_request_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+def stored_statuses(spark, output):
+    return sorted(row[:2] for row in Journal(spark, output).read("results").collect())
+
+
+def test_an_oversized_request_stays_unfinished_and_stops_no_other(spark, tmp_path, reported):
     asked = [awkward.request(1), awkward.request(2, num_clusters=500), awkward.request(3)]
-    data_dir = awkward.write_tables(tmp_path, run_requests=asked)
-    monkeypatch.setattr(point_sets, "MAX_RESULT_VALUES", 1000)
-    rows = sorted(requests.requested_cluster_runs(spark, data_dir).collect())
-    assert [row.status for row in rows] == ["done", "invalid", "done"]
+    data_dir, output = awkward.write_tables(tmp_path, run_requests=asked), str(tmp_path / "output")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(requests.UnfinishedRequests):
+        patch.setattr(point_sets, "MAX_RESULT_VALUES", 1000)
+        requests.requested_cluster_runs(spark, data_dir, output=output)
+    assert stored_statuses(spark, output) == [(1, "done"), (3, "done")]
+    assert reported()["unfinished_request"] == 2
+    rows = sorted(requests.requested_cluster_runs(spark, data_dir, output=output).collect())
+    assert [row.status for row in rows] == ["done"] * 3
     close(rows[0].centers, rows[2].centers)
 
 
@@ -60,8 +68,18 @@ def test_values_too_large_to_standardize_do_not_stop_the_others(spark, tmp_path)
         readings=awkward.readings() + huge * 2,
         run_requests=[awkward.request(1), awkward.request(2, station_id=50)],
     )
-    results = requests.requested_cluster_runs(spark, awkward.write_tables(tmp_path, **tables))
-    assert [row.status for row in sorted(results.collect())] == ["done", "invalid"]
+    data_dir, output = awkward.write_tables(tmp_path, **tables), str(tmp_path / "output")
+    with pytest.raises(requests.UnfinishedRequests):
+        requests.requested_cluster_runs(spark, data_dir, output=output)
+    assert stored_statuses(spark, output) == [(1, "done")]
+
+
+def test_a_stop_in_an_expensive_request_finds_the_cheap_ones_stored(spark, tmp_path):
+    asked = [awkward.request(1, num_clusters=5000), awkward.request(2), awkward.request(-3)]
+    data_dir, output = awkward.write_tables(tmp_path, run_requests=asked), str(tmp_path / "output")
+    with stop_at_commit(3):
+        requests.requested_cluster_runs(spark, data_dir, output=output)
+    assert stored_statuses(spark, output) == [(-3, "done"), (2, "done")]
 
 
 def test_skipped_scaler_requests_are_stored_with_reasons(spark, awkward_dir, tmp_path):
