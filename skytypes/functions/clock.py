@@ -14,8 +14,8 @@ MAX_PERIODS = 12 * 9999
 
 
 def period_start(column: str, period: str) -> Column:
-    """The first day of the time's calendar ``month``, ``quarter`` or ``year``."""
-    if period not in ("month", "quarter", "year"):
+    """The first day of the time's ``week``, ``month``, ``quarter`` or ``year``."""
+    if period not in ("week", "month", "quarter", "year"):
         raise ValueError(f"unknown period {period!r}")
     return F.trunc(F.col(quoted(column)).cast("date"), period)
 

@@ -1,18 +1,16 @@
 """Alerts for changes of a station's weather type."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.frames import cached
 from skytypes.operators.sequences import with_earlier_max
 from skytypes.plans.common import pinned_model
-from skytypes.schema import HAS_STATION_AND_TIME, READING_KEYS
-from skytypes.sources.tables import Centers, Tables
+from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
+from skytypes.sources.tables import Centers, Tables, read_table
 from skytypes.storage.journal import Journal, Step
 from skytypes.streaming.batches import store_batches
-from skytypes.streaming.feeds import Feed, FolderFeed
+from skytypes.streaming.feeds import Feed, ReplayFeed
 
 _ALERTS = (
     "reading_id bigint, station_id bigint, observed_at timestamp_ntz, from_cluster int, "
@@ -37,16 +35,20 @@ def stream_cluster_change_alerts(
     output: str | None = None,
     feed: Feed | None = None,
     centers: Centers = "base",
+    period: str = "quarter",
 ) -> DataFrame:
     """Append to ``alerts`` whenever a station's newest reading has another type than its last.
 
     Readings count in the order they were received. One that is observed no later than its
     station's last accepted reading is late or replayed, and is ignored. Each batch is put into
-    that order, but the feed must not deliver a batch ahead of an earlier one. The archive's files
-    promise no order, so by default those that are there at the start come as one batch.
+    that order; a batch that reaches back before an earlier one stops the job with an error. The
+    archive's files promise no order, so by default it is played back a ``period`` at a time.
     """
     journal = Journal.for_job(spark, output, "alerts")
-    feed = feed or replace(FolderFeed.of_archive(source), bytes_per_batch=None)
+    if feed is None:
+        archive = read_table(spark, source, "readings")
+        columns = [*READING_KEYS, "received_at", *FEATURES]
+        feed = ReplayFeed(archive, period, (journal.root / "replay").path, columns)
     labelled = pinned_model(journal, source, centers).label(feed.open(spark))
     points = labelled.select(*READING_KEYS, "received_at", "cluster_no")
     store_batches(points.filter(HAS_STATION_AND_TIME), feed, journal, _alert_on_changes)
@@ -62,6 +64,7 @@ def _alert_on_changes(step: Step, batch: DataFrame) -> None:
     stored = step.journal.read("last_accepted", batch.schema)
     points = batch.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
     with cached(points):
+        _require_later_arrivals(step, points.filter("is_new"))
         ranked = points.selectExpr("*", _RECENCY)
         compared = with_earlier_max(ranked, "recency", "last", ["station_id"], _ARRIVAL_ORDER)
         accepted = compared.filter("observed_at > last.observed_at")
@@ -71,3 +74,16 @@ def _alert_on_changes(step: Step, batch: DataFrame) -> None:
         step.write("alerts", alerts.distinct(), append=True)
         last = F.max_by(F.struct(*batch.columns), "recency").alias("last")
         step.write("last_accepted", ranked.groupBy("station_id").agg(last).select("last.*"))
+
+
+def _require_later_arrivals(step: Step, batch: DataFrame) -> None:
+    """Refuse a batch that starts before the last stored arrival, and publish its own last one."""
+    arrival = F.struct("received_at", "reading_id")
+    first, last = (
+        row and [row.received_at.isoformat(timespec="microseconds"), row.reading_id]
+        for row in batch.agg(F.min(arrival), F.max(arrival)).first()
+    )
+    stored = step.recall("last_arrival")
+    if first and stored and first < stored:
+        raise ValueError(f"the feed is out of order: the arrival {first} comes after {stored}")
+    step.facts["last_arrival"] = last or stored

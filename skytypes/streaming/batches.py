@@ -35,6 +35,8 @@ def store_batches(
             raise RuntimeError(f"batch {batch_id} can't follow {stored} in {journal.root.path}")
         feed.batch_done(batch_id)
 
+    if last := journal.latest():
+        feed.batch_done(last.facts["batch_id"])
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     feed.run(writer.option("checkpointLocation", (journal.root / "checkpoint").path))
 

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skytypes.functions.clock import period_start
+from skytypes.operators.periods import content_digest
 from skytypes.schema import READINGS
 from skytypes.sources.tables import Files, Tables, as_source
 from skytypes.storage.journal import Journal
@@ -22,7 +24,7 @@ class Feed(Protocol):
         """Start the query and return when the feed has ended."""
 
     def batch_done(self, batch_id: int) -> None:
-        """Called when a batch has been stored."""
+        """Called when a batch has been stored, and again for the last one when a job resumes."""
 
 
 @dataclass(frozen=True)
@@ -70,21 +72,33 @@ class ReplayFeed(Feed):
 
     Its ``columns`` are written once into a folder per period, with as many files as it takes; the
     others arrive as null. Each finished batch moves the next folder into the stream's inbox.
+
+    Made again for the same ``folder``, the feed adds what has arrived since. A table whose earlier
+    arrivals have changed is refused, as they can't be played back in order any more.
     """
 
     def __init__(
         self, readings: DataFrame, period: str, folder: str, columns: Sequence[str] = ("*",)
     ):
         journal = Journal(readings.sparkSession, folder)
-        if not journal.latest():
+        step = journal.begin()
+        staged_until = F.lit(step.recall("last_arrival")).cast("timestamp_ntz")
+        is_new = staged_until.isNull() | (F.col("received_at") > staged_until)
+        old_digest, digest, last_arrival = readings.agg(
+            content_digest(~is_new), content_digest(), F.max("received_at").cast("string")
+        ).first()
+        if old_digest != step.recall("digest", old_digest):
+            raise ValueError(f"the arrivals that {folder} has played back have changed")
+        deliveries = step.recall("deliveries", [])
+        if digest != old_digest:
             waiting = f"waiting-{uuid.uuid4().hex[:8]}"
             arrival = period_start("received_at", period).alias("period")
-            by_period = readings.select(*columns, arrival)
+            by_period = readings.filter(is_new).select(*columns, arrival)
             by_period.write.parquet((journal.root / waiting).path, partitionBy="period")
-            names = [n for n in (journal.root / waiting).names() if n.startswith("period=")]
-            journal.begin().commit(waiting=waiting, periods=names)
-        staged = journal.latest().facts
-        self._deliveries = [journal.root / staged["waiting"] / name for name in staged["periods"]]
+            names = (journal.root / waiting).names()
+            deliveries += [f"{waiting}/{name}" for name in names if name.startswith("period=")]
+            step.commit(deliveries=deliveries, digest=digest, last_arrival=last_arrival)
+        self._deliveries = [journal.root / name for name in deliveries]
         self._inbox = journal.root / "inbox"
 
     def open(self, spark: SparkSession) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams cut into several batches and stopped on either side of a commit end up the same."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -52,6 +52,26 @@ def test_alerts_are_neither_lost_nor_repeated_nor_withdrawn(spark, awkward_dir,
     assert early and set(early) < set(final.collect())
 
 
+def test_alerts_come_in_batches_and_follow_a_growing_archive(spark, awkward_dir, tmp_path):
+    job, journal = alerts.stream_cluster_change_alerts, Journal(spark, str(tmp_path / "output"))
+    before = job(spark, awkward_dir, output=journal.root.path).collect()
+    arrivals = [commit.facts["last_arrival"] for commit in journal.commits()]
+    assert len(arrivals) > 4 and arrivals == sorted(arrivals)
+
+    weathers = {row.to_cluster: row.reading_id for row in before}.values()
+    values = {row[0]: row[3:10] for row in awkward.readings() if row[0] in weathers}.values()
+    later = [awkward.reading(9000 + i, 555, datetime(2026, 1, 1, i), v) for i, v in enumerate(values)]
+    grown_dir = awkward.write_tables(tmp_path / "grown", readings=awkward.readings() + later)
+    assert job(spark, grown_dir, output=journal.root.path).count() == len(before) + len(later) - 1
+    with pytest.raises(ValueError, match="have changed"):
+        job(spark, awkward_dir, output=journal.root.path)
+
+
+def test_alerts_refuse_a_feed_that_is_out_of_order(spark, awkward_dir):
+    with pytest.raises(Exception, match="out of order"):
+        alerts.stream_cluster_change_alerts(spark, awkward_dir, feed=file_by_file(awkward_dir))
+
+
 def test_labelling_resumes_with_the_model_it_began_with(spark, tmp_path):
     data_dir = awkward.write_tables(tmp_path / "tables")
     settings = dict(output=str(tmp_path / "output"), feed=file_by_file(data_dir))
