@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.functions.missing import all_finite
+from skytypes.operators.sequences import Series, episodes
+from skytypes.operators.vectors import vector_of
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
 from skytypes.sources.tables import Tables, read_table
 
@@ -50,25 +52,36 @@ def implausible_readings(
 
 
 def stuck_sensor_days(
-    spark: SparkSession, source: Tables, *, min_readings: int = 6, min_hours: float = 2
+    spark: SparkSession,
+    source: Tables,
+    *,
+    min_readings: int = 6,
+    min_hours: float = 2,
+    max_gap_minutes: int = 120,
 ) -> DataFrame:
-    """The days on which a station's sensor gave one and the same value for hours and no other.
+    """The days on which a station's sensor gave one and the same value for hours.
 
-    Each sensor is checked by its own finite values, whatever else their rows lack.
+    A run of equal values ends at another value or at an outage. It gives a row for each day that it
+    touches, with its value, all its ``n`` readings, and its start and end. Each sensor is checked by
+    its own finite values. Of several at one time, that with the highest id counts.
     """
     readings = read_table(spark, source, "readings").filter(HAS_STATION_AND_TIME)
-    dated = readings.withColumn("observed_day", F.col("observed_at").cast("date"))
-    sensors = []
-    for name in FEATURES:
-        is_finite = all_finite([name])
-        value, time = F.when(is_finite, F.col(name)), F.when(is_finite, F.col("observed_at"))
-        is_stuck = (
-            (F.min(value) == F.max(value))
-            & ~F.min(value).eqNullSafe(NATURAL_PLATEAUS.get(name))
-            & (F.count(value) >= min_readings)
-            & (F.max(time) - F.min(time) >= timedelta(hours=min_hours))
+    values = (
+        readings.select(*READING_KEYS, F.posexplode(vector_of(FEATURES)).alias("place", "value"))
+        .filter(all_finite(["value"]))
+        .withColumn("sensor", F.struct("station_id", "place"))
+    )
+    series = Series("sensor", "observed_at", "value", "reading_id", timedelta(minutes=max_gap_minutes))
+    plateau = F.lit([NATURAL_PLATEAUS.get(name) for name in FEATURES])[F.col("place")]
+    days = F.sequence(F.col("started_at").cast("date"), F.col("ended_at").cast("date"))
+    return (
+        episodes(values, series, "place")
+        .filter(F.col("ended_at") - F.col("started_at") >= timedelta(hours=min_hours))
+        .filter((F.col("n") >= min_readings) & ~F.col("value").eqNullSafe(plateau))
+        .select(
+            "sensor.station_id",
+            F.explode(days).alias("observed_day"),
+            F.lit(list(FEATURES))[F.col("place")].alias("feature"),
+            *("value", "n", "started_at", "ended_at"),
         )
-        sensors.append(F.when(is_stuck, F.struct(F.lit(name), F.min(value), F.count(value))))
-    days = dated.groupBy("station_id", "observed_day").agg(F.array(*sensors).alias("sensors"))
-    stuck = F.inline(F.array_compact("sensors")).alias("feature", "value", "n")
-    return days.select("station_id", "observed_day", stuck)
+    )

@@ -14,13 +14,32 @@ IMPLAUSIBLE_VALUES = UNION.join(
 )
 
 STUCK_SENSOR_DAYS = f"""
-SELECT station_id, observed_at::DATE AS observed_day, feature, min(value) AS value, count(*) AS n
-FROM ({long_form("readings")}) AS sensors
-WHERE station_id IS NOT NULL AND observed_at IS NOT NULL AND isfinite(value)
-GROUP BY station_id, observed_day, feature
-HAVING count(DISTINCT sensors.value) = 1
-    AND n >= 6
-    AND max(observed_at) - min(observed_at) >= INTERVAL 2 HOURS
-    AND NOT (feature LIKE '%wind_speed' AND min(sensors.value) = 0)
-    AND NOT (feature = 'relative_humidity' AND min(sensors.value) = 100)
+WITH kept AS (
+    SELECT station_id, feature, observed_at, arg_max(value, reading_id) AS value
+    FROM ({long_form("readings")}) AS sensors
+    WHERE station_id IS NOT NULL AND observed_at IS NOT NULL AND isfinite(sensors.value)
+    GROUP BY ALL
+), compared AS (
+    SELECT *, value = lag(value) OVER series
+        AND observed_at - lag(observed_at) OVER series <= INTERVAL 2 HOURS AS goes_on
+    FROM kept
+    WINDOW series AS (PARTITION BY station_id, feature ORDER BY observed_at)
+), runs AS (
+    SELECT station_id, feature, value, count(*) AS n,
+        min(observed_at) AS started_at, max(observed_at) AS ended_at
+    FROM (
+        SELECT *, count_if(goes_on IS NOT TRUE)
+            OVER (PARTITION BY station_id, feature ORDER BY observed_at) AS run
+        FROM compared
+    )
+    GROUP BY station_id, feature, value, run
+)
+SELECT station_id,
+    unnest(generate_series(started_at::DATE, ended_at::DATE, INTERVAL 1 DAY))::DATE AS observed_day,
+    feature, value, n, started_at, ended_at
+FROM runs
+WHERE n >= 6
+    AND ended_at - started_at >= INTERVAL 2 HOURS
+    AND NOT (feature LIKE '%wind_speed' AND value = 0)
+    AND NOT (feature = 'relative_humidity' AND value = 100)
 """

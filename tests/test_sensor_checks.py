@@ -1,7 +1,7 @@
 """The sensor checks and wind summaries on a few readings whose faults are known."""
 
 import math
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from skytypes.plans import sensor_checks, winds
 from skytypes.schema import FEATURES
@@ -32,17 +32,36 @@ def test_only_values_beyond_a_bound_are_implausible(spark, tmp_path):
     ]
 
 
+def series(station, count, minutes_apart, first=0, **held):
+    """Readings in which every feature keeps changing, but for those that are held."""
+    return [
+        reading(1000 * station + i, station, i * minutes_apart, **dict.fromkeys(FEATURES, i) | held)
+        for i in range(first, first + count)
+    ]
+
+
+def stuck(spark, folder, rows):
+    found = sensor_checks.stuck_sensor_days(spark, awkward.write_tables(folder, readings=rows))
+    return sorted(found.collect())
+
+
 def test_a_sensor_is_stuck_only_after_enough_readings_and_hours(spark, tmp_path):
-    def day(station, count, minutes_apart, **held):
-        for i in range(count):
-            values = dict.fromkeys(FEATURES, i) | held
-            yield reading(100 * station + i, station, i * minutes_apart, **values)
-
-    rows = [*day(1, 6, 24, air_temp=7.0), reading(7, 1, 500, air_temp=math.nan)]
-    rows += [*day(2, 6, 23, air_temp=7.0), *day(3, 5, 60, air_temp=7.0)]
-    rows += day(4, 9, 60, avg_wind_speed=0.0, relative_humidity=100.0, air_pressure=None)
-    found = sensor_checks.stuck_sensor_days(spark, awkward.write_tables(tmp_path, readings=rows))
-    assert found.collect() == [(1, MORNING.date(), "air_temp", 7.0, 6)]
+    rows = [*series(1, 6, 24, air_temp=7.0), reading(7, 1, 30, air_temp=math.nan)]
+    rows += [*series(2, 6, 23, air_temp=7.0), *series(3, 5, 60, air_temp=7.0)]
+    rows += series(4, 9, 60, avg_wind_speed=0.0, relative_humidity=100.0, air_pressure=None)
+    rows += series(5, 2, 120, air_temp=7.0) * 3 + series(6, 9, 121, air_temp=7.0)
+    end = MORNING + timedelta(hours=2)
+    assert stuck(spark, tmp_path, rows) == [(1, MORNING.date(), "air_temp", 7.0, 6, MORNING, end)]
+
+
+def test_a_sensor_may_stick_in_the_middle_of_a_day_or_across_midnight(spark, tmp_path):
+    rows = series(1, 5, 60) + series(1, 8, 60, first=5, air_temp=-1.0) + series(1, 5, 60, first=13)
+    rows += series(2, 20, 60) + series(2, 6, 60, first=20, air_pressure=900.0)
+    assert [row[:5] for row in stuck(spark, tmp_path, rows * 2)] == [
+        (1, date(2024, 3, 10), "air_temp", -1.0, 8),
+        (2, date(2024, 3, 10), "air_pressure", 900.0, 6),
+        (2, date(2024, 3, 11), "air_pressure", 900.0, 6),
+    ]
 
 
 def test_the_northern_sector_reaches_across_zero(spark, tmp_path):
