@@ -1,5 +1,6 @@
 """Reading a station from files, the catalog and an embedded database."""
 
+import traceback
 from dataclasses import replace
 
 import pytest
@@ -8,7 +9,8 @@ from skytypes.functions.missing import finite_sql
 from skytypes.plans import scaling, scaling_sql, station, station_sql
 from skytypes.plans.station import Selection
 from skytypes.schema import FEATURES, READING_KEYS
-from skytypes.sources.database import Database
+from skytypes.sources.credentials import split_address
+from skytypes.sources.database import Database, DatabaseError
 from skytypes.sources.tables import Catalog, Files, read_center_sets, read_table
 from tests.brute_force import close
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
@@ -57,6 +59,37 @@ def test_credentials_show_nowhere(spark, database, reported):
     assert PASSWORD not in f"{database} {plan_of(rows)} {reported()} {failure.value}"
 
 
+@pytest.mark.parametrize(
+    "url, bare",
+    [
+        (f"jdbc:none://h/d?user={USER}&ssl=true&password={PASSWORD}", "jdbc:none://h/d?ssl=true"),
+        (f"jdbc:none://h:1;user={USER};password={{{PASSWORD}}};a=b", "jdbc:none://h:1;a=b"),
+        (f"jdbc:none://{USER}:{PASSWORD}@h:1/d", "jdbc:none://h:1/d"),
+    ],
+    ids=["query", "list", "before host"],
+)
+def test_a_rejected_address_gives_no_credentials_away(spark, url, bare):
+    assert split_address(url) == (bare, {"user": USER, "password": PASSWORD})
+    with pytest.raises(DatabaseError) as failure:
+        station.station_scan(spark, Database(url, DERBY))
+    assert failure.value.__context__ is None
+    assert PASSWORD not in "".join(traceback.format_exception(failure.value))
+
+
+def test_a_password_that_the_database_quotes_is_masked(spark, database):
+    with pytest.raises(DatabaseError, match=r"'\*\*\*' does not exist"):
+        database.read(spark, f'"{PASSWORD}"')
+
+
+def test_an_account_in_the_address_and_a_named_query_are_used(spark, database, stored):
+    query = 'SELECT "station_id", MOD("reading_id", 2) AS "parity" FROM readings'
+    url = f"{database.url};user={USER};password={PASSWORD}"
+    source, selection = Database(url, DERBY, queries={"q": query}), Selection(7, "parity", "q")
+    rows = station.station_scan(spark, source, selection=selection, numbered=False)
+    expected = stored.filter("station_id = 7").selectExpr("reading_id % 2")
+    assert_same_rows(rows.collect(), expected.collect())
+
+
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="not a table name"):
         database.rows_where(spark, "readings WHERE 1 = 1 --", "station_id", 92)
