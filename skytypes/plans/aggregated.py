@@ -30,7 +30,8 @@ def hourly_wind_vector_clusters(
     By the hour, fast loggers don't dominate; as components, 359 degrees lies beside 0.
     """
     measured = ["air_temp", "relative_humidity", "avg_wind_speed", "avg_wind_direction"]
-    readings = usable_rows(read_table(spark, source, "readings"), measured)
+    readings = read_table(spark, source, "readings", ["station_id", "observed_at", *measured])
+    readings = usable_rows(readings, measured)
     speed, angle = F.col("avg_wind_speed"), F.radians("avg_wind_direction")
     winds = readings.filter(HAS_STATION_AND_TIME).withColumns(
         {
@@ -51,7 +52,7 @@ def station_climate_groups(
     settings: KMeansSettings = KMeansSettings(clusters=5, seed=42, runs=4),
 ) -> DataFrame:
     """Group stations by their long-run means, to see which can share a model."""
-    readings = usable_rows(read_table(spark, source, "readings"), CLIMATE)
+    readings = usable_rows(read_table(spark, source, "readings", ["station_id", *CLIMATE]), CLIMATE)
     stations = _averages(readings.filter("station_id IS NOT NULL"), CLIMATE, ["station_id"])
     with standardized_points(stations, CLIMATE) as (scaler, points):
         groups = without_empty_clusters(points, fit(points, settings), settings.seed)

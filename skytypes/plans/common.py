@@ -21,28 +21,41 @@ from skytypes.storage.journal import Journal
 CLUSTER_COLUMNS = "cluster_no int, center array<double>, size bigint, cost double"
 
 
-def usable_readings(spark: SparkSession, source: Tables) -> DataFrame:
-    return usable_rows(read_table(spark, source, "readings"), FEATURES)
+def read_readings(
+    spark: SparkSession, source: Tables, keep: Sequence[str] = (), where: str | None = None
+) -> DataFrame:
+    """The columns in ``keep`` and the features of the readings."""
+    return read_table(spark, source, "readings", [*keep, *FEATURES], where)
 
 
-def standardized_readings(spark: SparkSession, source: Tables) -> tuple[Scaler, DataFrame]:
+def usable_readings(spark: SparkSession, source: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    return usable_rows(read_readings(spark, source, keep), FEATURES)
+
+
+def standardized_readings(
+    spark: SparkSession, source: Tables, keep: Sequence[str] = ()
+) -> tuple[Scaler, DataFrame]:
     """The scaler of all usable readings, and those readings with their vectors."""
-    readings = usable_readings(spark, source)
+    readings = usable_readings(spark, source, keep)
     scaler = Scaler.fit(readings, FEATURES, allow_empty=True)
     return scaler, scaler.transform(readings)
 
 
-def pinned_model(journal: Journal, source: Tables, centers: Centers) -> ClusterModel:
+def pinned_model(
+    journal: Journal, source: Tables, centers: Centers, readings: DataFrame | None = None
+) -> ClusterModel:
     """Given centers with the scaler of all usable readings, as they were when the job first ran.
 
     The model is saved in the job's folder, so a resumed job keeps its units although the archive
-    has grown. Resuming with other centers is refused.
+    has grown. Resuming with other centers is refused. A job that has read the ``readings`` already
+    passes them in.
     """
     spark = journal.spark
     start = read_centers(spark, source, centers)
     store = Journal(spark, (journal.root / "model").path)
     if not store.latest():
-        scaler = Scaler.fit(usable_readings(spark, source), FEATURES, allow_empty=True)
+        readings = read_readings(spark, source) if readings is None else readings
+        scaler = Scaler.fit(usable_rows(readings, FEATURES), FEATURES, allow_empty=True)
         store.begin().commit(model=ClusterModel(scaler, start).to_dict())
     model = ClusterModel.from_dict(store.latest().facts["model"])
     if not np.array_equal(model.centers, start):
@@ -51,11 +64,11 @@ def pinned_model(journal: Journal, source: Tables, centers: Centers) -> ClusterM
 
 
 def labelled_readings(
-    spark: SparkSession, source: Tables, centers: Centers
+    spark: SparkSession, source: Tables, centers: Centers, keep: Sequence[str] = ()
 ) -> tuple[ClusterModel, DataFrame]:
     """Given centers with the scaler of all usable readings, and those readings labelled by them."""
     given = read_centers(spark, source, centers)
-    scaler, vectors = standardized_readings(spark, source)
+    scaler, vectors = standardized_readings(spark, source, keep)
     return ClusterModel(scaler, given), with_nearest(vectors, given)
 
 

@@ -10,30 +10,28 @@ from skytypes.operators.cleaning import fields_of
 from skytypes.operators.correlation import correlations, principal_components
 from skytypes.operators.numbering import ROW_NUMBER, with_row_number
 from skytypes.operators.statistics import percentiles
-from skytypes.plans.common import usable_readings
+from skytypes.plans.common import read_readings, usable_readings
 from skytypes.schema import FEATURES, READING_KEYS, TIME_ORDER
 from skytypes.sources.tables import Tables, read_table
 
 
 def archive_row_numbers(spark: SparkSession, source: Tables) -> DataFrame:
     """Give every reading one gapless number in time order, null times last."""
-    readings = read_table(spark, source, "readings").select(*READING_KEYS)
+    readings = read_table(spark, source, "readings", READING_KEYS)
     return with_row_number(readings, TIME_ORDER)
 
 
 def every_tenth_reading(spark: SparkSession, source: Tables, *, step: int = 10) -> DataFrame:
     """Thin each station's series evenly: number its rows in time order and keep every tenth."""
-    readings = read_table(spark, source, "readings").filter("station_id IS NOT NULL")
-    numbered = with_row_number(
-        readings.select(*READING_KEYS, *FEATURES), TIME_ORDER, group_by=["station_id"]
-    )
+    readings = read_readings(spark, source, READING_KEYS, where="station_id IS NOT NULL")
+    numbered = with_row_number(readings, TIME_ORDER, group_by=["station_id"])
     thinned = numbered.filter(F.col(ROW_NUMBER) % step == 0)
     return thinned.select("station_id", ROW_NUMBER, "reading_id", "observed_at", *FEATURES)
 
 
 def station_counts_and_first_rows(spark: SparkSession, source: Tables) -> DataFrame:
     """For each registered station: its rows, those with all features, and its first reading."""
-    readings = read_table(spark, source, "readings")
+    readings = read_readings(spark, source, READING_KEYS)
     first = F.min(F.struct(F.isnull("observed_at"), *TIME_ORDER))
     per_station = readings.groupBy("station_id").agg(
         F.count("*").alias("row_count"),
@@ -52,7 +50,7 @@ def station_counts_and_first_rows(spark: SparkSession, source: Tables) -> DataFr
 
 def missing_value_patterns(spark: SparkSession, source: Tables) -> DataFrame:
     """Per station, how often each combination of features is missing, to explain lost rows."""
-    readings = read_table(spark, source, "readings")
+    readings = read_readings(spark, source, ["station_id"])
     pattern = missing_names(fields_of(readings, FEATURES)).alias("pattern")
     counts = readings.groupBy("station_id", pattern).agg(F.count("*").alias("n"))
     station_rows = F.sum("n").over(Window.partitionBy("station_id"))
@@ -67,7 +65,7 @@ def approx_feature_quantiles(
     rank_error: float = 0.002,
 ) -> DataFrame:
     """Each station's feature percentiles, to see skew and spikes before trusting a mean."""
-    readings = usable_readings(spark, source).filter("station_id IS NOT NULL")
+    readings = usable_readings(spark, source, ["station_id"]).filter("station_id IS NOT NULL")
     return percentiles(readings, FEATURES, "station_id", percents, rank_error)
 
 

@@ -78,7 +78,7 @@ def upsert_prepared_readings(
     changes that wait beside the stored months are then folded into them.
     """
     journal = Journal.for_job(spark, output, "current-readings")
-    readings = read_table(spark, source, "readings")
+    readings = read_table(spark, source, "readings", [*_REPORT_KEY, *_VERSION_ORDER, *FEATURES])
     merged = {commit.facts.get("batch") for commit in journal.history()}
     for arrivals in periods_of(readings, "received_at", period):
         if arrivals.name not in merged:

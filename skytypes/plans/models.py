@@ -9,9 +9,9 @@ from skytypes.operators.kmeans.fit import KMeansSettings, fit
 from skytypes.operators.kmeans.lloyd import Run, refine
 from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.vectors import usable_rows
-from skytypes.plans.common import cluster_table, standardized_points
+from skytypes.plans.common import cluster_table, read_readings, standardized_points
 from skytypes.schema import FEATURES
-from skytypes.sources.tables import Centers, Tables, read_centers, read_table
+from skytypes.sources.tables import Centers, Tables, read_centers
 from skytypes.storage.journal import Journal
 from skytypes.storage.workspace import output_folder
 
@@ -29,7 +29,7 @@ def network_weather_clusters(
     The model and the table ``labels`` are published in one step, so they always match.
     """
     step = Journal.for_job(spark, output, "network-model").begin()
-    readings = read_table(spark, source, "readings")
+    readings = read_readings(spark, source, ["reading_id"])
     with standardized_points(conversion.apply(usable_rows(readings, FEATURES))) as (scaler, points):
         clustering = fit(points, settings)
     model = ClusterModel(scaler, clustering.centers, conversion)
@@ -48,7 +48,7 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Train on past readings into ``<output>/model``, then label later ones from that folder."""
     folder = output_folder(spark, output, "scoring")
-    readings = read_table(spark, source, "readings")
+    readings = read_readings(spark, source, ["reading_id", "observed_at"])
     is_past = is_before("observed_at", trained_before)
     train_model(readings.filter(is_past), read_centers(spark, source, centers), f"{folder}/model")
     return score_readings(readings.filter(~is_past), f"{folder}/model", f"{folder}/scores")

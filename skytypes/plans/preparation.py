@@ -44,7 +44,8 @@ def convert_field_wind_to_mps(
     spark: SparkSession, source: Tables, *, to_unit: str = units.METERS_PER_SECOND
 ) -> DataFrame:
     """Field wind speeds converted by each form's own unit. An unknown unit has factor 1."""
-    forms = as_doubles(read_table(spark, source, "field_readings"), WIND_SPEEDS)
+    forms = read_table(spark, source, "field_readings", ["field_id", "wind_unit", *WIND_SPEEDS])
+    forms = as_doubles(forms, WIND_SPEEDS)
     factor = units.factor_column(F.col("wind_unit"), F.lit(to_unit))
     speeds = forms.select("field_id", "wind_unit", factor.alias("factor"), *WIND_SPEEDS)
     return multiply_columns(speeds, WIND_SPEEDS, F.col("factor"))
@@ -52,7 +53,8 @@ def convert_field_wind_to_mps(
 
 def field_feature_vectors(spark: SparkSession, source: Tables) -> DataFrame:
     """Field forms as vectors of doubles. Reports how many forms give no vector."""
-    forms = as_doubles(read_table(spark, source, "field_readings"), FEATURES)
+    forms = read_table(spark, source, "field_readings", ["field_id", *FEATURES])
+    forms = as_doubles(forms, FEATURES)
     report(rows_without_vector=forms.filter(~all_finite(FEATURES)).count())
     return assemble(forms, FEATURES).select("field_id", VECTOR)
 
@@ -109,7 +111,7 @@ def prepare_archive(
     ``quarantine`` unconverted, with their ``missing_columns``. Both come from one pass without a
     shuffle, and a rerun supersedes both together.
     """
-    readings = read_table(spark, source, "readings").select(*READING_KEYS, *FEATURES)
+    readings = read_table(spark, source, "readings", [*READING_KEYS, *FEATURES])
     is_kept = F.col("is_kept")
     checked = readings.withColumn("is_kept", all_present(readings.schema)).withColumns(
         {

@@ -21,8 +21,8 @@ from skytypes.plans.common import (
     usable_readings,
 )
 from skytypes.reporting import report
-from skytypes.schema import FEATURES
-from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers, read_table
+from skytypes.schema import FEATURES, TIME_ORDER
+from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers
 from skytypes.storage.journal import Journal
 
 STATIONS_PER_STEP = 10_000
@@ -38,7 +38,8 @@ def kmeans_to_convergence(
 ) -> DataFrame:
     """A long fit that stores its centers after every iteration and resumes from the last ones."""
     journal = Journal.for_job(spark, output, "long-fit")
-    model = pinned_model(journal, source, centers)
+    readings = usable_readings(spark, source)
+    model = pinned_model(journal, source, centers, readings)
     run = Run(model.centers, max_iterations=iterations)
     if last := journal.latest():
         reached = ClusterModel.from_dict(last.facts["model"]).centers
@@ -50,7 +51,7 @@ def kmeans_to_convergence(
             progress={"iterations": run.iterations, "shift": run.shift},
         )
 
-    vectors = model.standardize(read_table(spark, source, "readings"))
+    vectors = model.scaler.transform(readings)
     with PointSet.of(vectors, len(FEATURES)).cached() as points:
         (clustering,) = refine(points, [run], after_iteration=store)
     rows = [(*row, clustering.iterations) for row in clustering.rows()]
@@ -84,7 +85,7 @@ def kmeans_holdout_cost(
     The scaler sees the training days only. Without usable training rows the job is refused.
     """
     starts = read_center_sets(spark, source, center_sets)
-    readings = usable_readings(spark, source)
+    readings = usable_readings(spark, source, ["observed_at"])
     trains = F.dayofmonth("observed_at") <= last_training_day
     with standardized_points(readings.filter(trains), allow_empty=False) as (scaler, points):
         fits = refine(points, [Run(start) for start in starts.values()])
@@ -111,8 +112,8 @@ def quarterly_warm_start(
     in the same units.
     """
     journal = Journal.for_job(spark, output, "quarters")
-    readings = usable_readings(spark, source)
-    start = pinned_model(journal, source, centers)
+    readings = usable_readings(spark, source, TIME_ORDER)
+    start = pinned_model(journal, source, centers, readings)
     quarters = periods_of(readings.filter("observed_at IS NOT NULL"), "observed_at", "quarter")
     fits = still_valid(journal.begin().recall("quarters", []), quarters)
     for quarter in quarters[len(fits) :]:
@@ -154,7 +155,7 @@ def per_station_kmeans(
     refitted, whatever has arrived since; a new fit needs a new folder.
     """
     start = read_centers(spark, source, centers)
-    readings = usable_readings(spark, source).filter("station_id IS NOT NULL")
+    readings = usable_readings(spark, source, ["station_id"]).filter("station_id IS NOT NULL")
     journal = Journal.for_job(spark, output, "station-models")
     if not journal.latest():
         step = journal.begin()

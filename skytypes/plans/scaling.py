@@ -15,7 +15,7 @@ from skytypes.operators.periods import content_digest
 from skytypes.operators.scaling import Scaler, standardize_by_group
 from skytypes.operators.statistics import describe, pool
 from skytypes.operators.vectors import unpack, usable_rows
-from skytypes.plans.common import standardized_readings, usable_readings
+from skytypes.plans.common import read_readings, standardized_readings, usable_readings
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, VECTOR
 from skytypes.sources.tables import Tables, read_table
@@ -31,7 +31,7 @@ def feature_mean_std(
 
 def standardize_archive(spark: SparkSession, source: Tables, *, details: bool = False) -> DataFrame:
     """Every usable reading's vector under one scaler. The details are its means and deviations."""
-    scaler, vectors = standardized_readings(spark, source)
+    scaler, vectors = standardized_readings(spark, source, ["reading_id"])
     if details:
         report(means=scaler.means, stds=scaler.stds)
     return vectors.select("reading_id", VECTOR)
@@ -39,7 +39,7 @@ def standardize_archive(spark: SparkSession, source: Tables, *, details: bool =
 
 def standardize_per_station(spark: SparkSession, source: Tables) -> DataFrame:
     """Standardize each station by its own scaler, so that altitude and exposure drop out."""
-    readings = usable_readings(spark, source).filter("station_id IS NOT NULL")
+    readings = usable_readings(spark, source, ["station_id", "reading_id"])
     vectors = standardize_by_group(readings, FEATURES, "station_id")
     return vectors.select("station_id", "reading_id", VECTOR)
 
@@ -49,8 +49,8 @@ def standardize_trailing_day(spark: SparkSession, source: Tables) -> DataFrame:
 
     The vectors show change instead of season, and use no future data.
     """
-    placed = read_table(spark, source, "readings").filter(HAS_STATION_AND_TIME)
-    usable = usable_rows(placed, FEATURES).select(*READING_KEYS, *FEATURES)
+    placed = read_readings(spark, source, READING_KEYS, where=HAS_STATION_AND_TIME)
+    usable = usable_rows(placed, FEATURES)
     return trailing.standardize_trailing_day(
         usable.dropDuplicates(["reading_id"]),
         FEATURES,
@@ -65,7 +65,7 @@ def monthly_feature_drift(
     spark: SparkSession, source: Tables, *, frozen_at: str = "2024-04-01"
 ) -> DataFrame:
     """How far each feature drifts, month by month, from a scaler frozen on earlier readings."""
-    readings = usable_readings(spark, source)
+    readings = usable_readings(spark, source, ["observed_at"])
     is_early = is_before("observed_at", frozen_at)
     scaler = Scaler.fit(readings.filter(is_early), FEATURES, allow_empty=True)
     later = scaler.transform(readings.filter(~is_early & F.lit(scaler.rows > 0)))
@@ -83,7 +83,7 @@ def incremental_scaler_updates(
     ``replace`` names the months, like ``2024-03-01``, whose stored rows may give way to others.
     """
     journal = Journal.for_job(spark, output, "scaler-versions")
-    add_months(journal, read_table(spark, source, "readings"), replace)
+    add_months(journal, read_readings(spark, source, ["reading_id", "received_at"]), replace)
     return journal.read("versions")
 
 

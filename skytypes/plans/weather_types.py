@@ -16,12 +16,13 @@ from skytypes.operators.conversion import Conversion
 from skytypes.operators.kmeans import quality
 from skytypes.operators.kmeans.gaps import fill_gaps
 from skytypes.operators.kmeans.lloyd import evaluate
+from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.kmeans.points import PointSet
 from skytypes.operators.scaling import Scaler
 from skytypes.operators.sequences import Series, episodes, transitions
 from skytypes.operators.statistics import describe, percentiles
 from skytypes.operators.vectors import usable_rows
-from skytypes.plans.common import labelled_readings, standardized_readings
+from skytypes.plans.common import labelled_readings, read_readings, standardized_readings
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
 from skytypes.sources.tables import Centers, Tables, read_center_sets, read_centers, read_table
 
@@ -30,7 +31,7 @@ def assign_nearest_center(
     spark: SparkSession, source: Tables, *, centers: Centers = "dense"
 ) -> DataFrame:
     """Label every usable reading with its nearest center and the squared distance to it."""
-    _, labelled = labelled_readings(spark, source, centers)
+    _, labelled = labelled_readings(spark, source, centers, ["reading_id"])
     return labelled.select("reading_id", "cluster_no", "dist_sq")
 
 
@@ -38,7 +39,8 @@ def label_incomplete_readings(
     spark: SparkSession, source: Tables, *, centers: Centers = "base"
 ) -> DataFrame:
     """Label the readings with gaps by the features they have, and fill the gaps from the center."""
-    given, readings = read_centers(spark, source, centers), read_table(spark, source, "readings")
+    given = read_centers(spark, source, centers)
+    readings = read_readings(spark, source, ["reading_id"])
     scaler = Scaler.fit(usable_rows(readings, FEATURES), FEATURES, allow_empty=True)
     filled = fill_gaps(readings.filter(F.lit(scaler.rows > 0)), scaler, given)
     return filled.select("reading_id", "missing_count", "cluster_no", "filled")
@@ -83,7 +85,7 @@ def cluster_exemplars(
     spark: SparkSession, source: Tables, *, centers: Centers = "fine", count: int = 5
 ) -> DataFrame:
     """The real readings that are most typical of each cluster, a repeated one counted once."""
-    _, labelled = labelled_readings(spark, source, centers)
+    _, labelled = labelled_readings(spark, source, centers, READING_KEYS)
     narrow = labelled.select(*READING_KEYS, "cluster_no", "dist_sq")
     typical = quality.exemplars(narrow, "reading_id", count)
     return typical.select("cluster_no", "place", *READING_KEYS, "dist_sq")
@@ -93,7 +95,7 @@ def cluster_outliers(
     spark: SparkSession, source: Tables, *, centers: Centers = "base", deviations: float = 3.0
 ) -> DataFrame:
     """Readings unusually far from their center, each once, with the feature most to blame."""
-    model, labelled = labelled_readings(spark, source, centers)
+    model, labelled = labelled_readings(spark, source, centers, ["reading_id", "station_id"])
     far = quality.outliers(labelled, model.centers, FEATURES, deviations)
     columns = ["reading_id", "station_id", "cluster_no", "distance", "threshold", "main_feature"]
     return far.select(*columns).distinct()
@@ -126,7 +128,7 @@ def cluster_shares_by_district_month(
     spark: SparkSession, source: Tables, *, centers: Centers = "base"
 ) -> DataFrame:
     """Where and when each weather type occurs. Unknown stations fall into the null district."""
-    _, labelled = labelled_readings(spark, source, centers)
+    _, labelled = labelled_readings(spark, source, centers, ["station_id", "observed_at"])
     month = period_start("observed_at", "month").alias("observed_month")
     # Counting per station first leaves nothing large or skewed to join.
     per_station = labelled.filter("observed_at IS NOT NULL").groupBy(
@@ -169,10 +171,11 @@ def _station_series(
     spark: SparkSession, source: Tables, centers: Centers, max_gap_minutes: int
 ) -> tuple[DataFrame, Series, DataFrame]:
     """The labelled readings with station and time, their series, and the raw ones to sample."""
-    _, labelled = labelled_readings(spark, source, centers)
+    given, raw = read_centers(spark, source, centers), read_readings(spark, source, READING_KEYS)
+    scaler = Scaler.fit(usable_rows(raw, FEATURES), FEATURES, allow_empty=True)
+    labelled = ClusterModel(scaler, given).label(raw)
     gap = timedelta(minutes=max_gap_minutes)
     series = Series("station_id", "observed_at", "cluster_no", "reading_id", gap)
-    raw = read_table(spark, source, "readings")
     return labelled.filter(HAS_STATION_AND_TIME), series, raw.filter(HAS_STATION_AND_TIME)
 
 

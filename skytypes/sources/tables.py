@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skytypes.frames import collect_at_most
 from skytypes.functions.sqltext import quoted
+from skytypes.operators.selection import require_columns
 from skytypes.schema import FEATURES
 from skytypes.storage.workspace import snapshot
 
@@ -69,10 +70,24 @@ def as_source(source: Tables) -> Source:
     return source if isinstance(source, Source) else Files(str(source))
 
 
-def read_table(spark: SparkSession, source: Tables, table: str) -> DataFrame:
-    """A table that can be passed over many times. One that might change meanwhile is copied."""
+def read_table(
+    spark: SparkSession,
+    source: Tables,
+    table: str,
+    columns: Sequence[str] | None = None,
+    where: str | None = None,
+) -> DataFrame:
+    """A table, or some of its columns and rows, that can be passed over many times.
+
+    If it might change meanwhile, what was asked for is copied. So a job should ask only once.
+    """
     source = as_source(source)
     rows = source.read(spark, table)
+    if where:
+        rows = rows.filter(where)
+    if columns:
+        require_columns(rows, columns)
+        rows = rows.selectExpr(*map(quoted, columns))
     return rows if source.repeatable else snapshot(rows)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skytypes.frames import cached
 from skytypes.operators.sequences import with_earlier_max
-from skytypes.plans.common import pinned_model
-from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
-from skytypes.sources.tables import Centers, Tables, read_table
+from skytypes.plans.common import pinned_model, read_readings
+from skytypes.schema import HAS_STATION_AND_TIME, READING_KEYS
+from skytypes.sources.tables import Centers, Tables
 from skytypes.storage.journal import Journal, Step
 from skytypes.streaming.batches import store_batches
 from skytypes.streaming.feeds import Feed, ReplayFeed
@@ -45,11 +45,10 @@ def stream_cluster_change_alerts(
     archive's files promise no order, so by default it is played back a ``period`` at a time.
     """
     journal = Journal.for_job(spark, output, "alerts")
-    if feed is None:
-        archive = read_table(spark, source, "readings")
-        columns = [*READING_KEYS, "received_at", *FEATURES]
-        feed = ReplayFeed(archive, period, (journal.root / "replay").path, columns)
-    labelled = pinned_model(journal, source, centers).label(feed.open(spark))
+    archive = None if feed else read_readings(spark, source, [*READING_KEYS, "received_at"])
+    model = pinned_model(journal, source, centers, archive)
+    feed = feed or ReplayFeed(archive, period, (journal.root / "replay").path)
+    labelled = model.label(feed.open(spark))
     points = labelled.select(*READING_KEYS, "received_at", "cluster_no")
     store_batches(points.filter(HAS_STATION_AND_TIME), feed, journal, _alert_on_changes)
     return journal.read("alerts", _ALERTS)

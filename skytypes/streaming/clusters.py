@@ -17,7 +17,7 @@ from skytypes.operators.kmeans.model import ClusterModel
 from skytypes.operators.kmeans.points import Measure, PointSet
 from skytypes.operators.lookup import join_lookup
 from skytypes.operators.selection import last_per_key
-from skytypes.plans.common import pinned_model
+from skytypes.plans.common import pinned_model, read_readings
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS, TIME_ORDER, VECTOR
 from skytypes.sources.tables import Centers, Tables, read_table
@@ -159,10 +159,9 @@ def stream_kmeans_updates(
     is saved after each batch. By default the archive is played back month by month.
     """
     journal = Journal.for_job(spark, output, "moving-centers")
-    start = pinned_model(journal, source, centers)
-    if feed is None:
-        archive = read_table(spark, source, "readings")
-        feed = ReplayFeed(archive, "month", (journal.root / "replay").path, FEATURES)
+    archive = None if feed else read_readings(spark, source, ["reading_id", "received_at"])
+    start = pinned_model(journal, source, centers, archive)
+    feed = feed or ReplayFeed(archive, "month", (journal.root / "replay").path, FEATURES)
 
     def state(commit: Commit | None) -> tuple[np.ndarray, np.ndarray]:
         if not commit:

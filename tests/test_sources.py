@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from skytypes.functions.missing import finite_sql
+from skytypes.jobs import JOBS
 from skytypes.plans import scaling, scaling_sql, station, station_sql
 from skytypes.plans.station import Selection
 from skytypes.schema import FEATURES, READING_KEYS
@@ -121,6 +122,26 @@ def test_archive_jobs_read_from_any_source(spark, database, awkward_dir):
         assert_matches_sql(vectors.fillna({"reading_id": 3}), awkward_dir, expected)
 
 
+class ChangingFiles(Files):
+    repeatable = False
+
+
+@pytest.mark.parametrize(
+    "job, settings, unused",
+    [
+        ("cluster_transitions", {}, "received_at"),
+        ("kmeans_to_convergence", {"iterations": 1}, "reading_id"),
+        ("requested_cluster_runs", {}, "observed_at"),
+    ],
+)
+def test_a_changing_source_is_copied_once_without_unused_columns(
+    spark, awkward_dir, checkpointed_plans, job, settings, unused
+):
+    result = JOBS[job](spark, ChangingFiles(awkward_dir), **settings)
+    (copy,) = [plan for plan in [*checkpointed_plans, plan_of(result)] if "/readings.parquet" in plan]
+    assert "status_note" not in copy and unused not in copy
+
+
 def test_details_are_reported_only_on_request(spark, sample_dir, reported):
     rows = station.station_scan(spark, sample_dir).sort("row_number").collect()
     assert not reported()
