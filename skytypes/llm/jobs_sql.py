@@ -23,11 +23,16 @@ WITH phrases (label, phrase) AS (
     VALUES {", ".join(f"('{t.label}', {t.text.lower().split()})" for t in FAMILY_NAMES)}
 ), texts AS (
     SELECT doc_id, {_words(_lower("text"), WORD)} AS words FROM documents
+), listed AS (
+    SELECT doc_id, unnest(range(len(words))) AS position, unnest(words) AS word FROM texts
 ), places AS (
-    SELECT doc_id, label,
-        unnest([p FOR p IN range(len(words)) IF words[p + 1 : p + len(phrase)] = phrase]) AS place
-    FROM texts, phrases
-    WHERE list_has_all(words, phrase)
+    SELECT doc_id, label, position AS place
+    FROM (
+        SELECT *, list(word) OVER (
+            PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+        ) AS onward
+        FROM listed
+    ) JOIN phrases ON onward[:len(phrase)] = phrase
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
     min(place) AS first_word, max(place) AS last_word,
