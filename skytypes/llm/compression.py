@@ -6,11 +6,14 @@ that set its class apart. Trained on whole documents, both would fill up with th
 """
 
 import heapq
+import math
 import string
+import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
+from statistics import median
 
 import zstandard
 
@@ -25,7 +28,10 @@ _PADDING = b"\0" * 32
 _REMEMBERED_WINDOWS = 1_000_000
 
 _SHORTEST_STEM = 4
-_LEAST_SUPPORT = 3.0
+# A window or stem counts as far as toxic texts have it over this many times as often as others.
+_ENRICHMENT = 4
+_LEAST_SUPPORT = 3
+_SAY_ONCE_EXPLAINED = 0.4
 _COMMON_WINDOWS = 50
 _MINING_ROUNDS, _MINED_PER_ROUND = 20, 100
 # Lengths are whole bytes, so a difference of one can be rounding.
@@ -80,7 +86,7 @@ def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[b
     usual = Counter()
     for text in ordinary:
         usual.update(windows_of(text))
-    telling = _telling_windows(toxic, usual)
+    telling = _telling_windows(toxic, usual, _ENRICHMENT * len(toxic) / max(len(ordinary), 1))
     toxic_content = _content(telling)
     doubtful = sorted(usual.keys() - telling)
     chosen = set(heapq.nlargest(_COMMON_WINDOWS, doubtful, key=usual.get))
@@ -93,18 +99,23 @@ def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[b
     return toxic_content, _content(chosen)
 
 
-def _telling_windows(toxic: Sequence[str], usual: Counter) -> set[bytes]:
+def _telling_windows(toxic: Sequence[str], usual: Counter, penalty: float) -> set[bytes]:
     """Windows that explain why texts are toxic, chosen by a greedy cover.
 
-    Windows that begin alike are taken together. The support of such a stem is the number of toxic
-    texts that have it and still lack evidence, over one more than its uses in ordinary texts. Once
-    a text is explained, its other rare words, which its near copies share, lose their support.
+    Windows that begin alike are taken together. The support of such a stem is the say of the toxic
+    texts that have it, less a ``penalty`` for each use in an ordinary text. Near copies share one
+    say, or all their rare words would seem toxic. A text with enough evidence keeps only a part.
     """
     holders = defaultdict(list)
     for number, text in enumerate(toxic):
         for window in windows_of(text):
             holders[window].append(number)
-    suspects = {window for window, texts in holders.items() if len(texts) > usual[window]}
+    suspects = {window for window, texts in holders.items() if len(texts) > penalty * usual[window]}
+    # Most rare words of a text occur only in its near copies, which tells their number.
+    copies = [
+        median([len(holders[window]) for window in windows_of(text) if window not in usual] or [1])
+        for text in toxic
+    ]
     known = sorted(holders.keys() | usual.keys())
     usual_before = [0, *accumulate(usual[window] for window in known)]
     toxic_before = [0, *accumulate(len(holders.get(window, ())) for window in known)]
@@ -117,8 +128,8 @@ def _telling_windows(toxic: Sequence[str], usual: Counter) -> set[bytes]:
                 stem = window[:length]
                 stems.add((bisect_left(known, stem), bisect_left(known, stem + b"\xff")))
 
-    def support(texts: int, start: int, stop: int) -> float:
-        return texts / (1 + usual_before[stop] - usual_before[start])
+    def support(say: float, start: int, stop: int) -> float:
+        return say - penalty * (usual_before[stop] - usual_before[start])
 
     queue = [
         (-support(toxic_before[stop] - toxic_before[start], start, stop), stop - start, start, stop)
@@ -130,7 +141,8 @@ def _telling_windows(toxic: Sequence[str], usual: Counter) -> set[bytes]:
         promised, size, start, stop = heapq.heappop(queue)
         new = suspects.intersection(known[start:stop]) - telling
         texts = [number for window in new for number in holders[window]]
-        current = support(len({n for n in texts if found[n] < EVIDENCE}), start, stop)
+        says = ((1 if found[n] < EVIDENCE else _SAY_ONCE_EXPLAINED) / copies[n] for n in set(texts))
+        current = support(math.fsum(says), start, stop)
         if current < -promised:
             heapq.heappush(queue, (-current, size, start, stop))
         else:
@@ -139,8 +151,13 @@ def _telling_windows(toxic: Sequence[str], usual: Counter) -> set[bytes]:
     return telling
 
 
+def _framed(window: bytes) -> bytes:
+    """A window between blanks, and a checksum by which a whole match saves more than a near one."""
+    return b" %b %b" % (window, zlib.crc32(window).to_bytes(4))
+
+
 def _content(windows: Iterable[bytes]) -> bytes:
-    return b" ".join([b"\1" * 8, *sorted(windows), b"\1" * 16])
+    return b"".join([b"\1" * 8, *map(_framed, sorted(windows)), b"\1" * 16])
 
 
 def _length_under(content: bytes) -> Callable[[bytes], int]:
@@ -158,4 +175,4 @@ def _length_under(content: bytes) -> Callable[[bytes], int]:
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    return lambda window: len(compress(b"\2 %b %b" % (window, _PADDING)))
+    return lambda window: len(compress(b"\2" + _framed(window) + _PADDING))

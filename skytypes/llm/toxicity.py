@@ -21,7 +21,7 @@ from skytypes.reporting import report
 from skytypes.storage.workspace import snapshot
 
 # The curve assumed before any example is seen: intercept, then log-odds for each byte of margin.
-_PRIOR_CURVE = (-5.0, 1.5, 1.0)
+_PRIOR_CURVE = (-5.0, 0.8, 0.5)
 _CALIBRATION_FOLDS = 3
 _CALIBRATION_STEPS = 2000
 

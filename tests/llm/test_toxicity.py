@@ -56,7 +56,8 @@ def test_the_other_words_of_much_copied_abuse_stay_clean():
     copies = [f"{abusive(7)} copy{number}" for number in range(10)]
     toxic = [abusive(seed) for seed in range(100, 160)] + copies
     learned = ToxicityModel.fit(toxic, [prose(seed, 120) for seed in range(200, 400)])
-    assert set(learned.toxic.strip(b"\1").decode().split()) == set(ABUSE)
+    words = {*copies[0].split(), *ABUSE}
+    assert {word for word in words if f" {word} ".encode() in learned.toxic} == set(ABUSE)
 
 
 def test_the_sample_is_bounded_and_odd_labels_take_no_part(spark, reported):
