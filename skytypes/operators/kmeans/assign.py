@@ -47,7 +47,8 @@ def with_distances(df: DataFrame, centers: np.ndarray) -> tuple[DataFrame, Seque
     """Add one column per center with the squared distance to it, and give the columns' names."""
     own = list(map(quoted, df.columns))
     # Coordinates that can't be null spare the generated code a null test for every operation.
-    values = [f"coalesce({VECTOR}[{i}], double('nan')) AS _x{i}" for i in range(centers.shape[1])]
+    axes = range(centers.shape[1])
+    values = [f"coalesce(get({VECTOR}, {i}), double('nan')) AS _x{i}" for i in axes]
     names = [f"_distance{j}" for j in range(len(centers))]
     distances = []
     for name, center in zip(names, centers):

@@ -86,8 +86,9 @@ def test_both_ways_of_labelling_treat_ties_and_gaps_alike(spark, monkeypatch, in
 @pytest.mark.parametrize("vector", [None, [1.0], [1.0, 2.0, 3.0]], ids=["null", "short", "long"])
 def test_both_ways_of_labelling_refuse_other_widths(spark, monkeypatch, inline_limit, vector):
     monkeypatch.setattr(assigning, "MAX_INLINE_VALUES", inline_limit)
+    df = local_frame(spark, [(vector,)], "features array<double>")
     with pytest.raises(Exception, match="every vector must have 2 values"):
-        assigning.with_nearest(frame(spark, [vector]), np.zeros((1, 2))).collect()
+        assigning.with_nearest(df, np.zeros((1, 2))).collect()
 
 
 @pytest.mark.parametrize("unmerged_limit", [0, 10**6], ids=["merged by shuffle", "collected"])
