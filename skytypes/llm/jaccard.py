@@ -27,7 +27,7 @@ from skytypes.llm.components import smallest_reachable
 from skytypes.llm.overlap_search import search_tile
 from skytypes.llm.shingles import TOKEN, describe_sets, shared_tokens
 from skytypes.llm.skew import join_in_lanes, lane
-from skytypes.llm.tasks import id_and_text, run_bounds, slices
+from skytypes.llm.tasks import bounds_of, id_and_text, owners_of, slices, unpacked
 from skytypes.operators.lookup import join_lookup
 from skytypes.storage.workspace import snapshot
 
@@ -132,42 +132,29 @@ def drop_near_duplicates(
 
 def _contenders(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough to link, with their ``tokens``, ``prefix`` and ``own_home``."""
-    percent = similarity.percent
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = zip(batch["parts"], batch["size"].to_pylist())
-            tokens, prefixes, homes = zip(*(_settle(p.as_py(), size, percent) for p, size in sets))
-            yield (
-                batch.drop_columns(["parts"])
-                .append_column("tokens", pa.array(tokens, pa.binary()))
-                .append_column("prefix", pa.array(prefixes, pa.list_(pa.int64())))
-                .append_column("own_home", pa.array(homes, pa.int64()))
-            )
-
     schema = (
-        "set_key binary, node long, size long, copies long, "
-        "tokens binary, prefix array<long>, own_home long"
+        "set_key long, node long, size long, copies long, tokens binary, "
+        "prefix array<long>, own_home long"
     )
     return snapshot(
-        shared.filter(100 * F.col("shared") >= percent * F.col("size"))
-        .select("set_key", "node", "size", "copies", "parts")
-        .mapInArrow(settle, schema)
+        shared.filter(100 * F.col("shared") >= similarity.percent * F.col("size"))
+        .select("set_key", "node", "size", "copies", "tokens")
+        .mapInArrow(partial(_settle, percent=similarity.percent), schema)
     )
 
 
-def _settle(parts: list[bytes], size: int, percent: int) -> tuple[bytes, np.ndarray, int]:
-    """One set's packed tokens from rare to common, its prefix and its home."""
-    listed = np.frombuffer(b"".join(parts), TOKEN)
-    listed = listed.take(np.lexsort([listed["id"], listed["sets"]]))
-    starts = run_bounds(listed["id"])[:-1]
-    tokens = listed.take(starts)
-    tokens["weight"] = np.add.reduceat(listed["weight"], starts)
-    # The rarest common token of a link leaves enough weight from itself on.
-    weight_left = np.cumsum(tokens["weight"][::-1], dtype=np.int64)[::-1]
-    prefix = tokens[100 * weight_left >= percent * size]
-    homes = np.log2(prefix["sets"]).astype(np.uint64) << 57 | prefix["id"] >> 7
-    return tokens.tobytes(), prefix["id"].astype(np.int64), int(homes.max())
+def _settle(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "tokens"):
+        tokens, bounds = unpacked(batch["tokens"], TOKEN)
+        owners, weight_before = owners_of(np.diff(bounds)), bounds_of(tokens["weight"])
+        # The rarest common token of a link leaves enough weight from itself on.
+        weight_left = weight_before[bounds[1:]][owners] - weight_before[:-1]
+        places = np.flatnonzero(100 * weight_left >= percent * batch["size"].to_numpy()[owners])
+        prefixes, starts = tokens[places], np.searchsorted(places, bounds)
+        names = np.log2(prefixes["sets"]).astype(np.uint64) << 57 | prefixes["id"] >> 7
+        ids = pa.ListArray.from_arrays(starts, prefixes["id"].astype(np.int64))
+        homes = pa.array(np.maximum.reduceat(names, starts[:-1]).astype(np.int64))
+        yield batch.append_column("prefix", ids).append_column("own_home", homes)
 
 
 def _tiles(contenders: DataFrame, similarity: Similarity) -> DataFrame:
@@ -219,11 +206,11 @@ def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         tiles.repartition(*tile)
         .sortWithinPartitions(tile)
-        .mapInArrow(search, "set_key binary, node long, links long, root long")
+        .mapInArrow(search, "set_key long, node long, links long, root long")
     )
 
 
-def _links_in_tile(sets: list[dict], percent: int) -> Iterator[tuple[bytes, int, int, int]]:
+def _links_in_tile(sets: list[dict], percent: int) -> Iterator[tuple[int, int, int, int]]:
     if len(sets) < 2:
         return
     # A tile counts the pairs with a set that lives here, and if it has two blocks, those across.

@@ -30,7 +30,7 @@ SHINGLES_PER_SHARD = 2_000_000
 CROWDED_SAMPLE_SHARE, CROWDED_SAMPLE_COUNT = 0.001, 100
 MAX_CROWDED_SHINGLES = 100_000
 
-_KEY = np.dtype("V16")
+_OWNED_TOKEN = np.dtype([("set_key", "u8"), ("token", TOKEN)])
 _POSTING_SLICE_BYTES = 1 << 22
 _REMEMBERED_SETS = 200_000
 
@@ -61,10 +61,10 @@ class ShingleSets:
         distinct = run_bounds(hashes, owners_of(sizes))[:-1]
         return cls(hashes.take(distinct), np.searchsorted(distinct, bounds))
 
-    def keys(self) -> list[bytes]:
-        """A 128-bit digest of each set."""
-        spans = pairwise(self.bounds.tolist())
-        return [xxhash.xxh3_128_digest(self.hashes[start:stop]) for start, stop in spans]
+    def keys(self) -> np.ndarray:
+        """A 64-bit hash of each set."""
+        sets = (self.hashes[start:stop] for start, stop in pairwise(self.bounds.tolist()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, sets), np.uint64)
 
 
 def describe_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -73,15 +73,18 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = ShingleSets.of(batch["text"], width)
-            columns = [batch["doc_id"], sets.keys(), np.diff(sets.bounds)]
+            columns = [batch["doc_id"], sets.keys().view(np.int64), np.diff(sets.bounds)]
             yield pa.record_batch(columns, ["doc_id", "set_key", "n_shingles"])
 
-    return texts.mapInArrow(describe, "doc_id long, set_key binary, n_shingles long")
+    return texts.mapInArrow(describe, "doc_id long, set_key long, n_shingles long")
 
 
 def shared_tokens(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For each distinct set that shares a shingle: ``set_key``, the ``shared`` weight, and as
-    ``parts`` its packed tokens from each shard. One token may have weight in several parts."""
+    """For each distinct set that shares a shingle: ``set_key``, the ``shared`` weight, and its
+    packed ``tokens`` from rare to common.
+
+    Postings go to shards by their shingle, and the tokens that come of them to shards by their set.
+    """
     spark = texts.sparkSession
     shards = max(shuffle_partitions(spark), math.ceil(total_shingles / SHINGLES_PER_SHARD))
     crowded = spark.sparkContext.broadcast(_crowded_shingles(texts, width))
@@ -90,9 +93,9 @@ def shared_tokens(texts: DataFrame, width: int, total_shingles: int) -> DataFram
         texts.select("text")
         .mapInArrow(post, "shard int, keys binary, sizes binary, hashes binary")
         .repartitionById(shards, "shard")
-        .mapInArrow(partial(_invert, crowded=crowded), "set_key binary, shared long, part binary")
-        .groupBy("set_key")
-        .agg(F.sum("shared").alias("shared"), F.collect_list("part").alias("parts"))
+        .mapInArrow(partial(_invert, shards=shards, crowded=crowded), "shard int, tokens binary")
+        .repartitionById(shards, "shard")
+        .mapInArrow(_gather, "set_key long, shared long, tokens binary")
     )
 
 
@@ -130,27 +133,30 @@ def _find_crowded(hashes: np.ndarray, crowded: pa.Table) -> tuple[np.ndarray, np
     return np.flatnonzero(rows.is_valid()), crowded["sets"].take(rows.drop_null()).to_numpy()
 
 
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shard numbers that rise with the hash."""
+    return ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+
+
 def _post(
     batches: Iterator[pa.RecordBatch], width: int, shards: int, crowded: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """For each slice and shard, one row of packed postings. A task sends copies only once."""
-    sent: set[bytes] = set()
+    sent: set[int] = set()
     for batch in slices(batches, "text", _POSTING_SLICE_BYTES):
         sets = ShingleSets.of(batch["text"], width)
-        digests, sizes = sets.keys(), np.diff(sets.bounds)
+        keys, sizes = sets.keys(), np.diff(sets.bounds)
         if len(sent) > _REMEMBERED_SETS:
             sent.clear()
-        for row, digest in enumerate(digests):
-            if digest in sent:
+        for row, key in enumerate(keys.tolist()):
+            if key in sent:
                 sizes[row] = 0
-            sent.add(digest)
-        keys = np.frombuffer(b"".join(digests), _KEY)
-        hashes, owners = sets.hashes.take(ranges(sets.bounds[:-1], sizes)), owners_of(sizes)
+            sent.add(key)
+        hashes, owners = sets.hashes.take(ranges(sets.bounds[:-1], sizes)), keys.repeat(sizes)
 
-        routes = hashes >> 32
+        shard = _shard_of(hashes, shards)
         places, _ = _find_crowded(hashes, crowded.value)
-        routes[places] = keys.view("u4")[::4][owners[places]]
-        shard = (routes * shards >> 32).astype(np.min_scalar_type(shards))
+        shard[places] = _shard_of(owners[places], shards)
         order = np.argsort(shard, kind="stable")
         shard, hashes, owners = shard.take(order), hashes.take(order), owners.take(order)
         entries = run_bounds(shard, owners)
@@ -158,32 +164,32 @@ def _post(
         yield pa.record_batch(
             {
                 "shard": shard[entries[rows[:-1]]].astype(np.int32),
-                "keys": packed(keys.take(owners[entries[:-1]]), rows),
+                "keys": packed(owners[entries[:-1]], rows),
                 "sizes": packed(np.diff(entries).astype(np.int32), rows),
                 "hashes": packed(hashes, entries[rows]),
             }
         )
 
 
-def _sorted_postings(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's distinct set keys, and its postings by hash: the hashes and their sets' numbers."""
+def _sorted_postings(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's distinct postings in the order of their hashes: those, and their sets' keys."""
     keys, sizes, hashes = (
         np.concatenate([unpacked(batch[name], dtype)[0] for batch in batches])
-        for name, dtype in [("keys", _KEY), ("sizes", np.int32), ("hashes", np.uint64)]
+        for name, dtype in [("keys", np.uint64), ("sizes", np.int32), ("hashes", np.uint64)]
     )
-    halves = keys.view("u8").reshape(-1, 2).T
-    by_key = np.lexsort(halves)
-    first = by_key[run_bounds(*halves[:, by_key])[:-1]]
+    keys, first = np.unique(keys, return_index=True)
     hashes = hashes.take(ranges(bounds_of(sizes)[first], sizes[first]))
     order = np.argsort(hashes)
-    return keys[first], hashes.take(order), owners_of(sizes[first]).astype(np.int32).take(order)
+    return hashes.take(order), keys.repeat(sizes[first]).take(order)
 
 
-def _invert(batches: Iterator[pa.RecordBatch], crowded: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Build one shard's inverted lists, and give each set its tokens."""
+def _invert(
+    batches: Iterator[pa.RecordBatch], shards: int, crowded: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """Build one shard's inverted lists, and send their tokens to the shards of their sets."""
     if not (batches := list(batches)):
         return
-    keys, hashes, owners = _sorted_postings(batches)
+    hashes, owners = _sorted_postings(batches)
     is_shared = np.zeros(len(hashes), bool)
     repeats = np.flatnonzero(hashes[1:] == hashes[:-1])
     is_shared[repeats] = is_shared[repeats + 1] = True
@@ -192,21 +198,38 @@ def _invert(batches: Iterator[pa.RecordBatch], crowded: Broadcast) -> Iterator[p
 
     lists = run_bounds(hashes)
     lengths = np.diff(lists)
-    ids = np.repeat(np.add.reduceat(keys.view("u8")[::2][owners], lists[:-1]), lengths)
-    sets = np.repeat(lengths, lengths)
+    owned = np.empty(len(hashes), _OWNED_TOKEN)
+    owned["set_key"], tokens = owners, owned["token"]
+    tokens["id"] = np.add.reduceat(owners, lists[:-1]).repeat(lengths)
+    tokens["sets"], tokens["weight"] = lengths.repeat(lengths), 1
     places, estimates = _find_crowded(hashes, crowded.value)
-    ids[places], sets[places] = hashes[places], np.minimum(estimates, np.iinfo("u4").max)
-
-    order = np.lexsort([ids, owners])
-    runs = run_bounds(ids[order], owners[order])
-    first = order[runs[:-1]]
-    tokens = np.empty(len(first), TOKEN)
-    tokens["id"], tokens["sets"], tokens["weight"] = ids[first], sets[first], np.diff(runs)
-    rows = run_bounds(owners[first])
-    yield pa.record_batch(
-        {
-            "set_key": packed(keys[owners[first[rows[:-1]]]], np.arange(len(rows))),
-            "shared": np.diff(runs[rows]),
-            "part": packed(tokens, rows),
-        }
-    )
+    tokens["id"][places] = hashes[places]
+    tokens["sets"][places] = np.minimum(estimates, np.iinfo(np.uint32).max)
+
+    owned = _added_up(owned)
+    shard = _shard_of(owned["set_key"], shards)
+    rows = run_bounds(shard)
+    yield pa.record_batch({"shard": shard[rows[:-1]].astype(np.int32), "tokens": packed(owned, rows)})
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each set of a shard."""
+    if parts := [unpacked(batch["tokens"], _OWNED_TOKEN)[0] for batch in batches]:
+        owned = _added_up(np.concatenate(parts))
+        rows = run_bounds(owned["set_key"])
+        yield pa.record_batch(
+            {
+                "set_key": owned["set_key"][rows[:-1]].view(np.int64),
+                "shared": np.add.reduceat(owned["token"]["weight"], rows[:-1], dtype=np.int64),
+                "tokens": packed(owned["token"], rows),
+            }
+        )
+
+
+def _added_up(owned: np.ndarray) -> np.ndarray:
+    """Each set's tokens once, from rare to common, with their summed weights."""
+    owned = owned.take(np.lexsort([owned["token"]["id"], owned["token"]["sets"], owned["set_key"]]))
+    starts = run_bounds(owned["set_key"], owned["token"]["id"])[:-1]
+    distinct = owned.take(starts)
+    distinct["token"]["weight"] = np.add.reduceat(owned["token"]["weight"], starts)
+    return distinct
