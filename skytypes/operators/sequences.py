@@ -117,6 +117,36 @@ def with_earlier_max(
     return rows.select(*df.columns, name)
 
 
+def with_nearest_values(
+    df: DataFrame, values: Sequence[str], group_by: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Add ``<value>_before`` and ``<value>_after``: the nearest non-null value on either side.
+
+    Only rows without values may tie in the order. ``df`` is read several times.
+    """
+    sliced = slice_groups(df, group_by, order_by)
+    sides = [("before", "lag", F.max_by), ("after", "lead", F.min_by)]
+    wanted = [(f"{value}_{side}", value, *how) for value in values for side, *how in sides]
+    rows = sliced.rows.withColumns(
+        {name: _first_non_null(look, value, sliced.window()) for name, value, look, _ in wanted}
+    )
+    if sliced.has_cuts:
+        place, in_order = F.struct(*order_by), Window.partitionBy(*group_by).orderBy(SLICE)
+        borders = [
+            outermost(value, F.when(F.isnotnull(value), place)).alias(name)
+            for name, value, _, outermost in wanted
+        ]
+        beyond = [_first_non_null(look, n, in_order).alias(f"_{n}") for n, _, look, _ in wanted]
+        carried = sliced.cut_rows().groupBy(SLICE, *group_by).agg(*borders).select(SLICE, *beyond)
+        rows = sliced.join_per_slice(rows, carried)
+        rows = rows.withColumns({name: F.coalesce(name, f"_{name}") for name, *_ in wanted})
+    return rows.select(*df.columns, *(name for name, *_ in wanted))
+
+
+def _first_non_null(look: str, column: str, window: WindowSpec) -> Column:
+    return F.expr(f"{look}({column}) IGNORE NULLS").over(window)
+
+
 def _steps(df: DataFrame, series: Series, extra: Sequence[str], proxy: DataFrame | None) -> Sliced:
     """One row per key and time, with what it sees within its slice.
 

@@ -68,3 +68,7 @@ IN_TIME_ORDER = "ORDER BY observed_at NULLS LAST, reading_id"
 USABLE = f"(SELECT * FROM readings WHERE {ALL_FINITE})"
 USABLE_IN_MPH = f"(SELECT * {IN_MPH} FROM {USABLE})"
 POINTS = f"(SELECT *, {z_vector()} AS z FROM {USABLE})"
+LAST_REPORTS = """(
+    SELECT * FROM readings WHERE station_id IS NOT NULL AND observed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY reading_id DESC) = 1
+)"""

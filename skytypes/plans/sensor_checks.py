@@ -12,11 +12,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytypes.functions import units
 from skytypes.functions.missing import all_finite
-from skytypes.operators.sequences import Series, episodes
-from skytypes.operators.vectors import vector_of
+from skytypes.functions.units import METERS_PER_SECOND
+from skytypes.operators.conversion import multiply_columns
+from skytypes.operators.selection import last_per_key
+from skytypes.operators.sequences import Series, episodes, with_nearest_values
+from skytypes.operators.vectors import as_doubles, vector_of
+from skytypes.reporting import report
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
 from skytypes.sources.tables import Tables, read_table
+from skytypes.storage.workspace import snapshot
 
 # The lowest and highest believable value of a column or SQL expression, in the table's units.
 PLAUSIBLE_RANGES = {
@@ -31,6 +37,8 @@ PLAUSIBLE_RANGES = {
 }
 # Values that the weather itself holds for hours: calm air and fog.
 NATURAL_PLATEAUS = {"avg_wind_speed": 0, "max_wind_speed": 0, "relative_humidity": 100}
+# What a portable kit measures in the same way as a station.
+KIT_FEATURES = ("air_pressure", "air_temp", "avg_wind_speed", "relative_humidity")
 
 
 def implausible_readings(
@@ -85,3 +93,50 @@ def stuck_sensor_days(
             *("value", "n", "started_at", "ended_at"),
         )
     )
+
+
+def station_sensor_bias(
+    spark: SparkSession, source: Tables, *, max_distance_minutes: int = 30
+) -> DataFrame:
+    """How far each station's sensors lie above the crews' portable kits, in the mean and as RMS.
+
+    Each form is paired with the nearest reading of its station, ties to the earlier and then to the
+    highest id. A speed in an unknown unit isn't compared. Reports how many forms found no reading.
+    """
+    place = ["station_id", "observed_at"]
+    readings, forms = (
+        read_table(spark, source, table, [*place, own, *KIT_FEATURES], HAS_STATION_AND_TIME)
+        for table, own in (("readings", "reading_id"), ("field_readings", "wind_unit"))
+    )
+    unit = F.col("wind_unit")
+    to_mps = F.when(units.is_known_unit(unit), units.factor_column(unit, F.lit(METERS_PER_SECOND)))
+    forms = multiply_columns(as_doubles(forms, KIT_FEATURES), ["avg_wind_speed"], to_mps)
+    reading = F.struct("observed_at", vector_of(KIT_FEATURES).alias("values")).alias("reading")
+    timeline = snapshot(
+        last_per_key(readings, place, ["reading_id"])
+        .select(*place, reading)
+        .unionByName(forms.select(*place, vector_of(KIT_FEATURES).alias("kit")), True)
+        .withColumn("is_form", F.isnotnull("kit"))
+    )
+
+    reach = F.lit(timedelta(minutes=max_distance_minutes))
+    since = F.col("observed_at") - F.col("reading_before.observed_at")
+    until = F.col("reading_after.observed_at") - F.col("observed_at")
+    nearest = F.when(since <= F.least(until, reach), F.col("reading_before.values"))
+    nearest = nearest.when(until <= reach, F.col("reading_after.values"))
+    pairs = snapshot(
+        with_nearest_values(timeline, ["reading"], ["station_id"], ["observed_at", "is_form"])
+        .filter("is_form")
+        .select("station_id", F.zip_with(nearest, "kit", lambda a, b: a - b).alias("differences"))
+    )
+    report(forms_without_reading=pairs.filter("differences IS NULL").count())
+    return (
+        pairs.select("station_id", F.posexplode("differences").alias("number", "difference"))
+        .filter(all_finite(["difference"]))
+        .groupBy("station_id", F.lit(list(KIT_FEATURES))[F.col("number")].alias("feature"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("difference").alias("bias"),
+            F.expr("sqrt(avg(difference * difference)) AS rms"),
+        )
+    )

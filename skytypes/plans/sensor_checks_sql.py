@@ -1,7 +1,7 @@
 """Plain SQL for the jobs of :mod:`skytypes.plans.sensor_checks`."""
 
-from skytypes.plans.common_sql import UNION, long_form
-from skytypes.plans.sensor_checks import PLAUSIBLE_RANGES
+from skytypes.plans.common_sql import LAST_REPORTS, UNION, each, long_form
+from skytypes.plans.sensor_checks import KIT_FEATURES, PLAUSIBLE_RANGES
 
 IMPLAUSIBLE_VALUES = UNION.join(
     f"""
@@ -43,3 +43,26 @@ WHERE n >= 6
     AND NOT (feature LIKE '%wind_speed' AND value = 0)
     AND NOT (feature = 'relative_humidity' AND value = 100)
 """
+
+_DIFFERENCE = "SELECT station_id, '{f}' AS feature, reading.{f} - {f}::DOUBLE AS d FROM pairs"
+
+SENSOR_BIASES = f"""
+WITH reports AS {LAST_REPORTS}, pairs AS (
+    SELECT * REPLACE (
+        avg_wind_speed::DOUBLE * CASE lower(wind_unit)
+            WHEN 'miles per hour' THEN 0.44704::DOUBLE WHEN 'meters per second' THEN 1 END
+        AS avg_wind_speed
+    ), (
+        SELECT r FROM reports r
+        WHERE r.station_id = f.station_id
+            AND abs(epoch_us(r.observed_at) - epoch_us(f.observed_at)) <= 30 * 60e6
+        ORDER BY abs(epoch_us(r.observed_at) - epoch_us(f.observed_at)), r.observed_at
+        LIMIT 1
+    ) AS reading
+    FROM field_readings f
+)
+SELECT station_id, feature, count(*) AS n, avg(d) AS bias, sqrt(avg(d * d)) AS rms
+FROM ({each(_DIFFERENCE, UNION, KIT_FEATURES)})
+WHERE isfinite(d)
+GROUP BY ALL
+"""

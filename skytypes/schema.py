@@ -13,6 +13,7 @@ FEATURES = (
     "relative_humidity",
 )
 WIND_SPEEDS = ("avg_wind_speed", "max_wind_speed")
+WIND_DIRECTIONS = ("avg_wind_direction", "max_wind_direction")
 DEFAULT_STATION = 92
 
 READING_KEYS = ("reading_id", "station_id", "observed_at")

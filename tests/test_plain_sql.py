@@ -11,6 +11,8 @@ from skytypes.plans import (
     preparation_sql,
     profiles,
     profiles_sql,
+    repair,
+    repair_sql,
     requests,
     requests_sql,
     scaling,
@@ -66,6 +68,8 @@ PLAIN_SQL = {
     winds.fire_weather_by_cluster: winds_sql.FIRE_WEATHER_SHARES,
     sensor_checks.implausible_readings: sensor_checks_sql.IMPLAUSIBLE_VALUES,
     sensor_checks.stuck_sensor_days: sensor_checks_sql.STUCK_SENSOR_DAYS,
+    sensor_checks.station_sensor_bias: sensor_checks_sql.SENSOR_BIASES,
+    repair.fill_short_gaps: repair_sql.REPAIRED_READINGS,
     readings.stream_prepare_readings: readings_sql.DISTINCT_PREPARED_READINGS,
     readings.stream_kept_counts: readings_sql.KEPT_COUNTS,
     readings.stream_running_scaler: readings_sql.STATION_SCALERS,

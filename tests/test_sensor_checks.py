@@ -3,7 +3,7 @@
 import math
 from datetime import date, datetime, timedelta
 
-from skytypes.plans import sensor_checks, winds
+from skytypes.plans import repair, sensor_checks, winds
 from skytypes.schema import FEATURES
 from tests import awkward
 
@@ -64,6 +64,32 @@ def test_a_sensor_may_stick_in_the_middle_of_a_day_or_across_midnight(spark, tmp
     ]
 
 
+def test_short_gaps_are_filled_and_directions_turn_the_short_way(spark, tmp_path, reported):
+    gaps = dict(air_temp=math.inf, avg_wind_direction=None, max_wind_direction=math.nan)
+    rows = [
+        reading(1, 92, 0, air_temp=10.0, avg_wind_direction=350.0, max_wind_direction=270.0),
+        reading(2, 92, 30),
+        reading(3, 92, 30, **gaps),
+        reading(4, 92, 120, air_temp=14.0, avg_wind_direction=30.0, max_wind_direction=90.0),
+        reading(5, 92, 130, air_temp=None),
+        reading(6, 92, 241),
+    ]
+    repaired = repair.fill_short_gaps(spark, awkward.write_tables(tmp_path, readings=rows))
+    found = repaired.filter("reading_id IN (2, 3, 5)").select("reading_id", *gaps, "filled_count")
+    assert sorted(found.collect()) == [(3, 11, 0, 315, 3), (5, None, 180, 190, 0)]
+    assert (reported()["completed_rows"], reported()["incomplete_rows"]) == (1, 1)
+
+
+def test_a_form_is_paired_with_the_nearest_reading_within_reach(spark, tmp_path, reported):
+    rows = [reading(i, 92, at, air_temp=20.0 + i) for i, at in enumerate([0, 0, 20, 200])]
+    blank = [None] * 7
+    forms = [(1, 92, MORNING + timedelta(minutes=at), None, 20.0, *blank) for at in (10, 50, 51, 170)]
+    data_dir = awkward.write_tables(tmp_path, readings=rows, field_readings=forms)
+    found = sensor_checks.station_sensor_bias(spark, data_dir).collect()
+    assert found == [(92, "air_temp", 3, (1 + 2 + 3) / 3, math.sqrt((1 + 4 + 9) / 3))]
+    assert reported()["forms_without_reading"] == 1
+
+
 def test_the_northern_sector_reaches_across_zero(spark, tmp_path):
     directions = [348.74, 348.75, 360.0, 0.0, 11.24, 11.25, 999.0]
     rows = [reading(i, avg_wind_direction=degrees) for i, degrees in enumerate(directions)]
