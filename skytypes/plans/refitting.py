@@ -157,6 +157,17 @@ def per_station_kmeans(
     start = read_centers(spark, source, centers)
     readings = usable_readings(spark, source, ["station_id"]).filter("station_id IS NOT NULL")
     journal = Journal.for_job(spark, output, "station-models")
+    return fit_each_station(journal, readings, start, stations_per_step)
+
+
+def fit_each_station(
+    journal: Journal,
+    readings: DataFrame,
+    start: np.ndarray,
+    stations_per_step: int = STATIONS_PER_STEP,
+) -> DataFrame:
+    """Complete the journal's ``scalers`` and ``clusters`` from usable readings; give the latter."""
+    spark = journal.spark
     if not journal.latest():
         step = journal.begin()
         step.write("scalers", summarize(readings, FEATURES, by=["station_id"]))

@@ -245,10 +245,11 @@ class Step:
         folders |= self._save_parts(name, df, part)
         self._tables[name] = StoredTable(df.schema.jsonValue(), folders)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows that this step has written under a name."""
+    def read(self, name: str, *parts: str) -> DataFrame:
+        """The rows that this step has written under a name, or only some parts of them."""
         table = self._tables[name]
-        return self.journal.read_folders(table.schema, list(table.folders.values()))
+        folders = [table.folders[part] for part in parts or table.folders]
+        return self.journal.read_folders(table.schema, folders)
 
     def commit(self, **facts: Any) -> None:
         """Publish the step. It fails if another writer has finished a step since it began."""
