@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 
 from skytypes.plans import (
     aggregated,
+    drift,
+    dry_winds,
     inventory,
     loading,
     models,
     preparation,
     profiles,
     refitting,
+    repair,
     requests,
     scaling,
     sensor_checks,
@@ -43,6 +46,7 @@ TOPICS: dict[str, list[Job]] = {
         preparation.field_feature_vectors,
         preparation.combine_field_and_station_readings,
         preparation.prepare_archive,
+        repair.fill_short_gaps,
     ],
     "Knowing the archive": [
         inventory.archive_row_numbers,
@@ -54,6 +58,7 @@ TOPICS: dict[str, list[Job]] = {
         inventory.feature_principal_components,
         sensor_checks.implausible_readings,
         sensor_checks.stuck_sensor_days,
+        sensor_checks.station_sensor_bias,
     ],
     "Scaling": [
         scaling.feature_mean_std,
@@ -79,6 +84,7 @@ TOPICS: dict[str, list[Job]] = {
         refitting.kmeans_holdout_cost,
         refitting.quarterly_warm_start,
         refitting.per_station_kmeans,
+        drift.refit_on_drift,
         aggregated.hourly_wind_vector_clusters,
         aggregated.station_climate_groups,
         profiles.wind_profile_clusters,
@@ -98,6 +104,7 @@ TOPICS: dict[str, list[Job]] = {
         weather_types.cluster_transitions,
         winds.cluster_wind_roses,
         winds.fire_weather_by_cluster,
+        dry_winds.station_dry_wind_days,
     ],
     "Streams": [
         readings.stream_prepare_readings,

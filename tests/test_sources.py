@@ -91,6 +91,18 @@ def test_an_account_in_the_address_and_a_named_query_are_used(spark, database, s
     assert_same_rows(rows.collect(), expected.collect())
 
 
+def test_the_database_evaluates_a_select_or_rejects_it(spark, database, stored, reported):
+    settings = dict(table_text="readings", station=7, station_text='"station_id"', order_by=["n"])
+    rows = station.database_select_scan(
+        spark, database, column_text='ABSVAL(-"reading_id") AS "n"', details=True, **settings
+    )
+    ids = sorted(row.reading_id for row in stored.filter("station_id = 7").collect())
+    assert sorted(rows.collect()) == [(n, number) for number, n in enumerate(ids, 1)]
+    assert (reported()["rows"], reported()["first_row"]) == (len(ids), (ids[0], 1))
+    with pytest.raises(DatabaseError, match="NO_SUCH_FUNCTION"):
+        station.database_select_scan(spark, database, column_text="no_such_function(1)", **settings)
+
+
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="not a table name"):
         database.rows_where(spark, "readings WHERE 1 = 1 --", "station_id", 92)
