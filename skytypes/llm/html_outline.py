@@ -156,7 +156,9 @@ class _Reader:
             return
         top = self._stack[-1]
         block = tag if tag in BLOCKS else top.block
-        element = _Open(tag, block, top.container, top.furniture + is_furniture)
+        # Whatever the elements around the page's main part are called, they are only its layout.
+        is_main = "main" in (tag, attributes.get("role"))
+        element = _Open(tag, block, top.container, 0 if is_main else top.furniture + is_furniture)
         if tag in CONTAINERS:
             step = ".".join([tag, *sorted(set(_NUMBERED.sub("#", classes.lower()).split()))])
             element.container = Container(
