@@ -53,6 +53,8 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category|author
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NUMBERED = re.compile(r"(?<=[-_])[a-z]*+\d[a-z\d]*+")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _PATH_STEPS = 8
 
 
@@ -128,7 +130,8 @@ class _Reader:
         self._pieces: list[tuple[str, int, bool]] = []
 
     def text(self, raw: str) -> None:
-        self._pieces.append((unescape(raw), self._stack[-1].furniture, self._open["a"] > 0))
+        text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        self._pieces.append((text, self._stack[-1].furniture, self._open["a"] > 0))
 
     def end_block(self) -> None:
         """Close the running block, leaving out furniture that stands inline in it."""

@@ -59,6 +59,7 @@ def test_furniture_and_markup_leave_no_trace():
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<form><article><p>wrapped</article><p>search</form>", "wrapped"),
         ("<p>x<div class=sidebar-left><main><p>laid out</main><p>side</div>", "laid out"),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER} A"),
         ("<p>kept<script>never closed", "kept"),
         ("<p>kept<a href='cut", "kept"),
         ("<div class=t>first part</div><div class=u>x</div><div class=t>b</div>", "first part\nb"),
