@@ -209,7 +209,8 @@ def _invert(
     owned = _added_up(owned)
     shard = _shard_of(owned["set_key"], shards)
     rows = run_bounds(shard)
-    yield pa.record_batch({"shard": shard[rows[:-1]].astype(np.int32), "tokens": packed(owned, rows)})
+    columns = [shard[rows[:-1]].astype(np.int32), packed(owned, rows)]
+    yield pa.record_batch(columns, ["shard", "tokens"])
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

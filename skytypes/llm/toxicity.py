@@ -86,8 +86,9 @@ def train_toxicity_model(
             if 0 < row["size"] <= room:
                 room -= row["size"]
                 chosen.append((row.doc_id, row.draw, label))
-    wanted = F.broadcast(local_frame(docs.sparkSession, chosen, "doc_id long, draw long, label int"))
-    sample = texts.join(wanted, ["doc_id", "draw"]).distinct().toArrow().sort_by("draw")
+    wanted = local_frame(docs.sparkSession, chosen, "doc_id long, draw long, label int")
+    sampled = texts.join(F.broadcast(wanted), ["doc_id", "draw"]).distinct()
+    sample = sampled.toArrow().sort_by("draw")
     ordinary, toxic = (
         sample["text"].filter(sample["label"].to_numpy() == label).to_pylist() for label in (0, 1)
     )

@@ -14,7 +14,8 @@ from tests.llm.corpora import column_by_id, prose
 
 FULL_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p > b {}</style></head>
 <body class="has-sidebar comments-open"><header><h1>Site</h1></header>
-<div id="cookieNotice">We use cookies.</div><ul><li><a href="/">Home</a><li><a href=/a/>About</a></ul>
+<div id="cookieNotice">We use cookies.</div>
+<ul><li><a href="/">Home</a><li><a href=/a/>About</a></ul>
 <div class="page with-sidebar"><ARTICLE data-x="a > b"><header><h1>Rain &amp; wind</h1></header>
 <p>It <b>rained</b>,\n  then&nbsp;it <a href="#">blew</a>.<span class="ad">Buy</span>
 <div class="ad-slot"><p>Buy more</div><script>let a = "</p></article>";</script><!-- <p>no -->
@@ -26,7 +27,7 @@ FULL_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p > b {}</sty
 def opaque_page(number, article_words, comment_words):
     """Nothing but the host's other pages tells the article from the comments."""
     article, comments = prose(number, article_words, 999), prose(-number - 99, comment_words, 999)
-    html = f'<div class="w post-{number}"><div class="k"><p>{article}</div><div class="m">{comments}'
+    html = f'<div class="w post-{number}"><div class=k><p>{article}</div><div class=m>{comments}'
     return html, article
 
 

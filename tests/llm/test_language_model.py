@@ -57,7 +57,7 @@ def test_word_order_is_learned_across_a_skipped_word(spark):
     def text(seed):
         draw = random.Random(seed)
         topics = draw.choices(range(8), k=150)
-        return [word for n in topics for word in (f"open{n}", f"any{draw.randrange(20)}", f"shut{n}")]
+        return [w for n in topics for w in (f"open{n}", f"any{draw.randrange(20)}", f"shut{n}")]
 
     training = texts_frame(spark, ((seed, " ".join(text(seed))) for seed in range(600)))
     unseen = text(-1000)

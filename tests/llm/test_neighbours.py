@@ -68,6 +68,8 @@ def test_unusable_rows_take_no_part_and_repeats_count_once(spark):
     assert found == {1: [(2, 2), (3, -1)], 2: [(1, 2), (3, -2)], 3: [(1, -1), (2, -2)]}
 
 
-@pytest.mark.parametrize("rows, queries", [([], "true"), ([(1, [1.0])], "true"), ([(1, [1.0])], "false")])
+@pytest.mark.parametrize(
+    "rows, queries", [([], "true"), ([(1, [1.0])], "true"), ([(1, [1.0])], "false")]
+)
 def test_without_candidates_or_queries_nothing_is_found(spark, rows, queries):
     assert searched(spark, rows, 5, queries) == {}

@@ -25,7 +25,8 @@ def corpus_dir(tmp_path_factory):
 def test_each_stage_takes_effect(spark, corpus_dir, tmp_path, reported):
     pieces = corpus_pipeline.run(spark, corpus_dir, output=str(tmp_path))
     assert {row.doc_id for row in pieces.collect()} == {i for i in range(120) if i % 5}
-    assert [reported()[f"rows_after_{name}"] for name, _ in corpus_pipeline.STAGES[:3]] == [122, 98, 96]
+    counts = [reported()[f"rows_after_{name}"] for name, _ in corpus_pipeline.STAGES]
+    assert counts[:3] == [122, 98, 96]
     kept = spark.read.parquet(str(tmp_path / "near_duplicates"))
     assert kept.dtypes == spark.read.parquet(f"{corpus_dir}/documents.parquet").dtypes
     assert all(FOOTER not in row.text and row.n_chars == len(row.text) for row in kept.collect())

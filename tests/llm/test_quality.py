@@ -25,7 +25,8 @@ def judged(spark, rows):
 
 def test_verdicts_match_plain_sql(spark, sample_dir, tmp_path):
     for data_dir in (sample_dir, write_documents(tmp_path, ODD_TEXTS + REPEATS, ["a", None])):
-        assert_matches_sql(jobs.quality_verdicts(spark, data_dir), data_dir, "documents", QUALITY_VERDICTS)
+        verdicts = jobs.quality_verdicts(spark, data_dir)
+        assert_matches_sql(verdicts, data_dir, "documents", QUALITY_VERDICTS)
 
 
 def test_lines_go_only_on_the_host_that_repeats_them(spark):

@@ -44,7 +44,8 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path)
 
 def test_abuse_is_found_anywhere_in_a_text_and_odd_texts_are_clean(spark, model):
     long = prose(1000, 60_000)
-    toxic = [f"{long} dweezil snarkface", "GRUMBLEWORT, (Klonkhead)!", "日本" * 40 + "grumblesnout" * 2]
+    unspaced = "日本" * 40 + "grumblesnout" * 2
+    toxic = [f"{long} dweezil snarkface", "GRUMBLEWORT, (Klonkhead)!", unspaced]
     rows = [*enumerate([*toxic, long, *ODD_TEXTS]), (50, "one"), (50, "one"), (None, "no id")]
     scored = with_toxicity(texts_frame(spark, rows, ["toxicity", "score"]), model)
     assert scored.columns == ["doc_id", "text", "toxicity", "score"]

@@ -35,7 +35,8 @@ def judged(spark, urls, rules):
 
 
 def test_verdicts_match_plain_sql(spark, sample_dir, tmp_path):
-    odd_dir = write_table(tmp_path, "pages", dict(page_id="int64", url="string"), enumerate(ODD_URLS))
+    columns = dict(page_id="int64", url="string")
+    odd_dir = write_table(tmp_path, "pages", columns, enumerate(ODD_URLS))
     for data_dir in (sample_dir, odd_dir):
         assert_matches_sql(jobs.url_verdicts(spark, data_dir), data_dir, "pages", URL_VERDICTS)
 
