@@ -15,7 +15,7 @@ _NEAR, _FAR = 0, 1
 
 @dataclass(frozen=True)
 class WeightedSample(PointSet):
-    """A share of the near points and all far ones. In totals a near point counts ``1 / rate`` times.
+    """A share of the near points and all far ones. A near point weighs ``1 / rate``.
 
     Standardized points have a mean squared length of at most their width. So at most the share
     ``rate`` of them is *far*, with a squared length beyond ``width / rate``.

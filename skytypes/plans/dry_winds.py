@@ -51,7 +51,7 @@ def station_dry_wind_days(
     return (
         points.selectExpr("*", *z_scores)
         .selectExpr("*", f"array({', '.join(distances)}) AS distances")
-        .groupBy("station_id", F.col("observed_at").cast("date").alias("observed_day"), "cluster_no")
+        .groupBy("station_id", F.expr("date(observed_at) AS observed_day"), "cluster_no")
         .agg(
             F.count_if(is_dry).alias("n"),
             F.max(gust).alias("peak_gust_mph"),

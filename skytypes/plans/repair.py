@@ -66,7 +66,8 @@ def _interpolated_sql(feature: str, gap: timedelta) -> str:
     )
     change = f"({after}.value - {before}.value)"
     if feature in WIND_DIRECTIONS:
-        turned = f"pmod({before}.value + (180 - pmod(180 - {change}, 360)) * {passed} / {span}, 360)"
+        arc = f"(180 - pmod(180 - {change}, 360))"
+        turned = f"pmod({before}.value + {arc} * {passed} / {span}, 360)"
         value = f"IF({turned} >= 360 - 1e-6, 0D, {turned})"
     else:
         value = f"{before}.value + {change} * ({passed} / {span})"

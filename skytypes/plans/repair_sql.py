@@ -4,7 +4,8 @@ from skytypes.plans.common_sql import LAST_REPORTS, each, long_form
 
 REPAIRED_READINGS = f"""
 WITH cells AS (
-    SELECT station_id, observed_at, reading_id, feature, CASE WHEN isfinite(value) THEN value END AS x
+    SELECT station_id, observed_at, reading_id, feature,
+        CASE WHEN isfinite(value) THEN value END AS x
     FROM ({long_form(LAST_REPORTS)})
 ), known AS (
     SELECT * FROM cells WHERE x IS NOT NULL
@@ -12,7 +13,7 @@ WITH cells AS (
     SELECT c.*, feature LIKE '%direction' AS is_angle, ((b.x - a.x) % 360 + 360) % 360 AS turn,
         epoch_us(b.observed_at) - epoch_us(a.observed_at) AS span,
         a.x + (epoch_us(c.observed_at) - epoch_us(a.observed_at)) / span
-            * CASE WHEN NOT is_angle THEN b.x - a.x WHEN turn > 180 THEN turn - 360 ELSE turn END AS y
+            * if(is_angle, if(turn > 180, turn - 360, turn), b.x - a.x) AS y
     FROM cells c
     ASOF LEFT JOIN (SELECT station_id AS s, feature AS f, observed_at, x FROM known) a
         ON c.station_id = a.s AND c.feature = a.f AND c.observed_at > a.observed_at

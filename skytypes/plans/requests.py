@@ -130,7 +130,8 @@ def requested_cluster_runs(
     _report_refused(step.read("results"))
 
     valid = pending.filter("reason IS NULL")
-    selected = snapshot(_of_stations(readings.select("station_id", *map(quoted, measurable)), valid))
+    measured = readings.select("station_id", *map(quoted, measurable))
+    selected = snapshot(_of_stations(measured, valid))
     unfinished = 0
     for batch in _cheapest_first(valid, requests_per_step):
         results = _run_together(selected, measurable, batch)
@@ -139,7 +140,7 @@ def requested_cluster_runs(
         step.write("results", local_frame(spark, results, _RESULT_SCHEMA), append=True)
         step.commit()
     if unfinished:
-        raise UnfinishedRequests(f"{unfinished} valid requests have no result in {journal.root.path}")
+        raise UnfinishedRequests(f"{unfinished} requests have no result in {journal.root.path}")
     return journal.read("results").drop("reason")
 
 

@@ -19,9 +19,10 @@ from skytypes.operators.conversion import multiply_columns
 from skytypes.operators.selection import last_per_key
 from skytypes.operators.sequences import Series, episodes, with_nearest_values
 from skytypes.operators.vectors import as_doubles, vector_of
+from skytypes.plans.common import read_readings
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, HAS_STATION_AND_TIME, READING_KEYS
-from skytypes.sources.tables import Tables, read_table
+from skytypes.sources.tables import Tables, as_source, read_table
 from skytypes.storage.workspace import snapshot
 
 # The lowest and highest believable value of a column or SQL expression, in the table's units.
@@ -54,7 +55,7 @@ def implausible_readings(
         bound = F.when(value < low, float(low)).otherwise(float(high))
         failures.append(~F.isnan(value) & ~value.between(low, high))
         findings.append(F.when(failures[-1], F.struct(F.lit(quantity), value, bound)))
-    suspects = read_table(spark, source, "readings").filter(reduce(operator.or_, failures))
+    suspects = as_source(source).read(spark, "readings").filter(reduce(operator.or_, failures))
     each_finding = F.inline(F.array_compact(F.array(*findings))).alias("quantity", "value", "bound")
     return suspects.select(*READING_KEYS, each_finding).distinct()
 
@@ -70,16 +71,17 @@ def stuck_sensor_days(
     """The days on which a station's sensor gave one and the same value for hours.
 
     A run of equal values ends at another value or at an outage. It gives a row for each day that it
-    touches, with its value, all its ``n`` readings, and its start and end. Each sensor is checked by
-    its own finite values. Of several at one time, that with the highest id counts.
+    touches, with its value, all its ``n`` readings, and its start and end. Each sensor is checked
+    by its own finite values. Of several at one time, that with the highest id counts.
     """
-    readings = read_table(spark, source, "readings").filter(HAS_STATION_AND_TIME)
+    readings = read_readings(spark, source, READING_KEYS, where=HAS_STATION_AND_TIME)
     values = (
         readings.select(*READING_KEYS, F.posexplode(vector_of(FEATURES)).alias("place", "value"))
         .filter(all_finite(["value"]))
         .withColumn("sensor", F.struct("station_id", "place"))
     )
-    series = Series("sensor", "observed_at", "value", "reading_id", timedelta(minutes=max_gap_minutes))
+    gap = timedelta(minutes=max_gap_minutes)
+    series = Series("sensor", "observed_at", "value", "reading_id", gap)
     plateau = F.lit([NATURAL_PLATEAUS.get(name) for name in FEATURES])[F.col("place")]
     days = F.sequence(F.col("started_at").cast("date"), F.col("ended_at").cast("date"))
     return (

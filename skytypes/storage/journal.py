@@ -7,8 +7,8 @@ names them::
     output/commits/00000000.json
 
 Readers follow the JSON files, so whatever a stopped step left behind is never seen, and the last
-file tells a rerun where to go on. Nothing is overwritten, and a run removes nothing but, on request,
-superseded folders of its own. A folder has one writer at a time.
+file tells a rerun where to go on. Nothing is overwritten, and a run removes nothing but, on
+request, superseded folders of its own. A folder has one writer at a time.
 """
 
 import json

@@ -55,7 +55,8 @@ def test_drift_replaces_the_model_across_stops_and_changed_months(spark, tmp_pat
         with stop_at_commit(2):
             refit_on_drift(spark, data_dir, output=journal.root.path)
         months, labels = months_in_service(data_dir)
-        assert_same_rows(refit_on_drift(spark, data_dir, output=journal.root.path).collect(), months)
+        found = refit_on_drift(spark, data_dir, output=journal.root.path)
+        assert_same_rows(found.collect(), months)
         assert_same_rows(journal.read("labels").drop("dist_sq").collect(), labels)
     assert len(journal.commits()) == 4 + 2 and load_model(spark, journal.root.path)
 

@@ -82,8 +82,8 @@ def test_short_gaps_are_filled_and_directions_turn_the_short_way(spark, tmp_path
 
 def test_a_form_is_paired_with_the_nearest_reading_within_reach(spark, tmp_path, reported):
     rows = [reading(i, 92, at, air_temp=20.0 + i) for i, at in enumerate([0, 0, 20, 200])]
-    blank = [None] * 7
-    forms = [(1, 92, MORNING + timedelta(minutes=at), None, 20.0, *blank) for at in (10, 50, 51, 170)]
+    times = [MORNING + timedelta(minutes=at) for at in (10, 50, 51, 170)]
+    forms = [(1, 92, time, None, 20.0, *[None] * 7) for time in times]
     data_dir = awkward.write_tables(tmp_path, readings=rows, field_readings=forms)
     found = sensor_checks.station_sensor_bias(spark, data_dir).collect()
     assert found == [(92, "air_temp", 3, (1 + 2 + 3) / 3, math.sqrt((1 + 4 + 9) / 3))]

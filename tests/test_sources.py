@@ -150,7 +150,8 @@ def test_a_changing_source_is_copied_once_without_unused_columns(
     spark, awkward_dir, checkpointed_plans, job, settings, unused
 ):
     result = JOBS[job](spark, ChangingFiles(awkward_dir), **settings)
-    (copy,) = [plan for plan in [*checkpointed_plans, plan_of(result)] if "/readings.parquet" in plan]
+    plans = [*checkpointed_plans, plan_of(result)]
+    (copy,) = [plan for plan in plans if "/readings.parquet" in plan]
     assert "status_note" not in copy and unused not in copy
 
 

@@ -60,7 +60,10 @@ def test_alerts_come_in_batches_and_follow_a_growing_archive(spark, awkward_dir,
 
     weathers = {row.to_cluster: row.reading_id for row in before}.values()
     values = {row[0]: row[3:10] for row in awkward.readings() if row[0] in weathers}.values()
-    later = [awkward.reading(9000 + i, 555, datetime(2026, 1, 1, i), v) for i, v in enumerate(values)]
+    later = [
+        awkward.reading(9000 + hour, 555, datetime(2026, 1, 1, hour), weather)
+        for hour, weather in enumerate(values)
+    ]
     grown_dir = awkward.write_tables(tmp_path / "grown", readings=awkward.readings() + later)
     assert job(spark, grown_dir, output=journal.root.path).count() == len(before) + len(later) - 1
     with pytest.raises(ValueError, match="have changed"):
