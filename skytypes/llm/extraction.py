@@ -5,6 +5,7 @@ pages from a few templates. So each page scores its containers and votes for the
 the best, and all pages are then read again by the paths that won on their host.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,15 +28,22 @@ _ARTICLE_FACTOR = 2.0
 # The factor for an article inside furniture, such as a form around the whole page.
 _ENCLOSED_FACTOR = 0.01
 _MENU_LINK_SHARE = 0.7
+# Siblings of one class with such a word are parts of one text.
+_TEXT_CLASS = re.compile(r"\w+\..*(article|body|chunk|para|part|story|text)")
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 
 
 @dataclass(frozen=True)
 class Consensus:
-    """A path wins on a host with ``least_votes`` votes and ``least_share`` of the host's votes."""
+    """A path wins on a host with ``least_votes`` votes and ``least_share`` of the host's votes.
+
+    Its *approval* is the share of votes among the pages that have it at all. That lets each of a
+    host's templates have its own winner, and must reach ``least_approval``.
+    """
 
     least_votes: int = 2
-    least_share: float = 0.2
+    least_share: float = 0.05
+    least_approval: float = 0.4
 
     def __post_init__(self):
         if not 0.01 <= self.least_share <= 1:
@@ -53,8 +61,8 @@ def extract_main_text(
     """``page_id``, ``url``, the main ``text`` of each whole page, and the ``path`` it came from.
 
     The text has a line for each block, with references decoded and white space made single. A page
-    takes the best-voted path of its host that it has, or else its own best container. Ties go to
-    the first path in alphabetical order and to the first container of the page.
+    takes the most approved path of its host that it has, or else its own best container. Ties go to
+    the path with the smaller hash, and to the first container of the page.
 
     Every row gives one row. Null or empty HTML gives an empty text. A page without a host decides
     alone. Equal texts cast one vote, so repeated rows and a notice on every page don't sway a host.
@@ -65,29 +73,44 @@ def extract_main_text(
         F.col(quoted(id_column)).cast("long").alias("page_id"),
         F.col(quoted(url_column)).cast("string").alias("url"),
         text_or_empty(html_column).alias("html"),
-        host.alias("host"),
+        F.when(host != "", F.xxhash64(host)).alias("host"),
     )
     guided = join_lookup(rows, _winning_paths(rows, consensus), "host", "left")
     return guided.mapInArrow(_extract, "page_id long, url string, text string, path string")
 
 
-def main_text(html: str, host_paths: Sequence[str] = ()) -> tuple[str, str]:
-    """The main text of one page and its container's path, by the first of the paths it has."""
+def main_text(html: str, host_paths: Sequence[bytes] = ()) -> tuple[str, str]:
+    """The main text of one page and its path: the first it has of the hashed ``host_paths``."""
     outline = outline_of(html)
+    by_path = _containers_by_path(outline)
+    own = {_hash(path): path for path in by_path}
+    path = next(own[key] for key in (*host_paths, *own) if key in own)
+    return _text_of(outline, by_path[path]), path
+
+
+def _hash(text: str) -> bytes:
+    return xxhash.xxh3_64_digest(text.encode())
+
+
+def _containers_by_path(outline: Outline) -> dict[str, list[Container]]:
+    """The candidates under each path; paths and candidates both come best first."""
     by_path = defaultdict(list)
     for container in _ranked_containers(outline):
         by_path[" > ".join(container.path)].append(container)
-    path = next(path for path in (*host_paths, *by_path) if path in by_path)
-    best, *others = by_path[path]
-    # Siblings of the same class are parts of one text; bare tags say too little for that.
-    parts = [other for other in others if other.parent is best.parent and "." in best.path[-1]]
+    return by_path
+
+
+def _text_of(outline: Outline, candidates: list[Container]) -> str:
+    best, *others = candidates
+    is_split = _TEXT_CLASS.match(best.path[-1])
+    parts = [other for other in others if is_split and other.parent is best.parent]
     lines = (
         block.text
         for part in sorted([best, *parts], key=lambda part: part.first)
         for block in outline.blocks[part.first : part.stop]
         if block.furniture == part.furniture and not _is_menu_entry(block)
     )
-    return "\n".join(lines), path
+    return "\n".join(lines)
 
 
 def _is_menu_entry(block: Block) -> bool:
@@ -118,18 +141,24 @@ def _ranked_containers(outline: Outline) -> list[Container]:
 def _winning_paths(rows: DataFrame, consensus: Consensus) -> DataFrame:
     """For each host its winning ``paths``, best first; ``least_share`` bounds their number."""
     ballots = (
-        rows.filter("host != ''")
+        rows.filter("host IS NOT NULL")
         .select("host", "html")
-        .mapInArrow(_vote, "host string, path string, text_hash binary")
+        .mapInArrow(_vote, "host long, text_hash binary, paths array<binary>")
+        .select("host", "text_hash", F.posexplode("paths").alias("place", "path"))
     )
     tally = snapshot(
-        ballots.groupBy("host", "path").agg(F.count_distinct("text_hash").alias("votes"))
+        ballots.groupBy("host", "path", "text_hash")
+        .agg(F.min("place").alias("place"))
+        .groupBy("host", "path")
+        .agg(F.expr("count_if(place = 0) AS votes"), F.expr("avg(int(place = 0)) AS approval"))
+        .filter("votes > 0")
     )
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    standing = F.struct((-F.col("votes")).alias("rank"), "path")
+    standing = F.struct(-F.col("approval"), -F.col("votes"), "path")
     return (
         join_lookup(tally.filter(F.col("votes") >= consensus.least_votes), turnout, "host")
         .filter(F.col("votes") >= consensus.least_share * F.col("turnout"))
+        .filter(F.col("approval") >= consensus.least_approval)
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(standing)).path.alias("paths"))
     )
@@ -137,11 +166,17 @@ def _winning_paths(rows: DataFrame, consensus: Consensus) -> DataFrame:
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        texts, paths = zip(*map(main_text, batch["html"].to_pylist()))
-        hashes = [xxhash.xxh3_64_digest(text.encode()) if text else None for text in texts]
-        yield pa.record_batch(
-            {"host": batch["host"], "path": paths, "text_hash": pa.array(hashes, pa.binary())}
-        )
+        texts, paths = zip(*map(_ballot, batch["html"].to_pylist()))
+        columns = [batch["host"], texts, pa.array(paths, pa.list_(pa.binary()))]
+        yield pa.record_batch(columns, ["host", "text_hash", "paths"])
+
+
+def _ballot(html: str) -> tuple[bytes, list[bytes]]:
+    """The hash of a page's best text, and those of its paths, best first; none without a text."""
+    outline = outline_of(html)
+    by_path = _containers_by_path(outline)
+    text = _text_of(outline, next(iter(by_path.values())))
+    return _hash(text), list(map(_hash, by_path)) if text else []
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

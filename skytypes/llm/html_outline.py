@@ -52,7 +52,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category|author)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NUMBERED = re.compile(r"(?<=[-_])[a-z]*+\d[a-z\d]*+")
+# Long numbers, and those after these words, differ from page to page; "col-8" doesn't.
+_SERIAL = re.compile(r"((?:article|entry|id|item|node|page|post|story)[-_]?)\d+|\d{3,}")
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _PATH_STEPS = 8
@@ -121,6 +122,12 @@ def outline_of(html: str) -> Outline:
     return reader.outline
 
 
+def _path_step(tag: str, classes: str, element_id: str | None) -> str:
+    """A tag with its sorted classes, or else its id, and with ``*`` for serial numbers."""
+    names = [f".{name}" for name in classes.split()] or [f"#{element_id}"] * bool(element_id)
+    return tag + "".join(sorted({_SERIAL.sub(r"\1*", name.lower()) for name in names}))
+
+
 class _Reader:
     def __init__(self):
         page = Container(None, ("body",), 0, False, 0)
@@ -163,7 +170,7 @@ class _Reader:
         is_main = "main" in (tag, attributes.get("role"))
         element = _Open(tag, block, top.container, 0 if is_main else top.furniture + is_furniture)
         if tag in CONTAINERS:
-            step = ".".join([tag, *sorted(set(_NUMBERED.sub("#", classes.lower()).split()))])
+            step = _path_step(tag, classes, attributes.get("id"))
             element.container = Container(
                 top.container,
                 (*top.container.path, step)[-_PATH_STEPS:],

@@ -63,7 +63,8 @@ def test_furniture_and_markup_leave_no_trace():
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER} A"),
         ("<p>kept<script>never closed", "kept"),
         ("<p>kept<a href='cut", "kept"),
-        ("<div class=t>first part</div><div class=u>x</div><div class=t>b</div>", "first part\nb"),
+        ("<div class=text>first part</div><div>x</div><div class=text>b</div>", "first part\nb"),
+        ("<div class=row>top</div><div class=row>the whole story</div>", "the whole story"),
         ("<table><tr><td><a href=a>menu</a><td>the story</table>", "the story"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
@@ -88,6 +89,13 @@ def test_the_host_outvotes_a_page_with_long_comments(spark):
     assert alone == prose(-104, 300, 999)
 
 
+def test_each_template_of_a_host_has_its_own_winner(spark):
+    bare = [(f"<p>{prose(i, 50, 999)}", prose(i, 50, 999)) for i in range(20, 30)]
+    pages = [*bare, *(opaque_page(i, 200, 10) for i in range(4)), opaque_page(5, 10, 300)]
+    rows = [(i, "http://example.org/", html) for i, (html, _) in enumerate(pages)]
+    assert extracted(spark, rows) == [article for _, article in pages]
+
+
 def test_nulls_repeats_long_pages_and_empty_tables(spark):
     long = prose(0, 100_000)
     rows = [(None, "x", "<p>no id"), (1, "http://a/", None), (2, "", ""), *[(3, None, "twice")] * 2]
