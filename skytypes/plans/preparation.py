@@ -12,7 +12,7 @@ from skytypes.operators.selection import first_row
 from skytypes.operators.vectors import as_doubles, assemble, vector_of
 from skytypes.reporting import report
 from skytypes.schema import FEATURES, READING_KEYS, TIME_ORDER, VECTOR, WIND_SPEEDS
-from skytypes.sources.tables import Tables, read_table
+from skytypes.sources.tables import Tables, as_source, read_table
 from skytypes.storage.journal import Journal
 
 
@@ -69,7 +69,7 @@ def combine_field_and_station_readings(
     """
 
     def stackable(table: str, origin: str, id_column: str, unit: Column) -> DataFrame:
-        rows = as_doubles(read_table(spark, source, table), FEATURES)
+        rows = as_doubles(as_source(source).read(spark, table), FEATURES)
         return rows.select(
             F.lit(origin).alias("source"),
             F.col(id_column).alias("source_id"),
