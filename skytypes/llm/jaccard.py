@@ -11,6 +11,7 @@
    edge for each set leave a tile, never the pairs.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytypes.frames import shuffle_partitions
 from skytypes.functions.sqltext import quoted
 from skytypes.llm.components import smallest_reachable
 from skytypes.llm.overlap_search import search_tile
@@ -33,6 +35,7 @@ from skytypes.storage.workspace import snapshot
 
 # What a set adds to the load of its home beside its tokens, in tokens.
 _SET_LOAD = 64
+_LEAST_SHARED_BLOCK = 64
 _RESULT_ROWS = 10_000
 
 
@@ -171,14 +174,8 @@ def _tiles(contenders: DataFrame, similarity: Similarity) -> DataFrame:
     present = snapshot(
         sets.withColumn("home", F.col("own_home")).unionByName(sets.join(visits, "set_key"))
     )
-    load = F.sum(F.octet_length("tokens") / TOKEN.itemsize + _SET_LOAD)
-    crowded = (
-        present.groupBy("home")
-        .agg(F.least(F.ceil(load / similarity.block_tokens), F.count("*")).alias("blocks"))
-        .filter("blocks > 1")
-    )
     return (
-        join_lookup(present, crowded, "home", "left")
+        join_lookup(present, _crowded_homes(present, similarity), "home", "left")
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -192,6 +189,21 @@ def _tiles(contenders: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _crowded_homes(present: DataFrame, similarity: Similarity) -> DataFrame:
+    """The number of ``blocks`` of each home that needs several.
+
+    A block must fit in memory. And a home with more than a partition's share of all the load is cut
+    further, until its tiles can keep all partitions busy.
+    """
+    load, sets = F.sum(F.octet_length("tokens") / TOKEN.itemsize + _SET_LOAD), F.count("*")
+    partitions = shuffle_partitions(present.sparkSession)
+    shares = load * partitions / (present.agg(load).first()[0] or 1)
+    to_share = F.least(shares, F.lit(2 * math.sqrt(partitions)), sets / _LEAST_SHARED_BLOCK)
+    to_fit = F.least(load / similarity.block_tokens, sets)
+    blocks = F.ceil(F.greatest(to_fit, to_share)).alias("blocks")
+    return present.groupBy("home").agg(blocks).filter("blocks > 1")
+
+
 def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """For each set and tile in which it links: its ``links``, and its class's smallest node."""
     tile = ["home", "low_block", "high_block"]
