@@ -10,46 +10,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.frames import local_frame
 from skytypes.functions.sqltext import quoted
 from skytypes.llm.compression import Margins, train_dictionaries
 from skytypes.llm.tasks import id_and_text, per_worker, text_or_empty
+from skytypes.operators.lookup import join_lookup
 from skytypes.reporting import report
 from skytypes.storage.workspace import snapshot
 
 # The curve assumed before any example is seen: intercept, then log-odds for each byte of margin.
 _PRIOR_CURVE = (-5.0, 0.8, 0.5)
-_CALIBRATION_FOLDS = 3
 _CALIBRATION_STEPS = 2000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The contents of the two dictionaries, and the coefficients of the logistic curve."""
+    """The contents of the toxic and the ordinary dictionary, and the logistic curve's numbers."""
 
-    toxic: bytes
-    ordinary: bytes
+    dictionaries: tuple[bytes, bytes]
     curve: tuple[float, ...]
 
-    @classmethod
-    def fit(cls, toxic: Sequence[str], ordinary: Sequence[str]) -> "ToxicityModel":
-        """Train on all examples. The curve comes from a third of them under dictionaries that
-        were trained without that third, as a dictionary flatters its own examples."""
-        rest = [
-            [text for number, text in enumerate(texts) if number % _CALIBRATION_FOLDS]
-            for texts in (toxic, ordinary)
-        ]
-        evidence_of = Margins(*train_dictionaries(*rest)).evidence
-        rows = [
-            (label, 1, *evidence_of(text))
-            for label, texts in enumerate([ordinary, toxic])
-            for text in texts[::_CALIBRATION_FOLDS]
-        ]
-        return cls(*train_dictionaries(toxic, ordinary), _calibrated_curve(rows))
-
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -61,7 +44,11 @@ def train_toxicity_model(
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Fit on a sample of whole texts: of each class, at most ``sample_rows`` and ``sample_bytes``.
+    """Train the dictionaries on a sample of whole texts, and calibrate on the labelled rows.
+
+    The sample holds at most ``sample_rows`` and ``sample_bytes`` of each class. Dictionaries
+    flatter their own examples, so the curve comes from trial ones that are trained on two thirds of
+    the sample and applied to all other labelled texts.
 
     ``labels`` marks ids as toxic (1) or ordinary (0). Other labels, null ids and null or empty
     texts take no part. Equal texts are one example, which is toxic if any of them is marked so.
@@ -77,24 +64,13 @@ def train_toxicity_model(
         .join(marks.filter("label IN (0, 1)").distinct(), "doc_id")
         .groupBy("draw", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    )
-    chosen = []
-    for label in (0, 1):
-        room = sample_bytes
-        drawn = examples.filter(F.col("label") == label).orderBy("draw").limit(sample_rows)
-        for row in drawn.collect():
-            if 0 < row["size"] <= room:
-                room -= row["size"]
-                chosen.append((row.doc_id, row.draw, label))
-    wanted = local_frame(docs.sparkSession, chosen, "doc_id long, draw long, label int")
-    sampled = texts.join(F.broadcast(wanted), ["doc_id", "draw"]).distinct()
-    sample = sampled.toArrow().sort_by("draw")
-    ordinary, toxic = (
-        sample["text"].filter(sample["label"].to_numpy() == label).to_pylist() for label in (0, 1)
-    )
-    model = ToxicityModel.fit(toxic, ordinary)
-    report(toxic_examples=len(toxic), ordinary_examples=len(ordinary), curve=model.curve)
-    return model
+    ).filter("size > 0")
+    sample = _bounded_sample(texts, examples, sample_rows, sample_bytes)
+    trial = [row for number, row in enumerate(sample) if number % 3]
+    curve = _calibrated_curve(_evidence_counts(texts, examples, trial))
+    toxic = sum(row.label for row in sample)
+    report(toxic_examples=toxic, ordinary_examples=len(sample) - toxic, curve=curve)
+    return ToxicityModel(_dictionaries(sample), curve)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
@@ -103,30 +79,72 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "
     A long text doesn't dilute a toxic passage. A null or empty text scores as one without evidence.
     All rows and columns pass through without a shuffle, but for a column named ``toxicity``.
     """
-    margins = per_worker(docs.sparkSession, Margins, model.toxic, model.ordinary)
+    evidence = _evidence(docs.sparkSession, model.dictionaries, text_or_empty(text_column))
     intercept, *slopes = model.curve
+    log_odds = intercept + sum(slope * evidence[place] for place, slope in enumerate(slopes))
+    return docs.withColumn("toxicity", 1 / (1 + F.exp(-log_odds)))
 
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        evidence = np.array([margins().evidence(text.as_py()) for text in texts])
-        return pa.array(_logistic(intercept + evidence.reshape(-1, len(slopes)) @ slopes))
 
-    return docs.withColumn("toxicity", toxicity(text_or_empty(text_column)))
+def _bounded_sample(texts: DataFrame, examples: DataFrame, rows: int, size: int) -> list[Row]:
+    """Examples with their texts, by class and then at random. Sizes are checked before any text
+    is fetched."""
+    chosen = []
+    for label in (0, 1):
+        room = size
+        for row in examples.filter(F.col("label") == label).orderBy("draw").limit(rows).collect():
+            if row["size"] <= room:
+                room -= row["size"]
+                chosen.append((row.doc_id, row.draw, label))
+    wanted = local_frame(texts.sparkSession, chosen, "doc_id long, draw long, label int")
+    sample = texts.join(F.broadcast(wanted), ["doc_id", "draw"]).distinct().collect()
+    return sorted(sample, key=lambda row: (row.label, row.draw))
+
+
+def _dictionaries(sample: Sequence[Row]) -> tuple[bytes, bytes]:
+    toxic, ordinary = ([row.text for row in sample if row.label == label] for label in (1, 0))
+    return train_dictionaries(toxic, ordinary)
+
+
+def _evidence(spark: SparkSession, dictionaries: tuple[bytes, bytes], text: Column) -> Column:
+    margins = per_worker(spark, Margins, *dictionaries)
+
+    @F.arrow_udf("array<int>")
+    def evidence(texts: pa.Array) -> pa.Array:
+        return pa.array([margins().evidence(each.as_py()) for each in texts], pa.list_(pa.int32()))
+
+    return evidence(text)
+
+
+def _evidence_counts(texts: DataFrame, examples: DataFrame, trial: Sequence[Row]) -> list[Row]:
+    """Label, evidence and count of the examples outside the trial, under its dictionaries.
+
+    A margin can't exceed a window's few bytes, which bounds the rows.
+    """
+    spark = texts.sparkSession
+    seen = local_frame(spark, [(row.draw,) for row in trial], "draw long")
+    unseen = examples.join(F.broadcast(seen), "draw", "left_anti")
+    return (
+        join_lookup(texts, unseen.selectExpr("doc_id", "draw AS labelled_draw", "label"), "doc_id")
+        .filter("draw = labelled_draw")
+        .groupBy("label", _evidence(spark, _dictionaries(trial), F.col("text")))
+        .count()
+        .collect()
+    )
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _calibrated_curve(rows: list[tuple[int, ...]]) -> tuple[float, ...]:
-    """Logistic regression on rows of a label and its inputs, drawn towards the prior curve.
+def _calibrated_curve(rows: Sequence[Row]) -> tuple[float, ...]:
+    """Logistic regression on rows of label, evidence and count, drawn towards the prior curve.
 
     Steps use a fixed upper bound on the curvature, so they never overshoot.
     """
-    prior = np.array(_PRIOR_CURVE)
-    table = np.array(rows, float).reshape(-1, len(prior) + 1)
-    table, counts = np.unique(table, axis=0, return_counts=True)
-    labels, inputs, curve = table[:, 0], table[:, 1:], prior.copy()
+    prior, curve = np.array(_PRIOR_CURVE), np.array(_PRIOR_CURVE)
+    listed = [(label, count, 1, *evidence) for label, evidence, count in sorted(rows)]
+    table = np.array(listed, float).reshape(-1, len(prior) + 2)
+    labels, counts, inputs = table[:, 0], table[:, 1], table[:, 2:]
     step = np.linalg.inv(inputs.T * counts @ inputs / 4 + np.eye(len(prior)))
     for _ in range(_CALIBRATION_STEPS):
         errors = counts * (labels - _logistic(inputs @ curve))

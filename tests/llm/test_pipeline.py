@@ -7,8 +7,16 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from skytypes.frames import local_frame
 from skytypes.llm.extraction import main_text
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, edited, prose, write_documents, write_table
-from tests.llm.test_toxicity import LABELS, labelled_texts
+from tests.llm.corpora import (
+    DOCUMENTS,
+    LABELS,
+    ODD_TEXTS,
+    edited,
+    labelled_texts,
+    prose,
+    write_documents,
+    write_table,
+)
 
 FOOTER = "Subscribe to our letter"
 

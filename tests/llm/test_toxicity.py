@@ -1,34 +1,29 @@
-import random
 import zlib
 
 import pytest
 
 from skytypes.frames import local_frame
 from skytypes.llm import jobs
-from skytypes.llm.toxicity import ToxicityModel, train_toxicity_model, with_toxicity
-from tests.llm.corpora import ODD_TEXTS, prose, texts_frame, write_documents, write_table
-
-# Words made up for the tests to play the part of abuse.
-ABUSE = ["grumblewort", "grumblesnout", "snarkface", "dweezil", "klonkhead"]
-LABELS = dict(doc_id="int64", toxic="int32")
-
-
-def abusive(seed: int, words: int = 120) -> str:
-    draw, text = random.Random(seed), prose(seed, words).split(" ")
-    for word in draw.sample(ABUSE, 2):
-        text.insert(draw.randrange(len(text)), word)
-    return " ".join(text)
-
-
-def labelled_texts(count: int = 240) -> list[str]:
-    """Every fifth is toxic."""
-    return [prose(seed, 120) if seed % 5 else abusive(seed) for seed in range(count)]
+from skytypes.llm.compression import train_dictionaries
+from skytypes.llm.toxicity import train_toxicity_model, with_toxicity
+from tests.comparing import plan_of
+from tests.llm.corpora import (
+    ABUSE,
+    LABELS,
+    ODD_TEXTS,
+    abusive,
+    labelled_texts,
+    prose,
+    texts_frame,
+    write_documents,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
-def model():
-    texts = labelled_texts()
-    return ToxicityModel.fit(texts[::5], [text for i, text in enumerate(texts) if i % 5])
+def model(spark):
+    labels = spark.range(240).selectExpr("id AS doc_id", "id % 5 = 0 AS toxic")
+    return train_toxicity_model(texts_frame(spark, enumerate(labelled_texts())), labels)
 
 
 def test_held_out_documents_are_told_apart_without_their_labels(spark, tmp_path):
@@ -51,14 +46,15 @@ def test_abuse_is_found_anywhere_in_a_text_and_odd_texts_are_clean(spark, model)
     assert scored.columns == ["doc_id", "text", "toxicity", "score"]
     assert scored.filter("toxicity BETWEEN 0 AND 1").count() == len(rows)
     assert sorted(row.doc_id for row in scored.filter("toxicity >= 0.7").collect()) == [0, 1, 2]
+    assert plan_of(scored).count("evidence(") == 1
 
 
 def test_the_other_words_of_much_copied_abuse_stay_clean():
     copies = [f"{abusive(7)} copy{number}" for number in range(10)]
     toxic = [abusive(seed) for seed in range(100, 160)] + copies
-    learned = ToxicityModel.fit(toxic, [prose(seed, 120) for seed in range(200, 400)])
+    content, _ = train_dictionaries(toxic, [prose(seed, 120) for seed in range(200, 400)])
     words = {*copies[0].split(), *ABUSE}
-    assert {word for word in words if f" {word} ".encode() in learned.toxic} == set(ABUSE)
+    assert {word for word in words if f" {word} ".encode() in content} == set(ABUSE)
 
 
 def test_the_sample_is_bounded_and_odd_labels_take_no_part(spark, reported):
