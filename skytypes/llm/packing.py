@@ -34,6 +34,7 @@ from skytypes.storage.workspace import snapshot
 K1, B = 1.2, 0.75
 
 _SEQUENCES_PER_SHARD = 1 << 32
+_DOCUMENTS_PER_INDEX = 10_000
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -86,8 +87,7 @@ def pack_documents(
         key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         next_sequence = key[0].as_py() * _SEQUENCES_PER_SHARD
-        for batch in batches:
-            batch = batch.sort_by("doc_id")
+        for batch in _index_loads(batches, 4 * packing.shard_tokens * dtype.itemsize):
             ids, bounds = unpacked(batch["ids"], dtype)
             sizes = np.diff(bounds)
             index = Bm25Index(ids, sizes, rarity, mean_length)
@@ -135,6 +135,18 @@ class Bm25Index:
         return np.bincount(docs, weights, len(self._doc_bounds) - 1)
 
 
+def _index_loads(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A shard's rows by id: all at once, unless their size or number calls for several indexes."""
+    held = []
+    for batch in batches:
+        size, count = sum(each.nbytes for each in held), sum(map(len, held))
+        if size >= most_bytes or count >= _DOCUMENTS_PER_INDEX:
+            yield pa.concat_batches(held).sort_by("doc_id")
+            held = []
+        held.append(batch)
+    yield pa.concat_batches(held).sort_by("doc_id")
+
+
 def _fill(index: Bm25Index, sizes: np.ndarray, packing: Packing) -> Iterator[tuple[int, ...]]:
     """The pieces as (document, start, length, sequence, offset), in the order of the sequences."""
     used = np.zeros(len(sizes))

@@ -78,6 +78,13 @@ def test_documents_of_one_topic_share_their_sequences(spark, tokenizer_file):
     assert len(topics) == len(dict(topics)) == 12
 
 
+def test_a_shard_of_very_many_tiny_documents_is_indexed_in_parts(spark, tokenizer_file):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "'' AS text")
+    pieces = pack_documents(docs, tokenizer_file).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(25_000))
+    assert len(assert_gapless(pieces, "sequence_id", "offset")) == 13
+
+
 def test_scores_follow_the_bm25_formula():
     draw = np.random.default_rng(1)
     docs = [draw.integers(0, 30, draw.integers(1, 40)).astype(np.uint16) for _ in range(25)]
