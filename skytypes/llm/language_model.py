@@ -199,7 +199,7 @@ def _mean_update(
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, tree_parts, start = shared.value
-        index, maxent, seen = pd.Index(known), MaxEnt(ClassTree(*tree_parts), start.copy()), 0
+        index, maxent, seen = pd.Index(known), MaxEnt(ClassTree(*tree_parts), start), 0
         for batch in slices(batches, "text"):
             tokens, bounds = tokens_of(batch["text"])
             words = _words(index.get_indexer(tokens), len(known))

@@ -9,11 +9,12 @@ feature. The row is found by hashing feature and class, so the model's size is f
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from skytypes.llm.tasks import bounds_of, owners_of, ranges
+from skytypes.llm.tasks import bounds_of, owners_of
 from skytypes.llm.words import GOLDEN, Words, mix
 
 BRANCHES = 16
@@ -21,6 +22,7 @@ BRANCHES = 16
 END = np.uint64(1)
 
 _BATCH_TOKENS = 2048
+_ROW = np.dtype((np.void, BRANCHES * 4))
 _MAX_WEIGHT = 8.0
 _IMPOSSIBLE = -1e4
 
@@ -81,53 +83,79 @@ class ClassTree:
         return cls(bounds_of([len(path) for path in paths]), classes, branches, np.array(priors))
 
 
+class _Choices(NamedTuple):
+    """The choices that lead to a batch of words. ``rows`` and ``weights`` have one layer for each
+    feature, and ``chosen`` points into the flattened ``logits``."""
+
+    owners: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    logits: np.ndarray
+    chosen: np.ndarray
+
+
 class MaxEnt:
-    """A class tree and its table of weights, whose number of rows is a power of two."""
+    """A class tree and its own copy of the weights, whose number of rows is a power of two."""
 
     def __init__(self, tree: ClassTree, weights: np.ndarray):
-        self.weights = weights
+        # In a copy that starts on a cache line, each row takes one memory access instead of two.
+        room = np.empty(weights.size + BRANCHES, np.float32)
+        self.weights = room[-room.ctypes.data % 64 // 4 :][: weights.size].reshape(weights.shape)
+        self.weights[:] = weights
         self._tree = tree
         self._depths = np.diff(tree.starts)
+        priors = tree.priors[tree.classes, tree.branches]
+        self._log_priors = np.add.reduceat(priors, tree.starts[:-1], dtype=float)
         self._squares = np.ones(len(weights), np.float32)
+        self._writers = np.empty(len(weights), np.int32)
         self._ones = np.ones(BRANCHES, np.float32)
 
     def context_gains(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
         """For each word, the natural logarithm of its probability over its unigram probability."""
-        gains = []
-        for owners, classes, chosen, _, logits in self._choices(words, features):
-            gain = logits.ravel().take(chosen) - np.log(np.exp(logits) @ self._ones)
-            gain -= self._tree.priors.ravel().take(classes * BRANCHES + chosen % BRANCHES)
-            gains.append(np.bincount(owners, gain))
-        return np.concatenate(gains)
+        logs = [
+            np.bincount(owners, logits.take(chosen) - np.log(np.exp(logits) @ self._ones))
+            for owners, _, _, logits, chosen in self._choices(words, features)
+        ]
+        return np.concatenate(logs) - self._log_priors.take(words)
 
     def learn(self, words: np.ndarray, features: np.ndarray, rate: float) -> None:
         """Raise the likelihood of these words by AdaGrad steps on small batches."""
-        # Scattering pairs of weights as complex numbers takes half as many steps.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for _, _, chosen, feature_rows, logits in self._choices(words, features):
-            gradient = np.exp(logits, out=logits)
-            gradient *= (-1 / (gradient @ self._ones))[:, None]
+        for _, rows, weights, logits, chosen in self._choices(words, features):
+            odds = np.exp(logits, out=logits)
+            gradient = np.einsum("cb,c->cb", odds, -1 / (odds @ self._ones))
             gradient.ravel()[chosen] += 1
-            squares = np.square(gradient) @ self._ones
-            for rows in feature_rows:
-                np.add.at(self._squares, rows, squares)
-                steps = gradient * (rate / np.sqrt(self._squares.take(rows)))[:, None]
-                places = (rows * len(columns))[:, None] + columns
-                np.add.at(pairs, places.ravel(), steps.view(np.complex64).ravel())
-
-    def _choices(self, words: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batch by batch, for each choice: its word's place, its class, the flat index of the
-        chosen logit, its rows of weights and its logits."""
+            squares = np.square(gradient, out=odds) @ self._ones
+            np.add.at(self._squares, rows.ravel(), np.tile(squares, len(rows)))
+            steps = np.einsum("cb,fc->fcb", gradient, rate / np.sqrt(self._squares.take(rows)))
+            self._add(rows.ravel(), weights.reshape(-1, BRANCHES), steps.reshape(-1, BRANCHES))
+
+    def _add(self, rows: np.ndarray, current: np.ndarray, steps: np.ndarray) -> None:
+        """Add each step to its row, whose ``current`` weights are at hand.
+
+        Storing whole rows is several times faster than ``add.at``, but keeps only the last step of
+        a repeated row. So only the other steps are added one by one, two weights at a time.
+        """
+        numbers = np.arange(len(rows), dtype=np.int32)
+        current += steps
+        self.weights.view(_ROW).put(rows, current.view(_ROW))
+        self._writers[rows] = numbers
+        others = np.flatnonzero(self._writers.take(rows) != numbers)
+        places = rows.take(others) * (BRANCHES // 2) + np.arange(BRANCHES // 2)[:, None]
+        pairs = steps.take(others, axis=0).view(np.complex64).T
+        np.add.at(self.weights.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
+
+    def _choices(self, words: np.ndarray, features: np.ndarray) -> Iterator[_Choices]:
         for start in range(0, len(words), _BATCH_TOKENS):
             batch = words[start : start + _BATCH_TOKENS]
             depths = self._depths.take(batch)
-            choices, owners = ranges(self._tree.starts.take(batch), depths), owners_of(depths)
+            owners = owners_of(depths)
+            numbers = np.arange(len(owners))
+            choices = (self._tree.starts.take(batch + 1) - depths.cumsum()).take(owners) + numbers
             classes = self._tree.classes.take(choices)
             rows = (features.take(start + owners, axis=1) + classes) & (len(self.weights) - 1)
-            logits = self.weights.take(rows[0], axis=0)
-            for more in rows[1:]:
-                logits += self.weights.take(more, axis=0)
+            weights = self.weights.take(rows, axis=0)
+            logits = weights.sum(axis=0)
             np.clip(logits, -_MAX_WEIGHT, _MAX_WEIGHT, out=logits)
             logits += self._tree.priors.take(classes, axis=0)
-            chosen = np.arange(0, logits.size, BRANCHES) + self._tree.branches.take(choices)
-            yield owners, classes, chosen, rows, logits
+            chosen = numbers * BRANCHES + self._tree.branches.take(choices)
+            yield _Choices(owners, rows, weights, logits, chosen)
