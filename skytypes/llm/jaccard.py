@@ -86,7 +86,9 @@ def similarity_classes(
         )
     )
     total_shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = shared_tokens(texts, similarity.words, total_shingles).join(sets, "set_key")
+    shared = shared_tokens(texts, similarity.words, total_shingles)
+    # A broadcast would put two Python steps into one task, doubling the workers that stay alive.
+    shared = shared.join(sets.hint("merge"), "set_key")
     found = snapshot(_search(_tiles(_contenders(shared, similarity), similarity), similarity))
 
     edges = found.filter("node != root").selectExpr("node AS high", "root AS low")
