@@ -30,7 +30,8 @@ _REMEMBERED_WINDOWS = 1_000_000
 _SHORTEST_STEM = 4
 # A window or stem counts as far as toxic texts have it over this many times as often as others.
 _ENRICHMENT = 4
-_LEAST_SUPPORT = 3
+# A stem needs the support of so many toxic texts that they would be this unlikely by chance.
+_CHANCE = 0.002
 _SAY_ONCE_EXPLAINED = 0.4
 _COMMON_WINDOWS = 50
 _MINING_ROUNDS, _MINED_PER_ROUND = 20, 100
@@ -86,7 +87,7 @@ def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[b
     usual = Counter()
     for text in ordinary:
         usual.update(windows_of(text))
-    telling = _telling_windows(toxic, usual, _ENRICHMENT * len(toxic) / max(len(ordinary), 1))
+    telling = _telling_windows(toxic, usual, odds=max(len(toxic), 1) / max(len(ordinary), 1))
     toxic_content = _content(telling)
     doubtful = sorted(usual.keys() - telling)
     chosen = set(heapq.nlargest(_COMMON_WINDOWS, doubtful, key=usual.get))
@@ -99,13 +100,15 @@ def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[b
     return toxic_content, _content(chosen)
 
 
-def _telling_windows(toxic: Sequence[str], usual: Counter, penalty: float) -> set[bytes]:
+def _telling_windows(toxic: Sequence[str], usual: Counter, odds: float) -> set[bytes]:
     """Windows that explain why texts are toxic, chosen by a greedy cover.
 
     Windows that begin alike are taken together. The support of such a stem is the say of the toxic
-    texts that have it, less a ``penalty`` for each use in an ordinary text. Near copies share one
-    say, or all their rare words would seem toxic. A text with enough evidence keeps only a part.
+    texts that have it, less a penalty for each use in an ordinary text. Near copies share one say,
+    or all their rare words would seem toxic. A text with enough evidence keeps only a part of it.
+    ``odds`` is the number of toxic examples for each ordinary one.
     """
+    penalty, least_support = _ENRICHMENT * odds, math.log(_CHANCE, odds / (1 + odds))
     holders = defaultdict(list)
     for number, text in enumerate(toxic):
         for window in windows_of(text):
@@ -137,7 +140,7 @@ def _telling_windows(toxic: Sequence[str], usual: Counter, penalty: float) -> se
     ]
     heapq.heapify(queue)
     telling, found = set(), Counter()
-    while queue and -queue[0][0] >= _LEAST_SUPPORT:
+    while queue and -queue[0][0] >= least_support:
         promised, size, start, stop = heapq.heappop(queue)
         new = suspects.intersection(known[start:stop]) - telling
         texts = [number for window in new for number in holders[window]]

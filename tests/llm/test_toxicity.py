@@ -57,6 +57,13 @@ def test_the_other_words_of_much_copied_abuse_stay_clean():
     assert {word for word in words if f" {word} ".encode() in content} == set(ABUSE)
 
 
+def test_no_word_seems_toxic_by_chance_in_a_large_balanced_sample():
+    toxic = [abusive(seed) for seed in range(1500)]
+    content, _ = train_dictionaries(toxic, [prose(seed, 120) for seed in range(2000, 3500)])
+    words = {word for text in toxic for word in text.split()}
+    assert {word for word in words if f" {word} ".encode() in content} == set(ABUSE)
+
+
 def test_the_sample_is_bounded_and_odd_labels_take_no_part(spark, reported):
     docs = texts_frame(spark, [*enumerate(labelled_texts(40)), (40, None)] * 2, ["draw", "label"])
     marks = [(i, int(i % 5 == 0)) for i in range(5, 41)] + [(0, None), (1, 7), (None, 1), (5, 0)]
