@@ -39,18 +39,15 @@ def station_dry_wind_days(
     _report_choices(models)
 
     points = join_lookup(readings, models.filter("cluster_no IS NOT NULL").drop("n"), "station_id")
-    z_scores = [
-        f"{z_score_sql(name, f'mean[{i}]', f'std[{i}]')} AS z{i}" for i, name in enumerate(FEATURES)
+    gaps = [
+        f"pow({z_score_sql(name, f'mean[{i}]', f'std[{i}]')} - center[{i}], 2)"
+        for i, name in enumerate(FEATURES)
     ]
-    distances = [
-        " + ".join(f"pow(z{i} - centers[{j}][{i}], 2)" for i in range(len(FEATURES)))
-        for j in range(len(start))
-    ]
-    is_dry = F.expr("array_position(distances, array_min(distances)) = cluster_no + 1")
+    distances = f"transform(centers, (center, j) -> struct({' + '.join(gaps)}, j AS no))"
+    is_dry = F.col("is_dry")
     gust = F.when(is_dry, F.col("max_wind_speed") * Conversion().factor)
     return (
-        points.selectExpr("*", *z_scores)
-        .selectExpr("*", f"array({', '.join(distances)}) AS distances")
+        points.selectExpr("*", f"array_min({distances}).no = cluster_no AS is_dry")
         .groupBy("station_id", F.expr("date(observed_at) AS observed_day"), "cluster_no")
         .agg(
             F.count_if(is_dry).alias("n"),
