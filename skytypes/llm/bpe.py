@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
+from tokenizers import Regex, pre_tokenizers
 
 from skytypes.llm.tasks import id_and_text, per_worker, slices, unpacked
 
@@ -43,13 +44,30 @@ class _Memo(dict):
         return value
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that gives the pattern's matches in a text, as tokenizer libraries find them.
+
+    ``regex`` is fast, but it knows more recently assigned letters and digits than they do. Python
+    calls no such character printable, so a text that may hold one goes to their engine instead.
+    """
+    quick = regex.compile(pattern).findall
+    exact = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or "".join(text.split()).isprintable():
+            return quick(text)
+        return [piece for piece, _ in exact(text)]
+
+    return split
+
+
 class Encoder:
     """Encodes text by merge ranks, which must include all 256 single bytes."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
+        self._split = _splitter(pattern)
         self._longest_by_ending = {token[-3:]: len(token) for token in sorted(ranks, key=len)}
         self._valid = _Memo(self._survives_merging)
         self._prefix_ids = _Memo(self._encode_piece)

@@ -1,10 +1,12 @@
 """The prefix encoder must give exactly the ids of tiktoken."""
 
+import sys
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,12 @@ def test_any_text_is_encoded_as_by_the_library(encoder, expected, text):
     assert encoder.encode(text) == expected(text)
 
 
+def test_letters_and_digits_of_every_age_are_cut_as_by_the_library(encoder, expected):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = (f"{character}'s" for character in characters)
+    assert [text for text in texts if encoder.encode(text) != expected(text)] == []
+
+
 def test_another_vocabulary_and_a_full_memo_change_nothing(monkeypatch):
     monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 5)
     ranks = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
