@@ -45,7 +45,7 @@ URL_VERDICTS = f"""
 WITH rules (rule_host, rule_path, ruling) AS (
     VALUES {", ".join(map(str, URL_RULES))}
 ), urls AS (
-    SELECT page_id,
+    SELECT row_number() OVER () AS page_row, page_id,
         {_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
@@ -53,7 +53,7 @@ WITH rules (rule_host, rule_path, ruling) AS (
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(ruling, 'allow') AS verdict
 FROM urls LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY page_row ORDER BY length(rule) DESC) = 1
 """
 
 NEAR_DUPLICATE_CLASSES = f"""

@@ -22,7 +22,7 @@ from skytypes.storage.workspace import snapshot
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_TEMPLATE_GRAMS = 1_000_000
 
-_DOCUMENT = ["doc_id", "text_hash", "n_words"]
+_DOCUMENT = ["row", "doc_id", "n_words"]
 _TEMPLATE = ["template", "label", "template_words", "k", "slack", "least_similarity"]
 
 
@@ -40,10 +40,11 @@ def scan_licenses(
     ``templates``), ``label`` and ``similarity``. Spans may overlap. Punctuation and the case of A-Z
     don't count. A template of fewer than ``gram_words`` words is one gram.
 
-    A null or empty text has no words and no spans. Rows with the same id and text give one row, and
-    a null id is an id like any other. Other columns are ignored.
+    A null or empty text has no words and no spans. Every row gives one row, also a repeated one or
+    one without an id. Other columns are ignored.
     """
     grams, sizes = _template_grams(docs.sparkSession, templates, gram_words)
+    # The snapshot also fixes the numbers of the rows, which a second run might give otherwise.
     hits = snapshot(_hits(id_and_text(docs, id_column, text_column), grams, sizes))
     spans = _verified(_merged_diagonals(hits.filter("is_hit")))
     return (
@@ -51,7 +52,7 @@ def scan_licenses(
         .unionByName(spans, allowMissingColumns=True)
         .groupBy(_DOCUMENT)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
-        .drop("text_hash")
+        .drop("row")
     )
 
 
@@ -91,8 +92,8 @@ def _hits(texts: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
     """The grams found in a template, and each text's first gram so that no text goes missing."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     split = texts.select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        F.xxhash64("text").alias("text_hash"),
         F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
     )
     shifted = [
@@ -100,8 +101,8 @@ def _hits(texts: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
         for shift in range(max(sizes))
     ]
     rolling = split.select(
+        "row",
         "doc_id",
-        "text_hash",
         F.size("words").cast("long").alias("n_words"),
         F.arrays_zip(*shifted).alias("grams"),
     ).select(*_DOCUMENT, F.posexplode_outer("grams").alias("position", "gram"))

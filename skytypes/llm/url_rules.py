@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from skytypes.frames import collect_at_most, shuffle_partitions
 from skytypes.functions.sqltext import quoted
 from skytypes.llm.tasks import text_or_empty
+from skytypes.storage.workspace import snapshot
 
 MAX_HOST_DEPTHS = 1000
 _SAMPLED_KEYS_PER_RANGE = 32
 _CUT_BYTES = 512
+_PAGE = ["row", "page_id", "url"]
 
 
 def judge_urls(
@@ -44,13 +46,15 @@ def judge_urls(
     final dot and with ``/`` for an empty path. Failing both, the verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. A rule's null path is empty, and
-    a rule without host or verdict fits nothing. Rows with the same id and URL give one row, and a
-    null id is an id like any other. Other columns are ignored.
+    a rule without host or verdict fits nothing. Every row gives one row, also a repeated one or one
+    without an id. Other columns are ignored.
     """
     urls = pages.select(
         F.col(quoted(id_column)).cast("long").alias("page_id"),
         F.col(quoted(url_column)).cast("string").alias("url"),
     )
+    # Rows are numbered as they lie in the snapshot, so a task that runs again numbers them alike.
+    urls = snapshot(urls).withColumn("row", F.monotonically_increasing_id())
     intervals = _intervals(rules)
     depths = intervals.filter("depth IS NOT NULL").select("depth").distinct()
     depths = [depth for (depth,) in collect_at_most(depths, MAX_HOST_DEPTHS, "depths of hosts")]
@@ -64,7 +68,7 @@ def judge_urls(
     )
     written, bare = F.col("written"), F.when(F.col("written").isNull(), F.col("bare"))
     return (
-        swept.groupBy("page_id", "url")
+        swept.groupBy(_PAGE)
         .agg(
             F.max(F.when(F.col("as_written"), F.col("match"))).alias("written"),
             F.max("match").alias("bare"),
@@ -135,15 +139,14 @@ def _probes(urls: DataFrame, depths: list[int]) -> DataFrame:
         F.struct("host", "path"), F.struct(bare_host.alias("host"), bare_path.alias("path"))
     )
     parents = F.filter(F.lit(depths).cast("array<int>"), lambda depth: depth < F.size("labels"))
-    salt = F.hex(F.xxhash64("page_id", "url"))
+    salt = F.hex(F.xxhash64("row"))
     return (
         urls.select("*", *_host_and_path())
-        .select("page_id", "url", F.posexplode(F.array_distinct(forms)).alias("number", "form"))
+        .select(*_PAGE, F.posexplode(F.array_distinct(forms)).alias("number", "form"))
         .withColumn("labels", _reversed_labels("form.host"))
         .withColumn("depth", F.explode(F.array_append(parents, F.size("labels"))))
         .select(
-            "page_id",
-            "url",
+            *_PAGE,
             (F.col("number") == 0).alias("as_written"),
             _key(F.slice("labels", 1, F.col("depth")), "form.path", F.lit("#"), salt).alias("key"),
         )

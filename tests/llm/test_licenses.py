@@ -53,7 +53,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, checkpointed_plans):
     rows = [(1, "cc by"), (1, "cc by"), (1, "other words here"), (None, "mit license"), (2, None)]
     found = scan_licenses(texts_frame(spark, rows, ["spans", "label", "hash", "words", "n_words"]))
     counts = found.selectExpr("doc_id", "n_words", "size(spans)").sort("doc_id", "n_words")
-    assert counts.collect() == [(None, 2, 1), (1, 2, 1), (1, 3, 0), (2, 0, 0)]
+    assert counts.collect() == [(None, 2, 1), (1, 2, 1), (1, 2, 1), (1, 3, 0), (2, 0, 0)]
     plans = "".join([*checkpointed_plans, plan_of(found)])
     assert "EvalPython" not in plans and "InArrow" not in plans
 

@@ -36,7 +36,7 @@ def judged(spark, urls, rules):
 
 def test_verdicts_match_plain_sql(spark, sample_dir, tmp_path):
     columns = dict(page_id="int64", url="string")
-    odd_dir = write_table(tmp_path, "pages", columns, enumerate(ODD_URLS))
+    odd_dir = write_table(tmp_path, "pages", columns, [*enumerate(ODD_URLS)] * 2)
     for data_dir in (sample_dir, odd_dir):
         assert_matches_sql(jobs.url_verdicts(spark, data_dir), data_dir, "pages", URL_VERDICTS)
 
@@ -75,7 +75,7 @@ def test_nulls_repeats_and_ties(spark):
     rules = [("a.org", None, "block"), (None, "/", "block"), ("b.org", "/x", None)]
     rules += [("B.org", "/", "block"), ("b.org", "/", "allow")]
     found = [(row.page_id, row.rule, row.verdict) for row in judged(spark, urls, rules)]
-    assert found == [(None, "a.org", "block"), (1, "b.org/", "block")]
+    assert found == [(None, "a.org", "block"), (1, "b.org/", "block"), (1, "b.org/", "block")]
 
 
 def test_no_rules_and_no_pages(spark):
