@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
-from tokenizers import Regex, pre_tokenizers
+from tokenizers import Regex, normalizers
 
 from skytypes.llm.tasks import id_and_text, per_worker, slices, unpacked
 
@@ -47,16 +47,18 @@ class _Memo(dict):
 def _splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function that gives the pattern's matches in a text, as tokenizer libraries find them.
 
-    ``regex`` is fast, but it knows more recently assigned letters and digits than they do. Python
-    calls no such character printable, so a text that may hold one goes to their engine instead.
+    ``regex`` knows more recently assigned letters and digits than they do, so a character that they
+    take for unassigned is matched as a sign. Python calls no such character printable.
     """
-    quick = regex.compile(pattern).findall
-    exact = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    compiled = regex.compile(pattern)
+    masked = normalizers.Replace(Regex(r"\p{Cn}"), "\N{REPLACEMENT CHARACTER}").normalize_str
+    stand_ins = _Memo(lambda code: masked(chr(code)))
 
     def split(text: str) -> list[str]:
-        if text.isascii() or "".join(text.split()).isprintable():
-            return quick(text)
-        return [piece for piece, _ in exact(text)]
+        if text.isascii() or text.replace("\n", " ").isprintable():
+            return compiled.findall(text)
+        matches = compiled.finditer(text.translate(stand_ins))
+        return [text[match.start() : match.end()] for match in matches]
 
     return split
 
