@@ -6,12 +6,12 @@
    lives at one *home*, named by the commonest token of its prefix, so near copies mostly live
    together. It visits the higher homes in which a prefix meets its own. Every pair that can link
    is thus counted at exactly one home.
-3. A crowded home is cut into blocks, and each pair of blocks is a *tile* of bounded size. There,
-   T-occurrence search finds the links (:mod:`~skytypes.llm.overlap_search`). Only a count and one
-   edge for each set leave a tile, never the pairs.
+3. In a crowded home, the sets nearest to its majority all link (:mod:`~skytypes.llm.cores`). All
+   other pairs are divided into *tiles* of bounded size (:mod:`~skytypes.llm.tiles`).
+4. In each tile, T-occurrence search finds the links (:mod:`~skytypes.llm.overlap_search`). Only a
+   count and one edge for each set leave a tile, never the pairs.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,19 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytypes.frames import shuffle_partitions
 from skytypes.functions.sqltext import quoted
 from skytypes.llm.components import smallest_reachable
+from skytypes.llm.cores import core_links
 from skytypes.llm.overlap_search import search_tile
 from skytypes.llm.shingles import TOKEN, describe_sets, shared_tokens
 from skytypes.llm.skew import join_in_lanes, lane
 from skytypes.llm.tasks import bounds_of, id_and_text, owners_of, slices, unpacked
-from skytypes.operators.lookup import join_lookup
+from skytypes.llm.tiles import TILE, tiles_and_cores
 from skytypes.storage.workspace import snapshot
 
-# What a set adds to the load of its home beside its tokens, in tokens.
-_SET_LOAD = 64
-_LEAST_SHARED_BLOCK = 64
 _RESULT_ROWS = 10_000
 
 
@@ -89,7 +86,9 @@ def similarity_classes(
     shared = shared_tokens(texts, similarity.words, total_shingles)
     # A broadcast would put two Python steps into one task, doubling the workers that stay alive.
     shared = shared.join(sets.hint("merge"), "set_key")
-    found = snapshot(_search(_tiles(_contenders(shared, similarity), similarity), similarity))
+    present = _at_homes(_contenders(shared, similarity))
+    tiles, cores = tiles_and_cores(present, similarity.percent, similarity.block_tokens)
+    found = snapshot(_search(tiles, similarity).unionByName(core_links(cores)))
 
     edges = found.filter("node != root").selectExpr("node AS high", "root AS low")
     outcomes = (
@@ -162,8 +161,8 @@ def _settle(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.append_column("prefix", ids).append_column("own_home", homes)
 
 
-def _tiles(contenders: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set once for every tile (``home``, ``low_block``, ``high_block``) that needs it."""
+def _at_homes(contenders: DataFrame) -> DataFrame:
+    """Each set once for its own ``home`` and once for every one that it visits."""
     prefixes = contenders.select("set_key", "own_home", F.explode("prefix").alias("token"))
     homes = prefixes.selectExpr("token", "own_home AS home").distinct()
     visits = (
@@ -173,53 +172,23 @@ def _tiles(contenders: DataFrame, similarity: Similarity) -> DataFrame:
         .distinct()
     )
     sets = contenders.drop("prefix")
-    present = snapshot(
-        sets.withColumn("home", F.col("own_home")).unionByName(sets.join(visits, "set_key"))
-    )
-    return (
-        join_lookup(present, _crowded_homes(present, similarity), "home", "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .selectExpr(
-            "home",
-            "least(block, other) AS low_block",
-            "greatest(block, other) AS high_block",
-            "int(home = own_home) + 2 * int(block > other) AS kind",
-            *("set_key", "node", "size", "copies", "tokens"),
-        )
-    )
-
-
-def _crowded_homes(present: DataFrame, similarity: Similarity) -> DataFrame:
-    """The number of ``blocks`` of each home that needs several.
-
-    A block must fit in memory. And a home with more than a partition's share of all the load is cut
-    further, until its tiles can keep all partitions busy.
-    """
-    load, sets = F.sum(F.octet_length("tokens") / TOKEN.itemsize + _SET_LOAD), F.count("*")
-    partitions = shuffle_partitions(present.sparkSession)
-    shares = load * partitions / (present.agg(load).first()[0] or 1)
-    to_share = F.least(shares, F.lit(2 * math.sqrt(partitions)), sets / _LEAST_SHARED_BLOCK)
-    to_fit = F.least(load / similarity.block_tokens, sets)
-    blocks = F.ceil(F.greatest(to_fit, to_share)).alias("blocks")
-    return present.groupBy("home").agg(blocks).filter("blocks > 1")
+    residents = sets.withColumn("home", F.col("own_home"))
+    return snapshot(residents.unionByName(sets.join(visits, "set_key")))
 
 
 def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """For each set and tile in which it links: its ``links``, and its class's smallest node."""
-    tile = ["home", "low_block", "high_block"]
     links_in = partial(_links_in_tile, percent=similarity.percent)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "tokens"))
-        found = (links_in(list(sets)) for _, sets in groupby(rows, itemgetter(*tile)))
+        found = (links_in(list(sets)) for _, sets in groupby(rows, itemgetter(*TILE)))
         for results in batched(chain.from_iterable(found), _RESULT_ROWS):
             yield pa.record_batch(list(zip(*results)), ["set_key", "node", "links", "root"])
 
     return (
-        tiles.repartition(*tile)
-        .sortWithinPartitions(tile)
+        tiles.repartition(*TILE)
+        .sortWithinPartitions(TILE)
         .mapInArrow(search, "set_key long, node long, links long, root long")
     )
 

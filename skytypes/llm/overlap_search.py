@@ -87,6 +87,11 @@ def _merge_skip(
                 heappush(heap, (entries[bisect_left(entries, target)], index, weight))
 
 
+def excess_of(distances: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Sets at these distances from one center surely link if their excesses add up to 0 or less."""
+    return (100 + percent) * distances - (100 - percent) * sizes
+
+
 def search_tile(
     token_sets: list[np.ndarray],
     sizes: np.ndarray,
@@ -100,7 +105,7 @@ def search_tile(
     A link counts if ``counted[a, b]`` holds for the kinds of its sets. Classes follow all links.
     """
     holders, weights, is_common, distances = _against_majority(token_sets, sizes)
-    excess = (100 + percent) * distances - (100 - percent) * sizes
+    excess = excess_of(distances, sizes, percent)
     order = np.argsort(excess, kind="stable")
     numbers = np.argsort(order)
     excess, copies, kinds = excess[order], copies[order], kinds[order]

@@ -6,11 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skytypes.frames import local_frame
-from skytypes.llm import jobs, shingles
+from skytypes.llm import jaccard, jobs, shingles
 from skytypes.llm.components import smallest_reachable
 from skytypes.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from skytypes.llm.jobs_sql import NEAR_DUPLICATE_CLASSES
 from skytypes.llm.overlap_search import divide_skip
+from skytypes.llm.tiles import tiles_and_cores
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, edited, prose, texts_frame
 
 
@@ -67,6 +68,24 @@ def test_classes_and_link_counts_equal_brute_force(spark, monkeypatch, similarit
     assert sorted(similarity_classes(docs, similarity).collect()) == expected
 
 
+def test_a_crowd_of_close_copies_is_not_searched_pair_by_pair(spark, monkeypatch):
+    searched = []
+
+    def recording(*arguments):
+        tiles, cores = tiles_and_cores(*arguments)
+        searched.append(tiles.count())
+        return tiles, cores
+
+    monkeypatch.setattr(jaccard, "tiles_and_cores", recording)
+    texts = [f"{prose(page, 100)} day{day}" for page in range(3) for day in range(100)]
+    texts += [texts[0], f"{texts[0]} {prose(9, 23)}"]
+    docs = texts_frame(spark, enumerate(texts))
+    # With about one set in a block, many blocks are empty, and all pairs would make 30,000 rows.
+    classes = similarity_classes(docs, Similarity(block_tokens=1))
+    assert sorted(classes.collect()) == brute_force(texts, 5, 80)
+    assert 0 < searched[0] < 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     long = prose(0, 50_000)
     rows = [(5, long), (-2, edited(long, 0, 500)), (7, long[:100_000]), (None, "no id")]
