@@ -25,7 +25,7 @@ EVIDENCE = 2
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Zstandard stores very short inputs raw and seeks no match near their end.
 _PADDING = b"\0" * 32
-_REMEMBERED_WINDOWS = 1_000_000
+_REMEMBERED_WINDOWS = 500_000
 
 _SHORTEST_STEM = 4
 # A window or stem counts as far as toxic texts have it over this many times as often as others.

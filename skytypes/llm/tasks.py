@@ -47,6 +47,8 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches in which a text or binary column has about ``size`` bytes."""
     for batch in batches:
+        # Workers serve many stages, and Arrow would keep all that it has freed in any of them.
+        pa.default_memory_pool().release_unused()
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)

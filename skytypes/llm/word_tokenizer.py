@@ -9,7 +9,7 @@ from tokenizers import AddedToken, Tokenizer
 from skytypes.llm.tasks import bounds_of, ranges
 from skytypes.llm.words import Words
 
-_SLOTS = 1 << 22
+_SLOTS = 1 << 21
 _POOL_IDS = 1 << 24
 _WORDS_PER_CALL = 256
 _SLOT = np.dtype([("hash", "u8"), ("start", "i4"), ("length", "i4")])
@@ -48,7 +48,7 @@ class WordTokenizer:
         """The ids of all texts end to end, and the bounds of each text among them."""
         if len(self._pool) > _POOL_IDS:
             self._slots.fill(0)
-            self._pool = self._pool[:0]
+            self._pool = np.empty(0, self._pool.dtype)
         words = Words.of(texts, lower=False)
         hashes = words.hashes()
         places = (hashes & (_SLOTS - 1)).view(np.int64)
@@ -74,5 +74,7 @@ class WordTokenizer:
         slots["hash"] = hashes
         slots["length"] = np.diff(ends, prepend=-1) - 1
         slots["start"] = len(self._pool) + ends - slots["length"]
-        self._pool = np.concatenate([self._pool, ids.astype(self._pool.dtype)])
+        # No view of the pool is ever handed out, so it can grow in place instead of being copied.
+        self._pool.resize(len(self._pool) + len(ids), refcheck=False)
+        self._pool[-len(ids) :] = ids
         return slots
