@@ -83,9 +83,8 @@ FROM documents
 """
 
 QUALITY_VERDICTS = f"""
-WITH texts AS (
-    SELECT doc_id, [source] AS host, text AS original, coalesce(text, '') AS body,
-        {_words("text")} AS words
+WITH RECURSIVE texts AS (
+    SELECT doc_id, [source] AS host, coalesce(text, '') AS body, {_words("text")} AS words
     FROM documents
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place + shift) AS n
@@ -103,12 +102,24 @@ WITH texts AS (
     ) AS form
     FROM (SELECT doc_id, host, md5(body) AS digest, unnest(split(body, chr(10))) AS line FROM texts)
     WHERE size > 0
+), word_pairs AS (
+    SELECT digest,
+        list_distinct([concat(words[p], ' ', words[p + 1]) FOR p IN range(1, len(words) + 1)])
+            AS pairs
+    FROM (SELECT DISTINCT md5(body) AS digest, {_words("lower(body)")} AS words FROM texts)
+), ungrouped AS (
+    SELECT host, form, digest, 0 AS n_groups
+    FROM (SELECT DISTINCT host, form, digest FROM lines)
+    QUALIFY count(*) OVER (PARTITION BY host, form) > 5
+    UNION ALL
+    SELECT host, form, rest.digest, n_groups + 1
+    FROM (SELECT *, min(digest) OVER (PARTITION BY host, form) AS head FROM ungrouped) AS rest
+        JOIN word_pairs AS own ON own.digest = rest.digest
+        JOIN word_pairs AS leader ON leader.digest = rest.head
+    WHERE n_groups < 5 AND 100 * (len(own.pairs) + len(leader.pairs))
+        < (100 + 80) * list_unique(own.pairs || leader.pairs)
 ), frequent AS (
-    SELECT host, form, true AS is_removed
-    FROM lines JOIN (SELECT host, count(DISTINCT [original]) AS n FROM texts GROUP BY host)
-        USING (host)
-    GROUP BY host, form, size, n
-    HAVING count(DISTINCT digest) > greatest(5, n * CASE WHEN size >= 25 THEN 0.1 ELSE 0.002 END)
+    SELECT DISTINCT host, form, true AS is_removed FROM ungrouped WHERE n_groups = 5
 ), by_lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS duplicates,
         count(is_removed) AS removed, sum(size) FILTER (is_removed) AS removed_words

@@ -4,6 +4,7 @@ A line that many documents of one host share is boilerplate and is removed. A do
 if little of it is left, or if it was too short or too repetitive to begin with.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,24 +17,24 @@ from skytypes.storage.workspace import snapshot
 
 _BLANK = r"\x20\x09-\x0D"
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_SKETCH_HASHES = 256
+_MERGED_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits for lines and documents.
 
-    A line is boilerplate if more than ``line_documents`` different texts of its host have it, and
-    more than ``line_share`` of them. From ``paragraph_words`` words on, ``paragraph_share`` applies
-    instead: a shared paragraph is usually a copied article, of which one copy should stay.
+    A line is boilerplate if more than ``line_documents`` unrelated texts of its host have it,
+    however long the line and however large the host. Texts whose sets of word pairs agree by
+    ``copy_percent`` or more are near copies and count once, since one of them should stay.
 
     A document needs ``least_words`` words, at most ``repeat_percent`` of them in three-word windows
     that it repeats. ``least_left_percent`` of its words must be left without the boilerplate.
     """
 
     line_documents: int = 5
-    line_share: float = 0.002
-    paragraph_words: int = 25
-    paragraph_share: float = 0.1
+    copy_percent: int = 80
     least_words: int = 50
     repeat_percent: int = 50
     least_left_percent: int = 30
@@ -55,8 +56,9 @@ def apply_quality_rules(
     the same names; all other columns pass through. Texts are shuffled only if they are selected.
 
     Lines are compared without regard to case, spacing and the values of numbers. Blank lines stay.
-    Equal texts count once, so copies and repeated rows don't make their own lines frequent; each
-    keeps its row. A null text is empty and is rejected. Null hosts form one host; ids may be null.
+    Copies, near copies and repeated rows don't make their own lines frequent; each keeps its row.
+    The agreement of texts with over 256 word pairs is estimated from that many min-hashes.
+    A null text is empty and is rejected. Null hosts form one host; ids may be null.
     """
     added = [*_MEASURES, "base_failed", "n_removed_lines", "n_removed_words", "clean_text", "kept"]
     carried = {f"_{index}": name for index, name in enumerate(docs.drop(*added).columns)}
@@ -93,25 +95,72 @@ def _boilerplate(keyed: DataFrame, rules: QualityRules) -> DataFrame:
     document = ["id_hash", "host", "text_hash"]
     hashed = snapshot(keyed.selectExpr(*document, f"{_hashed_lines()} AS lines"))
     lines = hashed.select(*document, F.inline("lines")).filter("words > 0")
-    texts = F.count_distinct("text_hash")
-    hosts = hashed.groupBy("host").agg(texts.alias("host_texts"))
     repeated = snapshot(
-        lines.groupBy("host", "line", "words")
-        .agg(texts.alias("texts"))
+        lines.groupBy("line")
+        .agg(F.count_distinct("text_hash").alias("texts"))
         .filter(F.col("texts") > rules.line_documents)
     )
-    is_paragraph = F.col("words") >= rules.paragraph_words
-    share = F.when(is_paragraph, rules.paragraph_share).otherwise(rules.line_share)
-    frequent = join_lookup(repeated, hosts, "host").filter(
-        F.col("texts") > share * F.col("host_texts")
-    )
+    sketches = keyed.selectExpr("text_hash", f"{_sketch()} AS sketch").dropDuplicates(["text_hash"])
+    holders = join_lookup(lines.select("line", "text_hash"), repeated, "line").distinct()
+    most_texts = repeated.agg(F.max("texts")).first()[0] or 0
+    frequent = snapshot(_frequent_lines(holders.join(sketches, "text_hash"), most_texts, rules))
     return (
-        join_lookup(lines, frequent.select("line"), "line")
+        join_lookup(lines, frequent, "line")
         .groupBy(document)
         .agg(F.collect_set(F.struct("number", "words")).alias("removed"))
     )
 
 
+def _frequent_lines(holders: DataFrame, most_texts: int, rules: QualityRules) -> DataFrame:
+    """The lines whose texts form more than ``line_documents`` groups of near copies.
+
+    ``holders`` has a row for each line and text. A text *leads* a group unless it is a near copy of
+    an earlier leader. Leaders are found in small parts of a line's texts and then merged level by
+    level, so no task holds all texts of a common line. Too many in any part settle the line.
+    """
+    groups = holders.selectExpr(
+        "line", "texts AS parts", "text_hash AS part", "array(sketch) AS leaders", "false AS many"
+    )
+    is_copy = _near_copies("sketch.hashes", "leader.hashes", rules.copy_percent)
+    leaders = (
+        "aggregate(sketches, slice(sketches, 1, 0), (found, sketch) -> "
+        f"if(many OR size(found) > {rules.line_documents} OR exists(found, leader -> {is_copy}), "
+        "found, concat(found, array(sketch))))"
+    )
+    parts = F.ceil(F.col("parts") / _MERGED_AT_ONCE)
+    while True:
+        groups = (
+            groups.withColumns({"parts": parts, "part": F.pmod("part", parts)})
+            .groupBy("line", "parts", "part")
+            .agg(
+                F.sort_array(F.flatten(F.collect_list("leaders"))).alias("sketches"),
+                F.bool_or("many").alias("many"),
+            )
+            .withColumn("leaders", F.expr(leaders))
+            .withColumn("many", F.col("many") | (F.size("leaders") > rules.line_documents))
+        )
+        most_texts = math.ceil(most_texts / _MERGED_AT_ONCE)
+        if most_texts <= 1:
+            return groups.filter("many").select("line")
+
+
+def _sketch() -> str:
+    """A digest of ``text`` to order it by, and the smallest hashes of its word pairs."""
+    words = f"regexp_extract_all(text, r'[^{_BLANK}]+', 0)"
+    codes = f"transform({words}, word -> xxhash64(lower(word)))"
+    pairs = _let("codes", codes, "transform(codes, (code, at) -> hash(code, get(codes, at + 1)))")
+    hashes = f"slice(sort_array(array_distinct({pairs})), 1, {_SKETCH_HASHES})"
+    return f"named_struct('digest', md5(text), 'hashes', {hashes})"
+
+
+def _near_copies(one: str, other: str, percent: int) -> str:
+    """Whether two sketches agree by ``percent``, over the range of hashes that both hold whole."""
+    last = _SKETCH_HASHES - 1
+    end = f"least(get({one}, {last}), get({other}, {last}), 2147483647)"
+    either = f"size(filter(array_union({one}, {other}), code -> code <= {end}))"
+    return f"100 * size(array_intersect({one}, {other})) >= {percent} * {either}"
+
+
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to a value that is worked out once, however Spark inlines it."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,9 +1,11 @@
+import pytest
+
 from skytypes.frames import local_frame
 from skytypes.llm import jobs
 from skytypes.llm.jobs_sql import QUALITY_VERDICTS
 from skytypes.llm.quality import apply_quality_rules
 from tests.comparing import plan_of
-from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, prose, write_documents
+from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, edited, prose, write_documents
 
 REPEATS = [
     "a b c",
@@ -47,6 +49,34 @@ def test_depleted_documents_go_but_copies_stay(spark):
     assert not any(row.base_failed for row in found)
 
 
+@pytest.mark.parametrize("line_words", [90, 30])
+def test_a_passage_in_a_hundredth_of_a_large_host_goes(spark, line_words):
+    passage = prose(9000, 90, line_words)
+    texts = [f"{passage}\n{prose(i, 20)}" for i in range(40)]
+    texts += [f"{prose(i, 60)}\nShare this page" for i in range(40, 46)]
+    texts += [prose(i, 60) for i in range(46, 4000)]
+    found = judged(spark, [(i, text, "a") for i, text in enumerate(texts)])
+    assert [row.n_removed_words for row in found] == [90] * 40 + [3] * 6 + [0] * 3954
+    assert [row.doc_id for row in found if not row.kept] == list(range(40))
+
+
+@pytest.mark.parametrize("words", [150, 900])
+def test_near_copies_lose_only_what_unrelated_texts_share(spark, words):
+    texts = [edited(prose(9000, words, 30), i, 2) for i in range(300)]
+    texts += [prose(i, 60) for i in range(5)]
+    found = judged(spark, [(i, f"{text}\nShare this page", "a") for i, text in enumerate(texts)])
+    assert [row.clean_text for row in found] == texts
+
+
+@pytest.mark.parametrize("groups, removed", [(5, 0), (6, 1)])
+def test_each_group_of_near_copies_counts_once(spark, tmp_path, groups, removed):
+    texts = [f"{edited(prose(i % groups, 120), i, 1)}\nShare this page" for i in range(200)]
+    data_dir = write_documents(tmp_path, texts)
+    verdicts = jobs.quality_verdicts(spark, data_dir)
+    assert {row.n_removed_lines for row in verdicts.collect()} == {removed}
+    assert_matches_sql(verdicts, data_dir, "documents", QUALITY_VERDICTS)
+
+
 def test_a_very_long_text_is_measured_exactly(spark):
     words = [f"w{number}" for number in range(300_000)]
     (row,) = judged(spark, [(1, " ".join(words + words[5:9]), None)])
