@@ -6,6 +6,7 @@ Like the kernels, these functions travel inside the tasks that use them.
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,23 @@ _VALUES_PER_BLOCK = 1 << 16
 _MIN_POINTS_PER_BLOCK = 1 << 11
 # A task sorts this many values (32 MB) by group at a time, so small groups still fill blocks.
 _VALUES_PER_SORT = 1 << 22
+# Spark sends Python 10,000 rows at a time. Packed rows of this many values keep that to 5 MB.
+_VALUES_PER_ROW = 1 << 6
 
 
 def from_vectors(batches: Batches, width: int) -> Blocks:
-    """The blocks in rows of a group number and a vector."""
+    """The blocks in rows of a group number and a vector. Only mixed groups wait to be sorted."""
     groups, points, held = [], [], 0
     for batch in batches:
-        groups.append(batch.column(0).to_numpy())
-        points.append(as_points(batch.column(1), width))
-        if not np.isfinite(points[-1]).all():
+        numbers, arrived = batch.column(0).to_numpy(), as_points(batch.column(1), width)
+        if not np.isfinite(arrived).all():
             raise ValueError("cannot cluster vectors with null, NaN or infinite values")
-        held += points[-1].size
+        if not np.diff(numbers).any():
+            yield from _by_group(numbers, arrived)
+            continue
+        groups.append(numbers)
+        points.append(arrived)
+        held += arrived.size
         if held >= _VALUES_PER_SORT:
             yield from _by_group(np.concatenate(groups), np.hstack(points))
             groups, points, held = [], [], 0
@@ -53,25 +60,40 @@ def from_vectors(batches: Batches, width: int) -> Blocks:
 
 def _by_group(groups: np.ndarray, points: np.ndarray) -> Blocks:
     order = np.argsort(groups, kind="stable")
-    step = max(_MIN_POINTS_PER_BLOCK, _VALUES_PER_BLOCK // len(points))
+    step = _points_per_block(len(points))
     for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
         for first in range(0, len(members), step):
             yield int(groups[members[0]]), points.take(members[first : first + step], axis=1)
 
 
+def _points_per_block(width: int) -> int:
+    return max(_MIN_POINTS_PER_BLOCK, _VALUES_PER_BLOCK // width)
+
+
 def from_packed(batches: Batches, width: int) -> Blocks:
-    """The blocks that :func:`packing_task` wrote, without copying them."""
-    for batch in batches:
-        for group, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-            yield group, np.frombuffer(packed.as_buffer()).reshape(width, -1)
+    """The blocks in rows that :func:`packing_task` wrote. A group's adjacent rows are joined."""
+    step = _points_per_block(width)
+    for batch in filter(len, batches):
+        groups, packed = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_binary())
+        _, offsets, data = packed.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(packed) + 1, packed.offset * 8)
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(groups)) + 1, len(groups)]):
+            vectors = np.frombuffer(data[bounds[start] : bounds[stop]]).reshape(-1, width)
+            for first in range(0, len(vectors), step):
+                yield int(groups[start]), np.ascontiguousarray(vectors[first : first + step].T)
 
 
 def packing_task(read: Reader, width: int) -> Task:
-    """A task that turns each block into one row, which later passes read at memory speed."""
+    """A task that puts the bytes of a few whole points into each row, for fast later passes."""
+    row_values = max(1, _VALUES_PER_ROW // width) * width
 
     def pack(batches: Batches) -> Batches:
         for group, points in read(batches, width):
-            yield pa.record_batch([[group], [points.tobytes()]], ["grp", "points"])
+            starts = np.arange(0, points.nbytes, row_values * points.itemsize)
+            offsets = np.append(starts, points.nbytes).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(points.T.ravel())]
+            packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            yield pa.record_batch([np.full(len(starts), group), packed], ["grp", "points"])
 
     return pack
 

@@ -95,7 +95,7 @@ class PointSet:
 
     @contextmanager
     def cached(self) -> Iterator["PointSet"]:
-        """Keep the points as packed matrices while several passes run over them.
+        """Keep the points as packed bytes while several passes run over them.
 
         The lineage stays, so the share of a lost executor is rebuilt from the source.
         """

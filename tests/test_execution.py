@@ -4,16 +4,23 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 from skytypes.functions import blocks
 from skytypes.jobs import JOBS
 from skytypes.operators.kmeans.lloyd import Run, refine
+from skytypes.operators.kmeans.points import PointSet
 from skytypes.plans.common import standardized_points, usable_readings
+from tests import awkward
 from tests.brute_force import center_set, close, lloyd, standardized, values
 from tests.comparing import plan_of
 
+ARCHIVE_FITS = [
+    "kmeans_cluster_stability",
+]
+
 
 def cached_rdds(spark):
     return dict(spark.sparkContext._jsc.getPersistentRDDs())
@@ -76,6 +83,50 @@ def test_a_fit_survives_the_loss_of_its_cached_points(spark, sample_dir):
     close(result.centers, lloyd(standardized(values(sample_dir)), start, 4)[-1])
 
 
+def test_a_large_partition_of_cached_points_reaches_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["size"])
+
+    vectors = spark.range(0, 400_000, 1, 1).selectExpr("array_repeat(double(id), 7) AS features")
+    with PointSet.of(vectors, 7).cached() as points:
+        sent = [row.size for row in points.frame.mapInArrow(sizes, "size long").collect()]
+    assert sum(sent) > 400_000 * 7 * 8 and max(sent) < 6_000_000
+
+
+@pytest.mark.parametrize("job", ARCHIVE_FITS)
+def test_a_fit_passes_over_short_cached_rows(spark, tmp_path, monkeypatch, job):
+    longest, totals = [], PointSet.totals
+
+    def measuring(points, measures):
+        if not longest:
+            longest.extend(points.frame.selectExpr("max(length(points))").first())
+        return totals(points, measures)
+
+    monkeypatch.setattr(PointSet, "totals", measuring)
+    rows = [awkward.reading(i, 92, awkward.SKIPPED_HOUR, [float(i % 2)] * 7) for i in range(300)]
+    JOBS[job](spark, awkward.write_tables(tmp_path, readings=rows))
+    assert 0 < longest[0] <= 512
+
+
+def test_points_of_one_group_are_not_held_back():
+    batches = iter([pa.record_batch([[0], [[3.0]]], ["grp", "features"])] * 3)
+    next(blocks.from_vectors(batches, 1))
+    assert len(list(batches)) == 2
+
+
+@pytest.mark.parametrize("width", [1, 7, 100])
+def test_packed_points_keep_their_groups_however_batches_are_cut(width):
+    groups = [5] * 100 + [1, 2, 5, 5] * 50
+    vectors = np.arange(300.0 * width).reshape(-1, width).tolist()
+    pack = blocks.packing_task(blocks.from_vectors, width)
+    packed = pack(pa.table([groups, vectors], ["grp", "features"]).to_batches(100))
+    recut = pa.Table.from_batches(packed).combine_chunks().to_batches(4)
+    read = blocks.from_packed(recut, width)
+    found = [(group, vector) for group, points in read for vector in points.T.tolist()]
+    assert sorted(found) == sorted(zip(groups, vectors))
+
+
 def test_tasks_run_where_the_package_is_not_installed(tmp_path):
     task = blocks.totals_task(blocks.from_vectors, 1, [(np.zeros((1, 1)), 0, None, True)])
     script = (
