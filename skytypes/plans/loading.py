@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytypes.frames import cached
 from skytypes.functions.missing import all_present
 from skytypes.operators.cleaning import fields_of
 from skytypes.operators.conversion import Conversion
@@ -50,14 +51,11 @@ def load_lines(journal: Journal, lines: DataFrame) -> None:
         lines = lines.join(loaded.union(headers).union(rejected), _LINE_KEY, "left_anti")
     parsed = parse_lines(lines, "line_text", EXPORT_RECORD)
     is_good = F.isnull("reason")
+    route = F.when(is_good, "loaded").when(F.col("line_no") == 1, "headers").otherwise("rejected")
 
     step = journal.begin()
-    step.write_routed(
-        parsed.withColumn("line_text", F.when(~is_good, F.col("line_text"))),
-        F.when(is_good, "loaded").when(F.col("line_no") == 1, "headers").otherwise("rejected"),
-        tables,
-        append=True,
-    )
+    with cached(parsed.withColumn("line_text", F.when(~is_good, F.col("line_text")))) as rows:
+        step.write_routed(rows, route, tables, append=True)
     counts = {f"{name}_lines": step.read(name).count() for name in ("loaded", "rejected")}
     step.commit(**counts)
     report(**counts)

@@ -108,8 +108,8 @@ def prepare_archive(
     """Write the archive as a cleaned table in miles per hour, in folders by month.
 
     The table is ``prepared``. Rows that lack their id, station, time or a feature go to
-    ``quarantine`` unconverted, with their ``missing_columns``. Both come from one pass without a
-    shuffle, and a rerun supersedes both together.
+    ``quarantine`` unconverted, with their ``missing_columns``. Neither needs a shuffle, and a
+    rerun supersedes both together.
     """
     readings = read_table(spark, source, "readings", [*READING_KEYS, *FEATURES])
     is_kept = F.col("is_kept")

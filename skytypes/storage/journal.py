@@ -190,18 +190,18 @@ class Step:
         partition_by: Sequence[str] = (),
         append: bool = False,
     ) -> None:
-        """Write several tables in one pass over the rows.
+        """Write each row to one of several tables.
 
-        ``route`` gives each row's table name, and ``tables`` the columns of each table.
+        ``route`` gives each row's table name, and ``tables`` the columns of each table. A table
+        lies in folders by those of its columns that are in ``partition_by``.
+
+        Each table is a write of its own, since Spark would sort all rows of a task to fill several
+        at once. So ``df`` is read once for each and must give the same rows every time.
         """
-        written = dict.fromkeys(column for columns in tables.values() for column in columns)
-        rows = df.select(*written, route.alias("table"))
-        parent = self._save("rows", rows, ["table", *partition_by])
         for name, columns in tables.items():
-            folder = f"{parent}/table={name}"
-            (self.journal.root / folder).make_folder()
-            schema = StructType([df.schema[column] for column in columns])
-            self._tables[name] = StoredTable(schema.jsonValue(), {"": folder}, append)
+            rows = df.filter(route == name).select(*columns)
+            folder = self._save(name, rows, [key for key in partition_by if key in columns])
+            self._tables[name] = StoredTable(rows.schema.jsonValue(), {"": folder}, append)
 
     def merge(
         self,

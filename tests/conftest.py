@@ -2,7 +2,7 @@ import logging
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward
 from tests.comparing import plan_of
@@ -77,3 +77,16 @@ def checkpointed_plans(spark, monkeypatch):
 
     monkeypatch.setattr(frame, "checkpoint", recording)
     return plans
+
+
+@pytest.fixture
+def parquet_writes(spark, monkeypatch):
+    """A list that receives the plan and the folder columns of every Parquet write in the test."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        writes.append((plan_of(writer._df), options.get("partitionBy")))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return writes

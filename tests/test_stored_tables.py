@@ -100,6 +100,22 @@ def test_forms_in_unknown_units_are_quarantined(spark, awkward_dir, journal):
     assert Counter(row.wind_unit for row in journal.read("quarantine").collect()) == expected
 
 
+@pytest.mark.parametrize(
+    "job, sorted_by",
+    [
+        (preparation.combine_field_and_station_readings, [None, None]),
+        (loading.load_export_files, [None, None, None]),
+        (preparation.prepare_archive, [["observed_month"], None]),
+    ],
+)
+def test_rows_are_not_sorted_or_shuffled_to_find_their_table(
+    spark, awkward_dir, parquet_writes, job, sorted_by
+):
+    job(spark, awkward_dir)
+    assert [columns for _, columns in parquet_writes] == sorted_by
+    assert not any("Sort" in plan or "Exchange" in plan for plan, _ in parquet_writes)
+
+
 def test_unusable_profiles_are_quarantined(spark, awkward_dir, journal):
     kept = profiles.standardize_wind_profiles(spark, awkward_dir, output=journal.root.path)
     reasons = Counter(row.reason for row in journal.read("quarantine").collect())
