@@ -5,9 +5,11 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytypes.frames import cached
 from skytypes.functions.missing import all_present
 from skytypes.operators.cleaning import drop_incomplete, fields_of, keep_finite
 from skytypes.operators.conversion import Conversion
+from skytypes.operators.repeats import combine_repeated, repeated_hashes
 from skytypes.operators.statistics import describe
 from skytypes.schema import FEATURES, READING_KEYS
 from skytypes.sources.tables import Tables
@@ -35,17 +37,18 @@ def stream_prepare_readings(
 
 def _append_unseen(step: Step, batch: DataFrame) -> None:
     """Ids rise roughly with arrival, so only the few below the highest stored one are looked up."""
-    unseen = batch.dropDuplicates(["reading_id"])
-    highest = step.recall("highest_id")
-    if highest is not None:
-        suspects = batch.select("reading_id").filter(F.col("reading_id") <= highest)
-        count, lowest = suspects.selectExpr("count(*)", "min(reading_id)").first()
-        if count:
-            stored = _stored_from(step.journal, lowest)
-            if count <= MAX_BROADCAST_IDS:
-                stored = stored.join(F.broadcast(suspects), "reading_id", "left_semi")
-            unseen = unseen.join(stored, "reading_id", "left_anti")
-    step.write("readings", unseen, append=True)
+    key, highest = ["reading_id"], step.recall("highest_id")
+    with cached(repeated_hashes(batch, key)) as replayed:
+        unseen = combine_repeated(batch, key, replayed, lambda rows: rows.dropDuplicates(key))
+        if highest is not None:
+            suspects = batch.select("reading_id").filter(F.col("reading_id") <= highest)
+            count, lowest = suspects.selectExpr("count(*)", "min(reading_id)").first()
+            if count:
+                stored = _stored_from(step.journal, lowest)
+                if count <= MAX_BROADCAST_IDS:
+                    stored = stored.join(F.broadcast(suspects), "reading_id", "left_semi")
+                unseen = unseen.join(stored, "reading_id", "left_anti")
+        step.write("readings", unseen, append=True)
     newest = F.greatest(F.max("reading_id"), F.lit(highest))
     step.facts["highest_id"] = step.read("readings").agg(newest).first()[0]
 
