@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skytypes.frames import Schema
 from skytypes.functions.clock import period_start
+from skytypes.operators.repeats import can_broadcast, combine_repeated, key_hashes, repeated_hashes
 from skytypes.storage.journal import Journal, Step
+from skytypes.storage.workspace import snapshot
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,18 @@ class KeyedTable:
         step.write(self._changes, changes.limit(0))
 
     def read(self, journal: Journal, schema: Schema | None = None) -> DataFrame:
-        """The current rows. Only those whose key has a waiting change are combined."""
+        """The current rows. Only those whose key has a waiting change need to be combined.
+
+        One early row makes the rest of its month wait, so changes can be many. They are then
+        narrowed down to the keys that have more than one row.
+        """
         history = list(journal.history())
-        stored = journal.read(self.name, schema, history).alias("stored")
-        changes = journal.read(self._changes, stored.schema, history).alias("changes")
-        same_key = F.expr(" AND ".join(f"stored.{key} <=> changes.{key}" for key in self.keys))
-        outdated = stored.join(changes, same_key, "left_semi")
-        renewed = self.combine(outdated.unionByName(changes))
-        return stored.join(changes, same_key, "left_anti").unionByName(renewed)
+        stored = journal.read(self.name, schema, history)
+        changes = journal.read(self._changes, stored.schema, history)
+        rows, changed = stored.unionByName(changes), key_hashes(changes, self.keys)
+        if not can_broadcast(changed):
+            changed = snapshot(repeated_hashes(rows, self.keys))
+        return combine_repeated(rows, self.keys, changed, self.combine)
 
     @property
     def _changes(self) -> str:
