@@ -20,6 +20,7 @@ from tests.comparing import plan_of
 ARCHIVE_FITS = [
     "kmeans_cluster_stability",
     "kmeans_cost_by_round",
+    "kmeans_elbow_curve",
 ]
 
 
