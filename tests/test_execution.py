@@ -21,6 +21,7 @@ ARCHIVE_FITS = [
     "kmeans_cluster_stability",
     "kmeans_cost_by_round",
     "kmeans_elbow_curve",
+    "kmeans_holdout_cost",
 ]
 
 
