@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from skytypes.llm.tasks import bounds_of, owners_of
+from skytypes.llm.tasks import bounds_of, owners_of, ranges
 from skytypes.llm.words import GOLDEN, Words, mix
 
 BRANCHES = 16
@@ -22,6 +22,8 @@ BRANCHES = 16
 END = np.uint64(1)
 
 _BATCH_TOKENS = 2048
+# The contexts of this many tokens stay in a core's cache while they are hashed.
+_HASHED_AT_ONCE = 1 << 13
 _ROW = np.dtype((np.void, BRANCHES * 4))
 _MAX_WEIGHT = 8.0
 _IMPOSSIBLE = -1e4
@@ -38,15 +40,20 @@ def context_features(
     tokens: np.ndarray, bounds: np.ndarray, patterns: Sequence[Sequence[int]]
 ) -> np.ndarray:
     """For each pattern of distances back, a row with a hash of those tokens at every place."""
-    places = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
     distances = {distance for pattern in patterns for distance in pattern}
-    earlier = {back: np.where(places >= back, np.roll(tokens, back), END) for back in distances}
+    earlier = {back: np.roll(tokens, back) for back in distances}
+    for back, shifted in earlier.items():
+        shifted[ranges(bounds[:-1], np.clip(back, 0, np.diff(bounds)))] = END
     features = np.empty((len(patterns), len(tokens)), np.int64)
-    for number, pattern in enumerate(patterns):
-        hashes = np.full(len(tokens), number + 1, np.uint64)
-        for back in pattern:
-            hashes = hashes * GOLDEN + earlier[back]
-        features[number] = mix(hashes) >> 32
+    for start in range(0, len(tokens), _HASHED_AT_ONCE):
+        part = slice(start, start + _HASHED_AT_ONCE)
+        for number, pattern in enumerate(patterns):
+            hashes = features[number, part].view(np.uint64)
+            hashes[:] = number + 1
+            for back in pattern:
+                hashes *= GOLDEN
+                hashes += earlier[back][part]
+            np.right_shift(mix(hashes), 32, out=hashes)
     return features
 
 
@@ -84,78 +91,121 @@ class ClassTree:
 
 
 class _Choices(NamedTuple):
-    """The choices that lead to a batch of words. ``rows`` and ``weights`` have one layer for each
-    feature, and ``chosen`` points into the flattened ``logits``."""
+    """The choices that lead to a batch of words. ``rows`` has one layer for each feature, and
+    ``chosen`` points into the flattened logits."""
 
     owners: np.ndarray
+    classes: np.ndarray
     rows: np.ndarray
-    weights: np.ndarray
-    logits: np.ndarray
     chosen: np.ndarray
 
 
+def _aligned_rows(count: int) -> np.ndarray:
+    """Empty rows that start on cache lines, so that each takes one memory access instead of two."""
+    room = np.empty((count + 1) * BRANCHES, np.float32)
+    return room[-room.ctypes.data % 64 // 4 :][: count * BRANCHES].reshape(count, BRANCHES)
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Each row times its factor. ``out`` must not be ``rows``.
+
+    A matrix product spreads the factors faster than broadcasting does, once they have a second
+    column, of zeros.
+    """
+    padded = factors.astype(np.complex64).view(np.float32).reshape(-1, 2)
+    spread = np.matmul(padded, np.ones((2, BRANCHES), np.float32), out=out)
+    return np.multiply(spread, rows, out=spread)
+
+
 class MaxEnt:
-    """A class tree and its own copy of the weights, whose number of rows is a power of two."""
+    """A class tree and its own copy of the weights, whose number of rows is a power of two.
+
+    Most of the time goes into waiting for memory. So a batch is worked on one feature at a time,
+    in scratch rows that all batches share. ``take`` writes straight into them only in mode "wrap"
+    or "clip".
+    """
 
     def __init__(self, tree: ClassTree, weights: np.ndarray):
-        # In a copy that starts on a cache line, each row takes one memory access instead of two.
-        room = np.empty(weights.size + BRANCHES, np.float32)
-        self.weights = room[-room.ctypes.data % 64 // 4 :][: weights.size].reshape(weights.shape)
-        self.weights[:] = weights
-        self._tree = tree
-        self._depths = np.diff(tree.starts)
+        self.weights, self._priors = _aligned_rows(len(weights)), _aligned_rows(len(tree.priors))
+        self.weights[:], self._priors[:] = weights, tree.priors
+        self._starts = tree.starts.astype(np.int32)
+        self._paths = (tree.classes * BRANCHES + tree.branches).astype(np.int32)
         priors = tree.priors[tree.classes, tree.branches]
         self._log_priors = np.add.reduceat(priors, tree.starts[:-1], dtype=float)
         self._squares = np.ones(len(weights), np.float32)
-        self._writers = np.empty(len(weights), np.int32)
+        self._writers = np.empty(len(weights), np.uint32)
         self._ones = np.ones(BRANCHES, np.float32)
+        self._room = _aligned_rows(0)
 
     def context_gains(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
         """For each word, the natural logarithm of its probability over its unigram probability."""
-        logs = [
-            np.bincount(owners, logits.take(chosen) - np.log(np.exp(logits) @ self._ones))
-            for owners, _, _, logits, chosen in self._choices(words, features)
-        ]
-        return np.concatenate(logs) - self._log_priors.take(words)
+        logs = []
+        for owners, classes, rows, chosen in self._choices(words, features):
+            logits, _ = self._logits(classes, rows, keep=False)
+            taken = logits.ravel()[chosen]
+            taken -= np.log(np.exp(logits, out=logits) @ self._ones)
+            logs.append(np.bincount(owners, taken))
+        return np.concatenate(logs) - self._log_priors[words]
 
     def learn(self, words: np.ndarray, features: np.ndarray, rate: float) -> None:
         """Raise the likelihood of these words by AdaGrad steps on small batches."""
-        for _, rows, weights, logits, chosen in self._choices(words, features):
-            odds = np.exp(logits, out=logits)
-            gradient = np.einsum("cb,c->cb", odds, -1 / (odds @ self._ones))
+        for _, classes, rows, chosen in self._choices(words, features):
+            logits, spare, *current = self._logits(classes, rows, keep=True)
+            odds = np.exp(logits, out=spare)
+            gradient = _scaled(odds, -1 / (odds @ self._ones), logits)
             gradient.ravel()[chosen] += 1
-            squares = np.square(gradient, out=odds) @ self._ones
-            np.add.at(self._squares, rows.ravel(), np.tile(squares, len(rows)))
-            steps = np.einsum("cb,fc->fcb", gradient, rate / np.sqrt(self._squares.take(rows)))
-            self._add(rows.ravel(), weights.reshape(-1, BRANCHES), steps.reshape(-1, BRANCHES))
-
-    def _add(self, rows: np.ndarray, current: np.ndarray, steps: np.ndarray) -> None:
-        """Add each step to its row, whose ``current`` weights are at hand.
+            squares = np.square(gradient, out=spare) @ self._ones
+            for layer in rows:
+                np.add.at(self._squares, layer, squares)
+            rates = rate / np.sqrt(self._squares.take(rows, mode="wrap"))
+            for layer, weights, factors in zip(rows, current, rates):
+                moved = np.add(_scaled(gradient, factors, spare), weights, out=spare)
+                self.weights.view(_ROW).ravel()[layer] = moved.view(_ROW).ravel()
+            self._add_overwritten(rows.ravel(), gradient, rates.ravel())
+
+    def _add_overwritten(self, rows: np.ndarray, gradient: np.ndarray, rates: np.ndarray) -> None:
+        """Add the steps that were lost when the moved rows were stored.
 
         Storing whole rows is several times faster than ``add.at``, but keeps only the last step of
         a repeated row. So only the other steps are added one by one, two weights at a time.
         """
-        numbers = np.arange(len(rows), dtype=np.int32)
-        current += steps
-        self.weights.view(_ROW).put(rows, current.view(_ROW))
-        self._writers[rows] = numbers
-        others = np.flatnonzero(self._writers.take(rows) != numbers)
-        places = rows.take(others) * (BRANCHES // 2) + np.arange(BRANCHES // 2)[:, None]
-        pairs = steps.take(others, axis=0).view(np.complex64).T
+        numbers = np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+        writers = self._writers.view(numbers.dtype)
+        writers[rows] = numbers
+        others = np.flatnonzero(writers.take(rows, mode="wrap") != numbers)
+        steps = _scaled(gradient.take(others, axis=0, mode="wrap"), rates[others])
+        places = rows[others] * (BRANCHES // 2) + np.arange(BRANCHES // 2)[:, None]
+        pairs = steps.view(np.complex64).T
         np.add.at(self.weights.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
 
+    def _logits(self, classes: np.ndarray, rows: np.ndarray, *, keep: bool) -> np.ndarray:
+        """Scratch layers: the logits, a spare one, and with ``keep`` each feature's weights."""
+        layers = self._scratch(2 + len(rows) * keep, len(classes))
+        logits, spare, *kept = layers
+        total = np.float32(0)
+        for number, layer in enumerate(rows):
+            weights = kept[number] if keep else spare if number else logits
+            self.weights.take(layer, axis=0, out=weights, mode="wrap")
+            total = np.add(total, weights, out=logits) if number else weights
+        np.clip(total, -_MAX_WEIGHT, _MAX_WEIGHT, out=logits)
+        logits += self._priors.take(classes, axis=0, out=spare, mode="wrap")
+        return layers
+
+    def _scratch(self, layers: int, count: int) -> np.ndarray:
+        if len(self._room) < layers * count:
+            self._room = _aligned_rows(layers * count)
+        return self._room[: layers * count].reshape(layers, count, BRANCHES)
+
     def _choices(self, words: np.ndarray, features: np.ndarray) -> Iterator[_Choices]:
         for start in range(0, len(words), _BATCH_TOKENS):
-            batch = words[start : start + _BATCH_TOKENS]
-            depths = self._depths.take(batch)
+            batch = slice(start, start + _BATCH_TOKENS)
+            ends = self._starts[1:][words[batch]]
+            depths = ends - self._starts[words[batch]]
             owners = owners_of(depths)
             numbers = np.arange(len(owners))
-            choices = (self._tree.starts.take(batch + 1) - depths.cumsum()).take(owners) + numbers
-            classes = self._tree.classes.take(choices)
-            rows = (features.take(start + owners, axis=1) + classes) & (len(self.weights) - 1)
-            weights = self.weights.take(rows, axis=0)
-            logits = weights.sum(axis=0)
-            np.clip(logits, -_MAX_WEIGHT, _MAX_WEIGHT, out=logits)
-            logits += self._tree.priors.take(classes, axis=0)
-            chosen = numbers * BRANCHES + self._tree.branches.take(choices)
-            yield _Choices(owners, rows, weights, logits, chosen)
+            paths = self._paths[(ends - depths.cumsum())[owners] + numbers].astype(np.intp)
+            classes = paths // BRANCHES
+            rows = features[:, batch].take(owners, axis=1, mode="wrap")
+            rows += classes
+            rows &= len(self.weights) - 1
+            yield _Choices(owners, classes, rows, (numbers - classes) * BRANCHES + paths)

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -8,7 +9,8 @@ import pytest
 
 from skytypes.llm import jobs
 from skytypes.llm.language_model import ModelSettings, score_documents, train_language_model
-from skytypes.llm.maxent import BRANCHES, ClassTree, MaxEnt
+from skytypes.llm.maxent import BRANCHES, END, ClassTree, MaxEnt, context_features
+from skytypes.llm.words import GOLDEN, mix
 from tests.llm.corpora import ODD_TEXTS, column_by_id, prose, texts_frame
 
 SMALL = ModelSettings(hash_bits=12, class_words=40, broadcast_words=60, rounds=2)
@@ -77,6 +79,52 @@ def test_probabilities_add_up_to_one_under_any_weights(words):
     assert np.exp(gains) @ masses / masses.sum() == pytest.approx(1, rel=1e-5)
 
 
+@pytest.mark.parametrize("method, arguments", [("learn", [0.1]), ("context_gains", [])])
+def test_a_batch_allocates_less_than_the_weights_it_reads(method, arguments):
+    draw = np.random.default_rng(0)
+    model = MaxEnt(ClassTree.of(np.ones(BRANCHES**3)), np.zeros((1 << 18, BRANCHES), np.float32))
+    words, features = draw.integers(BRANCHES**3, size=2048), draw.integers(1 << 32, size=(4, 2048))
+    getattr(model, method)(words, features, *arguments)
+    tracemalloc.start()
+    try:
+        getattr(model, method)(words, features, *arguments)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * features.size * model.weights[0].nbytes
+
+
+@pytest.mark.parametrize("layers, count", [(0, 9), (1, 1), (2, 64), (4, 2048), (20, 2048)])
+def test_every_step_reaches_its_row_however_often_rows_repeat(layers, count):
+    draw = np.random.default_rng(layers)
+    tree = ClassTree.of(draw.uniform(1, 2, BRANCHES**2))
+    start = draw.normal(size=(256, BRANCHES)).astype(np.float32)
+    words = draw.integers(BRANCHES**2, size=count)
+    features = draw.integers(99, size=(layers, count))
+    model = MaxEnt(tree, start)
+    model.learn(words, features, 0.1)
+
+    choices = np.concatenate([np.arange(*tree.starts[word : word + 2]) for word in words])
+    rows = features.repeat(2, axis=1) + tree.classes[choices]
+    odds = np.exp(start[rows].sum(axis=0).clip(-8, 8) + tree.priors[tree.classes[choices]])
+    gradient = np.eye(BRANCHES)[tree.branches[choices]] - odds / odds.sum(axis=1, keepdims=True)
+    squares = 1 + np.bincount(rows.ravel(), np.tile((gradient**2).sum(axis=1), layers))
+    expected = start.astype(float)
+    np.add.at(expected, rows, 0.1 * gradient / np.sqrt(squares[rows, None]))
+    assert model.weights == pytest.approx(expected, abs=2e-5)
+
+
+def test_contexts_stay_within_their_text():
+    bounds, patterns = np.array([0, 1, 3, 8191, 8193, 20_000]), SMALL.features
+    tokens = np.random.default_rng(0).integers(2, 1 << 64, bounds[-1], np.uint64)
+    texts = [np.append([END] * 3, text) for text in np.split(tokens, bounds[1:-1])]
+    for number, found in enumerate(context_features(tokens, bounds, patterns)):
+        hashes = np.full(len(tokens), number + 1, np.uint64)
+        for back in patterns[number]:
+            hashes = hashes * GOLDEN + np.concatenate([text[3 - back : -back] for text in texts])
+        assert found.tolist() == (mix(hashes) >> 32).tolist()
+
+
 def test_empty_tables(spark):
     model = train_language_model(texts_frame(spark, []), SMALL)
     (row,) = score_documents(texts_frame(spark, [(1, "a b")]), model).collect()
