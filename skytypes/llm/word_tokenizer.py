@@ -1,10 +1,14 @@
 """Running a ``tokenizers`` model once for each distinct word instead of once for each use."""
 
+import json
 import os
+from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from skytypes.llm.tasks import bounds_of, ranges
 from skytypes.llm.words import Words
@@ -14,6 +18,39 @@ _POOL_IDS = 1 << 24
 _WORDS_PER_CALL = 256
 _SLOT = np.dtype([("hash", "u8"), ("start", "i4"), ("length", "i4")])
 
+# How tokenizers of CLIP's kind cut a text into the parts that their model takes one at a time.
+_PART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _PART}, "behavior": "Removed", "invert": True},
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+# The Latin, Greek, Cyrillic and punctuation characters that NFC leaves alone in any order, and
+# that Arrow lower-cases and classes just as ``tokenizers`` does.
+_PLAIN_WORD = (
+    r"^[!-~\x{a1}-\x{12f}\x{131}-\x{2ff}\x{386}\x{388}-\x{482}\x{48a}-\x{52f}\x{1e00}-\x{1eff}"
+    r"\x{2010}-\x{2027}\x{2030}-\x{205e}]+$"
+)
+
+type _Encoded = tuple[np.ndarray, np.ndarray]
+
 
 def id_type(definition: str) -> np.dtype:
     """The narrowest type for a tokenizer's ids. One that doesn't drop white space is refused."""
@@ -31,24 +68,34 @@ class WordTokenizer:
     """A tokenizer that drops white space, behind a cache of fixed size.
 
     A word's hash picks its slot, which tells where its ids lie in a pool.
+
+    ``tokenizers`` spends most of its time on the steps before its model. Where those are CLIP's,
+    Arrow does them for plain words, and the parts are cached as words of their own, so "Rain,"
+    and "rain." share one run of the model. Any other word goes through the whole tokenizer.
     """
 
     def __init__(self, definition: str, dtype: np.dtype):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._has_clip_steps = _CLIP_STEPS.items() <= json.loads(definition).items()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
         # No word holds a line break, so as a token it can part the words of one call.
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._slots = np.zeros(_SLOTS, _SLOT)
         self._pool = np.empty(0, dtype)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> _Encoded:
         """The ids of all texts end to end, and the bounds of each text among them."""
         if len(self._pool) > _POOL_IDS:
             self._slots.fill(0)
             self._pool = np.empty(0, self._pool.dtype)
+        return self._cached(texts, self._learn_words)
+
+    def _cached(self, texts: pa.Array, learn: Callable[[list[bytes]], np.ndarray]) -> _Encoded:
+        """Encode from the cache. ``learn`` gives the slots of the words that it lacks."""
         words = Words.of(texts, lower=False)
         hashes = words.hashes()
         places = (hashes & (_SLOTS - 1)).view(np.int64)
@@ -56,25 +103,56 @@ class WordTokenizer:
         unknown = np.flatnonzero(slots["hash"] != hashes)
         if len(unknown):
             distinct, first, inverse = np.unique(hashes[unknown], True, True)
-            learned = self._learn(words.spelled(unknown[first]), distinct)
+            learned = learn(words.spelled(unknown[first]))
+            learned["hash"] = distinct
             slots[unknown] = learned.take(inverse)
             self._slots[places[unknown[first]]] = learned
         ids = self._pool.take(ranges(slots["start"], slots["length"]))
         return ids, bounds_of(slots["length"])[words.bounds]
 
-    def _learn(self, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
-        """Add the ids of these words to the pool, and give their slots."""
+    def _learn_words(self, words: list[bytes]) -> np.ndarray:
+        """Learn plain words by their parts, and the others whole."""
+        if not self._has_clip_steps:
+            return self._learn_whole(words)
+        spelled = pa.array(words, pa.string())
+        lowered = pc.utf8_lower(spelled)
+        plain = pc.match_substring_regex(spelled, _PLAIN_WORD)
+        for added in map(self._tokenizer.normalizer.normalize_str, self._added):
+            plain = pc.and_not(plain, pc.match_substring(lowered, added))
+        parted = pc.replace_substring_regex(lowered.filter(plain), _PART, r"\0 ")
+        others = ~plain.to_numpy(zero_copy_only=False)
+        slots = np.empty(len(words), _SLOT)
+        slots[~others] = self._store(*self._cached(parted, self._learn_parts))
+        slots[others] = self._learn_whole(list(compress(words, others.tolist())))
+        return slots
+
+    def _learn_parts(self, parts: list[bytes]) -> np.ndarray:
+        """Run the model alone, on parts spelled in its alphabet of bytes."""
+        respell, tokenize = normalizers.ByteLevel().normalize_str, self._tokenizer.model.tokenize
+        ids, bounds = [], [0]
+        for start in range(0, len(parts), _WORDS_PER_CALL):
+            lines = b"\n".join(parts[start : start + _WORDS_PER_CALL]).decode()
+            for part in respell(lines).split(respell("\n")):
+                ids += [token.id for token in tokenize(part)]
+                bounds.append(len(ids))
+        return self._store(np.array(ids, self._pool.dtype), np.array(bounds))
+
+    def _learn_whole(self, words: list[bytes]) -> np.ndarray:
+        """Run every step of the tokenizer."""
         listed = []
         for start in range(0, len(words), _WORDS_PER_CALL):
             lines = b"\n".join(words[start : start + _WORDS_PER_CALL]).decode() + "\n"
             listed += self._tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids
         ids = np.array(listed)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        slots = np.empty(len(words), _SLOT)
-        slots["hash"] = hashes
-        slots["length"] = np.diff(ends, prepend=-1) - 1
-        slots["start"] = len(self._pool) + ends - slots["length"]
+        return self._store(np.delete(ids, ends), bounds_of(np.diff(ends, prepend=-1) - 1))
+
+    def _store(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Add the ids of some words to the pool, and give their slots, as yet without hashes."""
+        used = len(self._pool)
+        slots = np.zeros(len(bounds) - 1, _SLOT)
+        slots["start"], slots["length"] = used + bounds[:-1], np.diff(bounds)
         # No view of the pool is ever handed out, so it can grow in place instead of being copied.
-        self._pool.resize(len(self._pool) + len(ids), refcheck=False)
-        self._pool[-len(ids) :] = ids
+        self._pool.resize(used + len(ids), refcheck=False)
+        self._pool[used:] = ids
         return slots

@@ -1,10 +1,12 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from skytypes.llm import jobs, word_tokenizer
 from skytypes.llm.packing import K1, B, Bm25Index, Packing, pack_documents
@@ -38,6 +40,16 @@ def assert_gapless(pieces, group: str, place: str) -> dict:
     return ends
 
 
+def assert_cached_ids_match(tokenizer: Tokenizer, *batches: list[str]) -> None:
+    """One cache, fed these batches in turn, gives each text the tokenizer's own ids."""
+    cached = word_tokenizer.WordTokenizer(tokenizer.to_str(), np.dtype("u2"))
+    for texts in batches:
+        ids, bounds = cached.encode(pa.array(texts))
+        expected = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for text, own, encoding in zip(texts, np.split(ids, bounds[1:-1]), expected, strict=True):
+            assert own.tolist() == encoding.ids, text
+
+
 def test_the_job_puts_every_id_into_exactly_one_piece(spark, sample_dir, ids_of):
     ids = {i: ids_of(text) for i, text in column_by_id(sample_dir, "documents", "text").items()}
     pieces = jobs.packed_pieces(spark, sample_dir).collect()
@@ -107,6 +119,37 @@ def test_a_tiny_word_cache_changes_no_id(monkeypatch, tokenizer_file, ids_of):
         assert cached.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1].tolist()
 
 
+def test_the_spellings_of_a_word_share_one_run_of_the_model(tokenizer_file, ids_of):
+    cached = word_tokenizer.WordTokenizer(tokenizer_file.read_text(), np.dtype("u2"))
+    cached._tokenizer = watched = Mock(wraps=cached._tokenizer)
+    for text in ["Drizzle, drizzle. (DRIZZLE)", "drizzle's “drizzle” 3drizzle drizzle-été drizzle"]:
+        assert cached.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1].tolist()
+    assert str(watched.mock_calls).lower().count("drizzle") == 1
+
+
+def test_words_are_lowered_and_parted_as_the_tokenizer_does(tokenizer_file):
+    characters = [f"{c} A{c}{c}b !{c}? 1{c}'s '{c}" for c in map(chr, range(0x2200))]
+    mixtures = list(map("".join, product(["'", "S", "re", "l", "7", "!", "Σ", "\u0301"], repeat=4)))
+    assert_cached_ids_match(Tokenizer.from_file(str(tokenizer_file)), characters, mixtures)
+
+
+def test_added_tokens_are_not_confused_with_cached_parts(tokenizer_file):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    tokenizer.add_tokens([AddedToken("mizzle", normalized=False), AddedToken("Sea-Fret")])
+    texts = ["MIZZLE,", "mizzle", "Mizzle", "(SEA-FRET)", "<|ENDOFTEXT|>", "a<|endoftext|>b"]
+    assert_cached_ids_match(tokenizer, *([text] for text in texts))
+
+
+@pytest.mark.parametrize(
+    "step, other",
+    [("normalizer", normalizers.NFD()), ("pre_tokenizer", pre_tokenizers.WhitespaceSplit())],
+)
+def test_a_tokenizer_with_other_steps_keeps_its_own(tokenizer_file, step, other):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    setattr(tokenizer, step, other)
+    assert_cached_ids_match(tokenizer, ["Rain, rain. 2024 Été", *ODD_TEXTS[1:]])
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         pack_documents(texts_frame(spark, []), vocabulary_path("byte_bpe_50k.json"))
