standardize_trailing_day: shuffle each reading about once

Symptom: The job shuffled 546 MB for 0.07 GB of readings.
Evidence: Every reading moved three times: 190 MB to drop copies, then 356 MB as itself and as its echo in the next day.
Fix: A station's week goes to one task, which makes the echoes and drops copies in the sort it already needs. Days large enough to be sliced keep the old route, at the price of one more scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1177 -> 852 s, shuffle 6.15 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.29 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 738 -> 193 MB; at 6 GB of input CPU 5806 -> 4954 s, shuffle 36.98 -> 9.97 GB, spill 0.84 -> 1.27 GB, read 4.71 -> 7.93 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 1174 -> 1040 MB; with hot keys, at 1 GB of input CPU 1249 -> 1350 s, shuffle 6.14 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.29 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 738 -> 227 MB.

@@ -53,13 +53,31 @@ class Sliced:
     rows: DataFrame
     group_by: Sequence[str]
     order_by: Sequence[str]
-    cuts: int
-    has_crowds: bool
+    # One row with the array of cuts, and for each cut how many of the following ones equal it.
+    cut_keys: DataFrame
+    repeats: Sequence[int]
+
+    @property
+    def cuts(self) -> int:
+        return len(self.repeats)
 
     @property
     def has_cuts(self) -> bool:
         return self.cuts > 0
 
+    @property
+    def has_crowds(self) -> bool:
+        return any(self.repeats)
+
+    def applied_to(self, df: DataFrame) -> "Sliced":
+        """Other rows, cut at the same points."""
+        return _cut_at(df, self.group_by, self.order_by, self.cut_keys, self.repeats)
+
+    def cut_groups(self) -> DataFrame:
+        """The group of each cut, which MAX_CUTS keeps fit to broadcast."""
+        fields = [f"group{i} AS {quoted(name)}" for i, name in enumerate(self.group_by)]
+        return self.cut_keys.selectExpr("inline(cuts)").selectExpr(*fields)
+
     def window(self) -> WindowSpec:
         """The rows of one shard, or of one whole group, in order."""
         return Window.partitionBy(*self.group_by, SHARD).orderBy(*ascending(self.order_by))
@@ -94,15 +112,24 @@ def slice_groups(
 
     ``proxy`` is a table with about the same keys that is cheaper to sample than ``df``.
     """
-    key = _key_sql(group_by, order_by)
-    keys = (df if proxy is None else proxy).selectExpr(f"{key} AS key")
-    cuts, repeats = _choose_cuts(keys, len(group_by))
+    keys = (df if proxy is None else proxy).selectExpr(f"{_key_sql(group_by, order_by)} AS key")
+    return _cut_at(df, group_by, order_by, *_choose_cuts(keys, len(group_by)))
+
+
+def _cut_at(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    cut_keys: DataFrame,
+    repeats: Sequence[int],
+) -> Sliced:
     if not repeats:
         rows = df.selectExpr(
             "*", f"int(NULL) AS {SLICE}", f"int(NULL) AS {SHARD}", f"false AS {CROWDED}"
         )
-        return Sliced(rows, group_by, order_by, cuts=0, has_crowds=False)
+        return Sliced(rows, group_by, order_by, cut_keys, repeats)
 
+    key, cuts = _key_sql(group_by, order_by), cut_keys.scalar()
     rows = _locate(df.selectExpr("*", f"{key} AS _key"), cuts, len(repeats))
     # Odd slices end at a cut and even ones end with their group.
     number = (
@@ -122,10 +149,10 @@ def slice_groups(
         shard = f"{number} + IF({crowded}, 2 * int(_partition * 0.618034D % 1 * _shards), 0)"
     added = computed_once(f"{number} AS {SLICE}", f"{shard} AS {SHARD}", f"{crowded} AS {CROWDED}")
     rows = rows.selectExpr(*map(quoted, df.columns), added)
-    return Sliced(rows, group_by, order_by, cuts=len(repeats), has_crowds=any(repeats))
+    return Sliced(rows, group_by, order_by, cut_keys, repeats)
 
 
-def _choose_cuts(keys: DataFrame, group_fields: int) -> tuple[Column, list[int]]:
+def _choose_cuts(keys: DataFrame, group_fields: int) -> tuple[DataFrame, list[int]]:
     """An array of evenly spaced keys, and for each how many of the following ones equal it."""
     spark, rows = keys.sparkSession, keys.count()
     # With more slices than rows in each, the borders would be more work than a slice.
@@ -149,7 +176,7 @@ def _choose_cuts(keys: DataFrame, group_fields: int) -> tuple[Column, list[int]]
     for i in reversed(range(len(repeats))):
         if equals_next[i]:
             repeats[i] = repeats[i + 1] + 1
-    return spark.createDataFrame(table.select(["cuts"]), found.schema[:1]).scalar(), repeats
+    return spark.createDataFrame(table.select(["cuts"]), found.schema[:1]), repeats
 
 
 def _locate(rows: DataFrame, cuts: Column, count: int) -> DataFrame:

@@ -5,13 +5,18 @@ day. Instead, note that the history of a row at 14:00 is yesterday from 14:00 on
 14:00. So every row is entered twice, under its own day and as an *echo* under the next day, and
 both kinds are sorted by time of day. A row's history is then the real rows before it and the
 echoes after it: two running aggregates, linear in the rows and free of subtraction.
+
+The days of a series' week share a task, so a row is shuffled once and its echo is made where it
+arrives. Only the echoes that cross into the next week, and those of days that are large enough to
+be cut into slices, are shuffled on their own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytypes.frames import shuffle_partitions
 from skytypes.functions import moments
 from skytypes.functions.clock import micros_of_day
 from skytypes.functions.moments import Summary
@@ -20,6 +25,9 @@ from skytypes.operators.slices import SHARD, SLICE, Sliced, slice_groups
 from skytypes.schema import VECTOR
 
 _DAY = ("_series", "_day")
+# What one window works through. Naming the task spares the windows a shuffle of their own.
+_SCOPE = (*_DAY, SHARD, "_task")
+_ECHO = "_place % 2 = 1 AS _echo"
 # The two halves of a history: which entries they take, and from which end of the day.
 _HALVES = {"_echoes": ("_echo", "DESC"), "_today": ("NOT _echo", "ASC")}
 
@@ -31,25 +39,38 @@ def standardize_trailing_day(
     time: str,
     keep: Sequence[str],
     proxy: DataFrame | None = None,
+    distinct_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row's ``keep`` columns, ``history_rows`` and its vector.
 
     A row's history is its key's rows from exactly 24 hours before it up to, but not including,
     its own time. The vector is null if they are fewer than two. Times have no zone and are not
     null, and the columns are finite doubles. ``proxy`` is a cheaper table with about the same keys
-    and times, to choose slices from.
+    and times, to choose slices from. Rows that agree in ``distinct_by``, some of the ``keep``
+    columns, must be copies of one another and count once.
     """
-    entries = _with_echoes(df, key, time).select(*_DAY, "_place", "_echo", *keep, *columns)
-    proxy = None if proxy is None else _with_echoes(proxy, key, time)
-    sliced = slice_groups(entries, _DAY, ["_place"], proxy)
+    placed = _placed(df, key, time).select(*_DAY, "_place", *keep, *columns)
+    proxy = None if proxy is None else _with_echoes(_placed(proxy, key, time))
+    sliced = slice_groups(_with_echoes(placed), _DAY, ["_place"], proxy)
+    if sliced.has_cuts:
+        busy, calm = _split_by_cut_days(placed, sliced)
+        # Slices are added up before they are sorted, so their copies have to go first.
+        busy = busy.dropDuplicates(list(distinct_by)) if distinct_by else busy
+        sliced = sliced.applied_to(_with_echoes(busy))
+        entries = _gather_entries(calm, sliced.rows)
+    else:
+        entries = _gather_entries(placed)
+    if distinct_by:
+        entries = _drop_copies(entries, distinct_by)
 
     width, own = len(columns), list(map(quoted, (*keep, *columns)))
-    rows = _add_running_half(sliced.rows, "_echoes", columns).filter("NOT _echo")
+    entries = entries.selectExpr("*", _ECHO)
+    rows = _add_running_half(entries, "_echoes", columns, mixed=True).filter("NOT _echo")
     if sliced.has_cuts:
         rows = sliced.join_per_slice(rows, _history_in_other_slices(sliced, columns))
         so_far = _merge("_echoes", "_other", "_echoes", width)
-        rows = rows.selectExpr(*_DAY, SHARD, "_place", *own, *so_far)
-    rows = _add_running_half(rows.withColumn("_echo", F.lit(False)), "_today", columns)
+        rows = rows.selectExpr(*_SCOPE, "_place", *own, *so_far)
+    rows = _add_running_half(rows, "_today", columns, mixed=False)
     rows = rows.selectExpr(*own, *_merge("_echoes", "_today", "_history", width))
 
     history = _summaries("_history", width)
@@ -64,25 +85,74 @@ def standardize_trailing_day(
     )
 
 
-def _with_echoes(df: DataFrame, key: str, time: str) -> DataFrame:
-    """Each row and its echo. At the same time of day an echo's ``_place`` is the later one."""
-    placed = df.withColumns(
+def _placed(df: DataFrame, key: str, time: str) -> DataFrame:
+    """Add each row's series and day, and its ``_place`` in the day, which is an even number."""
+    return df.withColumns(
         {"_series": F.col(key), "_day": F.col(time).cast("date"), "_place": 2 * micros_of_day(time)}
     )
-    entries = placed.withColumn("_echo", F.explode(F.lit([False, True])))
-    echo = F.col("_echo").cast("int")
-    return entries.withColumns({"_day": F.date_add("_day", echo), "_place": F.col("_place") + echo})
 
 
-def _add_running_half(rows: DataFrame, half: str, columns: Sequence[str]) -> DataFrame:
-    """Add the summaries of one half of each row's history, as far as it lies in the row's slice."""
+def _with_echoes(rows: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add an echo of each row, or of those ``where`` holds. It takes the next, odd ``_place``."""
+    steps = F.lit([0, 1]) if where is None else F.when(where, F.lit([0, 1])).otherwise(F.lit([0]))
+    moved = {"_day": F.date_add("_day", "_step"), "_place": F.col("_place") + F.col("_step")}
+    return rows.withColumn("_step", F.explode(steps)).withColumns(moved).drop("_step")
+
+
+def _split_by_cut_days(rows: DataFrame, sliced: Sliced) -> tuple[DataFrame, DataFrame]:
+    """The rows that lie or echo in a day that was cut, and the others."""
+    days = sliced.cut_groups().selectExpr(
+        "_series AS _busy_series", "explode(array(_day, date_sub(_day, 1))) AS _busy_day"
+    )
+    days = F.broadcast(days)
+    is_busy = F.expr("_series <=> _busy_series AND _day = _busy_day")
+    return rows.join(days, is_busy, "left_semi"), rows.join(days, is_busy, "left_anti")
+
+
+def _gather_entries(rows: DataFrame, sliced_entries: DataFrame | None = None) -> DataFrame:
+    """The rows, their echoes and any further entries, each in the ``_task`` of its day or shard."""
+    rows = rows.selectExpr(
+        "*", f"int(NULL) AS {SLICE}", f"int(NULL) AS {SHARD}", "weekday(_day) < 6 AS _echo_later"
+    )
+    sent = _with_echoes(rows, ~F.col("_echo_later"))
+    if sliced_entries is not None:
+        sent = sent.union(sliced_entries.withColumn("_echo_later", F.lit(False))[sent.columns])
+    # A series' weeks go to the tasks in turn; hashed, several busy ones would meet in one task.
+    tasks = shuffle_partitions(rows.sparkSession)
+    week = "coalesce(datediff(trunc(_day, 'week'), DATE'1970-01-05') DIV 7, 0)"
+    sent = sent.withColumn("_task", F.expr(f"int(pmod(hash(_series, {SHARD}) + {week}, {tasks}))"))
+    return _with_echoes(sent.repartitionById(tasks, "_task"), F.col("_echo_later"))
+
+
+def _drop_copies(entries: DataFrame, distinct_by: Sequence[str]) -> DataFrame:
+    """Keep one of each entry's copies, which are neighbors in the sort that the echoes need anyway.
+
+    The order within an instant decides how sums are rounded. It follows the partitions of
+    ``dropDuplicates``, so that dropping copies here or beforehand rounds alike.
+    """
+    ids = list(map(quoted, distinct_by))
+    partition = F.pmod(F.hash(*ids), F.lit(shuffle_partitions(entries.sparkSession)))
+    order = Window.partitionBy(*_SCOPE).orderBy(F.desc("_place"), partition, *ids)
+    is_copy = F.lit(True)
+    for name in ("_place", *ids):
+        is_copy &= F.lag(name).over(order).eqNullSafe(F.col(name))
+    return entries.withColumn("_is_copy", is_copy).filter("NOT _is_copy").drop("_is_copy")
+
+
+def _add_running_half(rows: DataFrame, half: str, columns: Sequence[str], mixed: bool) -> DataFrame:
+    """Add the summaries of one half of each row's history, as far as it lies in the row's slice.
+
+    Masking the other half's entries widens every row, so it is done only if they are ``mixed`` in.
+    """
     belongs, direction = _HALVES[half]
     window = (
-        f"PARTITION BY {', '.join(_DAY)}, {SHARD} ORDER BY _place {direction} "
+        f"PARTITION BY {', '.join(_SCOPE)} ORDER BY _place {direction} "
         "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    n = f"count_if({belongs}) OVER ({window})"
-    running = [moments.running(n, f"IF({belongs}, {quoted(c)}, NULL)", window) for c in columns]
+    count, values = "count(*)", list(map(quoted, columns))
+    if mixed:
+        count, values = f"count_if({belongs})", [f"IF({belongs}, {v}, NULL)" for v in values]
+    running = [moments.running(f"{count} OVER ({window})", value, window) for value in values]
     return rows.selectExpr("*", *_named(half, running))
 
 
@@ -90,7 +160,7 @@ def _history_in_other_slices(sliced: Sliced, columns: Sequence[str]) -> DataFram
     """Per slice, the summaries of the real rows in earlier slices and the echoes in later ones."""
     width = len(columns)
     totals = [Summary("count(*)", moments.mean_sql(c), moments.scatter_sql(c)) for c in columns]
-    grouped = sliced.cut_rows().groupBy(*_DAY, SLICE, "_echo")
+    grouped = sliced.cut_rows().selectExpr("*", _ECHO).groupBy(*_DAY, SLICE, "_echo")
     parts = grouped.agg(*map(F.expr, _named("_part", totals)))
     for half, (belongs, direction) in _HALVES.items():
         order = f"PARTITION BY {', '.join(_DAY)} ORDER BY {SLICE} {direction}"

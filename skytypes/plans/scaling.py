@@ -52,12 +52,13 @@ def standardize_trailing_day(spark: SparkSession, source: Tables) -> DataFrame:
     placed = read_readings(spark, source, READING_KEYS, where=HAS_STATION_AND_TIME)
     usable = usable_rows(placed, FEATURES)
     return trailing.standardize_trailing_day(
-        usable.dropDuplicates(["reading_id"]),
+        usable,
         FEATURES,
         key="station_id",
         time="observed_at",
         keep=["reading_id"],
         proxy=placed,
+        distinct_by=["reading_id"],
     )
 
 
