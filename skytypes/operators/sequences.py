@@ -102,12 +102,14 @@ def with_earlier_max(
     name: str,
     group_by: Sequence[str],
     order_by: Sequence[str],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add, as ``name``, the greatest ``value`` among the earlier rows of each row's group.
 
-    Rows that tie in the order may or may not count as earlier than one another.
+    Rows that tie in the order may or may not count as earlier than one another. A caller that
+    knows the ``row_count`` saves a pass over the rows.
     """
-    sliced = slice_groups(df, group_by, order_by)
+    sliced = slice_groups(df, group_by, order_by, row_count=row_count)
     within = sliced.window().rowsBetween(Window.unboundedPreceding, -1)
     rows = sliced.rows.withColumn(name, F.max(value).over(within))
     if sliced.has_cuts:

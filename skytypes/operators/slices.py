@@ -107,13 +107,15 @@ def slice_groups(
     group_by: Sequence[str],
     order_by: Sequence[str],
     proxy: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> Sliced:
     """Cut the groups that are large for ``spark.sql.shuffle.partitions``. No row moves yet.
 
-    ``proxy`` is a table with about the same keys that is cheaper to sample than ``df``.
+    ``proxy`` is a table with about the same keys that is cheaper to sample than ``df``. A caller
+    that knows the sampled table's ``row_count`` saves a pass over it.
     """
     keys = (df if proxy is None else proxy).selectExpr(f"{_key_sql(group_by, order_by)} AS key")
-    return _cut_at(df, group_by, order_by, *_choose_cuts(keys, len(group_by)))
+    return _cut_at(df, group_by, order_by, *_choose_cuts(keys, len(group_by), row_count))
 
 
 def _cut_at(
@@ -152,9 +154,11 @@ def _cut_at(
     return Sliced(rows, group_by, order_by, cut_keys, repeats)
 
 
-def _choose_cuts(keys: DataFrame, group_fields: int) -> tuple[DataFrame, list[int]]:
+def _choose_cuts(
+    keys: DataFrame, group_fields: int, row_count: int | None
+) -> tuple[DataFrame, list[int]]:
     """An array of evenly spaced keys, and for each how many of the following ones equal it."""
-    spark, rows = keys.sparkSession, keys.count()
+    spark, rows = keys.sparkSession, keys.count() if row_count is None else row_count
     # With more slices than rows in each, the borders would be more work than a slice.
     slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, math.isqrt(rows) + 1, MAX_CUTS)
     samples = slices * _SAMPLES_PER_SLICE

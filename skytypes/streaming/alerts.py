@@ -1,6 +1,6 @@
 """Alerts for changes of a station's weather type."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.frames import cached
@@ -25,7 +25,7 @@ _RECENCY = """struct(
     TIMESTAMP_NTZ'1970-01-01 00:00:00' - received_at AS earliness,
     ~reading_id AS lowness,
     cluster_no
-) AS recency"""
+)"""
 
 
 def stream_cluster_change_alerts(
@@ -63,24 +63,46 @@ def _alert_on_changes(step: Step, batch: DataFrame) -> None:
     stored = step.journal.read("last_accepted", batch.schema)
     points = batch.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
     with cached(points):
-        _require_later_arrivals(step, points.filter("is_new"))
-        ranked = points.selectExpr("*", _RECENCY)
-        compared = with_earlier_max(ranked, "recency", "last", ["station_id"], _ARRIVAL_ORDER)
+        seen = _store_last_accepted(step, points)
+        _require_later_arrivals(step, seen["earliest"], seen["latest"])
+        ranked = points.withColumn("recency", F.expr(_RECENCY))
+        compared = with_earlier_max(
+            ranked, "recency", "last", ["station_id"], _ARRIVAL_ORDER, seen["points"]
+        )
         accepted = compared.filter("observed_at > last.observed_at")
         alerts = accepted.filter("cluster_no != last.cluster_no").selectExpr(
             *READING_KEYS, "last.cluster_no AS from_cluster", "cluster_no AS to_cluster"
         )
         step.write("alerts", alerts.distinct(), append=True)
-        last = F.max_by(F.struct(*batch.columns), "recency").alias("last")
-        step.write("last_accepted", ranked.groupBy("station_id").agg(last).select("last.*"))
 
 
-def _require_later_arrivals(step: Step, batch: DataFrame) -> None:
+def _store_last_accepted(step: Step, points: DataFrame) -> dict:
+    """Write each station's last accepted point.
+
+    The same pass gives the number of ``points``, and the ``earliest`` and ``latest`` new arrival.
+    """
+    arrival = F.when(F.col("is_new"), F.struct("received_at", "reading_id"))
+    stations = points.groupBy("station_id").agg(
+        F.max_by(F.struct(*points.drop("is_new").columns), F.expr(_RECENCY)).alias("last"),
+        F.count("*").alias("points"),
+        F.min(arrival).alias("earliest"),
+        F.max(arrival).alias("latest"),
+    )
+    stations = stations.observe(
+        seen := Observation(),
+        F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+    )
+    step.write("last_accepted", stations.select("last.*"))
+    return seen.get
+
+
+def _require_later_arrivals(step: Step, earliest: Row | None, latest: Row | None) -> None:
     """Refuse a batch that starts before the last stored arrival, and publish its own last one."""
-    arrival = F.struct("received_at", "reading_id")
     first, last = (
         row and [row.received_at.isoformat(timespec="microseconds"), row.reading_id]
-        for row in batch.agg(F.min(arrival), F.max(arrival)).first()
+        for row in (earliest, latest)
     )
     stored = step.recall("last_arrival")
     if first and stored and first < stored:
