upsert_prepared_readings: scan each batch once

Symptom: The job read 24,330,438 rows to merge 4,058,108 readings.
Evidence: Every batch was scanned a second time for rows without a station or time: 6.1 million rows read to find 8,845.
Fix: Those rows now go unchanged through the batch's one write into the small table last_keyless, which feeds the quarantine. Earlier quarantined rows are looked up by id range.
Effect: at 1 GB of input CPU 862 -> 732 s, shuffle 2.59 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 5.92 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3498 -> 2867 s, shuffle 15.50 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 63.17 -> 39.13 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 826 -> 649 s, shuffle 2.35 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 5.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,6 +1,6 @@
 """Loading deliveries into stored tables, so that loading one twice does no harm."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skytypes.frames import cached
@@ -10,7 +10,7 @@ from skytypes.operators.conversion import Conversion
 from skytypes.operators.periods import periods_of
 from skytypes.operators.selection import last_per_key
 from skytypes.reporting import report
-from skytypes.schema import EXPORT_RECORD, FEATURES
+from skytypes.schema import EXPORT_RECORD, FEATURES, WIND_SPEEDS
 from skytypes.sources.exports import parse_lines
 from skytypes.sources.tables import Tables, read_table
 from skytypes.storage.journal import Journal
@@ -95,19 +95,41 @@ def merge_readings(journal: Journal, readings: DataFrame, batch: str) -> None:
     Only the batch's own rows are written. If the winner lacks a feature, its row is kept marked as
     removed, so that no replay of an older report can bring the pair back. Rows without a station or
     time go to ``quarantine``, unless an earlier batch put them there.
+
+    The batch is read once. A retried task must get its rows in the same order, as from files.
     """
     has_key = all_present(fields_of(readings, _REPORT_KEY))
     is_removed = ~all_present(fields_of(readings, FEATURES))
     arrivals = readings.select(*_REPORT_KEY, *_VERSION_ORDER, *FEATURES)
+    # Under a number of its own, a row without a key is neither merged nor sent to a crowded task.
+    numbered = arrivals.withColumn("_apart", F.when(~has_key, F.monotonically_increasing_id()))
+    latest = last_per_key(numbered, [*_REPORT_KEY, "_apart"], _VERSION_ORDER).drop("_apart")
+    reports = _convert_where(latest, has_key).withColumn("is_removed", is_removed)
+    ids, id_range = F.when(~has_key, F.col("reading_id")), Observation()
+    reports = reports.observe(id_range, F.min(ids).alias("lowest"), F.max(ids).alias("highest"))
     step = journal.begin()
-    set_aside = journal.read("quarantine", arrivals.schema).select("reading_id").distinct()
-    keyless = arrivals.filter(~has_key).join(set_aside, "reading_id", "left_anti")
-    step.write("quarantine", keyless, append=True)
-    reports = Conversion().apply(arrivals.filter(has_key)).withColumn("is_removed", is_removed)
-    _REPORTS.add(step, _REPORTS.combine(reports))
+    _REPORTS.add(step, reports, keyless="last_keyless")
+
+    as_arrived = [F.col(field.name).cast(field.dataType) for field in arrivals.schema]
+    keyless = step.read("last_keyless").select(as_arrived)
+    # The range of the ids lets the scan skip most of what earlier batches quarantined.
+    in_range = F.col("reading_id").between(id_range.get["lowest"], id_range.get["highest"])
+    earlier = journal.read("quarantine", arrivals.schema).filter(in_range)
+    set_aside = earlier.select("reading_id").distinct()
+    step.write("quarantine", keyless.join(set_aside, "reading_id", "left_anti"), append=True)
     step.commit(batch=batch)
 
 
+def _convert_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Convert the wind speeds of the rows that meet the condition, and leave the others."""
+    copies = {f"_raw_{name}": F.col(name) for name in WIND_SPEEDS}
+    speeds = {
+        name: F.when(condition, F.col(name)).otherwise(F.col(f"_raw_{name}"))
+        for name in WIND_SPEEDS
+    }
+    return Conversion().apply(rows.withColumns(copies)).withColumns(speeds).drop(*copies)
+
+
 def current_readings(journal: Journal) -> DataFrame:
     """The table that :func:`merge_readings` keeps, as of its last finished batch."""
     rows = _REPORTS.read(journal).filter("NOT is_removed")

@@ -28,6 +28,8 @@ from skytypes.storage.files import Location
 from skytypes.storage.workspace import output_folder
 
 _PART = "part"
+# What Spark calls the folder of a null part.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -229,11 +231,19 @@ class Step:
             raise RuntimeError(f"the parts {unread} of {name!r} would lose their stored rows")
         self._tables[name] = StoredTable(rows.schema.jsonValue(), folders | written)
 
-    def add_parts(self, name: str, df: DataFrame, part: Column, overflow: str) -> None:
-        """Give a table the parts that it lacks, and append the other rows to ``overflow``."""
+    def add_parts(
+        self, name: str, df: DataFrame, part: Column, overflow: str, rest: str | None = None
+    ) -> None:
+        """Give a table the parts that it lacks, and append the other rows to ``overflow``.
+
+        If a table ``rest`` is named, it is replaced by the rows whose part is null.
+        """
         stored = self.journal.last_write(name)
         folders, schema = stored.folders if stored else {}, df.schema.jsonValue()
         written = self._save_parts(name, df, part)
+        if rest:
+            folder = written.pop(_NULL_PART, None)
+            self._tables[rest] = StoredTable(schema, {"": folder} if folder else {})
         self._tables[name] = StoredTable(schema, written | folders)
         beside = {value: folder for value, folder in written.items() if value in folders}
         self._tables[overflow] = StoredTable(schema, beside, appended=True)

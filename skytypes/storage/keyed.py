@@ -4,9 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytypes.frames import Schema
 from skytypes.functions.clock import period_start
+from skytypes.functions.missing import all_present
+from skytypes.operators.cleaning import fields_of
 from skytypes.operators.repeats import can_broadcast, combine_repeated, key_hashes, repeated_hashes
 from skytypes.storage.journal import Journal, Step
 from skytypes.storage.workspace import snapshot
@@ -25,9 +28,15 @@ class KeyedTable:
     time: str
     combine: Callable[[DataFrame], DataFrame]
 
-    def add(self, step: Step, rows: DataFrame) -> None:
-        """Store a batch with one row per key. No stored row is read or rewritten."""
-        step.add_parts(self.name, rows, period_start(self.time, "month"), self._changes)
+    def add(self, step: Step, rows: DataFrame, keyless: str | None = None) -> None:
+        """Store a batch with one row per key. No stored row is read or rewritten.
+
+        If a table ``keyless`` is named, the same write fills it with the rows that lack a key.
+        """
+        month = period_start(self.time, "month")
+        if keyless:
+            month = F.when(all_present(fields_of(rows, self.keys)), month)
+        step.add_parts(self.name, rows, month, self._changes, keyless)
 
     def compact(self, step: Step, rows: DataFrame | None = None) -> None:
         """Rewrite the months that the waiting changes, and any further ``rows``, touch."""
